@@ -50,7 +50,7 @@ def owner_traffic(requests: DataFrame, owners: DataFrame, entries: DataFrame) ->
 
 
 def domestic_keyword_audit(
-    requests: DataFrame, owners: DataFrame, keywords: Sequence[str] = DOMESTIC_KEYWORDS
+    requests: DataFrame, blocks: DataFrame, keywords: Sequence[str] = DOMESTIC_KEYWORDS
 ) -> DataFrame:
     """Which owners the domestic filter hides, and through which keywords.
 
@@ -61,7 +61,7 @@ def domestic_keyword_audit(
     found = F.concat_ws(",", *(F.when(name.contains(word), word) for word in words))
     whole_word = name.rlike(rf"(?<![a-z])(?:{any_word})(?![a-z])")
     return (
-        only_domestic(with_owner(count_hits(requests, "ip"), owners, keywords))
+        only_domestic(with_owner(count_hits(requests, "ip"), owner_index(blocks, keywords)))
         .groupBy("org")
         .agg(F.count("*").alias("ips"), F.sum("hits").alias("hits"))
         .select("org", found.alias("keywords"), whole_word.alias("whole_word"), "ips", "hits")

@@ -72,7 +72,13 @@ def with_buckets(ranges: DataFrame) -> DataFrame:
     return ranges.withColumn("bucket", F.explode(touched))
 
 
-def owner_index(blocks: DataFrame) -> DataFrame:
+def is_domestic(org: Column, keywords: Sequence[str] = DOMESTIC_KEYWORDS) -> Column:
+    """True if the owner's name contains a keyword, in any case and even inside a word."""
+    name = F.lower(org)
+    return reduce(or_, (name.contains(keyword.lower()) for keyword in keywords), F.lit(False))
+
+
+def owner_index(blocks: DataFrame, keywords: Sequence[str] = DOMESTIC_KEYWORDS) -> DataFrame:
     """Disjoint, bucketed ranges that give every IPv4 address at most one owner.
 
     An address belongs to the block that starts nearest before it, provided that block reaches it.
@@ -95,12 +101,13 @@ def owner_index(blocks: DataFrame) -> DataFrame:
     across_buckets = Window.partitionBy(F.when(is_inner, home)).orderBy(start)
     next_start = F.coalesce("_next", F.lead(start).over(across_buckets))
     end = F.least("range_end", next_start - 1).alias("range_end")
-    return with_buckets(neighbours.select(start, end, "asn", "org"))
+    domestic = is_domestic(F.col("org"), keywords).alias("is_domestic")
+    return with_buckets(neighbours.select(start, end, "asn", "org", domestic))
 
 
-def owner_lookup(blocks: DataFrame) -> DataFrame:
+def owner_lookup(blocks: DataFrame, keywords: Sequence[str] = DOMESTIC_KEYWORDS) -> DataFrame:
     """The owner index, built once and measured, to enrich requests without shuffling them."""
-    return lookup_table(owner_index(blocks))
+    return lookup_table(owner_index(blocks, keywords))
 
 
 def join_ranges(rows: DataFrame, ranges: DataFrame) -> DataFrame:
@@ -110,26 +117,14 @@ def join_ranges(rows: DataFrame, ranges: DataFrame) -> DataFrame:
     return rows.join(ranges, same_bucket & contains, "left").drop("bucket")
 
 
-def is_domestic(org: Column, keywords: Sequence[str] = DOMESTIC_KEYWORDS) -> Column:
-    """True if the owner's name contains a keyword, in any case and even inside a word."""
-    name = F.lower(org)
-    found = reduce(or_, (name.contains(keyword.lower()) for keyword in keywords), F.lit(False))
-    return F.coalesce(found, F.lit(False))
-
-
-def with_owner(
-    rows: DataFrame,
-    index: DataFrame,
-    keywords: Sequence[str] = DOMESTIC_KEYWORDS,
-    address: str = "ip",
-) -> DataFrame:
+def with_owner(rows: DataFrame, index: DataFrame, address: str = "ip") -> DataFrame:
     """Add ``asn``, ``org`` and ``is_domestic`` without changing the number of rows.
 
     Whatever is not strict IPv4 has no owner and counts as foreign. Pass :func:`owner_index` for
     rows that are already summarized per address, and :func:`owner_lookup` for raw requests.
     """
     numbered = rows.withColumn("ip_number", ipv4_to_long(F.col(address)))
-    domestic = is_domestic(F.col("org"), keywords).alias("is_domestic")
+    domestic = F.coalesce("is_domestic", F.lit(False)).alias("is_domestic")
     return join_ranges(numbered, index).select(*rows.columns, "asn", "org", domestic)
 
 

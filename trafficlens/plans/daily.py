@@ -85,7 +85,7 @@ def run_daily_report(
     """
     blocks = read_owner_blocks(spark, owner_file)
     files = find_logs(spark, log_paths)
-    lines = with_owner(classify_lines(read_logs(files), log_format), owner_lookup(blocks), keywords)
+    lines = with_owner(classify_lines(read_logs(files), log_format), owner_lookup(blocks, keywords))
     week = week_label(run_date)
     with draft(spark, output_folder) as results:
         routed = results.write_parquet("routed", _route(lines), "table", "log_file")

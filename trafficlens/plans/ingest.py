@@ -20,17 +20,14 @@ logger = logging.getLogger(__name__)
 
 
 def enrich_lines(
-    lines: DataFrame,
-    owners: DataFrame,
-    keywords: Sequence[str] = DOMESTIC_KEYWORDS,
-    log_format: LogFormat = LogFormat(),
+    lines: DataFrame, owners: DataFrame, log_format: LogFormat = LogFormat()
 ) -> DataFrame:
     """Every line as an enriched request or, with its text and a ``reason``, as a lost line.
 
     ``owners`` is an ``owner_lookup``. One partitioned write of these rows fills both a request
     table and its quarantine.
     """
-    enriched = with_owner(classify_lines(lines, log_format), owners, keywords)
+    enriched = with_owner(classify_lines(lines, log_format), owners)
     return enriched.withColumn("line_text", F.when(F.isnotnull("reason"), F.col("line_text")))
 
 
@@ -63,5 +60,5 @@ def split_domestic(
     log_format: LogFormat = LogFormat(),
 ) -> DataFrame:
     """Write ``requests/is_domestic=false`` and ``=true``; return what each side holds per log."""
-    enriched = with_owner(parse_requests(lines, log_format), owner_lookup(blocks), keywords)
+    enriched = with_owner(parse_requests(lines, log_format), owner_lookup(blocks, keywords))
     return split_counts(publish_table(enriched, output_folder, "requests", "is_domestic"))

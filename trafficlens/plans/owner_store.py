@@ -17,7 +17,7 @@ def store_owners(
     requests: DataFrame, blocks: DataFrame, folder: str, keywords: Sequence[str] = DOMESTIC_KEYWORDS
 ) -> None:
     """Store each client address with its request count and its owner under this release."""
-    owners = with_owner(count_hits(requests, "ip"), _checked_release(blocks), keywords)
+    owners = with_owner(count_hits(requests, "ip"), _checked_release(blocks, keywords))
     with TableStore(requests.sparkSession, folder).change() as change:
         change.replace(OWNERS, owners)
 
@@ -35,7 +35,7 @@ def apply_release(
         {"asn": "old_asn", "org": "old_org", "is_domestic": "was_domestic"}
     )
     same = F.col("asn").eqNullSafe(F.col("old_asn")) & F.col("org").eqNullSafe(F.col("old_org"))
-    compared = with_owner(before, _checked_release(blocks), keywords)
+    compared = with_owner(before, _checked_release(blocks, keywords))
     changed = compared.where(~same).select(
         "ip",
         "old_asn",
@@ -58,8 +58,8 @@ def read_owners(spark: SparkSession, folder: str) -> DataFrame:
     return TableStore(spark, folder).read(OWNERS)
 
 
-def _checked_release(blocks: DataFrame) -> DataFrame:
-    index = owner_lookup(blocks)
+def _checked_release(blocks: DataFrame, keywords: Sequence[str]) -> DataFrame:
+    index = owner_lookup(blocks, keywords)
     if index.isEmpty():
         raise ValueError("the release has no valid IPv4 block and would erase every owner")
     return index

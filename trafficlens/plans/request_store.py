@@ -4,15 +4,12 @@ Each load only appends, so a late line joins its date without other logs' rows b
 small table ``logs`` says which load of each log counts; a reload points it at the new rows.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trafficlens.execution import lookup_table
 from trafficlens.functions.metrics import long_sum
 from trafficlens.functions.requests import request_date
-from trafficlens.operators.owners import DOMESTIC_KEYWORDS
 from trafficlens.operators.parsing import REQUEST_COLUMNS, LogFormat
 from trafficlens.plans.ingest import enrich_lines
 from trafficlens.sinks.store import TableStore
@@ -26,11 +23,7 @@ class IncompleteLoadError(RuntimeError):
 
 
 def load_logs(
-    lines: DataFrame,
-    owners: DataFrame,
-    folder: str,
-    keywords: Sequence[str] = DOMESTIC_KEYWORDS,
-    log_format: LogFormat = LogFormat(),
+    lines: DataFrame, owners: DataFrame, folder: str, log_format: LogFormat = LogFormat()
 ) -> None:
     """Load a delivery of whole logs, replacing earlier loads of the same logs.
 
@@ -38,7 +31,7 @@ def load_logs(
     """
     store = TableStore(lines.sparkSession, folder)
     load = F.lit(store.version + 1).alias("load")
-    rows = enrich_lines(lines, owners, keywords, log_format).select("*", load, request_date())
+    rows = enrich_lines(lines, owners, log_format).select("*", load, request_date())
     with store.change() as change:
         written = change.append(LINES, rows, "request_date")
         loaded = change.stage(_reconcile(lines, written).select("*", load))

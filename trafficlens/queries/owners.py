@@ -111,7 +111,7 @@ GROUP BY asn, org, is_domestic"""
 def domestic_keyword_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which owners the domestic filter hides and why, to expose accidental substring matches."""
     requests = inputs.requests(spark, data_dir)
-    return owner_reports.domestic_keyword_audit(requests, inputs.owners(spark, data_dir))
+    return owner_reports.domestic_keyword_audit(requests, inputs.blocks(spark, data_dir))
 
 
 DOMESTIC_KEYWORD_AUDIT_SQL = f"""

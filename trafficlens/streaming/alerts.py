@@ -1,13 +1,11 @@
 """Append-only work lists that a stream of parsed requests feeds: rate alerts and lookups to do."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from trafficlens.functions.addresses import is_ipv4
-from trafficlens.operators.owners import DOMESTIC_KEYWORDS, exclude_domestic, with_owner
+from trafficlens.operators.owners import exclude_domestic, with_owner
 from trafficlens.operators.reputation import KEY
 from trafficlens.operators.rhythm import FLOOD_RATE
 from trafficlens.sinks.store import Change, TableStore
@@ -23,7 +21,6 @@ def start_rate_alerts(
     owners: DataFrame,
     folder: str,
     flood_rate: int = FLOOD_RATE,
-    keywords: Sequence[str] = DOMESTIC_KEYWORDS,
     trigger: Trigger = UNTIL_CAUGHT_UP,
 ) -> StreamingQuery:
     """Alert once per date on each foreign address that reaches ``flood_rate`` in a clock minute.
@@ -34,7 +31,7 @@ def start_rate_alerts(
     def update(batch: DataFrame, change: Change) -> None:
         keys = ["request_date", "ip"]
         floods = merge_minutes(batch, change).where(F.col("hits_per_min") >= flood_rate)
-        due = _foreign(floods.select(*keys).distinct(), owners, keywords)
+        due = _foreign(floods.select(*keys).distinct(), owners)
         change.append(ALERTS, due.join(change.store.read(ALERTS, like=due), keys, "left_anti"))
 
     return start_updates(requests.select("ip", "datetime"), folder, update, trigger)
@@ -50,7 +47,6 @@ def start_lookup_queue(
     owners: DataFrame,
     entries: DataFrame,
     folder: str,
-    keywords: Sequence[str] = DOMESTIC_KEYWORDS,
     trigger: Trigger = UNTIL_CAUGHT_UP,
 ) -> StreamingQuery:
     """Queue each unlisted foreign IPv4 address once, with the request that first showed it."""
@@ -59,7 +55,7 @@ def start_lookup_queue(
         first = batch.groupBy("ip").agg(
             F.min("line_id").alias("line_id"), F.min_by("datetime", "line_id").alias("datetime")
         )
-        due = _foreign(first.join(entries, F.col("ip") == F.col(KEY), "left_anti"), owners, keywords)
+        due = _foreign(first.join(entries, F.col("ip") == F.col(KEY), "left_anti"), owners)
         change.append(QUEUE, due.join(change.store.read(QUEUE, like=due), "ip", "left_anti"))
 
     clients = requests.where(is_ipv4(F.col("ip"))).select("ip", "line_id", "datetime")
@@ -71,5 +67,5 @@ def read_lookup_queue(spark: SparkSession, folder: str) -> DataFrame:
     return TableStore(spark, folder).read(QUEUE)
 
 
-def _foreign(clients: DataFrame, owners: DataFrame, keywords: Sequence[str]) -> DataFrame:
-    return exclude_domestic(with_owner(clients, owners, keywords)).drop("is_domestic")
+def _foreign(clients: DataFrame, owners: DataFrame) -> DataFrame:
+    return exclude_domestic(with_owner(clients, owners)).drop("is_domestic")

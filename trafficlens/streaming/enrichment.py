@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from trafficlens.operators.owners import DOMESTIC_KEYWORDS
 from trafficlens.operators.parsing import LogFormat
 from trafficlens.plans.ingest import enrich_lines
 from trafficlens.streaming.runner import PROGRESS, UNTIL_CAUGHT_UP, Trigger
@@ -26,7 +25,6 @@ def start_enrichment(
     lines: DataFrame,
     owners: DataFrame,
     folder: str,
-    keywords: Sequence[str] = DOMESTIC_KEYWORDS,
     log_format: LogFormat = LogFormat(),
     trigger: Trigger = UNTIL_CAUGHT_UP,
 ) -> StreamingQuery:
@@ -40,7 +38,7 @@ def start_enrichment(
         .when(F.col("is_domestic"), DOMESTIC)
         .otherwise(FOREIGN)
     )
-    rows = enrich_lines(lines, owners, keywords, log_format).withColumn("side", side)
+    rows = enrich_lines(lines, owners, log_format).withColumn("side", side)
     return rows.writeStream.trigger(**trigger).start(
         f"{folder}/lines", "parquet", partitionBy="side", checkpointLocation=f"{folder}/{PROGRESS}"
     )
