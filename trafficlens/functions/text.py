@@ -14,6 +14,7 @@ WHITE_SPACE = (
 )
 
 _INTEGER = r"\A[+-]?[0-9]++\z"
+_PLAIN_DECIMAL = r"\A[0-9]{1,15}(?:\.[0-9]+)?\z"
 _DECIMAL = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 
 
@@ -46,7 +47,8 @@ def to_whole_number(text: Column) -> Column:
 def _number_below(text: Column, magnitude: float) -> Column:
     cell = strip(text)
     number = cell.try_cast("double")
-    return F.when(cell.rlike(_DECIMAL) & (F.abs(number) < magnitude), number)
+    plain = F.when(text.rlike(_PLAIN_DECIMAL), text.try_cast("double"))
+    return plain.when(cell.rlike(_DECIMAL) & (F.abs(number) < magnitude), number)
 
 
 def column_named(name: str) -> Column:

@@ -19,6 +19,13 @@ DAY = 86400
 # The years 1678 to 2261, which tools with nanosecond timestamps can still open.
 PLAUSIBLE_YEAR = r"(?:2[01][0-9]{2}|22[0-5][0-9]|226[01]|1[7-9][0-9]{2}|16[89][0-9]|167[89])"
 
+# The usual spelling of a log time: padded fields, a year of this century and an offset of hhmm.
+PLAIN_LOG_TIME = (
+    r"[0-3][0-9]/[A-Z][a-z][a-z]/20[0-9][0-9]:[0-2][0-9]:[0-5][0-9]:[0-5][0-9] "
+    r"[+-](?:0[0-9]|1[0-7])[0-5][0-9]"
+)
+
+_MONTHS = "Jan,Feb,Mar,Apr,May,Jun,Jul,Aug,Sep,Oct,Nov,Dec"
 _UTC_OFFSET = r"(?:Z|[+-](?:(?:0[0-9]|1[0-7]):?[0-5][0-9]|18:?00))"
 _CLOCK = r"(?:[01]?[0-9]|2[0-3]):[0-5]?[0-9]:[0-5]?[0-9]"
 _LOG_TIME = rf"\A[0-9][0-9]?/[A-Za-z]{{3}}/{PLAUSIBLE_YEAR}:{_CLOCK} {_UTC_OFFSET}\z"
@@ -31,6 +38,19 @@ def parse_log_time(text: Column) -> Column:
     return F.when(text.rlike(_LOG_TIME), instant)
 
 
+def parse_plain_log_time(clock: Column, offset: Column) -> Column:
+    """A faster :func:`parse_log_time` for a bracketed time that matches :data:`PLAIN_LOG_TIME`.
+
+    It takes the two words of that time, such as ``[04/Oct/2025:10:00:00`` and ``+0900]``.
+    """
+    day, month, year, time = (F.substring(clock, *at) for at in ((2, 2), (5, 3), (9, 4), (14, 8)))
+    date = F.concat_ws("-", year, F.find_in_set(month, F.lit(_MONTHS)), day)
+    wall_time = F.concat(date, F.lit(" "), time).try_cast("timestamp_ntz")
+    hhmm = F.substring(offset, 1, 5).try_cast("int")
+    ahead = (hhmm / 100).cast("int") * HOUR + hhmm % 100 * MINUTE
+    return F.timestamp_seconds(clock_seconds(wall_time) - ahead)
+
+
 def parse_iso_time(text: Column) -> Column:
     """``yyyy-MM-dd`` with an optional clock time, as a wall time; null for anything else."""
     cell = strip(text)

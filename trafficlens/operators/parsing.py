@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 
 from trafficlens.execution import evaluate_once
 from trafficlens.functions.text import to_integer, to_truncated
-from trafficlens.functions.times import REPORTING_ZONE, parse_log_time, to_local_time
+from trafficlens.functions.times import (
+    PLAIN_LOG_TIME,
+    REPORTING_ZONE,
+    parse_log_time,
+    parse_plain_log_time,
+    to_local_time,
+)
 
 # <ip> [<time>] "<METHOD> <url> <protocol>" <status> <bytes> <response ms, optional>
 # The look-behind, the possessive quantifiers and the atomic group leave the matches as they are,
@@ -19,6 +25,14 @@ LOG_PATTERN = (
     r"([0-9]{3})\s++(\S++)(?:\s++(\S++))?"
 )
 
+# Nearly all lines are plain: ASCII with single spaces and a padded time. Splitting those at their
+# spaces gives the same fields as LOG_PATTERN does, at about half the cost.
+_PLAIN_LINE = (
+    rf"\A[!-Z^-~]+ \[{PLAIN_LOG_TIME}\] "
+    r'"[A-Z]+ [#-~]+ [#-~]+" '
+    r"[0-9][0-9][0-9] [!-~]+(?: [!-~]+)?\z"
+)
+
 REQUEST_COLUMNS = (
     "ip",
     "datetime",
@@ -52,26 +66,22 @@ def classify_lines(lines: DataFrame, log_format: LogFormat = LogFormat()) -> Dat
     ``reason`` is null for a request and otherwise says why the line is none. Neither address nor
     status is validated; a junk size is 0 and a junk response time is null.
     """
-    # One replacement yields all groups, where regexp_extract would match the line once for each.
-    # A line holds no line feed, so that character can separate them.
-    numbers = range(1, len(REQUEST_COLUMNS) + 1)
-    separated = F.regexp_replace(
-        "line_text",
-        rf"(?sU)\A.*?(?:{log_format.pattern}).*+",
-        "".join(f"\n${number}" for number in numbers),
+    ip, clock, offset, method, url, protocol, status, size, elapsed = (
+        F.get("_words", place) for place in range(9)
     )
-    ip, time, method, url, protocol, status, size, elapsed = (F.get("_groups", n) for n in numbers)
-
-    matched = evaluate_once(lines, "_groups", F.split(separated, "\n"))
-    timed = evaluate_once(matched, "datetime", to_local_time(parse_log_time(time), log_format.zone))
-    reason = F.when(ip.isNull(), UNPARSED).when(F.isnull("datetime"), BAD_TIMESTAMP)
+    instant = F.when(offset == "", parse_log_time(clock)).otherwise(
+        parse_plain_log_time(clock, offset)
+    )
+    split = evaluate_once(lines, "_words", _words(F.col("line_text"), log_format.pattern))
+    timed = evaluate_once(split, "datetime", to_local_time(instant, log_format.zone))
+    reason = F.when(F.isnull(status), UNPARSED).when(F.isnull("datetime"), BAD_TIMESTAMP)
     return timed.select(
         *lines.columns,
-        ip.alias("ip"),
+        F.when(F.isnotnull(status), ip).alias("ip"),
         "datetime",
-        method.alias("method"),
+        F.substring_index(method, '"', -1).alias("method"),
         url.alias("url"),
-        protocol.alias("protocol"),
+        F.substring_index(protocol, '"', 1).alias("protocol"),
         status.try_cast("int").alias("status"),
         F.coalesce(to_integer(size), F.lit(0)).alias("bytes"),
         to_truncated(elapsed).alias("response_time_ms"),
@@ -112,3 +122,17 @@ def parse_stats(outcomes: DataFrame, by: Sequence[str], *extra: Column) -> DataF
         lines_with(None).alias("requests"),
         *extra,
     )
+
+
+def _words(line: Column, pattern: str) -> Column:
+    """The words of a plain line, with their quotes; a single word if the line does not match.
+
+    Any other match is brought into that shape by one replacement, where ``regexp_extract`` would
+    match the line once for each group. Its time stays in one word and leaves the offset's empty.
+    A line holds no line feed, so that character can separate words that hold spaces.
+    """
+    layout = '$1 $2  "$3 $4 $5" $6 $7 $8'.replace(" ", "\n")
+    matched = F.split(F.regexp_replace(line, rf"(?sU)\A.*?(?:{pattern}).*+", layout), "\n")
+    if pattern != LOG_PATTERN:
+        return matched
+    return F.when(line.rlike(_PLAIN_LINE), F.split(line, " ")).otherwise(matched)
