@@ -1,0 +1,183 @@
+"""Web-traffic and abuse analytics on Spark. Every path may be local, on HDFS or in a bucket."""
+
+import argparse
+import inspect
+import logging
+from collections.abc import Callable, Sequence
+from dataclasses import asdict
+from datetime import date
+
+from pyspark.sql import SparkSession
+
+from trafficlens.functions.times import REPORTING_ZONE
+from trafficlens.operators.flags import Thresholds
+from trafficlens.operators.owners import DOMESTIC_KEYWORDS
+from trafficlens.operators.parsing import LOG_PATTERN, LogFormat
+from trafficlens.operators.rollup import DURATION_MODES, RollupRules
+from trafficlens.operators.summary_files import DEFAULT_PATTERN
+from trafficlens.plans.abuse_review import run_abuse_review
+from trafficlens.plans.backfill import backfill_logs
+from trafficlens.plans.daily import run_daily_report
+from trafficlens.plans.reputation import run_reputation_report
+from trafficlens.plans.weekly import run_weekly_report
+from trafficlens.queries.catalog import all_queries
+from trafficlens.session import build_session
+from trafficlens.sinks.reports import publish_table
+from trafficlens.sources.exports import FORMATS
+
+Job = Callable[[SparkSession, argparse.Namespace], str]
+
+
+def daily(spark: SparkSession, args: argparse.Namespace) -> str:
+    """From raw logs and the owner file to five report tables and a summary for each log."""
+    report = run_daily_report(
+        spark, args.logs, args.owner_file, args.run_date, args.output, args.keywords, _format(args)
+    )
+    return f"report in {report.folder}, summaries in {report.summaries}"
+
+
+def weekly(spark: SparkSession, args: argparse.Namespace) -> str:
+    """From daily summary files to one flagged row per address."""
+    report = run_weekly_report(
+        spark, args.source, args.output, args.pattern, args.recursive, _rules(args), args.go_on
+    )
+    return f"rollup in {report.folder}"
+
+
+def reputation(spark: SparkSession, args: argparse.Namespace) -> str:
+    """Reconcile an abuse list with a per-address table."""
+    report = run_reputation_report(
+        spark, args.abuse_list, args.table, args.output, args.list_format, args.table_format
+    )
+    return f"report in {report.folder}"
+
+
+def review(spark: SparkSession, args: argparse.Namespace) -> str:
+    """Run the daily, weekly and reputation jobs in a chain."""
+    report = run_abuse_review(
+        spark,
+        args.logs,
+        args.abuse_list,
+        args.run_date,
+        args.output,
+        owner_file=args.owner_file,
+        list_format=args.list_format,
+        rules=_rules(args),
+        log_format=_format(args),
+    )
+    return f"report in {report.folder}"
+
+
+def backfill(spark: SparkSession, args: argparse.Namespace) -> str:
+    """Summarize a backlog of log files, going on from where an earlier run stopped."""
+    finished = backfill_logs(
+        spark, args.folder, args.output, stop_after=args.stop_after, log_format=_format(args)
+    )
+    return f"summarized {finished} more files into {args.output}"
+
+
+def query(spark: SparkSession, args: argparse.Namespace) -> str:
+    """Answer a ready-made question over a folder of Parquet tables."""
+    publish_table(all_queries()[args.name](spark, args.data_dir), args.output, args.name)
+    return f"result in {args.output}/{args.name}"
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    parser = _parser()
+    args = parser.parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("trafficlens").setLevel(logging.INFO)
+    try:
+        print(args.job(build_session(f"trafficlens {args.job.__name__}"), args))
+    except (FileNotFoundError, ValueError) as error:
+        parser.exit(1, f"{parser.prog}: {error}\n")
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser("trafficlens", description=__doc__)
+    jobs = parser.add_subparsers(title="jobs", required=True)
+
+    def add(job: Job, **options) -> argparse.ArgumentParser:
+        command = jobs.add_parser(job.__name__, help=job.__doc__, description=job.__doc__, **options)
+        command.add_argument("--output", required=True, help="folder for the results")
+        command.set_defaults(job=job)
+        return command
+
+    command = add(daily)
+    _add_logs(command, needs_owners=True)
+    command.add_argument(
+        "--keywords", nargs="*", default=DOMESTIC_KEYWORDS, help="parts of domestic owners' names"
+    )
+
+    command = add(weekly)
+    command.add_argument("source", help="folder or glob of daily summaries")
+    command.add_argument("--pattern", default=DEFAULT_PATTERN, help="names to take from a folder")
+    command.add_argument("--recursive", action="store_true", help="search subfolders too")
+    command.add_argument("--go-on", action="store_true", help="leave out files that lack columns")
+    _add_rules(command)
+
+    command = add(reputation)
+    command.add_argument("table", help="per-address file or folder with an IP column")
+    command.add_argument("--table-format", choices=FORMATS, default="csv")
+    _add_abuse_list(command)
+
+    command = add(review)
+    _add_logs(command, needs_owners=False)
+    _add_abuse_list(command)
+    _add_rules(command)
+
+    command = add(backfill)
+    command.add_argument("folder", help="folder that holds the logs, at any depth")
+    command.add_argument("--stop-after", type=int, help="end the run after this many files")
+    _add_format(command)
+
+    questions = all_queries()
+    listed = (f"  {name}\n      {inspect.getdoc(ask)}" for name, ask in questions.items())
+    epilog = "\n".join(["queries:", *listed])
+    command = add(query, epilog=epilog, formatter_class=argparse.RawDescriptionHelpFormatter)
+    command.add_argument("name", choices=questions, metavar="name", help="one of those below")
+    command.add_argument("data_dir", help="folder with the tables as <name>.parquet")
+    return parser
+
+
+def _add_logs(command: argparse.ArgumentParser, needs_owners: bool) -> None:
+    command.add_argument("logs", nargs="+", help="log files, folders or globs")
+    command.add_argument("--owner-file", required=needs_owners, help="CSV of networks and owners")
+    command.add_argument(
+        "--run-date",
+        type=date.fromisoformat,
+        default=date.today(),
+        help="results are filed under this date's ISO week (default: today)",
+    )
+    _add_format(command)
+
+
+def _add_abuse_list(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--abuse-list", required=True, help="export with an ipAddress column")
+    command.add_argument("--list-format", choices=FORMATS, default="csv")
+
+
+def _add_format(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--line-pattern", default=LOG_PATTERN, help="regex with eight groups")
+    command.add_argument("--zone", default=REPORTING_ZONE, help="time zone of the results")
+
+
+def _format(args: argparse.Namespace) -> LogFormat:
+    return LogFormat(args.line_pattern, args.zone)
+
+
+def _add_rules(command: argparse.ArgumentParser) -> None:
+    command.add_argument(
+        "--duration-mode",
+        choices=DURATION_MODES,
+        default=RollupRules().duration_mode,
+        help="add daily durations up, or span from first to last sighting",
+    )
+    for name, default in asdict(Thresholds()).items():
+        option = f"--{name.replace('_', '-')}"
+        command.add_argument(option, type=float, default=default, help=f"flag from {default} on")
+
+
+def _rules(args: argparse.Namespace) -> RollupRules:
+    thresholds = Thresholds(**{name: getattr(args, name) for name in asdict(Thresholds())})
+    return RollupRules(args.duration_mode, thresholds)

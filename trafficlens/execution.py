@@ -2,7 +2,11 @@
 
 import re
 import tempfile
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
@@ -41,11 +45,17 @@ def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(escape_glob(path))
 
 
-def materialize_with(rows: DataFrame, **totals: Column) -> tuple[DataFrame, dict]:
+def materialize_with(rows: DataFrame, /, **totals: Column) -> tuple[DataFrame, dict]:
     """Materialize the rows and take named aggregates of them in the same pass."""
+    rows, observation = observed(rows, **totals)
+    return materialize(rows), observation.get
+
+
+def observed(rows: DataFrame, /, **totals: Column) -> tuple[DataFrame, Observation]:
+    """The rows, and named aggregates of them that are known once the rows have been written."""
     observation = Observation()
     named = [total.alias(name) for name, total in totals.items()]
-    return materialize(rows.observe(observation, *named)), observation.get
+    return rows.observe(observation, *named), observation
 
 
 def lookup_table(rows: DataFrame) -> DataFrame:
@@ -69,6 +79,38 @@ def evaluate_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
+def spread(rows: DataFrame, *by: str) -> DataFrame:
+    """Deal out a scan that has too few splits to occupy half the cores, ahead of costly parsing.
+
+    A large table has enough splits and is never shuffled here.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, *by) if 2 * rows.rdd.getNumPartitions() <= cores else rows
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Run independent steps at once, so that the last tasks of one leave no executor idle.
+
+    Returns their results in order. If one fails, its error is raised once all have ended.
+    """
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
+    """Within the block, use these values for the settings that the session leaves open."""
+    applied = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in applied:
+        spark.conf.set(key, str(settings[key]))
+    try:
+        yield
+    finally:
+        for key in applied:
+            spark.conf.unset(key)
+
+
 def _row_bytes(rows: DataFrame) -> Column:
     size = F.lit(16 * (len(rows.columns) + 1)).cast("long")
     for field in rows.schema:

@@ -8,7 +8,8 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import NamedTuple
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def escape_glob(path: str) -> str:
@@ -45,9 +46,18 @@ class Location:
         return self.path
 
     @property
-    def uri(self) -> str:
-        """The path with reserved characters escaped."""
-        return self._path.toUri().toASCIIString()
+    def prefix(self) -> str:
+        """What the paths of everything in this folder start with."""
+        return f"{self.path.rstrip('/')}/"
+
+    @property
+    def arrow_uri(self) -> str:
+        """The path as Arrow's file systems spell it, for use inside tasks."""
+        return re.sub(r"\As3a:", "s3:", self._path.toUri().toASCIIString())
+
+    def relative(self, path: str) -> str:
+        """A fully qualified path in or below this folder, relative to it."""
+        return f"{path}/".removeprefix(self.prefix).rstrip("/")
 
     def exists(self) -> bool:
         return self._system.exists(self._path)
@@ -60,6 +70,11 @@ class Location:
         """What the folder holds; nothing if it does not exist."""
         return _entries(self._system.listStatus(self._path)) if self.exists() else []
 
+    def entries_up_to(self, limit: int) -> list[Entry] | None:
+        """What the folder holds, or None if that is more than ``limit`` entries."""
+        statuses = self._system.listStatus(self._path)
+        return _entries(statuses) if len(statuses) <= limit else None
+
     def folders(self) -> list[Entry]:
         """The subfolders."""
         return [entry for entry in self.entries() if entry.is_folder]
@@ -68,6 +83,10 @@ class Location:
         """What the path matches as a glob."""
         return _entries(self._system.globStatus(self._path) or [])
 
+    def read_parquet(self, schema: StructType) -> DataFrame:
+        """The Parquet table in this folder. Its known schema spares a look into the files."""
+        return self.spark.read.schema(schema).parquet(escape_glob(self.path))
+
     def read_text(self) -> str:
         stream = self._system.open(self._path)
         try:

@@ -7,22 +7,23 @@ when headers differ in order. Cells held in an array can be bound to each file's
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from trafficlens.functions.text import strip
+from trafficlens.functions.text import is_blank
 
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _CELL = rf'(?:"{_QUOTED_TEXT}"?+)?+[^,\r\n]*+'
+_RECORD = f"{_CELL}(?:,{_CELL})*+"
 
 
-def without_byte_order_mark(text: Column) -> Column:
-    """The text without the mark that spreadsheets put at the start of a UTF-8 file."""
-    return F.when(text.startswith("\ufeff"), F.substr(text, F.lit(2))).otherwise(text)
+def csv_header(text: Column) -> Column:
+    """The first non-blank record of a CSV text, found without cutting up the rest."""
+    return F.regexp_extract(text, rf"(?U)\A\ufeff?(?:\s*[\r\n])?({_RECORD})", 1)
 
 
 def csv_records(text: Column) -> Column:
     """The non-blank records of a CSV text. A line break inside quotes does not end a record."""
-    record = F.lit(f"{_CELL}(?:,{_CELL})*+")
-    records = F.regexp_extract_all(without_byte_order_mark(text), record, 0)
-    return F.filter(records, lambda found: strip(found) != "")
+    unmarked = F.when(text.startswith("\ufeff"), F.substr(text, F.lit(2))).otherwise(text)
+    record = F.lit(rf'[^"\r\n]++(?!")|(?=[^\r\n]){_RECORD}')
+    return F.filter(F.regexp_extract_all(unmarked, record, 0), lambda found: ~is_blank(found))
 
 
 def csv_cells(record: Column) -> Column:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from trafficlens.functions.times import PLAUSIBLE_YEAR
 
-_PART_OF_LOG = r"(?<![^/])log_file=([^/]++)/part-[^/]++\z"
+_EXTENSION = r"(?<!\A)\.[^.]*+\z"
 
 
 def file_name(path: Column) -> Column:
@@ -15,12 +15,17 @@ def file_name(path: Column) -> Column:
 
 def file_stem(path: Column) -> Column:
     """The file's name without its last extension."""
-    return F.regexp_replace(file_name(path), r"(?<!\A)\.[^.]*+\z", "")
+    return F.regexp_replace(file_name(path), _EXTENSION, "")
+
+
+def is_hidden(path: Column) -> Column:
+    """True if the name of the file or of one of its folders starts with a dot."""
+    return path.startswith(".") | path.contains("/.")
 
 
 def file_date(path: Column) -> Column:
     """The last eight of all digits in the stem, read as ``yyyyMMdd``; null if they are no date."""
-    digits = F.regexp_replace(file_stem(path), "[^0-9]++", "")
+    digits = F.regexp_replace(file_name(path), rf"[^0-9.]+|{_EXTENSION}|\.", "")
     return _compact_date(digits, rf"{PLAUSIBLE_YEAR}[0-9]{{4}}\z")
 
 
@@ -42,8 +47,8 @@ def whole_file_path(path: Column) -> Column:
     Spark writes what belongs to one log as a folder of parts. The folder holds the log's name,
     whereas the digits in a part's own name would be mistaken for a date.
     """
-    name = percent_decode(F.regexp_extract(path, _PART_OF_LOG, 1))
-    whole = F.concat(F.regexp_replace(path, _PART_OF_LOG, ""), name)
+    folder, rest = (F.substring_index(path, "log_file=", side) for side in (1, -1))
+    whole = F.concat(folder, percent_decode(F.substring_index(rest, "/part-", 1)))
     return F.when(path.contains("log_file="), whole).otherwise(path)
 
 

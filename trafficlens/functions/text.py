@@ -15,7 +15,7 @@ WHITE_SPACE = (
 
 _INTEGER = r"\A[+-]?[0-9]++\z"
 _PLAIN_DECIMAL = r"\A[0-9]{1,15}(?:\.[0-9]+)?\z"
-_DECIMAL = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
+_DECIMAL = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 
 
 def strip(text: Column) -> Column:
@@ -23,6 +23,16 @@ def strip(text: Column) -> Column:
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
+def matches_padded(text: Column, pattern: str) -> Column:
+    """True if the whole text matches, apart from leading and trailing white space."""
+    return text.rlike(rf"\A\p{{IsWhite_Space}}*+(?:{pattern})\p{{IsWhite_Space}}*+\z")
+
+
+def is_blank(text: Column) -> Column:
+    """True if the text is empty or all white space."""
+    return matches_padded(text, "")
+
+
 def to_integer(text: Column) -> Column:
     """Optionally signed ASCII digits as a long; null for anything else or beyond 64 bits."""
     return F.when(text.rlike(_INTEGER), text.try_cast("long"))
@@ -45,10 +55,9 @@ def to_whole_number(text: Column) -> Column:
 
 
 def _number_below(text: Column, magnitude: float) -> Column:
-    cell = strip(text)
-    number = cell.try_cast("double")
+    number = strip(text).try_cast("double")
     plain = F.when(text.rlike(_PLAIN_DECIMAL), text.try_cast("double"))
-    return plain.when(cell.rlike(_DECIMAL) & (F.abs(number) < magnitude), number)
+    return plain.when(matches_padded(text, _DECIMAL) & (F.abs(number) < magnitude), number)
 
 
 def column_named(name: str) -> Column:

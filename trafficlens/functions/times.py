@@ -8,7 +8,7 @@ and would move a time that falls into its daylight-saving gap.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from trafficlens.functions.text import strip
+from trafficlens.functions.text import matches_padded, strip
 
 REPORTING_ZONE = "Asia/Seoul"
 
@@ -29,7 +29,7 @@ _MONTHS = "Jan,Feb,Mar,Apr,May,Jun,Jul,Aug,Sep,Oct,Nov,Dec"
 _UTC_OFFSET = r"(?:Z|[+-](?:(?:0[0-9]|1[0-7]):?[0-5][0-9]|18:?00))"
 _CLOCK = r"(?:[01]?[0-9]|2[0-3]):[0-5]?[0-9]:[0-5]?[0-9]"
 _LOG_TIME = rf"\A[0-9][0-9]?/[A-Za-z]{{3}}/{PLAUSIBLE_YEAR}:{_CLOCK} {_UTC_OFFSET}\z"
-_ISO_TIME = r"\A(?!0000)\d{4}-\d\d-\d\d(?:[ T]\d\d:\d\d(?::\d\d(?:\.\d++)?)?)?\z"
+_ISO_TIME = r"(?!0000)\d{4}-\d\d-\d\d(?:[ T]\d\d:\d\d(?::\d\d(?:\.\d++)?)?)?"
 
 
 def parse_log_time(text: Column) -> Column:
@@ -53,8 +53,7 @@ def parse_plain_log_time(clock: Column, offset: Column) -> Column:
 
 def parse_iso_time(text: Column) -> Column:
     """``yyyy-MM-dd`` with an optional clock time, as a wall time; null for anything else."""
-    cell = strip(text)
-    return F.when(cell.rlike(_ISO_TIME), cell.try_cast("timestamp_ntz"))
+    return F.when(matches_padded(text, _ISO_TIME), strip(text).try_cast("timestamp_ntz"))
 
 
 def to_local_time(instant: Column, zone: str = REPORTING_ZONE) -> Column:

@@ -28,8 +28,10 @@ def cluster_clients(requests: DataFrame, output_folder: str, k: int = 6) -> Data
     points, totals = materialize_with(
         profiles.groupBy(*PROFILE_COLUMNS).count(),
         spread=F.sum(F.col("count") * sum(axis * axis for axis in axes)),
+        points=F.count("*"),
     )
     if totals["spread"]:
+        k = min(k, totals["points"])
         model = _best_fit(points.withColumn("features", features), k, totals["spread"])
         clustered = model.transform(profiles.withColumn("features", features)).drop("features")
     else:
@@ -42,10 +44,11 @@ def cluster_clients(requests: DataFrame, output_folder: str, k: int = 6) -> Data
 
 
 def _best_fit(points: DataFrame, k: int, total_spread: float) -> KMeansModel:
+    # The fit fails unless seeding finds k different centres, so it gets a step for each.
+    k_means = KMeans(k=k, initSteps=k - 1, tol=0.01, weightCol="count", predictionCol="cluster")
     fits = []
     for seed in range(ATTEMPTS):
-        k_means = KMeans(k=k, seed=seed, tol=0.01, weightCol="count", predictionCol="cluster")
-        fits.append(k_means.fit(points))
+        fits.append(k_means.setSeed(seed).fit(points))
         if fits[-1].summary.trainingCost <= GOOD_FIT * total_spread:
             break
     return min(fits, key=lambda fit: fit.summary.trainingCost)

@@ -30,8 +30,8 @@ _LINE_MASKS = (
     (r"(?U)\s++", " "),
     (r"\[\d[^\[\]]*+", "[<time>"),
     (r"\d{4}-\d\d-\d\d[ T]\d\d:\d\d[\d:.+Z-]*+", "<time>"),
-    (r"(?<![\w.:])(?:(?:\p{XDigit}{0,4}:){2,7}[\p{XDigit}.]*+|\d{1,3}(?:\.[\d*]{1,3}){3})", "<ip>"),
-    (r"\A\S++(?= \[<time>)", "<ip>"),
+    (r"(?<![\w.:])(?:(?:\p{XDigit}{0,4}:){2,7}[\p{XDigit}.]*+|\d{1,3}(?:\.[\d*]++){3})", "<ip>"),
+    (r"\A(?:\S++(?= \[<time>)|\d{1,3}\.[\d.*]*+\z)", "<ip>"),
     (r"(?:\\x\p{XDigit}{2})++", "<bytes>"),
     (r'(?<![^ "])/(?:[^ "]++|"(?=[^ ,}]))*+', "<url>"),
     (r"HTTP/[\d.]*+", "<protocol>"),

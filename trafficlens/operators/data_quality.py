@@ -1,15 +1,18 @@
-"""Finding input that would be counted twice or on the wrong day."""
+"""Finding input that would be counted twice, on the wrong day or for the wrong client."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trafficlens.execution import lookup_table, materialize
+from trafficlens.functions.addresses import is_ipv4
 from trafficlens.functions.filenames import file_date
 from trafficlens.functions.requests import request_date
-from trafficlens.functions.times import MINUTE
+from trafficlens.functions.text import strip, to_truncated
+from trafficlens.functions.times import MINUTE, parse_iso_time
 from trafficlens.operators.ordering import with_running_max
 from trafficlens.operators.parsing import LogFormat, parse_requests
 from trafficlens.operators.set_overlap import containment_pairs
+from trafficlens.operators.traffic import count_traffic
 
 _SUMMARY_IDENTITY = ["ip", "hits", "first_seen", "last_seen"]
 
@@ -27,6 +30,44 @@ def duplicate_summary_files(cells: DataFrame, threshold: float = 0.5) -> DataFra
     return named.withColumn("identical", F.col("shared_rows") == F.greatest("rows_a", "rows_b"))
 
 
+def summary_row_audit(cells: DataFrame) -> DataFrame:
+    """Per summary file, the rows that a rollup repairs in silence or that contradict themselves.
+
+    A padded address is rolled up apart from its usual spelling, unreadable hits count as 0, and
+    more errors than hits give a share above 100 percent. One row can have several of these faults.
+    """
+    ip, hits, first, last = map(F.col, _SUMMARY_IDENTITY)
+    errors = sum(F.coalesce(to_truncated(F.col(f"cnt_{n}xx")), F.lit(0.0)) for n in (4, 5))
+    faults = {
+        "no_address": F.coalesce(strip(ip), F.lit("")) == "",
+        "padded_address": ~strip(ip).isin(ip, ""),
+        "bad_hits": hits.isNull() | (hits < 1),
+        "excess_errors": errors > hits,
+        "bad_times": first.isNull() | last.isNull(),
+        "swapped_times": first > last,
+    }
+    times = {name: parse_iso_time(F.col(name)) for name in ("first_seen", "last_seen")}
+    counts = (F.count_if(fault).alias(name) for name, fault in faults.items())
+    return (
+        cells.withColumns({"hits": to_truncated(hits), **times})
+        .groupBy("file_path")
+        .agg(F.count("*").alias("data_rows"), *counts)
+    )
+
+
+def hidden_clients(lines: DataFrame, log_format: LogFormat = LogFormat()) -> DataFrame:
+    """Traffic that is counted for ``logged_ip`` although its line starts with the IPv4 ``ip``.
+
+    The parser takes the word before the time for the client. In the Common Log Format that is a
+    dash or a user name, and in a forwarded list it is the last proxy, so many clients pass as one.
+    """
+    line = F.col("line_text")
+    first_word = F.regexp_extract(line, r"(?U)\A\s*+([0-9.]++)[,\s]++[^\[]", 1)
+    preceded = lines.select(line, first_word.alias("origin")).where(is_ipv4(F.col("origin")))
+    keys = [F.col("origin").alias("ip"), F.col("ip").alias("logged_ip")]
+    return count_traffic(parse_requests(preceded, log_format), keys)
+
+
 def log_date_drift(requests: DataFrame, late_seconds: int = MINUTE) -> DataFrame:
     """Per log: whether its name has the date of most of its requests, and how late lines arrive.
 

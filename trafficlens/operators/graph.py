@@ -1,13 +1,18 @@
 """Graph steps on edge tables."""
 
+from collections.abc import Iterator
+from functools import partial
 from itertools import count
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trafficlens.execution import lookup_table, materialize, materialize_with
+from trafficlens.execution import lookup_table, materialize, materialize_with, side_by_side
 
 EDGES_PER_SLICE = 1_000_000
+STEPS_PER_CHECKPOINT = 4
 
 
 def both_directions(edges: DataFrame) -> DataFrame:
@@ -18,18 +23,16 @@ def both_directions(edges: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """A ``component`` label for each ``node`` of the undirected edges ``a``, ``b``.
 
-    Every node merges into whichever of itself and its neighbours hashes lowest, and the edges are
-    redrawn between the merged nodes until none is left. A fresh hash each time removes a constant
-    share of the nodes, so even a long chain takes logarithmically many steps (randomised
-    contraction; Boegeholz, Brand and Todor, 2020). The label is an arbitrary node of the component.
+    Each task joins up the batch of edges in hand. Every node then merges into the node that hashes
+    lowest among those it was joined to, and the edges are redrawn between the merged nodes until
+    none is left. A fresh hash each time removes a constant share of the nodes, so even a long chain
+    takes logarithmically many steps (randomised contraction; Boegeholz, Brand and Todor, 2020).
+    The label is an arbitrary node of the component.
     """
     merges = []
     for seed in count():
-        around = both_directions(edges).select(
-            "node", F.explode(F.array("node", "neighbour")).alias("choice")
-        )
-        lowest = F.min_by("choice", F.xxhash64(F.lit(seed), "choice")).alias("component")
-        merges.append(lookup_table(around.groupBy("node").agg(lowest)))
+        lowest = F.min_by("root", "rank").alias("component")
+        merges.append(lookup_table(_roots_per_batch(edges, seed).groupBy("node").agg(lowest)))
         redrawn = (
             edges.join(merges[-1].toDF("a", "new_a"), "a")
             .join(merges[-1].toDF("b", "new_b"), "b")
@@ -47,6 +50,29 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
+def _roots_per_batch(edges: DataFrame, seed: int) -> DataFrame:
+    """For each ``node`` of a batch, the ``root`` of lowest ``rank`` that the batch links it to."""
+
+    def join_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            coded = pa.concat_arrays([batch["a"], batch["b"]]).dictionary_encode()
+            nodes, ends = coded.dictionary, coded.indices.to_numpy().reshape(2, -1)
+            ranks = np.empty(len(nodes), np.int64)
+            ranks[ends] = batch["rank_a"].to_numpy(), batch["rank_b"].to_numpy()
+            by_rank = np.argsort(ranks)
+            ends = np.argsort(by_rank)[ends]
+            root = np.arange(len(nodes))
+            while (root[ends[0]] != root[ends[1]]).any():
+                np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
+                while (root[root] != root).any():
+                    root = root[root]
+            columns = [nodes.take(by_rank), nodes.take(by_rank[root]), ranks[by_rank[root]]]
+            yield pa.record_batch(columns, ["node", "root", "rank"])
+
+    ranks = {f"rank_{end}": F.xxhash64(F.lit(seed), end) for end in ("a", "b")}
+    return edges.withColumns(ranks).mapInArrow(join_up, "node string, root string, rank bigint")
+
+
 def spread_scores(edges: DataFrame, steps: int, retention: float) -> DataFrame:
     """Diffuse scores over distinct edges between a ``node``, which has a ``seed``, and a ``hub``.
 
@@ -54,16 +80,21 @@ def spread_scores(edges: DataFrame, steps: int, retention: float) -> DataFrame:
     of its seed and the rest from the mean of its hubs. Returns each node's ``degree``, ``seed`` and
     final ``value``.
 
-    The edges of a busy node or hub are dealt into slices and its value is repeated for each. All
-    steps form one plan over the stored edges, in which Spark shuffles them once for either end.
+    The edges of a busy node or hub are dealt into slices and its value is repeated for each. A few
+    steps form one plan, in which Spark shuffles the stored edges once for either end. The values
+    are stored in between, so a lost executor costs only those steps.
     """
     edges = materialize(edges)
-    sliced = edges
-    for end, other in (("node", "hub"), ("hub", "node")):
+
+    def busy(end: str) -> DataFrame:
         degrees = edges.groupBy(end).agg(F.count("*").alias("degree"))
-        busy = lookup_table(degrees.where(_slice_count() > 1))
+        return lookup_table(degrees.where(_slice_count() > 1))
+
+    ends, sliced = ("node", "hub"), edges
+    busy_ends = side_by_side(edges.sparkSession, *(partial(busy, end) for end in ends))
+    for end, other, degrees in zip(ends, reversed(ends), busy_ends):
         dealt = F.pmod(F.xxhash64(other), F.coalesce(_slice_count(), F.lit(1)))
-        sliced = sliced.join(busy, end, "left").withColumn(f"{end}_slice", dealt).drop("degree")
+        sliced = sliced.join(degrees, end, "left").withColumn(f"{end}_slice", dealt).drop("degree")
     sliced = materialize(sliced)
 
     def means(values: DataFrame, source: str, *target: str) -> DataFrame:
@@ -77,7 +108,9 @@ def spread_scores(edges: DataFrame, steps: int, retention: float) -> DataFrame:
 
     seed = F.col("seed")
     nodes = edges.groupBy("node", seed).agg(F.count("*").alias("degree")).withColumn("value", seed)
-    for _ in range(steps):
+    for step in range(steps):
+        if step and step % STEPS_PER_CHECKPOINT == 0:
+            nodes = materialize(nodes)
         nodes = means(means(nodes, "node", "hub"), "hub", "node", "seed")
         nodes = nodes.withColumn("value", retention * seed + (1 - retention) * F.col("value"))
     return nodes.select("node", "degree", "seed", "value")

@@ -44,10 +44,16 @@ def client_sessions(requests: DataFrame, max_pause: int = MAX_PAUSE) -> DataFram
         )
     )
     slots = _with_session(merge_traffic(visits, ["ip", "slot"]), max_pause)
-    sessions = merge_traffic(
+    paths = merge_traffic(
         visits.join(slots.select("ip", "slot", "session"), ["ip", "slot"]),
+        ["ip", "session", "path"],
+        F.min("first_order").alias("first_order"),
+        F.max("last_order").alias("last_order"),
+    )
+    sessions = merge_traffic(
+        paths,
         ["ip", "session"],
-        F.count_distinct("path").alias("paths"),
+        F.count("*").alias("paths"),
         F.min_by("path", "first_order").alias("entry_path"),
         F.max_by("path", "last_order").alias("exit_path"),
     )

@@ -22,9 +22,9 @@ RANK_ACCURACY = 2000
 # Frequent-item sketches of the tasks are merged in this many groups before they meet in one row.
 MERGE_GROUPS = 64
 
-# A screen of this shape lets about one in 700 unlisted addresses pass.
-SCREEN_BITS_PER_KEY = 24
-SCREEN_HASHES = 7
+# A screen of this shape lets about one in 1,000 unlisted addresses pass.
+SCREEN_BITS_PER_KEY = 16
+_SCREEN_WORDS = tuple(f"word_{number}" for number in range(8))
 
 
 def daily_client_sketches(enriched: DataFrame) -> DataFrame:
@@ -107,30 +107,32 @@ def estimate_path_breadth(requests: DataFrame) -> DataFrame:
 
 
 def build_screen(entries: DataFrame) -> DataFrame:
-    """A Bloom filter of the listed keys, as a table of 64-bit words.
+    """A split-block Bloom filter of the listed keys, as a table with one row per 512-bit block.
 
-    All bits of a key lie in one word, so a test is a single equi-join at any size of list. Every
-    row repeats the number of ``words``, which makes the stored table all that a reader needs.
+    All bits of a key lie in one block, so a test is a single equi-join at any size of list. Every
+    row repeats the number of ``blocks``, which makes the stored table all that a reader needs.
     """
     keys, totals = materialize_with(entries.select(KEY), keys=F.count("*"))
-    words = F.lit(max(1, math.ceil(totals["keys"] * SCREEN_BITS_PER_KEY / 64))).cast("long")
-    word, bits = _screen_position(F.col(KEY), words)
-    return keys.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("bits"), words.alias("words"))
+    blocks = F.lit(max(1, math.ceil(totals["keys"] * SCREEN_BITS_PER_KEY / 512))).cast("long")
+    words = (F.bit_or(bit).alias(word) for word, bit in _screen_bits(F.col(KEY)).items())
+    block = F.pmod(F.xxhash64(KEY), blocks).alias("block")
+    return keys.groupBy(block).agg(*words, blocks.alias("blocks"))
 
 
 def apply_screen(rows: DataFrame, screen: DataFrame) -> DataFrame:
     """The rows whose ``ip`` may be listed. No listed address is ever missed."""
-    shape = screen.select("words").first()
-    word, bits = _screen_position(F.col("_key"), F.lit(shape.words if shape else 1))
-    passes = (word == F.col("word")) & (bits.bitwiseAND(F.bitwise_not("bits")) == 0)
+    shape = screen.select("blocks").first()
+    passes = F.pmod(F.xxhash64("_key"), F.lit(shape.blocks if shape else 1)) == F.col("block")
+    for word, bit in _screen_bits(F.col("_key")).items():
+        passes &= bit.bitwiseAND(F.col(word)) != 0
     keyed = rows.withColumn("_key", address_key(F.col("ip")))
-    return keyed.join(lookup_table(screen.select("word", "bits")), passes, "left_semi").drop("_key")
+    return keyed.join(lookup_table(screen.drop("blocks")), passes, "left_semi").drop("_key")
 
 
-def _screen_position(key: Column, words: Column) -> tuple[Column, Column]:
-    """A key's word and its bits there. A shift uses only the lowest six bits of its distance."""
+def _screen_bits(key: Column) -> dict[str, Column]:
+    """The key's bit in each word. A shift uses only the lowest six bits of its distance."""
     one = F.lit(1).cast("long")
-    bits = F.lit(0)
-    for seed in range(SCREEN_HASHES):
-        bits = bits.bitwiseOR(F.call_function("shiftleft", one, F.hash(key, F.lit(seed))))
-    return F.pmod(F.xxhash64(key), words), bits
+    return {
+        word: F.call_function("shiftleft", one, F.hash(key, F.lit(seed)))
+        for seed, word in enumerate(_SCREEN_WORDS)
+    }

@@ -1,7 +1,7 @@
 """Checking daily summary CSV files and binding their cells to each file's own header.
 
-The steps work on *records*: rows of ``file_path``, the names in the file's ``header`` and one data
-``record``. A null ``record`` is no data; it only keeps a file without data in view.
+The steps work on *records*: rows of ``file_path``, the names in the file's ``header`` and the
+``cells`` of one data record. Null ``cells`` are no data; they keep a file without data in view.
 """
 
 import fnmatch
@@ -10,15 +10,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trafficlens.execution import evaluate_once
-from trafficlens.functions.csv_text import csv_cells, csv_records
-from trafficlens.functions.filenames import file_date, file_name, file_stem, whole_file_path
+from trafficlens.functions.csv_text import csv_cells, csv_header, csv_records
+from trafficlens.functions.filenames import (
+    file_date,
+    file_name,
+    file_stem,
+    is_hidden,
+    whole_file_path,
+)
 from trafficlens.functions.times import iso_week
 
 DEFAULT_PATTERN = "*.csv"
 
 # Columns of a daily summary file, as its header spells them.
 REQUIRED_COLUMNS = ("IP", "hits", "first_seen", "last_seen")
-OPTIONAL_COLUMNS = ("cnt_4xx", "cnt_5xx", "dur_min")
+KNOWN_COLUMNS = (*REQUIRED_COLUMNS, "cnt_4xx", "cnt_5xx", "dur_min")
 
 ACCEPTED = "accepted"
 REFUSED = "refused"
@@ -27,10 +33,12 @@ IGNORED = "ignored"
 
 def split_records(files: DataFrame) -> DataFrame:
     """The records of rows that hold a ``file_path`` and a whole ``file_text``."""
-    records = F.col("_records")
-    headed = evaluate_once(files, "_records", csv_records(F.col("file_text")))
-    return evaluate_once(headed, "header", csv_cells(F.get(records, 0))).select(
-        "file_path", "header", F.explode_outer(F.slice(records, 2, F.size(records))).alias("record")
+    text = F.col("file_text")
+    after_header = F.slice(csv_records(text), 2, F.octet_length(text))
+    return (
+        evaluate_once(files, "header", csv_cells(csv_header(text)))
+        .withColumn("record", F.explode_outer(after_header))
+        .select("file_path", "header", csv_cells(F.col("record")).alias("cells"))
     )
 
 
@@ -42,7 +50,7 @@ def check_files(records: DataFrame, pattern: str = DEFAULT_PATTERN) -> DataFrame
     """
     path, verdict = whole_file_path(F.col("file_path")), F.col("verdict")
     missing = F.array_join(_missing_columns(), ",")
-    files = records.groupBy("file_path", "header").agg(F.count("record").alias("data_rows"))
+    files = records.groupBy("file_path", "header").agg(F.count("cells").alias("data_rows"))
     return files.withColumns({"file_date": file_date(path), "verdict": _verdict(pattern)}).select(
         "file_path",
         file_stem(path).alias("source"),
@@ -65,30 +73,29 @@ def accepted_cells(records: DataFrame, pattern: str = DEFAULT_PATTERN) -> DataFr
 
     Empty and absent cells are null; unknown columns and surplus cells are left out.
     """
-    names = (*REQUIRED_COLUMNS, *OPTIONAL_COLUMNS)
 
     def cell(name: str) -> Column:
         index = F.array_position("header", name).cast("int") - 1
-        return F.nullif(F.get("_cells", index), F.lit("")).alias(name.lower())
+        return F.nullif(F.get("cells", index), F.lit("")).alias(name.lower())
 
-    accepted = records.where(_verdict(pattern) == ACCEPTED).where(F.isnotnull("record"))
-    return evaluate_once(accepted, "_cells", csv_cells(F.col("record"))).select(
+    known = (F.when(F.array_contains("header", name), name) for name in KNOWN_COLUMNS)
+    accepted = evaluate_once(records.where(_verdict(pattern) == ACCEPTED), "cells", F.col("cells"))
+    return accepted.where(F.isnotnull("cells")).select(
         whole_file_path(F.col("file_path")).alias("file_path"),
-        F.array_join(F.array_intersect("header", F.lit(list(names))), ",").alias("file_header"),
-        *map(cell, names),
+        F.concat_ws(",", *known).alias("file_header"),
+        *map(cell, KNOWN_COLUMNS),
     )
 
 
 def _missing_columns() -> Column:
-    required = F.lit(list(REQUIRED_COLUMNS))
-    return F.coalesce(F.array_except(required, "header"), required)
+    return F.array_except(F.lit(list(REQUIRED_COLUMNS)), "header")
 
 
 def _verdict(pattern: str) -> Column:
     path = F.col("file_path")
     matches = file_name(path).rlike(rf"\A{fnmatch.translate(pattern)}\z")
     return (
-        F.when(~matches | path.startswith(".") | path.contains("/."), IGNORED)
+        F.when(~matches | is_hidden(path), IGNORED)
         .when(F.size(_missing_columns()) > 0, REFUSED)
         .otherwise(ACCEPTED)
     )

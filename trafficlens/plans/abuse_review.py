@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trafficlens.operators.parsing import LogFormat
 from trafficlens.operators.reputation import find_column
 from trafficlens.operators.rollup import RollupRules
 from trafficlens.plans.daily import run_daily_report, write_daily_summaries
@@ -22,6 +23,7 @@ def run_abuse_review(
     owner_file: str | None = None,
     list_format: str = "csv",
     rules: RollupRules = RollupRules(),
+    log_format: LogFormat = LogFormat(),
 ) -> ReputationReport:
     """Summarize the logs, roll up all summaries of the run's week, and match them with the list.
 
@@ -29,9 +31,11 @@ def run_abuse_review(
     nothing twice. The daily report tables are written too if an ``owner_file`` is given.
     """
     if owner_file:
-        daily = run_daily_report(spark, log_paths, owner_file, run_date, output_folder).summaries
+        daily = run_daily_report(
+            spark, log_paths, owner_file, run_date, output_folder, log_format=log_format
+        ).summaries
     else:
-        daily = write_daily_summaries(spark, log_paths, run_date, output_folder)
+        daily = write_daily_summaries(spark, log_paths, run_date, output_folder, log_format)
     weekly = run_weekly_report(spark, daily.path, output_folder, recursive=True, rules=rules)
     return run_reputation_report(
         spark, list_path, weekly.folder.path, output_folder, list_format, keep_observed_address=True

@@ -4,9 +4,12 @@ The output folder is a table store with ``summaries`` per file and address, and
 records each finished file with its line and request counts. Both are committed together.
 """
 
+from itertools import islice
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trafficlens.execution import side_by_side
 from trafficlens.operators.parsing import LogFormat, classify_lines, parse_stats
 from trafficlens.operators.traffic import count_traffic, with_rates
 from trafficlens.sinks.store import Change, TableStore
@@ -32,14 +35,14 @@ def backfill_logs(
     """
     store = TableStore(spark, output_folder)
     files = find_logs(spark, input_folder).outside(store.root)
-    found = files.paths()
-    unfinished = found.join(store.read(FILES, like=found), "file_path", "left_anti")
-    pending = sorted(row.file_path for row in unfinished.collect())[:stop_after]
-    for start in range(0, len(pending), files_per_commit):
-        sizes = {name: files.sizes[name] for name in pending[start : start + files_per_commit]}
+    if FILES in store:
+        files = files.without(store.read(FILES))
+    pending, finished = islice(files.listing.toLocalIterator(), stop_after), 0
+    while chunk := list(islice(pending, files_per_commit)):
         with store.change() as change:
-            _summarize(FileSet(files.base, sizes), change, log_format)
-    return len(pending)
+            _summarize(FileSet.of(files.base, chunk), change, log_format)
+        finished += len(chunk)
+    return finished
 
 
 def read_summaries(spark: SparkSession, output_folder: str) -> DataFrame:
@@ -56,8 +59,13 @@ def _summarize(files: FileSet, change: Change, log_format: LogFormat) -> None:
     is_request = F.isnull("reason")
     keys = ["file_path", "reason", F.when(is_request, F.col("ip")).alias("ip")]
     counts = change.stage(count_traffic(classify_lines(files.lines(), log_format), keys))
-    change.append(SUMMARIES, with_rates(counts.where(is_request).drop("reason")))
+    summaries = with_rates(counts.where(is_request).drop("reason"))
 
     outcomes = counts.select("file_path", "reason", F.col("hits").alias("lines"))
-    even_if_empty = files.paths().select("file_path", F.lit(None), F.lit(0))
-    change.append(FILES, parse_stats(outcomes.union(even_if_empty), ["file_path"]))
+    even_if_empty = files.listing.select("file_path", F.lit(None), F.lit(0))
+    stats = parse_stats(outcomes.union(even_if_empty), ["file_path"])
+    side_by_side(
+        counts.sparkSession,
+        lambda: change.append(SUMMARIES, summaries),
+        lambda: change.append(FILES, stats),
+    )

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from trafficlens.execution import materialize
+from trafficlens.execution import materialize, observed, side_by_side
 from trafficlens.filesystem import Location, escape_glob
 from trafficlens.functions.filenames import whole_file_path
 from trafficlens.operators import traffic
@@ -89,18 +89,23 @@ def run_daily_report(
     week = week_label(run_date)
     with draft(spark, output_folder) as results:
         routed = results.write_parquet("routed", _route(lines), "table", "log_file")
-        counts = results.write_parquet(f"report/{COUNTS}", _count_per_log(routed, files))
-        _check_and_log(counts)
-
         stored = routed.where(F.col("table") == ALL_REQUESTS).drop("table")
         requests = without_report_headers(stored)
-        summary = materialize(traffic.ip_summary(requests, ["log_file"]))
-        schemas = {COUNTS: counts.schema, **dict.fromkeys(REQUEST_TABLES, stored.schema)}
-        for name, rows in _top_tables(requests, summary).items():
-            written = results.write_parquet(f"report/{name}", with_report_headers(rows), "log_file")
-            schemas[name] = written.schema
-
-        summaries = _publish_summaries(results, summary, week)
+        counts, summary = side_by_side(
+            spark,
+            lambda: _write_counts(results, routed, files),
+            lambda: materialize(traffic.ip_summary(requests, ["log_file"])),
+        )
+        top_summary, top_minutes, _ = side_by_side(
+            spark,
+            lambda: _write_top_summary(results, summary),
+            lambda: _write_top_minutes(results, summary, requests),
+            lambda: _write_summaries(results, summary),
+        )
+        tables = {COUNTS: counts, TOP_SUMMARY: top_summary, TOP_MINUTES: top_minutes}
+        tables.update(dict.fromkeys(REQUEST_TABLES, stored))
+        schemas = {name: rows.schema for name, rows in tables.items()}
+        summaries = _publish_summaries(results, week)
         return DailyReport(week, _publish_report(results, week), summaries, schemas)
 
 
@@ -117,7 +122,8 @@ def write_daily_summaries(
     if summary.isEmpty():
         raise NothingParsedError(f"no request in {log_paths}; check the log format")
     with draft(spark, output_folder) as results:
-        return _publish_summaries(results, summary, week_label(run_date))
+        _write_summaries(results, summary)
+        return _publish_summaries(results, week_label(run_date))
 
 
 def week_label(day: date) -> str:
@@ -139,7 +145,7 @@ def _route(lines: DataFrame) -> DataFrame:
 def _count_per_log(routed: DataFrame, files: FileSet) -> DataFrame:
     table = F.col("table")
     sizes = routed.where(table != ALL_REQUESTS).groupBy("log_file", table).count()
-    every_log = files.paths().select(whole_file_path(F.col("file_path")), F.lit(None), F.lit(0))
+    every_log = files.listing.select(whole_file_path(F.col("file_path")), F.lit(None), F.lit(0))
     outcomes = sizes.union(every_log).withColumns(
         {"reason": F.when(~table.isin(*REQUEST_TABLES), table), "lines": F.col("count")}
     )
@@ -156,27 +162,35 @@ def _count_per_log(routed: DataFrame, files: FileSet) -> DataFrame:
     )
 
 
-def _check_and_log(counts: DataFrame) -> None:
-    names = [name for name in counts.columns if name != "log_file"]
-    totals = counts.agg(*(F.sum(name).alias(name) for name in names)).first()
-    if not totals.parsed:
-        raise NothingParsedError(f"none of {totals.total} lines parsed; check the log format")
-    logger.info("lines and requests of all logs: %s", totals.asDict())
+def _write_counts(results: Draft, routed: DataFrame, files: FileSet) -> DataFrame:
+    counts = _count_per_log(routed, files)
+    sums = {name: F.sum(name) for name in counts.columns if name != "log_file"}
+    counts, totals = observed(counts, **sums)
+    written = results.write_parquet(f"report/{COUNTS}", counts)
+    if not totals.get["parsed"]:
+        raise NothingParsedError(f"none of {totals.get['total']} lines parsed; check the log format")
+    logger.info("lines and requests of all logs: %s", totals.get)
+    return written
+
 
+def _write_top_summary(results: Draft, summary: DataFrame) -> DataFrame:
+    top = traffic.top_ips(summary, traffic.TOP_SUMMARY_IPS, ["log_file"])
+    ordered = top.sortWithinPartitions("log_file", "position").drop("position")
+    return results.write_parquet(f"report/{TOP_SUMMARY}", with_report_headers(ordered), "log_file")
 
-def _top_tables(requests: DataFrame, summary: DataFrame) -> dict[str, DataFrame]:
-    by = ["log_file"]
-    top = traffic.top_ips(summary, traffic.TOP_SUMMARY_IPS, by)
-    minutes = traffic.per_minute_hits(traffic.keep_top_ips(requests, summary, by=by), by)
-    return {
-        TOP_SUMMARY: top.sortWithinPartitions(*by, "position").drop("position"),
-        TOP_MINUTES: minutes.orderBy(*by, "ip", "minute"),
-    }
 
+def _write_top_minutes(results: Draft, summary: DataFrame, requests: DataFrame) -> DataFrame:
+    of_top_ips = traffic.keep_top_ips(requests, summary, by=["log_file"])
+    minutes = traffic.per_minute_hits(of_top_ips, ["log_file"]).orderBy("log_file", "ip", "minute")
+    return results.write_parquet(f"report/{TOP_MINUTES}", with_report_headers(minutes), "log_file")
 
-def _publish_summaries(results: Draft, summary: DataFrame, week: str) -> Location:
+
+def _write_summaries(results: Draft, summary: DataFrame) -> None:
     ordered = summary.orderBy("log_file", *traffic.busiest_first())
     results.write_csv("summaries", with_report_headers(ordered), "log_file")
+
+
+def _publish_summaries(results: Draft, week: str) -> Location:
     for log in (results.folder / "summaries").folders():
         results.publish(f"summaries/{log.name}", f"summaries/week={week}/{log.name}")
     return results.output / f"summaries/week={week}"

@@ -2,13 +2,13 @@
 
 import logging
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trafficlens.execution import materialize
+from trafficlens.execution import materialize, side_by_side
 from trafficlens.filesystem import Location, escape_glob
 from trafficlens.operators import reputation
 from trafficlens.sinks.reports import draft
@@ -50,7 +50,7 @@ def run_reputation_report(
         reputation.clean_reputation(read_as_text(spark, list_path, list_format)),
         reputation.clean_ip_table(read_as_text(spark, table_path, table_format)),
     )
-    listed, observed = map(materialize, cleaned)
+    listed, observed = side_by_side(spark, *(partial(materialize, side) for side in cleaned))
     matched = reputation.sort_matched(reputation.matched_rows(listed, observed))
     if not keep_observed_address:
         matched = reputation.without_observed_address(matched)
@@ -61,12 +61,18 @@ def run_reputation_report(
         def write(table: str, rows: DataFrame) -> DataFrame:
             return results.write_parquet(f"{name}/{table}", rows)
 
+        pairs, left_only, right_only = side_by_side(
+            spark,
+            lambda: write(MATCHED, matched),
+            lambda: write(ONLY_IN_ABUSE, reputation.unmatched_rows(listed, observed)),
+            lambda: write(ONLY_IN_ALL, reputation.unmatched_rows(observed, listed)),
+        )
         summary = _count_rows(
             abuse_rows=listed,
             all_rows=observed,
-            matched_rows=write(MATCHED, matched),
-            left_only_rows=write(ONLY_IN_ABUSE, reputation.unmatched_rows(listed, observed)),
-            right_only_rows=write(ONLY_IN_ALL, reputation.unmatched_rows(observed, listed)),
+            matched_rows=pairs,
+            left_only_rows=left_only,
+            right_only_rows=right_only,
         )
         logger.info("%s: %s", name, dict(write(SUMMARY, summary).collect()))
         return ReputationReport(results.publish(name))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trafficlens.execution import side_by_side
 from trafficlens.functions.filenames import export_date
 from trafficlens.operators.reputation import KEY, SCORE, clean_reputation, has_key, known_number
 from trafficlens.sinks.store import TableStore
@@ -52,5 +53,8 @@ def _merge(rows: DataFrame, folder: str) -> None:
     newest = F.max(F.struct("export_date", SCORE, "total_reports")).alias("newest")
     merged = store.read(CURRENT, like=usable).unionByName(usable).groupBy(KEY).agg(newest)
     with store.change() as change:
-        change.replace(CURRENT, merged.select(KEY, "newest.*"))
-        change.append(QUARANTINE, set_aside)
+        side_by_side(
+            store.spark,
+            lambda: change.replace(CURRENT, merged.select(KEY, "newest.*")),
+            lambda: change.append(QUARANTINE, set_aside),
+        )

@@ -1,13 +1,13 @@
 """A stored table of enriched requests by calendar date, with a quarantine for lost lines.
 
 Each load only appends, so a late line joins its date without other logs' rows being rewritten. The
-small table ``logs`` says which load of each log counts; a reload points it at the new rows.
+small table ``logs`` records the loads of each log, and only the latest of them counts.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trafficlens.execution import lookup_table
+from trafficlens.execution import lookup_table, observed
 from trafficlens.functions.metrics import long_sum
 from trafficlens.functions.requests import request_date
 from trafficlens.operators.parsing import REQUEST_COLUMNS, LogFormat
@@ -34,12 +34,12 @@ def load_logs(
     rows = enrich_lines(lines, owners, log_format).select("*", load, request_date())
     with store.change() as change:
         written = change.append(LINES, rows, "request_date")
-        loaded = change.stage(_reconcile(lines, written).select("*", load))
-        short = loaded.where(F.col("lines") != F.col("stored") + F.col("quarantined")).first()
-        if short:
-            raise IncompleteLoadError(f"the counts of a log do not add up: {short.asDict()}")
-        others = store.read(LOGS, like=loaded).join(loaded, "log_file", "left_anti")
-        change.replace(LOGS, others.unionByName(loaded))
+        is_short = F.col("lines") != F.col("stored") + F.col("quarantined")
+        loaded, check = observed(_reconcile(lines, written), short=F.count_if(is_short))
+        recorded = change.append(LOGS, loaded.select("*", load))
+        if check.get["short"]:
+            example = recorded.where(is_short).first().asDict()
+            raise IncompleteLoadError(f"the counts of a log do not add up: {example}")
 
 
 def read_requests(spark: SparkSession, folder: str) -> DataFrame:
@@ -66,14 +66,20 @@ def describe_requests(requests: DataFrame) -> DataFrame:
 
 
 def _reconcile(lines: DataFrame, written: DataFrame) -> DataFrame:
-    read = lines.groupBy("log_file").agg(F.count("*").alias("lines"))
-    kept = written.groupBy("log_file").agg(
-        F.count("request_date").alias("stored"), F.count("reason").alias("quarantined")
+    read = lines.select("log_file", F.lit(True).alias("read"))
+    kept = written.select("log_file", "request_date", "reason")
+    return (
+        read.unionByName(kept, allowMissingColumns=True)
+        .groupBy("log_file")
+        .agg(
+            F.count("read").alias("lines"),
+            F.count("request_date").alias("stored"),
+            F.count("reason").alias("quarantined"),
+        )
     )
-    return read.join(kept, "log_file", "full").fillna(0)
 
 
 def _current_lines(spark: SparkSession, folder: str) -> DataFrame:
     store = TableStore(spark, folder)
-    current = lookup_table(store.read(LOGS).select("log_file", "load"))
+    current = lookup_table(store.read(LOGS).groupBy("log_file").agg(F.max("load").alias("load")))
     return store.read(LINES).join(current, ["log_file", "load"], "left_semi").drop("load")

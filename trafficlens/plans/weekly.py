@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trafficlens.filesystem import Location
+from trafficlens.functions.filenames import is_hidden
 from trafficlens.operators.rollup import RollupRules, daily_rows, sort_rollup, weekly_rollup
 from trafficlens.operators.summary_files import DEFAULT_PATTERN, accepted_cells, refused_files
 from trafficlens.sinks.reports import REPLACED, STAGING, draft, with_report_headers
@@ -17,6 +18,9 @@ from trafficlens.sources.summaries import read_summary_records
 logger = logging.getLogger(__name__)
 
 ROLLUP = "weekly_rollup"
+REFUSED = "refused_files"
+
+_NAMED_IN_ERROR = 20
 
 _ROLLUP_TYPES = {
     "hits_week": "bigint",
@@ -33,11 +37,7 @@ _ROLLUP_TYPES = {
 
 
 class RefusedFilesError(ValueError):
-    """Some summary files lack required columns. ``refused`` maps each path to what it lacks."""
-
-    def __init__(self, refused: dict[str, str]):
-        super().__init__("; ".join(f"{path} lacks {names}" for path, names in refused.items()))
-        self.refused = refused
+    """Some summary files lack required columns."""
 
 
 @dataclass(frozen=True)
@@ -45,7 +45,7 @@ class WeeklyReport:
     """The folder of the rollup's CSV parts, and the files that were left out of it."""
 
     folder: Location
-    refused: dict[str, str]
+    refused: DataFrame
 
     def read(self) -> DataFrame:
         """The written rollup with its types restored."""
@@ -64,33 +64,43 @@ def run_weekly_report(
 ) -> WeeklyReport:
     """Roll up the summaries in a folder or glob into ``<output_folder>/weekly_rollup``.
 
-    Whichever files match form the week. The job fails if none does, and if a file lacks a required
-    column, unless ``skip_refused`` is set. A rerun replaces the rollup; the job's own output is
+    Whichever files match form the week, and the job fails if none does. Each file that lacks a
+    required column is named in a warning and fails the job; with ``skip_refused`` such files go to
+    the table ``refused_files`` instead. A rerun replaces both results. The job's own output is
     never read, even where it lies inside the source.
     """
     output = Location(spark, output_folder)
     files = (
         find_files(spark, source, pattern, recursive)
-        .outside(output / ROLLUP, output / STAGING, output / REPLACED)
-        .where(lambda name: "/." not in f"/{name}")
+        .outside(*(output / name for name in (ROLLUP, REFUSED, STAGING, REPLACED)))
+        .where(~is_hidden(F.col("file_path")))
     )
-    if not files:
+    if files.is_empty():
         raise FileNotFoundError(f"no file in {source} matches {pattern}")
 
     records = read_summary_records(files)
-    refused = dict(sorted(refused_files(records, "*").collect()))
-    if refused and not skip_refused:
-        raise RefusedFilesError(refused)
-    for path, missing in refused.items():
-        logger.warning("leaving out %s, which lacks %s", path, missing)
-
     rollup = weekly_rollup(daily_rows(accepted_cells(records, "*")), rules=rules)
     with draft(spark, output_folder) as results:
+        refused = results.write_parquet(REFUSED, refused_files(records, "*"))
+        complaints = _warn_of(refused)
+        if complaints and not skip_refused:
+            raise RefusedFilesError(f"{refused.count()} files refused: {'; '.join(complaints)}")
         results.write_csv(ROLLUP, with_report_headers(sort_rollup(rollup)))
-        return WeeklyReport(results.publish(ROLLUP), refused)
+        left_out = results.publish(REFUSED).read_parquet(refused.schema)
+        return WeeklyReport(results.publish(ROLLUP), left_out)
 
 
 def restore_rollup_types(rows: DataFrame) -> DataFrame:
     """Type the rollup's columns again after they have been through a CSV file."""
     typed = {name: F.col(name).cast(kind) for name, kind in _ROLLUP_TYPES.items()}
     return rows.withColumns({**typed, "flags": F.coalesce("flags", F.lit(""))})
+
+
+def _warn_of(refused: DataFrame) -> list[str]:
+    """Log what each refused file lacks; returns the first few of these complaints."""
+    complaints = []
+    for path, missing in refused.toLocalIterator():
+        logger.warning("%s lacks %s", path, missing)
+        if len(complaints) < _NAMED_IN_ERROR:
+            complaints.append(f"{path} lacks {missing}")
+    return complaints

@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from trafficlens.execution import spread
 from trafficlens.operators.owners import owner_index, owner_lookup, with_owner
 from trafficlens.operators.parsing import parse_requests
 from trafficlens.operators.reputation import list_entries
+from trafficlens.operators.reputation_review import exported_scores
 from trafficlens.operators.rollup import daily_rows, weekly_rollup
 from trafficlens.sources.tables import read_access_log, read_table
 
@@ -34,9 +36,14 @@ def entries(spark: SparkSession, data_dir: str) -> DataFrame:
     return list_entries(read_table(spark, data_dir, "reputation"))
 
 
+def scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The later exports of the abuse list as one score per address key and date."""
+    return exported_scores(read_table(spark, data_dir, "reputation_updates"))
+
+
 def daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed rows of the archived daily summaries."""
-    return daily_rows(read_table(spark, data_dir, "daily_summaries"))
+    return daily_rows(spread(read_table(spark, data_dir, "daily_summaries")))
 
 
 def rollup(spark: SparkSession, data_dir: str) -> DataFrame:

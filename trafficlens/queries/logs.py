@@ -92,6 +92,21 @@ FROM ({CLASSIFIED_LINES_SQL}) WHERE datetime IS NOT NULL
 GROUP BY line_text, ip, datetime HAVING copies > 1"""
 
 
+def hidden_clients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clients whose requests are counted for a dash or a proxy because of their line's format."""
+    return data_quality.hidden_clients(read_table(spark, data_dir, "access_log"))
+
+
+HIDDEN_CLIENTS_SQL = f"""
+WITH lines AS (
+    SELECT ip AS logged_ip, datetime, code::INT AS status,
+           regexp_split_to_array({sql.stripped("line_text")}, '[,{sql.WHITE_SPACE}]+') AS words
+    FROM ({CLASSIFIED_LINES_SQL}) WHERE datetime IS NOT NULL),
+hidden AS (SELECT * FROM lines WHERE {sql.ipv4("words[1]")} IS NOT NULL AND words[2][1] <> '[')
+SELECT ip, logged_ip, hits, first_seen, last_seen, cnt_4xx, cnt_5xx
+FROM ({sql.summary("hidden", "words[1] AS ip, logged_ip")})"""
+
+
 def unparsed_line_formats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recurring formats of skipped lines, so an operator sees which patterns to add."""
     return learn_line_formats(read_access_log(spark, data_dir))

@@ -31,11 +31,6 @@ SELECT {_texts("ip")}, {_numbers("hits")}, {_texts("first_seen", "last_seen", "c
        {sql.address_key("ip")} AS key_ip
 FROM ip_table"""
 
-
-def _scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reputation_review.exported_scores(read_table(spark, data_dir, "reputation_updates"))
-
-
 DATED_UPDATES_SQL = f"""
 SELECT {sql.address_key("ip_address")} AS key_ip,
        {sql.compact_date(f"split_part({sql.stem('export_file')}, '_', 1)")} AS export_date,
@@ -96,7 +91,7 @@ SELECT * FROM ({CLEAN_IP_TABLE_SQL}) ANTI JOIN ({LIST_ENTRIES_SQL}) USING (key_i
 def reputation_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each client's daily traffic with the abuse score that was known on that day."""
     requests = inputs.requests(spark, data_dir)
-    return reputation_review.reputation_as_of(requests, _scores(spark, data_dir))
+    return reputation_review.reputation_as_of(requests, inputs.scores(spark, data_dir))
 
 
 REPUTATION_AS_OF_SQL = f"""
@@ -109,7 +104,7 @@ ORDER BY export_date DESC, abuse_confidence_score DESC NULLS LAST"""
 
 def reputation_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history of each address's abuse score as validity periods."""
-    return reputation_review.reputation_history(_scores(spark, data_dir))
+    return reputation_review.reputation_history(inputs.scores(spark, data_dir))
 
 
 REPUTATION_HISTORY_SQL = f"""

@@ -61,6 +61,24 @@ def daily_rows_sql(cells: str) -> str:
 DAILY_ROWS_SQL = daily_rows_sql("daily_summaries")
 
 
+def summary_row_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per summary file, how many rows the rollup has to repair or that contradict themselves."""
+    return data_quality.summary_row_audit(read_table(spark, data_dir, "daily_summaries"))
+
+
+SUMMARY_ROW_AUDIT_SQL = f"""
+SELECT file_path, count(*) AS data_rows, count(*) - count(nullif(address, '')) AS no_address,
+       count(*) FILTER (address <> ip AND address <> '') AS padded_address,
+       count(*) - count(*) FILTER (sent > 0) AS bad_hits,
+       count(*) FILTER (errors > sent) AS excess_errors, count(*) - count(ended - began) AS bad_times,
+       count(*) FILTER (began > ended) AS swapped_times
+FROM (SELECT *, {sql.stripped("ip")} AS address, {sql.truncated("hits")} AS sent,
+             coalesce({sql.truncated("cnt_4xx")}, 0) + coalesce({sql.truncated("cnt_5xx")}, 0) AS errors,
+             {_time_sql("first_seen")} AS began, {_time_sql("last_seen")} AS ended
+      FROM daily_summaries)
+GROUP BY file_path"""
+
+
 def weekly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flagged rollup per address, with daily durations added up."""
     return rollup.sort_rollup(inputs.rollup(spark, data_dir))

@@ -6,7 +6,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trafficlens.filesystem import Location, escape_glob
+from trafficlens.filesystem import Location
 from trafficlens.functions.text import column_named
 
 STAGING = "_staging"
@@ -54,9 +54,9 @@ class Draft:
 
     def write_parquet(self, name: str, rows: DataFrame, *partition_by: str) -> DataFrame:
         """Write a table and return it as read back, for use until it is published."""
-        path = (self.folder / name).path
-        rows.write.partitionBy(*partition_by).parquet(path)
-        return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(path))
+        place = self.folder / name
+        rows.write.partitionBy(*partition_by).parquet(place.path)
+        return place.read_parquet(rows.schema)
 
     def write_csv(self, name: str, rows: DataFrame, *partition_by: str) -> None:
         """Write CSV parts with headers. Padding is kept, and sorted rows stay in part order."""
@@ -91,9 +91,7 @@ def draft(spark: SparkSession, output_folder: str) -> Iterator[Draft]:
 
 def publish_table(rows: DataFrame, output_folder: str, name: str, *partition_by: str) -> DataFrame:
     """Publish one Parquet table in the output folder and return it as read from there."""
-    spark = rows.sparkSession
-    with draft(spark, output_folder) as results:
+    with draft(rows.sparkSession, output_folder) as results:
         results.write_parquet(name, rows, *partition_by)
-        place = results.publish(name)
-    stored = spark.read.schema(rows.schema).parquet(escape_glob(place.path))
+        stored = results.publish(name).read_parquet(rows.schema)
     return stored.select(*map(column_named, rows.columns))

@@ -15,10 +15,11 @@ import uuid
 from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from trafficlens.execution import materialize
+from trafficlens.execution import materialize, observed
 from trafficlens.filesystem import Location, escape_glob
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -60,6 +61,13 @@ class TableStore:
         reader = self.spark.read.schema(schema).option("basePath", base.path)
         return reader.parquet(*folders).select(*schema.names)
 
+    def compact(self, table: str) -> None:
+        """Rewrite a table that many small appends have built up into few large files."""
+        partition_by = self._state["tables"][table]["partition_by"]
+        rows = self.read(table).hint("rebalance", *filter(None, [partition_by]))
+        with self.change() as change:
+            change.replace(table, rows, partition_by)
+
     def unused_folders(self) -> list[str]:
         """Folders that were superseded or never committed, for the operator's retention job."""
         unused = []
@@ -100,6 +108,11 @@ class Change:
         """Compute rows once for several uses within this change."""
         return materialize(rows, (self._workspace / uuid.uuid4().hex).path)
 
+    def stage_by(self, rows: DataFrame, partition: Column) -> tuple[DataFrame, list]:
+        """Stage rows and learn their distinct dates or weeks, whose number the calendar bounds."""
+        rows, seen = observed(rows, values=F.collect_set(F.struct(partition)))
+        return self.stage(rows), [value for (value,) in seen.get["values"]]
+
     def append(self, table: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Add rows to a table and return them as they were written."""
         name = f"write={self.store.version + 1}-{uuid.uuid4().hex}"
@@ -107,13 +120,14 @@ class Change:
         rows.write.parquet(place.path, partitionBy=partition_by)
         folders = [f"{name}/{part.name}" for part in place.folders()] if partition_by else [name]
         entry = self._tables.setdefault(table, {"folders": []})
-        entry.update(schema=rows.schema.jsonValue(), folders=entry["folders"] + folders)
-        return self.store.spark.read.schema(rows.schema).parquet(escape_glob(place.path))
+        entry.update(schema=rows.schema.jsonValue(), partition_by=partition_by)
+        entry["folders"] += folders
+        return place.read_parquet(rows.schema)
 
-    def replace(self, table: str, rows: DataFrame) -> DataFrame:
+    def replace(self, table: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Make these rows the whole table and return them as they were written."""
         self._tables.pop(table, None)
-        return self.append(table, rows)
+        return self.append(table, rows, partition_by)
 
     def replace_partitions(
         self, table: str, rows: DataFrame, partition_by: str, values: Collection
@@ -122,7 +136,7 @@ class Change:
         names = tuple(f"/{partition_by}={_NULL_PARTITION if v is None else v}" for v in values)
         if entry := self._tables.get(table):
             entry["folders"] = [name for name in entry["folders"] if not name.endswith(names)]
-        return self.append(table, rows.hint("rebalance", partition_by), partition_by)
+        return self.append(table, rows, partition_by)
 
     def merge(
         self,
@@ -136,8 +150,7 @@ class Change:
         ``combine`` reduces the union of stored and new rows to one row per key. Partitions that get
         no new row are neither read nor written.
         """
-        new = self.stage(rows)
-        touched = partition_values(new, partition_by)
+        new, touched = self.stage_by(rows, F.col(partition_by))
         stored = in_partitions(self.store.read(table, like=new), partition_by, touched)
         merged = combine(stored.select(*new.columns).unionByName(new))
         return self.replace_partitions(table, merged, partition_by, touched)

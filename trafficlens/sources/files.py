@@ -2,50 +2,60 @@
 
 from __future__ import annotations
 
-import fnmatch
 import io
 import os
 import re
-from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
+from contextlib import AbstractContextManager
+from dataclasses import dataclass, replace
 
 import pyarrow as pa
 import pyarrow.fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trafficlens.filesystem import Entry, Location, escape_glob
+from trafficlens.execution import session_settings
+from trafficlens.filesystem import Location, escape_glob
 from trafficlens.functions.filenames import percent_decode
+from trafficlens.sources.listing import FEW_FILES, Search, list_files, listing_of
 
-_WRITER_BOOKKEEPING = re.compile(r"_SUCCESS|_temporary|_spark_metadata|\..*\.crc")
-_NAMES_SPARK_SKIPS = re.compile(r"[_.].*|.*:.*|.*\._COPYING_", re.DOTALL)
-_PIECES = "file_path string, split_start bigint, text string"
+# A file up to this size is not worth splitting, and its text fits in one row.
+SMALL_FILE_BYTES = 8 * 1024 * 1024
+
+_NAMES_SPARK_SKIPS = r"(?<![^/])[_.][^/]*\z|:[^/]*\z|\._COPYING_\z"
 _CHARACTERS_PER_BATCH = 4_000_000
 
 
 @dataclass(frozen=True)
 class FileSet:
-    """Files below ``base``, as a mapping from relative path to size in bytes."""
+    """Files below ``base``. The ``listing`` has a row for each, and ``at_most`` that many."""
 
     base: Location
-    sizes: dict[str, int]
+    listing: DataFrame
+    at_most: int
+
+    @classmethod
+    def of(cls, base: Location, files: Sequence[tuple[str, int]]) -> FileSet:
+        """The files with these relative paths and sizes."""
+        return cls(base, listing_of(base.spark, files), len(files))
+
+    def is_empty(self) -> bool:
+        return self.listing.isEmpty()
 
-    def __len__(self) -> int:
-        return len(self.sizes)
+    def where(self, condition: Column) -> FileSet:
+        """The files whose ``file_path`` and ``size`` meet the condition."""
+        return replace(self, listing=self.listing.where(condition))
 
-    def where(self, keep: Callable[[str], bool]) -> FileSet:
-        """The files whose relative path passes the test."""
-        return FileSet(self.base, {name: size for name, size in self.sizes.items() if keep(name)})
+    def without(self, paths: DataFrame) -> FileSet:
+        """The files whose ``file_path`` does not occur in these rows."""
+        return replace(self, listing=self.listing.join(paths, "file_path", "left_anti"))
 
     def outside(self, *folders: Location) -> FileSet:
         """The files that lie in none of these folders."""
-        prefixes = tuple(f"{folder}/" for folder in folders)
-        return self.where(lambda name: not self._full_path(name).startswith(prefixes))
-
-    def paths(self) -> DataFrame:
-        """One ``file_path`` per file."""
-        names = pa.array(list(self.sizes), pa.string())
-        return self.base.spark.createDataFrame(pa.table({"file_path": names}))
+        files, path = self, F.concat(F.lit(self.base.prefix), "file_path")
+        for folder in folders:
+            files = files.where(~path.startswith(folder.prefix))
+        return files
 
     def lines(self) -> DataFrame:
         """``file_path``, ``split_start`` and ``line_text``; a large file is read by many tasks.
@@ -56,42 +66,49 @@ class FileSet:
 
     def texts(self) -> DataFrame:
         """``file_path`` and the whole ``file_text``, for empty files too."""
-        empty = self.where(lambda name: self.sizes[name] == 0).paths().withColumn("text", F.lit(""))
+        empty = self.listing.where(F.col("size") == 0).select("file_path", F.lit(""))
         return self._read(whole=True).drop("split_start").union(empty).toDF("file_path", "file_text")
 
-    def _full_path(self, name: str) -> str:
-        return f"{self.base.path.rstrip('/')}/{name}"
+    def scan(self, file_format: str, **options) -> DataFrame:
+        """The files as one of Spark's sources reads them, with ``file_path`` and ``split_start``."""
+        spark = self.base.spark
+        paths = [escape_glob(self.base.prefix + row.file_path) for row in self.listing.collect()]
+        with listing_tasks_per_core(spark):
+            rows = spark.read.load(paths, file_format, recursiveFileLookup=True, **options)
+        start = F.col("_metadata.file_block_start")
+        return rows.withColumns({"file_path": relative_path(self.base), "split_start": start})
 
     def _read(self, whole: bool) -> DataFrame:
-        filled = self.where(lambda name: self.sizes[name] > 0)
-        skipped = filled.where(lambda name: _NAMES_SPARK_SKIPS.fullmatch(name.rpartition("/")[2]))
-        paths = [self._full_path(name) for name in filled.sizes if name not in skipped.sizes]
-        scan = self.base.spark.read.text(
-            list(map(escape_glob, paths)), wholetext=whole, recursiveFileLookup=True
-        )
-        pieces = scan.select(
-            relative_path(self.base).alias("file_path"),
-            F.col("_metadata.file_block_start").alias("split_start"),
-            drop_invalid_bytes(F.col("value")).alias("text"),
-        )
-        return pieces.union(skipped._read_in_tasks(whole)) if skipped else pieces
+        """Spark's text source reads the files, except for two kinds that tasks open themselves.
+
+        One has names that the source refuses. The other is small files in great number: planning a
+        scan takes every name through one machine, which costs more than reading such a file.
+        """
+        filled = self.where(F.col("size") > 0)
+        unsuited = F.col("file_path").rlike(_NAMES_SPARK_SKIPS)
+        if self.at_most > FEW_FILES:
+            unsuited |= F.col("size") <= SMALL_FILE_BYTES
+        scanned = filled.where(~unsuited).scan("text", wholetext=whole)
+        text = drop_invalid_bytes(F.col("value")).alias("text")
+        pieces, rest = scanned.select("file_path", "split_start", text), filled.where(unsuited)
+        return pieces if rest.is_empty() else pieces.union(rest._read_in_tasks(whole))
 
     def _read_in_tasks(self, whole: bool) -> DataFrame:
-        """Read files that Spark's sources will not open, such as ``_summary.csv``."""
-        uri = re.sub(r"\As3a:", "s3:", self.base.uri)
+        uri = self.base.arrow_uri
 
         def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             system, folder = pyarrow.fs.FileSystem.from_uri(uri)
             for name in (name for batch in batches for name in batch["file_path"].to_pylist()):
                 stream = system.open_input_stream(f"{folder}/{name}")
-                with io.TextIOWrapper(stream, "utf-8", "ignore", newline="") as file:
+                with io.TextIOWrapper(stream, "utf-8-sig", "ignore", newline="") as file:
                     while lines := file.readlines(-1 if whole else _CHARACTERS_PER_BATCH):
                         texts = ["".join(lines)] if whole else [x.rstrip("\r\n") for x in lines]
                         columns = [[name] * len(texts), [0] * len(texts), texts]
                         yield pa.record_batch(columns, ["file_path", "split_start", "text"])
 
-        tasks = min(len(self), self.base.spark.sparkContext.defaultParallelism)
-        return self.paths().repartition(tasks).mapInArrow(read, _PIECES)
+        tasks = max(self.base.spark.sparkContext.defaultParallelism, self.at_most // FEW_FILES)
+        dealt = self.listing.repartition(tasks, "file_path")
+        return dealt.mapInArrow(read, "file_path string, split_start bigint, text string")
 
 
 def find_files(
@@ -104,8 +121,7 @@ def find_files(
     sources share ahead of any wildcard.
     """
     sources = [sources] if isinstance(sources, (str, os.PathLike)) else sources
-    found: list[Entry] = []
-    folders = []
+    files, searches, fixed_parts = [], [], []
     for source in map(str, sources):
         top, any_depth, name_pattern = source.partition("/**/")
         location = Location(spark, top)
@@ -115,33 +131,30 @@ def find_files(
             raise FileNotFoundError(f"nothing matches {source}")
         for match in matches:
             if match.is_folder:
-                found += _walk(spark, match, name_pattern or pattern, recursive or bool(any_depth))
+                deep = recursive or bool(any_depth)
+                searches.append(Search(match.path, name_pattern or pattern, deep))
             elif not any_depth:
-                found.append(match)
-        fixed = location.path if literal else re.split(r"[*?\[{]", location.path)[0]
-        folders.append(f"{fixed.rstrip('/')}/" if literal and literal.is_folder else fixed)
-    base = os.path.commonprefix(folders).rpartition("/")[0] + "/"
-    sizes = {entry.path.removeprefix(base): entry.size for entry in sorted(found)}
-    return FileSet(Location(spark, base), sizes)
+                files.append(match)
+        if literal:
+            fixed_parts.append(location.prefix if literal.is_folder else location.path)
+        else:
+            fixed_parts.append(re.split(r"[*?\[{]", location.path)[0])
+    base = Location(spark, os.path.commonprefix(fixed_parts).rpartition("/")[0] + "/")
+    return FileSet(base, *list_files(base, files, searches))
+
+
+def listing_tasks_per_core(spark: SparkSession) -> AbstractContextManager:
+    """Within the block, Spark looks many paths up with one task per core, not one per path."""
+    cores = spark.sparkContext.defaultParallelism
+    return session_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores})
 
 
 def relative_path(base: Location) -> Column:
     """The path of a file scan's current file, relative to ``base`` and spelled as on disk."""
-    full = percent_decode(F.col("_metadata.file_path"))
-    return F.substr(full, F.lit(len(base.path.rstrip("/")) + 2))
+    return F.substr(percent_decode(F.col("_metadata.file_path")), F.lit(len(base.prefix) + 1))
 
 
 def drop_invalid_bytes(text: Column) -> Column:
     """The text without the bytes that belong to no well-formed UTF-8 sequence."""
     repaired = F.replace(F.make_valid_utf8(text), F.lit("\N{REPLACEMENT CHARACTER}"))
     return F.when(F.is_valid_utf8(text), text).otherwise(repaired)
-
-
-def _walk(spark: SparkSession, folder: Entry, pattern: str, recursive: bool) -> Iterator[Entry]:
-    for entry in Location(spark, folder.path).entries():
-        if _WRITER_BOOKKEEPING.fullmatch(entry.name):
-            continue
-        if not entry.is_folder and fnmatch.fnmatchcase(entry.name, pattern):
-            yield entry
-        elif entry.is_folder and recursive:
-            yield from _walk(spark, entry, pattern, recursive)

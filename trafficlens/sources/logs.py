@@ -13,7 +13,7 @@ from trafficlens.sources.files import FileSet, find_files
 def find_logs(spark: SparkSession, paths: str | Sequence[str]) -> FileSet:
     """All files of these files, folders or globs, whatever their extension; fails without any."""
     files = find_files(spark, paths)
-    if not files:
+    if files.is_empty():
         raise FileNotFoundError(f"no log file in {paths}")
     return files
 

@@ -1,42 +1,57 @@
-"""Daily summary CSV files on disk."""
+"""Daily summary files on disk, as the records that ``operators.summary_files`` works on."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trafficlens.execution import lookup_table
-from trafficlens.functions.csv_text import csv_cells, ends_inside_quotes, without_byte_order_mark
-from trafficlens.functions.text import strip
-from trafficlens.operators.summary_files import split_records
-from trafficlens.sources.files import FileSet
+from trafficlens.functions.csv_text import csv_cells, ends_inside_quotes
+from trafficlens.functions.text import is_blank
+from trafficlens.operators.summary_files import KNOWN_COLUMNS, split_records
+from trafficlens.sources.files import SMALL_FILE_BYTES, FileSet
 from trafficlens.sources.logs import read_numbered_lines
 
-SMALL_FILE_BYTES = 8 * 1024 * 1024
-
 
 def read_summary_records(files: FileSet, small_file_bytes: int = SMALL_FILE_BYTES) -> DataFrame:
     """Every data record of the files beside its file's header, however many headers there are.
 
-    A small file is cut up within one row. A larger one is read in splits, unless it has a line
-    break inside a quoted cell, which makes a CSV file impossible to split.
+    A file is CSV unless its name ends in ``.parquet``. A small CSV file is cut up within one row,
+    and a larger one is read in splits.
     """
-    large = files.where(lambda name: files.sizes[name] > small_file_bytes)
-    if not large:
-        return split_records(files.texts())
-    lines = read_numbered_lines(large).where(strip(F.col("line_text")) != "")
-    broken_up = lines.where(ends_inside_quotes(F.col("line_text"))).select("file_path").distinct()
-    unsplittable = {row.file_path for row in broken_up.collect()}
-    whole = files.where(lambda name: name not in large.sizes or name in unsplittable)
-    by_line = _records_of_lines(lines.where(~F.col("file_path").isin(unsplittable)))
-    return split_records(whole.texts()).unionByName(by_line)
-
-
-def _records_of_lines(lines: DataFrame) -> DataFrame:
-    headers = lines.groupBy("file_path").agg(
-        F.min("line_no").alias("_header_no"),
-        without_byte_order_mark(F.min_by("line_text", "line_no")).alias("_header"),
+    is_parquet, is_large = F.col("file_path").endswith(".parquet"), F.col("size") > small_file_bytes
+    records = split_records(files.where(~is_parquet & ~is_large).texts())
+    for kind, read in ((is_parquet, _parquet_records), (~is_parquet & is_large, _large_records)):
+        if not files.where(kind).is_empty():
+            records = records.unionByName(read(files.where(kind)))
+    return records
+
+
+def _large_records(files: FileSet) -> DataFrame:
+    """A line is a record, unless a quoted cell spans lines. Such a file cannot be split."""
+    line = F.col("line_text")
+    lines = read_numbered_lines(files).where(~is_blank(line))
+    starts = (
+        lines.groupBy("file_path")
+        .agg(F.min("line_no").alias("line_no"), F.bool_or(ends_inside_quotes(line)).alias("spans"))
+        .where(~F.col("spans"))
+    )
+    first_lines = lines.join(lookup_table(starts), ["file_path", "line_no"], "left_semi")
+    headers = lookup_table(first_lines.toDF("file_path", "header_no", "header"))
+    by_line = lines.join(headers, "file_path").select(
+        "file_path",
+        csv_cells(F.col("header")).alias("header"),
+        F.when(F.col("line_no") > F.col("header_no"), csv_cells(line)).alias("cells"),
     )
-    return lines.join(lookup_table(headers), "file_path").select(
+    return by_line.unionByName(split_records(files.without(headers).texts()))
+
+
+def _parquet_records(files: FileSet) -> DataFrame:
+    """A file is taken to have those columns in which it holds any value."""
+    rows = files.scan("parquet", mergeSchema=True)
+    names = [name for name in KNOWN_COLUMNS if name in rows.columns]
+    filled = (F.when(F.count(name) > 0, name).otherwise("") for name in names)
+    headers = rows.groupBy("file_path").agg(F.concat_ws(",", *filled).alias("_header"))
+    return rows.join(lookup_table(headers), "file_path").select(
         "file_path",
-        csv_cells(F.col("_header")).alias("header"),
-        F.when(F.col("line_no") > F.col("_header_no"), F.col("line_text")).alias("record"),
+        F.split("_header", ",").alias("header"),
+        F.array(*(F.col(name).cast("string") for name in names)).alias("cells"),
     )

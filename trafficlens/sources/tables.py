@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from trafficlens.execution import spread
+
 
 def _text_columns(names: str) -> str:
     return ", ".join(f"{name} string" for name in names.split())
@@ -34,13 +36,5 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_access_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The log lines, ready to be parsed by all cores.
-
-    Parsing costs far more than reading, so a table with too few splits to occupy half the cores is
-    dealt out first. A large table has enough splits and is never shuffled here.
-    """
-    lines = read_table(spark, data_dir, "access_log")
-    cores = spark.sparkContext.defaultParallelism
-    if 2 * lines.rdd.getNumPartitions() <= cores:
-        return lines.repartition(cores, "line_id")
-    return lines
+    """The log lines, ready to be parsed by all cores."""
+    return spread(read_table(spark, data_dir, "access_log"), "line_id")

@@ -49,12 +49,14 @@ def start_lookup_queue(
     folder: str,
     trigger: Trigger = UNTIL_CAUGHT_UP,
 ) -> StreamingQuery:
-    """Queue each unlisted foreign IPv4 address once, with the request that first showed it."""
+    """Queue each unlisted foreign IPv4 address once, with the request that first showed it.
+
+    Among lines without a ``line_id``, the earliest request of the batch counts as the first.
+    """
 
     def update(batch: DataFrame, change: Change) -> None:
-        first = batch.groupBy("ip").agg(
-            F.min("line_id").alias("line_id"), F.min_by("datetime", "line_id").alias("datetime")
-        )
+        time = F.coalesce(F.min_by("datetime", "line_id"), F.min("datetime")).alias("datetime")
+        first = batch.groupBy("ip").agg(F.min("line_id").alias("line_id"), time)
         due = _foreign(first.join(entries, F.col("ip") == F.col(KEY), "left_anti"), owners)
         change.append(QUEUE, due.join(change.store.read(QUEUE, like=due), "ip", "left_anti"))
 

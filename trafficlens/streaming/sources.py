@@ -20,6 +20,17 @@ def stream_log_lines(spark: SparkSession, folder: str, **options) -> DataFrame:
     return reader.options(recursiveFileLookup=True, **options).parquet(folder)
 
 
+def stream_log_files(spark: SparkSession, folder: str, **options) -> DataFrame:
+    """The same columns for the raw text logs that land below the folder, with a null ``line_id``."""
+    base = Location(spark, folder)
+    reader = spark.readStream.options(recursiveFileLookup=True, **options)
+    return reader.load(escape_glob(base.path), "text").select(
+        F.lit(None).cast("long").alias("line_id"),
+        relative_path(base).alias("log_file"),
+        drop_invalid_bytes(F.col("value")).alias("line_text"),
+    )
+
+
 def stream_summary_files(spark: SparkSession, folder: str, relay_folder: str, **options) -> DataFrame:
     """``file_path`` and ``file_text`` of the files that land below the folder.
 
@@ -28,20 +39,15 @@ def stream_summary_files(spark: SparkSession, folder: str, relay_folder: str, **
     job sees them at its next start. Keep that folder for as long as the job's progress.
     """
     base, relay = Location(spark, folder), Location(spark, relay_folder)
-    files = find_files(spark, folder)
-    passed_over = files.where(lambda name: "/_" in f"/{name}" or files.sizes[name] == 0)
-    schema = SCHEMAS["summary_files"]
+    schema, is_underscored = SCHEMAS["summary_files"], F.col("file_path").rlike("(?<![^/])_")
+    passed_over = find_files(spark, folder).where(is_underscored | (F.col("size") == 0))
     if relay.exists():
-        relayed = spark.read.schema(schema).parquet(escape_glob(relay.path)).select("file_path")
-        known = {row.file_path for row in relayed.collect()}
-        passed_over = passed_over.where(lambda name: name not in known)
-    if passed_over or not relay.exists():
+        passed_over = passed_over.without(spark.read.schema(schema).parquet(escape_glob(relay.path)))
+    if not (relay.exists() and passed_over.is_empty()):
         passed_over.texts().write.mode("append").parquet(relay.path)
 
-    texts = spark.readStream.options(**options).text(
-        escape_glob(base.path), wholetext=True, recursiveFileLookup=True
-    )
-    visible = texts.select(
-        relative_path(base).alias("file_path"), drop_invalid_bytes(F.col("value")).alias("file_text")
-    ).where(~F.col("file_path").rlike("(?<![^/])_"))
-    return visible.union(spark.readStream.schema(schema).parquet(escape_glob(relay.path)))
+    reader = spark.readStream.options(wholetext=True, recursiveFileLookup=True, **options)
+    texts = reader.load(escape_glob(base.path), "text")
+    landed = texts.select(relative_path(base), drop_invalid_bytes(F.col("value")))
+    relayed = spark.readStream.schema(schema).parquet(escape_glob(relay.path))
+    return relayed.union(landed.toDF(*relayed.columns).where(~is_underscored))
