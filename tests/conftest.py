@@ -25,13 +25,16 @@ def spark(tmp_path_factory):
 @pytest.fixture
 def settings(spark):
     """Change session settings for one test."""
-    changed = set()
+    before = {}
 
     def change(values: dict) -> None:
         for key, value in values.items():
+            before.setdefault(key, spark.conf.get(key, None))
             spark.conf.set(key, str(value))
-            changed.add(key)
 
     yield change
-    for key in changed:
-        spark.conf.unset(key)
+    for key, value in before.items():
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)

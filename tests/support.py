@@ -1,17 +1,24 @@
 """Builders for test input and ways to compare results. All addresses and lines are made up."""
 
+import contextlib
+import csv
+import io
 import math
 import os
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Iterator
 from datetime import datetime, timedelta
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.parquet
+import pytest
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from trafficlens.filesystem import Location
 from trafficlens.operators.parsing import parse_requests
 from trafficlens.sources.tables import SCHEMAS
 
@@ -37,8 +44,21 @@ def line(ip="192.0.2.1", second=0, url="/", status=200, size=10, elapsed=5) -> s
 def table(spark: SparkSession, schema: str, values: Iterable[tuple]) -> DataFrame:
     """A DataFrame with a DDL schema or that of a raw table. Short rows are filled with nulls."""
     struct = StructType.fromDDL(SCHEMAS.get(schema, schema))
-    records = [dict(zip(struct.names, row)) for row in values]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+    return spark.createDataFrame(_arrow_table(struct, values), struct)
+
+
+def write_table(path: Path, name: str, values: Iterable[tuple]) -> None:
+    """Let a complete Parquet file appear, with the schema of the raw table of that name."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    hidden = path.with_name(f".{path.name}")
+    pyarrow.parquet.write_table(_arrow_table(StructType.fromDDL(SCHEMAS[name]), values), hidden)
+    hidden.rename(path)
+
+
+def evaluate(spark: SparkSession, function: Callable[[Column], Column], texts: Iterable) -> dict:
+    """What a column expression makes of each text."""
+    frame = table(spark, "text string", [(text,) for text in texts])
+    return dict(frame.select("text", function(frame.text)).collect())
 
 
 def log(spark: SparkSession, texts: Iterable[str], name: str = "20251004_access.log") -> DataFrame:
@@ -51,6 +71,13 @@ def requests_of(spark: SparkSession, texts: Iterable[str]) -> DataFrame:
     return parse_requests(log(spark, texts))
 
 
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan as text."""
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        frame.explain()
+    return printed.getvalue()
+
+
 def write_files(folder: Path, contents: dict[str, str | bytes]) -> str:
     """Write files by relative path and return the folder."""
     for name, content in contents.items():
@@ -60,6 +87,19 @@ def write_files(folder: Path, contents: dict[str, str | bytes]) -> str:
     return str(folder)
 
 
+@contextlib.contextmanager
+def stop_before_commit() -> Iterator[None]:
+    """Let the job in the block die after it has written its tables but before it commits them."""
+    with mock.patch.object(Location, "move_to", side_effect=SystemExit), pytest.raises(SystemExit):
+        yield
+
+
+def csv_rows(folder: Path) -> list[dict]:
+    """The records of a folder of CSV parts, in the order of the parts."""
+    parts = (part.read_bytes().decode() for part in sorted(folder.glob("part-*")))
+    return [row for text in parts for row in csv.DictReader(io.StringIO(text, newline=""))]
+
+
 def in_order(frame: DataFrame, *columns: str) -> list[tuple]:
     """The rows as tuples, in the order in which Spark returns them."""
     return [tuple(row[name] for name in columns or frame.columns) for row in frame.collect()]
@@ -94,6 +134,11 @@ def assert_matches_sql(frame: DataFrame, statement: str, folder: str) -> None:
     assert_same_rows(map(tuple, frame.collect()), expected)
 
 
+def _arrow_table(struct: StructType, values: Iterable[tuple]) -> pa.Table:
+    records = [dict(zip(struct.names, row)) for row in values]
+    return pa.Table.from_pylist(records, to_arrow_schema(struct))
+
+
 def _equal(found, wanted) -> bool:
     if isinstance(found, float) and wanted is not None:
         return math.isclose(found, wanted, rel_tol=1e-9, abs_tol=1e-12)

@@ -1,24 +1,39 @@
-"""Every query that SQL can state returns what DuckDB computes from the same sample tables."""
+"""Every query that SQL can state returns what DuckDB computes from the same tables."""
 
-import pkgutil
-from importlib import import_module
+import inspect
+import re
 
 import pytest
 
-from tests.support import assert_matches_sql, data_dir
-from trafficlens import queries
+from tests.odd_tables import write_odd_tables
+from tests.support import assert_matches_sql, data_dir, plan_of
+from trafficlens.execution import BROADCAST_LIMIT_SETTING
+from trafficlens.queries.catalog import all_queries
 
+each_stated_query = pytest.mark.parametrize(
+    ("query", "statement"),
+    [
+        pytest.param(query, statement, id=name)
+        for name, query in all_queries().items()
+        if (statement := getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None))
+    ],
+)
 
-def _stated_queries():
-    for found in pkgutil.iter_modules(queries.__path__, f"{queries.__name__}."):
-        members = vars(import_module(found.name))
-        for name, query in members.items():
-            statement = members.get(f"{name.upper()}_SQL")
-            if statement and getattr(query, "__module__", None) == found.name:
-                yield pytest.param(query, statement, id=name)
 
+@pytest.fixture(scope="module")
+def odd_folder(spark, tmp_path_factory):
+    return write_odd_tables(tmp_path_factory.mktemp("odd"))
 
-@pytest.mark.parametrize(("query", "statement"), list(_stated_queries()))
-def test_query_matches_its_statement(spark, query, statement):
+
+@each_stated_query
+def test_on_the_sample_tables(spark, query, statement):
     folder = data_dir("sf0.01")
-    assert_matches_sql(query(spark, folder), statement, folder)
+    result = query(spark, folder)
+    assert not re.search("Cartesian|NestedLoop|EvalPython", plan_of(result))
+    assert_matches_sql(result, statement, folder)
+
+
+@each_stated_query
+def test_on_odd_rows_when_nothing_may_be_broadcast(spark, settings, odd_folder, query, statement):
+    settings({BROADCAST_LIMIT_SETTING: -1, "spark.sql.autoBroadcastJoinThreshold": -1})
+    assert_matches_sql(query(spark, odd_folder), statement, odd_folder)
