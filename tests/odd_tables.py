@@ -34,7 +34,7 @@ def write_odd_tables(folder: Path) -> str:
     metrics = [_NUMBERS, _TIMES, _TIMES, *[_NUMBERS] * 6]
     summaries = made(300, days, ["IP,hits", "IP,dur_min"], _ADDRESSES, *metrics)
     switches, notes = ["True", "false", "1", "no", None], [None, "", ' "a",\r\nb\\ ']
-    exports = ["20251004_a.csv", "20251005.csv", "20251013_b.csv", "latest.csv", ""]
+    exports = ["20251004_a.csv", "20251005.csv", "20251013_b.csv", "latest.csv", " 20251006.csv"]
     owners = (_NETWORKS, ["1", "4294967295", "1.5", None], ["KT", " Desk, Inc ", "Far", None])
     listed = [switches, _NUMBERS, switches, _NUMBERS, *[notes] * 4, switches, _NUMBERS, _NUMBERS]
 

@@ -8,7 +8,7 @@ import pytest
 
 from tests.support import rows, write_files
 from trafficlens.operators.summary_files import accepted_cells, check_files
-from trafficlens.sources import files, listing
+from trafficlens.sources import exports, files, listing
 from trafficlens.sources.exports import read_as_text, read_owner_blocks
 from trafficlens.sources.logs import find_logs, read_numbered_lines
 from trafficlens.sources.summaries import read_summary_records
@@ -30,8 +30,9 @@ def test_lines_are_numbered_and_lose_only_invalid_bytes(spark, tmp_path, any_num
     folder = write_files(tmp_path / "my logs [1]", {**contents, "empty": b"", "ended": b"x\r\n"})
     lines = [" ab ", "", "가\x0b\u2028", "", "last"]
     expected = [(name, number, text) for name in contents for number, text in enumerate(lines, 1)]
-    found = rows(read_numbered_lines(find_logs(spark, folder)))
-    assert found == sorted([*expected, ("ended", 1, "x")])
+    for small_file_bytes in (0, 1000):
+        found = rows(read_numbered_lines(find_logs(spark, folder), small_file_bytes))
+        assert found == sorted([*expected, ("ended", 1, "x")])
 
 
 def test_lines_are_numbered_across_splits(spark, tmp_path, settings):
@@ -40,7 +41,7 @@ def test_lines_are_numbered_across_splits(spark, tmp_path, settings):
     logs = find_logs(spark, write_files(tmp_path, {"a.log": text, "b.log": text}))
     assert logs.lines().select("split_start").distinct().count() > 5
     expected = [(name, n, str(n)) for name in ("a.log", "b.log") for n in range(1, 2001)]
-    assert rows(read_numbered_lines(logs)) == expected
+    assert rows(read_numbered_lines(logs, small_file_bytes=1000)) == expected
 
 
 def test_folders_patterns_and_globs(spark, tmp_path, any_number_of_files):
@@ -102,6 +103,19 @@ def test_exports_are_read_as_text(spark, tmp_path):
         read_as_text(spark, f"{tmp_path}/a.json", "xlsx")
 
 
+@pytest.mark.parametrize(("note", "is_split"), [('a, "b"', True), ("two\nlines", False)])
+def test_a_large_export_is_split_unless_a_cell_spans_lines(
+    spark, tmp_path, settings, monkeypatch, note, is_split
+):
+    monkeypatch.setattr(exports, "SMALL_FILE_BYTES", 1000)
+    settings({"spark.sql.files.maxPartitionBytes": 1000})
+    quoted = note.replace('"', '""')
+    write_files(tmp_path, {"a.csv": "\ufeffIP,note\n" + f'x,"{quoted}"\n' * 500})
+    export = read_as_text(spark, f"{tmp_path}/a.csv")
+    assert (export.rdd.getNumPartitions() > 1) == is_split
+    assert rows(export, "IP", "note") == [("x", note)] * 500
+
+
 def test_an_owner_file_must_have_its_three_columns(spark, tmp_path):
     write_files(tmp_path, {"owners.csv": "network,autonomous_system_number\n10.0.0.0/8,1"})
     with pytest.raises(ValueError, match="autonomous_system_organization"):

@@ -6,6 +6,8 @@ import time
 from datetime import datetime
 from zoneinfo import ZoneInfo
 
+import pytest
+
 from tests.support import line, log, plan_of, requests_of, rows, table
 from trafficlens.operators.parsing import (
     REQUEST_COLUMNS,
@@ -69,13 +71,14 @@ def test_corrupted_lines_match_like_the_textbook_pattern(spark):
     assert 2000 < len(expected) < 5000
 
 
-def test_padded_times_agree_with_the_standard_library(spark):
-    def seoul(text):
+@pytest.mark.parametrize("zone", ["Asia/Seoul", "Europe/Berlin"])
+def test_padded_times_agree_with_the_standard_library(spark, zone):
+    def local(text):
         try:
             moment = datetime.strptime(text, "%d/%b/%Y:%H:%M:%S %z")
         except ValueError:
             return None
-        return moment.astimezone(ZoneInfo("Asia/Seoul")).replace(tzinfo=None)
+        return moment.astimezone(ZoneInfo(zone)).replace(tzinfo=None)
 
     times = [
         f"{day:02d}/{month}/{year}:{clock} {offset}"
@@ -83,10 +86,11 @@ def test_padded_times_agree_with_the_standard_library(spark):
         for month in ("Jan", "Feb", "Mar", "Sep", "Dec", "Foo")
         for year in (1999, 2000, 2024, 2025, 2100)
         for clock in ("00:00:00", "02:30:08", "23:59:59", "24:00:00")
-        for offset in ("+0900", "+0545", "-0030", "-1130", "+1800")
+        for offset in ("+0900", "+0100", "+0545", "-0030", "-1130", "+1800")
     ]
     lines = log(spark, [f'a [{text}] "GET / HTTP/1.1" 200 1 1' for text in times])
-    assert rows(classify_lines(lines), "line_id", "datetime") == list(enumerate(map(seoul, times), 1))
+    found = rows(classify_lines(lines, LogFormat(zone=zone)), "line_id", "datetime")
+    assert found == list(enumerate(map(local, times), 1))
 
 
 def test_long_junk_does_not_stall_the_parser(spark):

@@ -1,5 +1,6 @@
 """Streams of made-up lines and files, with a restart after every batch."""
 
+import os
 import random
 from datetime import date
 from itertools import count
@@ -123,9 +124,11 @@ def test_a_batch_counts_once_if_the_job_dies_around_its_commit(
     assert rows(counters.read_daily_summary(spark, job), "hits", "first_seen") == [(3, at(-9))]
 
 
-def test_raw_logs_are_split_into_two_sides_and_a_quarantine(spark, tmp_path, owners, job):
+def test_raw_logs_of_any_age_are_split_into_two_sides_and_a_quarantine(spark, tmp_path, owners, job):
     for name, text in {"a.log": f"{line()}\njunk", "web 2/a.log": line("203.0.113.5")}.items():
         lines = sources.stream_log_files(spark, write_files(tmp_path / "logs", {name: text}))
+        if name != "a.log":
+            os.utime(tmp_path / "logs" / name, (DAY, DAY))
         enrichment.start_enrichment(lines, owners, job).awaitTermination()
 
     assert enrichment.read_requests(spark, job).count() == 2

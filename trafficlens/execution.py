@@ -58,7 +58,7 @@ def observed(rows: DataFrame, /, **totals: Column) -> tuple[DataFrame, Observati
     return rows.observe(observation, *named), observation
 
 
-def lookup_table(rows: DataFrame) -> DataFrame:
+def lookup_table(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Prepare the "one" side of a many-to-one join whose other side is large or skewed.
 
     The table is measured and broadcast only if it is within the broadcast limit. Beyond it, both
@@ -66,8 +66,9 @@ def lookup_table(rows: DataFrame) -> DataFrame:
     partition of a hot key over many tasks.
     """
     limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-    table, measured = materialize_with(rows, size=F.sum(_row_bytes(rows)))
-    return F.broadcast(table) if (measured["size"] or 0) <= limit else table.hint("merge")
+    rows, measured = observed(rows, size=F.sum(_row_bytes(rows)))
+    table = materialize(rows, path)
+    return F.broadcast(table) if (measured.get["size"] or 0) <= limit else table.hint("merge")
 
 
 def evaluate_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
@@ -112,10 +113,12 @@ def session_settings(spark: SparkSession, settings: Mapping[str, object]) -> Ite
 
 
 def _row_bytes(rows: DataFrame) -> Column:
+    """A generous estimate of what a row takes in a broadcast hash table."""
     size = F.lit(16 * (len(rows.columns) + 1)).cast("long")
     for field in rows.schema:
+        cell = column_named(field.name)
         if isinstance(field.dataType, (StringType, BinaryType)):
-            size += F.coalesce(F.octet_length(column_named(field.name)), F.lit(0))
+            size += F.coalesce(F.octet_length(cell), F.lit(0))
         elif not isinstance(field.dataType, AtomicType):
-            raise TypeError(f"cannot measure the nested column {field.name}")
+            size += 8 * F.coalesce(F.octet_length(F.to_json(cell)), F.lit(0))
     return size

@@ -5,8 +5,6 @@ from pyspark.sql import functions as F
 
 from trafficlens.functions.text import strip
 
-LAST_IPV4 = 2**32 - 1
-
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 _IPV4 = rf"\A{_OCTET}\.{_OCTET}\.{_OCTET}\.{_OCTET}\z"
 _HEX_GROUPS = r"[0-9a-f]{1,4}(?::[0-9a-f]{1,4}){0,7}"

@@ -48,7 +48,8 @@ def whole_file_path(path: Column) -> Column:
     whereas the digits in a part's own name would be mistaken for a date.
     """
     folder, rest = (F.substring_index(path, "log_file=", side) for side in (1, -1))
-    whole = F.concat(folder, percent_decode(F.substring_index(rest, "/part-", 1)))
+    name = F.substring_index(rest, "/part-", 1)
+    whole = F.concat(folder, F.when(path.contains("%"), percent_decode(name)).otherwise(name))
     return F.when(path.contains("log_file="), whole).otherwise(path)
 
 

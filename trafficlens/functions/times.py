@@ -5,6 +5,10 @@ session's time zone: ``date_trunc`` and ``timestampdiff`` are avoided because bo
 and would move a time that falls into its daylight-saving gap.
 """
 
+from datetime import datetime
+from functools import cache
+from zoneinfo import ZoneInfo, ZoneInfoNotFoundError
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -38,17 +42,20 @@ def parse_log_time(text: Column) -> Column:
     return F.when(text.rlike(_LOG_TIME), instant)
 
 
-def parse_plain_log_time(clock: Column, offset: Column) -> Column:
-    """A faster :func:`parse_log_time` for a bracketed time that matches :data:`PLAIN_LOG_TIME`.
+def plain_local_time(clock: Column, offset: Column, zone: str = REPORTING_ZONE) -> Column:
+    """The wall time in ``zone`` of a bracketed time that matches :data:`PLAIN_LOG_TIME`.
 
-    It takes the two words of that time, such as ``[04/Oct/2025:10:00:00`` and ``+0900]``.
+    It takes the two words of that time, such as ``[04/Oct/2025:10:00:00`` and ``+0900]``, and is
+    several times faster than :func:`parse_log_time`. A time of that very zone is not converted.
     """
     day, month, year, time = (F.substring(clock, *at) for at in ((2, 2), (5, 3), (9, 4), (14, 8)))
-    date = F.concat_ws("-", year, F.find_in_set(month, F.lit(_MONTHS)), day)
-    wall_time = F.concat(date, F.lit(" "), time).try_cast("timestamp_ntz")
+    dash, number = F.lit("-"), F.find_in_set(month, F.lit(_MONTHS))
+    logged = F.concat(year, dash, number, dash, day, F.lit(" "), time).try_cast("timestamp_ntz")
     hhmm = F.substring(offset, 1, 5).try_cast("int")
     ahead = (hhmm / 100).cast("int") * HOUR + hhmm % 100 * MINUTE
-    return F.timestamp_seconds(clock_seconds(wall_time) - ahead)
+    converted = to_local_time(F.timestamp_seconds(clock_seconds(logged) - ahead), zone)
+    own = _constant_offset(zone)
+    return F.when(offset.startswith(own), logged).otherwise(converted) if own else converted
 
 
 def parse_iso_time(text: Column) -> Column:
@@ -87,5 +94,17 @@ def iso_week(date: Column) -> Column:
     return F.concat(year, F.lit("W"), F.lpad(F.weekofyear(date).cast("string"), 2, "0"))
 
 
+@cache
+def _constant_offset(zone: str) -> str | None:
+    """The zone's offset as ``+hhmm``, if it has but one in all months of this century."""
+    try:
+        rules = ZoneInfo(zone)
+    except ZoneInfoNotFoundError:
+        return None
+    months = (datetime(2000 + n // 12, 1 + n % 12, 1, tzinfo=rules) for n in range(1201))
+    offsets = {month.strftime("%z") for month in months}
+    return offsets.pop() if len(offsets) == 1 else None
+
+
 def _clock_origin() -> Column:
     return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")

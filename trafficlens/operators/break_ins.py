@@ -1,12 +1,14 @@
 """Likely break-ins: a success right after repeated refusals of one client on one path."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from trafficlens.execution import lookup_table
 from trafficlens.functions.requests import has_status_class, request_date, request_path
-from trafficlens.functions.times import HOUR, MINUTE, clock_seconds
+from trafficlens.functions.times import MINUTE, clock_seconds, from_clock_seconds
 
 
 @dataclass(frozen=True)
@@ -25,35 +27,38 @@ def access_attempts(requests: DataFrame) -> DataFrame:
     )
 
 
-def find_break_ins(attempts: DataFrame, rule: BreakInRule = BreakInRule()) -> DataFrame:
+def find_break_ins(
+    attempts: DataFrame,
+    rule: BreakInRule = BreakInRule(),
+    lookup: Callable[[DataFrame], DataFrame] = lookup_table,
+) -> DataFrame:
     """The suspect successes, each with its number of ``refusals`` and the time of the first.
 
-    Successes are never paired with single refusals. Both are counted per second, and a window that
-    is cut by the hour runs over those counts. ``attempts`` is read three times and should be stored.
+    Time is cut into slots as long as the rule looks back, so a refusal reaches its own slot and the
+    next. Only successes in slots that enough refusals reach are shuffled at all. They are never
+    paired with single refusals: a window runs over one row per second. ``attempts`` is read several
+    times and should be stored.
     """
-    target, refused = ["ip", "path"], F.col("refused")
-    often_refused = (
-        attempts.where(refused).groupBy(*target).count().where(F.col("count") >= rule.min_refusals)
-    )
-    suspects = attempts.join(often_refused, target, "left_semi")
+    target, refused, second = ["ip", "path", "slot"], F.col("refused"), F.col("second")
+    timed = attempts.withColumn("second", clock_seconds(F.col("datetime")))
+    slot = F.floor(second / rule.seconds)
+    refusals = timed.where(refused).withColumn("slot", F.explode(F.array(slot, slot + 1)))
+    suspect = refusals.groupBy(*target).count().where(F.col("count") >= rule.min_refusals)
+    successes = timed.where(~refused).withColumn("slot", slot)
+    successes = successes.join(lookup(suspect), target, "left_semi")
 
-    second = F.col("second")
-    own_hour = F.floor(second / HOUR)
-    hours_reached = F.sequence(own_hour, F.floor((second + rule.seconds) / HOUR))
-    before = Window.partitionBy(*target, "hour").orderBy(second).rangeBetween(-rule.seconds, -1)
-    refusal_time = F.when(F.col("refusals") > 0, F.col("datetime"))
+    before = Window.partitionBy(*target).orderBy(second).rangeBetween(-rule.seconds, -1)
     moments = (
-        suspects.groupBy(*target, "datetime")
-        .agg(F.count_if(refused).alias("refusals"))
-        .withColumn("second", clock_seconds(F.col("datetime")))
-        .withColumn("hour", F.explode(hours_reached))
-        .withColumns(
-            {
-                "refusals": F.sum("refusals").over(before),
-                "first_refusal": F.min(refusal_time).over(before),
-            }
+        refusals.unionByName(successes)
+        .groupBy(*target, second)
+        .agg(F.count_if(refused).alias("count"), F.min(F.when(refused, second)).alias("first"))
+        .select(
+            *target,
+            second,
+            F.sum("count").over(before).alias("refusals"),
+            from_clock_seconds(F.min("first").over(before)).alias("first_refusal"),
         )
-        .where((F.col("hour") == own_hour) & (F.col("refusals") >= rule.min_refusals))
+        .where(F.col("refusals") >= rule.min_refusals)
     )
-    successes = attempts.where(~refused).join(moments, [*target, "datetime"])
-    return successes.select("line_id", *target, "datetime", "refusals", "first_refusal")
+    found = successes.join(moments, [*target, "second"])
+    return found.select("line_id", "ip", "path", "datetime", "refusals", "first_refusal")

@@ -12,7 +12,7 @@ from trafficlens.functions.times import (
     PLAIN_LOG_TIME,
     REPORTING_ZONE,
     parse_log_time,
-    parse_plain_log_time,
+    plain_local_time,
     to_local_time,
 )
 
@@ -69,11 +69,10 @@ def classify_lines(lines: DataFrame, log_format: LogFormat = LogFormat()) -> Dat
     ip, clock, offset, method, url, protocol, status, size, elapsed = (
         F.get("_words", place) for place in range(9)
     )
-    instant = F.when(offset == "", parse_log_time(clock)).otherwise(
-        parse_plain_log_time(clock, offset)
-    )
+    any_time = to_local_time(parse_log_time(clock), log_format.zone)
+    plain_time = plain_local_time(clock, offset, log_format.zone)
     split = evaluate_once(lines, "_words", _words(F.col("line_text"), log_format.pattern))
-    timed = evaluate_once(split, "datetime", to_local_time(instant, log_format.zone))
+    timed = evaluate_once(split, "datetime", F.when(offset == "", any_time).otherwise(plain_time))
     reason = F.when(F.isnull(status), UNPARSED).when(F.isnull("datetime"), BAD_TIMESTAMP)
     return timed.select(
         *lines.columns,

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from trafficlens.execution import lookup_table
 from trafficlens.functions.addresses import address_key
+from trafficlens.functions.filenames import export_date
 from trafficlens.functions.text import column_named, strip, to_number
 
 KEY = "key_ip"
@@ -27,14 +28,22 @@ _LIST_NUMBERS = (SCORE, "ip_version", "total_reports", "num_distinct_users")
 _TABLE_NUMBERS = ("hits", "pct_4xx", "pct_5xx", "dur_min", "rpm")
 
 
-def clean_reputation(reputation: DataFrame) -> DataFrame:
-    """Strip every cell, type the known numbers and switches, and add the join key."""
-    return _clean(reputation, "the abuse list", LIST_ADDRESS, _LIST_NUMBERS, _LIST_SWITCHES)
+def clean_reputation(reputation: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Strip all cells but those to ``keep``, type known numbers and switches, and add the key."""
+    readers = dict.fromkeys(_LIST_NUMBERS, to_number) | dict.fromkeys(_LIST_SWITCHES, _to_switch)
+    return _clean(reputation, "the abuse list", LIST_ADDRESS, readers, keep)
+
+
+def clean_exports(updates: DataFrame) -> DataFrame:
+    """Clean rows of later exports and add the ``export_date`` of their ``export_file``, if any."""
+    dated = updates.withColumn("export_date", export_date(F.col("export_file")))
+    return clean_reputation(dated, keep=("export_file", "export_date"))
 
 
 def clean_ip_table(ip_table: DataFrame) -> DataFrame:
     """Strip every cell, type the known numbers, and add the join key."""
-    return _clean(ip_table, "the per-address table", TABLE_ADDRESS, _TABLE_NUMBERS, ())
+    readers = dict.fromkeys(_TABLE_NUMBERS, to_number)
+    return _clean(ip_table, "the per-address table", TABLE_ADDRESS, readers)
 
 
 def has_key() -> Column:
@@ -118,19 +127,19 @@ def _plain(name: str) -> str:
 
 
 def _clean(
-    rows: DataFrame, label: str, address: str, numbers: Sequence[str], switches: Sequence[str]
+    rows: DataFrame, label: str, address: str, readers: dict, keep: Sequence[str] = ()
 ) -> DataFrame:
     address_name = find_column(rows, address)
     if address_name is None:
         raise ValueError(f"{label} has no {address} column; it has {rows.columns}")
-    readers = {_plain(name): to_number for name in numbers}
-    readers.update({_plain(name): _to_switch for name in switches})
-    cells = [
-        readers.get(_plain(name), strip)(column_named(name).cast("string")).alias(name)
-        for name in rows.columns
-        if name.lower() != KEY
-    ]
-    return rows.select(*cells, address_key(column_named(address_name).cast("string")).alias(KEY))
+    readers = {_plain(name): read for name, read in readers.items()}
+
+    def cleaned(name: str) -> Column:
+        cell, read = column_named(name), readers.get(_plain(name), strip)
+        return cell if name in keep else read(cell.cast("string")).alias(name)
+
+    key = address_key(column_named(address_name).cast("string")).alias(KEY)
+    return rows.select(*(cleaned(name) for name in rows.columns if name.lower() != KEY), key)
 
 
 def _to_switch(text: Column) -> Column:

@@ -8,13 +8,12 @@ from pyspark.sql import functions as F
 
 from trafficlens.execution import evaluate_once
 from trafficlens.functions.addresses import address_key, ipv6_digits, to_hex_groups
-from trafficlens.functions.filenames import export_date
 from trafficlens.functions.requests import request_date
 from trafficlens.operators.reputation import (
     KEY,
     SCORE,
+    clean_exports,
     clean_ip_table,
-    clean_reputation,
     has_key,
     known_number,
 )
@@ -23,9 +22,9 @@ from trafficlens.operators.traffic import count_hits
 
 def exported_scores(updates: DataFrame) -> DataFrame:
     """Per key and export date the greatest numeric score, or null. Undated rows are left out."""
-    cleaned = clean_reputation(updates).where(has_key())
+    cleaned = clean_exports(updates).where(has_key())
     return (
-        evaluate_once(cleaned, "export_date", export_date(F.col("export_file")))
+        evaluate_once(cleaned, "export_date", F.col("export_date"))
         .where(F.isnotnull("export_date"))
         .groupBy(KEY, "export_date")
         .agg(F.max(known_number(cleaned, SCORE)).alias(SCORE))

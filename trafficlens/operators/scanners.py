@@ -12,13 +12,15 @@ from trafficlens.execution import lookup_table, materialize
 from trafficlens.functions.requests import has_status_class, request_path
 from trafficlens.operators.flags import Thresholds
 from trafficlens.operators.graph import both_directions, connected_components, spread_scores
+from trafficlens.operators.parsing import LogFormat, parse_requests
 from trafficlens.operators.reputation import with_list_score
 from trafficlens.operators.set_overlap import jaccard_pairs
 from trafficlens.operators.traffic import count_traffic, merge_traffic, with_rates
 
 
-def find_probes(requests: DataFrame) -> DataFrame:
-    """The distinct pairs of ``ip`` and probed ``path``."""
+def find_probes(lines: DataFrame, log_format: LogFormat = LogFormat()) -> DataFrame:
+    """The distinct pairs of ``ip`` and probed ``path``. A line without a 404 is not even parsed."""
+    requests = parse_requests(lines.where(F.col("line_text").contains("404")), log_format)
     return requests.where(F.col("status") == 404).select("ip", request_path()).distinct()
 
 

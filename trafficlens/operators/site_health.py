@@ -106,21 +106,39 @@ def path_health(requests: DataFrame) -> DataFrame:
 
 
 def traffic_breakdown(requests: DataFrame, owners: DataFrame) -> DataFrame:
-    """Totals for every combination of date, domestic mark and status class; null means all."""
+    """Totals for every combination of date, domestic mark and status class; null means all.
+
+    An address has at most ten rows a date, so one task can count it once in each of its totals. It
+    lies on one side only, so the addresses of both sides simply add up.
+    """
+
+    def also_in_all(rows: DataFrame, dimension: str) -> DataFrame:
+        return rows.withColumn(dimension, F.explode(F.array(dimension, F.lit(None))))
+
     clients = requests.groupBy(request_date(), status_class(), "ip").agg(
         F.count("*").alias("hits"),
         wide_sum("bytes").alias("bytes"),
-        wide_sum("response_time_ms").alias("total_ms"),
+        F.sum(F.col("response_time_ms").cast("double")).alias("total_ms"),
         F.count("response_time_ms").alias("timed"),
     )
+    dimensions = ("request_date", "is_domestic", "status_class")
+    sums = [F.sum(name).alias(name) for name in ("hits", "bytes", "total_ms", "timed")]
+    together = with_owner(clients, owners).repartition("ip")
+    sides = (
+        also_in_all(also_in_all(together, "request_date"), "status_class")
+        .groupBy(*dimensions, "ip")
+        .agg(*sums)
+        .groupBy(*dimensions)
+        .agg(*sums, F.count("*").alias("ips"))
+    )
     return (
-        with_owner(clients, owners)
-        .cube("request_date", "is_domestic", "status_class")
+        also_in_all(sides, "is_domestic")
+        .groupBy(*dimensions)
         .agg(
             F.sum("hits").alias("hits"),
-            F.count_distinct("ip").alias("ips"),
+            F.sum("ips").alias("ips"),
             long_sum("bytes").alias("bytes"),
-            F.try_divide(F.sum("total_ms").cast("double"), F.sum("timed")).alias("mean_ms"),
+            F.try_divide(F.sum("total_ms"), F.sum("timed")).alias("mean_ms"),
         )
     )
 

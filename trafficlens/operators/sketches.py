@@ -52,12 +52,14 @@ def estimate_latency_percentiles(requests: DataFrame) -> DataFrame:
     """Response-time percentiles per date and status class, with the exact count and maximum."""
     time = F.col("response_time_ms")
     estimates = F.percentile_approx(time, [percent / 100 for percent in PERCENTILES], RANK_ACCURACY)
+    # The sketch holds doubles, which may round a huge time up.
+    capped = {f"p{p}_ms": F.least(estimates[n], F.max(time)) for n, p in enumerate(PERCENTILES)}
     return (
         requests.where(time.isNotNull())
         .groupBy(request_date(), status_class())
         .agg(
             F.count("*").alias("timed"),
-            *(estimates[i].alias(f"p{percent}_ms") for i, percent in enumerate(PERCENTILES)),
+            *(estimate.alias(name) for name, estimate in capped.items()),
             F.max(time).alias("max_ms"),
         )
     )

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from trafficlens.execution import materialize, observed, side_by_side
+from trafficlens.execution import observed, side_by_side
 from trafficlens.filesystem import Location, escape_glob
 from trafficlens.functions.filenames import whole_file_path
 from trafficlens.operators import traffic
@@ -94,7 +94,7 @@ def run_daily_report(
         counts, summary = side_by_side(
             spark,
             lambda: _write_counts(results, routed, files),
-            lambda: materialize(traffic.ip_summary(requests, ["log_file"])),
+            lambda: results.write_parquet("summary", traffic.ip_summary(requests, ["log_file"])),
         )
         top_summary, top_minutes, _ = side_by_side(
             spark,
@@ -118,10 +118,10 @@ def write_daily_summaries(
 ) -> Location:
     """Write only the summaries, which need no owner file. Returns the week's folder of them."""
     requests = parse_requests(read_logs(find_logs(spark, log_paths)), log_format)
-    summary = materialize(traffic.ip_summary(requests, ["log_file"]))
-    if summary.isEmpty():
-        raise NothingParsedError(f"no request in {log_paths}; check the log format")
     with draft(spark, output_folder) as results:
+        summary = results.write_parquet("summary", traffic.ip_summary(requests, ["log_file"]))
+        if summary.isEmpty():
+            raise NothingParsedError(f"no request in {log_paths}; check the log format")
         _write_summaries(results, summary)
         return _publish_summaries(results, week_label(run_date))
 
@@ -191,9 +191,12 @@ def _write_summaries(results: Draft, summary: DataFrame) -> None:
 
 
 def _publish_summaries(results: Draft, week: str) -> Location:
+    target = f"summaries/week={week}"
+    if not (results.output / target).exists():
+        return results.publish("summaries", target)
     for log in (results.folder / "summaries").folders():
-        results.publish(f"summaries/{log.name}", f"summaries/week={week}/{log.name}")
-    return results.output / f"summaries/week={week}"
+        results.publish(f"summaries/{log.name}", f"{target}/{log.name}")
+    return results.output / target
 
 
 def _publish_report(results: Draft, week: str) -> Location:

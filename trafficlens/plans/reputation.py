@@ -8,10 +8,10 @@ from pathlib import PurePosixPath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trafficlens.execution import materialize, side_by_side
+from trafficlens.execution import side_by_side
 from trafficlens.filesystem import Location, escape_glob
 from trafficlens.operators import reputation
-from trafficlens.sinks.reports import draft
+from trafficlens.sinks.reports import Draft, draft
 from trafficlens.sources.exports import read_as_text
 
 logger = logging.getLogger(__name__)
@@ -21,6 +21,9 @@ MATCHED = "matched"
 ONLY_IN_ABUSE = "only_in_abuse"
 ONLY_IN_ALL = "only_in_all"
 
+# What the summary calls the row counts of both inputs and of the other three tables.
+METRICS = ("abuse_rows", "all_rows", "matched_rows", "left_only_rows", "right_only_rows")
+
 
 @dataclass(frozen=True)
 class ReputationReport:
@@ -46,41 +49,33 @@ def run_reputation_report(
     The label is the list file's stem up to its first underscore, usually the date of the export. A
     rerun replaces the report. The job fails if either file lacks its address column.
     """
-    cleaned = (
-        reputation.clean_reputation(read_as_text(spark, list_path, list_format)),
-        reputation.clean_ip_table(read_as_text(spark, table_path, table_format)),
-    )
-    listed, observed = side_by_side(spark, *(partial(materialize, side) for side in cleaned))
-    matched = reputation.sort_matched(reputation.matched_rows(listed, observed))
-    if not keep_observed_address:
-        matched = reputation.without_observed_address(matched)
-
+    listed = reputation.clean_reputation(read_as_text(spark, list_path, list_format))
+    observed = reputation.clean_ip_table(read_as_text(spark, table_path, table_format))
     name = f"{PurePosixPath(list_path).stem.partition('_')[0]}_reputation"
     with draft(spark, output_folder) as results:
-
-        def write(table: str, rows: DataFrame) -> DataFrame:
-            return results.write_parquet(f"{name}/{table}", rows)
-
-        pairs, left_only, right_only = side_by_side(
-            spark,
-            lambda: write(MATCHED, matched),
-            lambda: write(ONLY_IN_ABUSE, reputation.unmatched_rows(listed, observed)),
-            lambda: write(ONLY_IN_ALL, reputation.unmatched_rows(observed, listed)),
-        )
-        summary = _count_rows(
-            abuse_rows=listed,
-            all_rows=observed,
-            matched_rows=pairs,
-            left_only_rows=left_only,
-            right_only_rows=right_only,
-        )
-        logger.info("%s: %s", name, dict(write(SUMMARY, summary).collect()))
+        listed, observed = _write_all(results, "cleaned", {"listed": listed, "observed": observed})
+        matched = reputation.sort_matched(reputation.matched_rows(listed, observed))
+        if not keep_observed_address:
+            matched = reputation.without_observed_address(matched)
+        tables = {
+            MATCHED: matched,
+            ONLY_IN_ABUSE: reputation.unmatched_rows(listed, observed),
+            ONLY_IN_ALL: reputation.unmatched_rows(observed, listed),
+        }
+        counts = _count_rows([listed, observed, *_write_all(results, name, tables)])
+        summary = results.write_parquet(f"{name}/{SUMMARY}", counts)
+        logger.info("%s: %s", name, dict(summary.collect()))
         return ReputationReport(results.publish(name))
 
 
-def _count_rows(**tables: DataFrame) -> DataFrame:
+def _write_all(results: Draft, folder: str, tables: dict[str, DataFrame]) -> list[DataFrame]:
+    writes = (partial(results.write_parquet, f"{folder}/{name}", tables[name]) for name in tables)
+    return side_by_side(results.folder.spark, *writes)
+
+
+def _count_rows(tables: list[DataFrame]) -> DataFrame:
     counts = (
         rows.select(F.lit(metric).alias("metric"), F.count("*").alias("value"))
-        for metric, rows in tables.items()
+        for metric, rows in zip(METRICS, tables, strict=True)
     )
     return reduce(DataFrame.union, counts)

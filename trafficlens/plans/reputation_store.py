@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trafficlens.execution import side_by_side
-from trafficlens.functions.filenames import export_date
-from trafficlens.operators.reputation import KEY, SCORE, clean_reputation, has_key, known_number
+from trafficlens.operators.reputation import KEY, SCORE, clean_exports, has_key, known_number
 from trafficlens.sinks.store import TableStore
 
 CURRENT = "current"
@@ -38,7 +37,7 @@ def read_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 
 def _merge(rows: DataFrame, folder: str) -> None:
     export = F.col("export_file")
-    cleaned = clean_reputation(rows).withColumn("export_date", export_date(export))
+    cleaned = clean_exports(rows)
     reason = F.when(~F.coalesce(has_key(), F.lit(False)), "no_address").when(
         export.isNotNull() & F.isnull("export_date"), "no_export_date"
     )

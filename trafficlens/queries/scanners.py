@@ -6,10 +6,11 @@ from trafficlens.operators import scanners
 from trafficlens.queries import inputs, sql
 from trafficlens.queries.logs import DATED_REQUESTS_SQL
 from trafficlens.queries.reputation import LIST_ENTRIES_SQL
+from trafficlens.sources.tables import read_table
 
 
 def _probes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return scanners.find_probes(inputs.requests(spark, data_dir))
+    return scanners.find_probes(read_table(spark, data_dir, "access_log"))
 
 
 PROBES_SQL = f"SELECT DISTINCT ip, path FROM ({DATED_REQUESTS_SQL}) WHERE status = 404"

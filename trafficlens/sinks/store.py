@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from trafficlens.execution import materialize, observed
+from trafficlens.execution import lookup_table, materialize, observed
 from trafficlens.filesystem import Location, escape_glob
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -108,6 +108,10 @@ class Change:
         """Compute rows once for several uses within this change."""
         return materialize(rows, (self._workspace / uuid.uuid4().hex).path)
 
+    def stage_lookup(self, rows: DataFrame) -> DataFrame:
+        """A ``lookup_table`` that lasts for this change only."""
+        return lookup_table(rows, (self._workspace / uuid.uuid4().hex).path)
+
     def stage_by(self, rows: DataFrame, partition: Column) -> tuple[DataFrame, list]:
         """Stage rows and learn their distinct dates or weeks, whose number the calendar bounds."""
         rows, seen = observed(rows, values=F.collect_set(F.struct(partition)))

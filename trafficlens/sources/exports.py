@@ -5,13 +5,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType
 
 from trafficlens.filesystem import Location, escape_glob
+from trafficlens.functions.csv_text import ends_inside_quotes
 from trafficlens.functions.text import column_named
+from trafficlens.sources.files import SMALL_FILE_BYTES
 
 OWNER_COLUMNS = ("network", "autonomous_system_number", "autonomous_system_organization")
 
 # With enforceSchema off, a folder of CSV files whose headers disagree fails instead of mixing up.
 _READ_OPTIONS = {
-    "csv": {"header": True, "escape": '"', "multiLine": True, "enforceSchema": False},
+    "csv": {"header": True, "escape": '"', "enforceSchema": False},
     "json": {"primitivesAsString": True, "mode": "FAILFAST"},
     "parquet": {},
 }
@@ -21,15 +23,16 @@ FORMATS = tuple(_READ_OPTIONS)
 def read_as_text(spark: SparkSession, path: str, file_format: str = "csv", **options) -> DataFrame:
     """A CSV, JSON Lines or Parquet file or folder with every column as text.
 
-    ``options`` go to Spark's reader. A quoted CSV cell may span lines, so each CSV file is read by
-    one task; pass ``multiLine=False`` to split a large file that has no such cells.
+    ``options`` go to Spark's reader. A quoted CSV cell may span lines.
     """
     if file_format not in FORMATS:
         raise ValueError(f"unknown format {file_format!r}; choose from {FORMATS}")
     location = Location(spark, path)
     if not location.exists():
         raise FileNotFoundError(f"{path} does not exist")
-    reader = spark.read.format(file_format).options(**{**_READ_OPTIONS[file_format], **options})
+    if file_format == "csv":
+        options["multiLine"] = not _gains_from_splitting(location)
+    reader = spark.read.format(file_format).options(**_READ_OPTIONS[file_format] | options)
     table = reader.load(escape_glob(location.path))
     cells = []
     for field in table.schema:
@@ -45,3 +48,11 @@ def read_owner_blocks(spark: SparkSession, path: str) -> DataFrame:
     if missing := [name for name in OWNER_COLUMNS if name not in table.columns]:
         raise ValueError(f"the owner file {path} lacks the columns {missing}")
     return table.select(*OWNER_COLUMNS)
+
+
+def _gains_from_splitting(location: Location) -> bool:
+    """True if a CSV file is large and no cell spans lines, so that many tasks can share it."""
+    if all(entry.size <= SMALL_FILE_BYTES for entry in location.entries()):
+        return False
+    lines = location.spark.read.text(escape_glob(location.path))
+    return lines.where(ends_inside_quotes(F.col("value"))).count() == 0

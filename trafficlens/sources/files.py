@@ -151,7 +151,9 @@ def listing_tasks_per_core(spark: SparkSession) -> AbstractContextManager:
 
 def relative_path(base: Location) -> Column:
     """The path of a file scan's current file, relative to ``base`` and spelled as on disk."""
-    return F.substr(percent_decode(F.col("_metadata.file_path")), F.lit(len(base.prefix) + 1))
+    # This runs for every line, and bytes are cut much faster than characters.
+    full = percent_decode(F.col("_metadata.file_path")).cast("binary")
+    return F.substr(full, F.lit(len(base.prefix.encode()) + 1)).cast("string")
 
 
 def drop_invalid_bytes(text: Column) -> Column:

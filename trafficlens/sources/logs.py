@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from trafficlens.execution import lookup_table, materialize
 from trafficlens.functions.filenames import whole_file_path
-from trafficlens.sources.files import FileSet, find_files
+from trafficlens.sources.files import SMALL_FILE_BYTES, FileSet, find_files
 
 
 def find_logs(spark: SparkSession, paths: str | Sequence[str]) -> FileSet:
@@ -26,9 +26,26 @@ def read_logs(files: FileSet) -> DataFrame:
     return files.lines().select(whole_file_path(F.col("file_path")).alias("log_file"), "line_text")
 
 
-def read_numbered_lines(files: FileSet) -> DataFrame:
+def read_numbered_lines(files: FileSet, small_file_bytes: int = SMALL_FILE_BYTES) -> DataFrame:
     """``file_path``, ``line_no`` from 1 and ``line_text`` of each line, blank ones included.
 
+    A small file is cut up within one row, and a larger one is read in splits.
+    """
+    is_large = F.col("size") > small_file_bytes
+    lines = F.regexp_extract_all("file_text", F.lit(r"(?!\z)([^\r\n]*)\r?\n?"))
+    numbered = (
+        files.where(~is_large)
+        .texts()
+        .select("file_path", F.posexplode(lines).alias("line_no", "line_text"))
+        .withColumn("line_no", F.col("line_no").cast("long") + 1)
+    )
+    large = files.where(is_large)
+    return numbered if large.is_empty() else numbered.union(number_lines_in_splits(large))
+
+
+def number_lines_in_splits(files: FileSet) -> DataFrame:
+    """:func:`read_numbered_lines` for files of any size.
+
     Lines are counted within their split, and each split is told how many lines precede it. So the
     text is never shuffled and no task sees a large file whole.
     """

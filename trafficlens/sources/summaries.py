@@ -8,7 +8,7 @@ from trafficlens.functions.csv_text import csv_cells, ends_inside_quotes
 from trafficlens.functions.text import is_blank
 from trafficlens.operators.summary_files import KNOWN_COLUMNS, split_records
 from trafficlens.sources.files import SMALL_FILE_BYTES, FileSet
-from trafficlens.sources.logs import read_numbered_lines
+from trafficlens.sources.logs import number_lines_in_splits
 
 
 def read_summary_records(files: FileSet, small_file_bytes: int = SMALL_FILE_BYTES) -> DataFrame:
@@ -28,17 +28,19 @@ def read_summary_records(files: FileSet, small_file_bytes: int = SMALL_FILE_BYTE
 def _large_records(files: FileSet) -> DataFrame:
     """A line is a record, unless a quoted cell spans lines. Such a file cannot be split."""
     line = F.col("line_text")
-    lines = read_numbered_lines(files).where(~is_blank(line))
+    lines = number_lines_in_splits(files).where(~is_blank(line))
     starts = (
         lines.groupBy("file_path")
         .agg(F.min("line_no").alias("line_no"), F.bool_or(ends_inside_quotes(line)).alias("spans"))
         .where(~F.col("spans"))
     )
     first_lines = lines.join(lookup_table(starts), ["file_path", "line_no"], "left_semi")
-    headers = lookup_table(first_lines.toDF("file_path", "header_no", "header"))
-    by_line = lines.join(headers, "file_path").select(
+    headers = first_lines.select("file_path", "line_no", csv_cells(line))
+    headers = lookup_table(headers.toDF("file_path", "header_no", "header"))
+    # With the headers on the left, a filter on path and header is applied once per file.
+    by_line = headers.join(lines, "file_path").select(
         "file_path",
-        csv_cells(F.col("header")).alias("header"),
+        "header",
         F.when(F.col("line_no") > F.col("header_no"), csv_cells(line)).alias("cells"),
     )
     return by_line.unionByName(split_records(files.without(headers).texts()))

@@ -33,11 +33,12 @@ def start_break_in_watch(
     days_back = range(math.ceil(rule.seconds / DAY) + 1)
 
     def update(batch: DataFrame, change: Change) -> None:
-        new = change.append(ATTEMPTS, batch.hint("rebalance", "request_date"), "request_date")
+        new = change.append(ATTEMPTS, batch, "request_date")
         dates = partition_values(new.select(F.explode(affected).alias("date")), "date")
         needed = {date - timedelta(days) for date in dates for days in days_back}
-        attempts = change.store.read(ATTEMPTS, like=new).unionByName(new)
-        found = find_break_ins(in_partitions(attempts, "request_date", needed), rule)
+        stored = change.store.read(ATTEMPTS, like=new)
+        attempts = in_partitions(stored, "request_date", needed).unionByName(new)
+        found = find_break_ins(attempts, rule, change.stage_lookup)
         renewed = in_partitions(found.select("*", request_date()), "request_date", dates)
         change.replace_partitions(FINDINGS, renewed, "request_date", dates)
 

@@ -1,6 +1,7 @@
 """Folders that are watched for new log lines or summary files.
 
-Files must appear in them complete, for example by being moved in.
+Files must appear in them complete, for example by being moved in. ``options`` go to Spark's file
+source, where ``maxBytesPerTrigger`` bounds the size of a batch.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,44 +11,46 @@ from trafficlens.filesystem import Location, escape_glob
 from trafficlens.sources.files import drop_invalid_bytes, find_files, relative_path
 from trafficlens.sources.tables import SCHEMAS
 
+# By default Spark passes over a file that is a week older than the newest, but a late file counts.
+_DEFAULTS = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
 
-def stream_log_lines(spark: SparkSession, folder: str, **options) -> DataFrame:
-    """``line_id``, ``log_file`` and ``line_text`` of the Parquet files that land below the folder.
 
-    ``options`` go to Spark's file source; ``maxBytesPerTrigger`` bounds the size of a batch.
-    """
-    reader = spark.readStream.schema(SCHEMAS["access_log"])
-    return reader.options(recursiveFileLookup=True, **options).parquet(folder)
+def stream_log_lines(spark: SparkSession, folder: str, **options) -> DataFrame:
+    """``line_id``, ``log_file`` and ``line_text`` of the Parquet files below the folder."""
+    return _watch(Location(spark, folder), "parquet", schema=SCHEMAS["access_log"], **options)
 
 
 def stream_log_files(spark: SparkSession, folder: str, **options) -> DataFrame:
-    """The same columns for the raw text logs that land below the folder, with a null ``line_id``."""
-    base = Location(spark, folder)
-    reader = spark.readStream.options(recursiveFileLookup=True, **options)
-    return reader.load(escape_glob(base.path), "text").select(
-        F.lit(None).cast("long").alias("line_id"),
-        relative_path(base).alias("log_file"),
-        drop_invalid_bytes(F.col("value")).alias("line_text"),
-    )
+    """The same columns for the raw text logs below the folder, with a null ``line_id``."""
+    lines = _watch_text(Location(spark, folder), **options).toDF("log_file", "line_text")
+    return lines.select(F.lit(None).cast("long").alias("line_id"), "*")
 
 
-def stream_summary_files(spark: SparkSession, folder: str, relay_folder: str, **options) -> DataFrame:
-    """``file_path`` and ``file_text`` of the files that land below the folder.
+def stream_summary_files(
+    spark: SparkSession, folder: str, relay_folder: str, **options
+) -> DataFrame:
+    """``file_path`` and ``file_text`` of the files below the folder.
 
     Spark's file source passes over empty files and names that start with an underscore. Those are
     copied to ``relay_folder``, which is streamed as well, each time this function is called; so a
     job sees them at its next start. Keep that folder for as long as the job's progress.
     """
-    base, relay = Location(spark, folder), Location(spark, relay_folder)
-    schema, is_underscored = SCHEMAS["summary_files"], F.col("file_path").rlike("(?<![^/])_")
+    landed = _watch_text(Location(spark, folder), wholetext=True, **options)
+    landed = landed.toDF("file_path", "file_text")
+    is_underscored = F.col("file_path").rlike("(?<![^/])_")
+
+    relay = Location(spark, relay_folder)
     passed_over = find_files(spark, folder).where(is_underscored | (F.col("size") == 0))
     if relay.exists():
-        passed_over = passed_over.without(spark.read.schema(schema).parquet(escape_glob(relay.path)))
-    if not (relay.exists() and passed_over.is_empty()):
-        passed_over.texts().write.mode("append").parquet(relay.path)
-
-    reader = spark.readStream.options(wholetext=True, recursiveFileLookup=True, **options)
-    texts = reader.load(escape_glob(base.path), "text")
-    landed = texts.select(relative_path(base), drop_invalid_bytes(F.col("value")))
-    relayed = spark.readStream.schema(schema).parquet(escape_glob(relay.path))
-    return relayed.union(landed.toDF(*relayed.columns).where(~is_underscored))
+        passed_over = passed_over.without(relay.read_parquet(landed.schema))
+    passed_over.texts().hint("rebalance").write.mode("append").parquet(relay.path)
+    return landed.where(~is_underscored).union(_watch(relay, "parquet", schema=landed.schema))
+
+
+def _watch(folder: Location, file_format: str, **options) -> DataFrame:
+    return folder.spark.readStream.load(escape_glob(folder.path), file_format, **_DEFAULTS | options)
+
+
+def _watch_text(folder: Location, **options) -> DataFrame:
+    texts = _watch(folder, "text", **options)
+    return texts.select(relative_path(folder), drop_invalid_bytes(F.col("value")))
