@@ -2,9 +2,10 @@
 
 import pytest
 
-from tests.samples import ABUSE_LIST, IP_TABLE, OWNER_FILE
+from tests.samples import ABUSE_LIST, IP_TABLE, OWNER_FILE, SUMMARY_FILES
 from tests.support import csv_rows, data_dir, line, rows, write_files
 from trafficlens.cli import main
+from trafficlens.sinks.store import TableStore
 
 
 @pytest.fixture
@@ -12,7 +13,8 @@ def run(spark, tmp_path):
     """Run a command in which ``@`` stands for a folder of input files."""
     log = "\n".join([line("203.0.113.5"), line("192.0.2.1"), line("192.0.2.1")])
     inputs = {"owners.csv": OWNER_FILE, "list_50.csv": ABUSE_LIST, "table.csv": IP_TABLE}
-    write_files(tmp_path, {"logs/20251004.log": log, **inputs})
+    write_files(tmp_path, {"logs/20251004.log": log, "20251005_50.csv": ABUSE_LIST, **inputs})
+    write_files(tmp_path / "week", {**SUMMARY_FILES, "short.csv": "IP"})
     return lambda command: main(f"{command} --output @/out".replace("@", str(tmp_path)).split())
 
 
@@ -30,15 +32,52 @@ def test_daily_then_weekly(spark, run, tmp_path):
     ("command", "result", "expected"),
     [
         ("reputation @/table.csv --abuse-list @/list_50.csv", "list_reputation/matched", 4),
-        ("review @/logs --abuse-list @/list_50.csv", "list_reputation/matched", 2),
-        ("backfill @/logs", "summaries", 2),
+        ("review @/logs --abuse-list @/list_50.csv --run-date 2025-10-05", "list_reputation/matched", 2),
+        ("watch-requests @/logs --owner-file @/owners.csv", "lines", 3),
     ],
 )
-def test_other_jobs(spark, run, tmp_path, command, result, expected):
+def test_jobs_that_write_a_table(spark, run, tmp_path, command, result, expected):
     run(command)
     assert spark.read.parquet(f"{tmp_path}/out/{result}").count() == expected
 
 
+@pytest.mark.parametrize(
+    ("command", "expected"),
+    [
+        ("backfill @/logs", {"summaries": 2}),
+        ("load-logs @/logs --owner-file @/owners.csv", {"lines": 3}),
+        ("merge-summaries @/week", {"totals": 5, "files": 2, "refused": 1}),
+        ("merge-list --abuse-list @/list_50.csv --first", {"current": 4, "quarantine": 1}),
+        ("merge-list --abuse-list @/20251005_50.csv", {"current": 4, "quarantine": 1}),
+        ("watch-minutes @/logs", {"minutes": 2}),
+        ("watch-days @/logs", {"days": 2}),
+        ("watch-sessions @/logs", {"sessions": 2}),
+        ("watch-break-ins @/logs", {"attempts": 3, "findings": 0}),
+        ("watch-rates @/logs --owner-file @/owners.csv", {"minutes": 2, "alerts": 0}),
+        ("watch-listed @/logs --abuse-list @/list_50.csv", {"listed_hours": 1}),
+        ("watch-unlisted @/logs --owner-file @/owners.csv --abuse-list @/list_50.csv", {"queue": 1}),
+        ("watch-summaries @/week", {"totals": 5, "refused": 1}),
+    ],
+)
+def test_jobs_that_keep_a_store(spark, run, tmp_path, command, expected):
+    run(command)
+    store = TableStore(spark, f"{tmp_path}/out")
+    assert {name: store.read(name).count() for name in expected} == expected
+
+
+def test_owners_are_stored_and_refreshed(spark, run, tmp_path):
+    run("store-owners @/logs --owner-file @/owners.csv")
+    write_files(tmp_path, {"owners.csv": OWNER_FILE.replace("Korea", "Other")})
+    run("refresh-owners --owner-file @/owners.csv")
+    changes = TableStore(spark, f"{tmp_path}/out").read("changes")
+    assert rows(changes, "ip", "new_org") == [("192.0.2.1", "Other Telecom")]
+
+
+def test_a_blocklist(spark, run, tmp_path):
+    run("blocklist @/logs --owner-file @/owners.csv --abuse-list @/list_50.csv --rpm 1")
+    assert rows(spark.read.text(f"{tmp_path}/out/blocklist")) == [("203.0.113.5/32",)]
+
+
 def test_a_query_by_name(spark, run, tmp_path):
     run(f"query flag_threshold_sweep {data_dir('sf0.001')}")
     assert spark.read.parquet(f"{tmp_path}/out/flag_threshold_sweep").count() == 81

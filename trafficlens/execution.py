@@ -58,16 +58,18 @@ def observed(rows: DataFrame, /, **totals: Column) -> tuple[DataFrame, Observati
     return rows.observe(observation, *named), observation
 
 
-def lookup_table(rows: DataFrame, path: str | None = None) -> DataFrame:
+def lookup_table(
+    rows: DataFrame, store: Callable[[DataFrame], DataFrame] = materialize
+) -> DataFrame:
     """Prepare the "one" side of a many-to-one join whose other side is large or skewed.
 
-    The table is measured and broadcast only if it is within the broadcast limit. Beyond it, both
-    sides of the join are plain shuffles, which is the shape in which adaptive execution splits the
-    partition of a hot key over many tasks.
+    The table is measured while ``store`` writes it, and broadcast only if it is within the broadcast
+    limit. Beyond it, both sides of the join are plain shuffles, which is the shape in which adaptive
+    execution splits the partition of a hot key over many tasks.
     """
     limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
     rows, measured = observed(rows, size=F.sum(_row_bytes(rows)))
-    table = materialize(rows, path)
+    table = store(rows)
     return F.broadcast(table) if (measured.get["size"] or 0) <= limit else table.hint("merge")
 
 

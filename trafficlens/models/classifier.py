@@ -6,9 +6,9 @@ the clients, gives calibrated probabilities, and does not depend on the order of
 
 import logging
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -52,7 +52,11 @@ def classify_clients(requests: DataFrame, entries: DataFrame, output_folder: str
 
 def train_model(labelled: DataFrame, output_folder: str) -> str:
     """Fit the model to client profiles with a ``label`` and publish it; returns its path."""
-    model = LogisticRegression(regParam=1e-3, tol=1e-4).fit(_with_features(labelled))
+    # With so few features, reweighted least squares needs far fewer passes than a gradient method.
+    logistic = GeneralizedLinearRegression(
+        family="binomial", regParam=1e-3, tol=1e-2, predictionCol="probability"
+    )
+    model = logistic.fit(_with_features(labelled))
     with draft(labelled.sparkSession, output_folder) as results:
         model.save((results.folder / MODEL).path)
         return results.publish(MODEL).path
@@ -60,8 +64,8 @@ def train_model(labelled: DataFrame, output_folder: str) -> str:
 
 def score_clients(profiles: DataFrame, model_path: str) -> DataFrame:
     """Add a stored model's ``probability`` of abuse to client profiles."""
-    scored = LogisticRegressionModel.load(model_path).transform(_with_features(profiles))
-    return scored.select(*profiles.columns, vector_to_array("probability")[1].alias("probability"))
+    model = GeneralizedLinearRegressionModel.load(model_path)
+    return model.transform(_with_features(profiles)).drop("features")
 
 
 def _with_features(profiles: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from trafficlens.execution import lookup_table
+from trafficlens.execution import lookup_table, materialize
 from trafficlens.functions.requests import has_status_class, request_date, request_path
 from trafficlens.functions.times import MINUTE, clock_seconds, from_clock_seconds
 
@@ -30,14 +30,14 @@ def access_attempts(requests: DataFrame) -> DataFrame:
 def find_break_ins(
     attempts: DataFrame,
     rule: BreakInRule = BreakInRule(),
-    lookup: Callable[[DataFrame], DataFrame] = lookup_table,
+    store: Callable[[DataFrame], DataFrame] = materialize,
 ) -> DataFrame:
     """The suspect successes, each with its number of ``refusals`` and the time of the first.
 
     Time is cut into slots as long as the rule looks back, so a refusal reaches its own slot and the
     next. Only successes in slots that enough refusals reach are shuffled at all. They are never
     paired with single refusals: a window runs over one row per second. ``attempts`` is read several
-    times and should be stored.
+    times and should be stored; ``store`` writes the list of those slots.
     """
     target, refused, second = ["ip", "path", "slot"], F.col("refused"), F.col("second")
     timed = attempts.withColumn("second", clock_seconds(F.col("datetime")))
@@ -45,7 +45,7 @@ def find_break_ins(
     refusals = timed.where(refused).withColumn("slot", F.explode(F.array(slot, slot + 1)))
     suspect = refusals.groupBy(*target).count().where(F.col("count") >= rule.min_refusals)
     successes = timed.where(~refused).withColumn("slot", slot)
-    successes = successes.join(lookup(suspect), target, "left_semi")
+    successes = successes.join(lookup_table(suspect, store), target, "left_semi")
 
     before = Window.partitionBy(*target).orderBy(second).rangeBetween(-rule.seconds, -1)
     moments = (

@@ -4,6 +4,8 @@ The table keeps mergeable totals. Shares, rate and flags are derived from them o
 always reflect everything merged and other thresholds need no rebuild.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,10 +18,14 @@ from trafficlens.operators.rollup import (
     merge_totals,
     rollup_totals,
 )
+from trafficlens.operators.summary_files import accepted_cells, refused_files
 from trafficlens.sinks.store import TableStore
+from trafficlens.sources.files import FileSet
+from trafficlens.sources.summaries import read_summary_records
 
 TOTALS = "totals"
 FILES = "files"
+REFUSED = "refused"
 
 
 def merge_summaries(cells: DataFrame, folder: str) -> None:
@@ -31,12 +37,26 @@ def merge_summaries(cells: DataFrame, folder: str) -> None:
     delivered = cells.select("file_path").distinct()
     with store.change() as change:
         unknown = delivered.join(store.read(FILES, like=delivered), "file_path", "left_anti")
-        new_files = lookup_table(change.append(FILES, unknown))
+        new_files = lookup_table(unknown, partial(change.append, FILES))
+        if TOTALS in store and new_files.isEmpty():
+            return
         daily = daily_rows(cells.join(new_files, "file_path", "left_semi"))
         totals = rollup_totals(daily.withColumn("week", iso_week(F.col("file_date"))), ["week"])
         change.merge(TOTALS, totals, "week", lambda rows: merge_totals(rows, ["week"]))
 
 
+def merge_files(files: FileSet, folder: str) -> None:
+    """Merge summary files from disk, opening only those that have not been merged before.
+
+    The table ``refused`` lists the files that still lack a required column.
+    """
+    store = TableStore(files.base.spark, folder)
+    records = read_summary_records(files.without(store.read(FILES, like=files.listing)))
+    with store.change() as change:
+        change.replace(REFUSED, refused_files(records, "*"))
+    merge_summaries(accepted_cells(records, "*"), folder)
+
+
 def read_rollup(spark: SparkSession, folder: str, rules: RollupRules = RollupRules()) -> DataFrame:
     """The flagged rollup per week and address. A filter on ``week`` reads only that week."""
     return finish_rollup(TableStore(spark, folder).read(TOTALS), ["week"], rules)

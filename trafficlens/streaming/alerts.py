@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from trafficlens.execution import lookup_table
 from trafficlens.functions.addresses import is_ipv4
 from trafficlens.operators.owners import exclude_domestic, with_owner
 from trafficlens.operators.reputation import KEY
@@ -53,11 +54,12 @@ def start_lookup_queue(
 
     Among lines without a ``line_id``, the earliest request of the batch counts as the first.
     """
+    listed = lookup_table(entries.select(F.col(KEY).alias("ip")))
 
     def update(batch: DataFrame, change: Change) -> None:
         time = F.coalesce(F.min_by("datetime", "line_id"), F.min("datetime")).alias("datetime")
         first = batch.groupBy("ip").agg(F.min("line_id").alias("line_id"), time)
-        due = _foreign(first.join(entries, F.col("ip") == F.col(KEY), "left_anti"), owners)
+        due = _foreign(first.join(listed, "ip", "left_anti"), owners)
         change.append(QUEUE, due.join(change.store.read(QUEUE, like=due), "ip", "left_anti"))
 
     clients = requests.where(is_ipv4(F.col("ip"))).select("ip", "line_id", "datetime")

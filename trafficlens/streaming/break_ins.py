@@ -38,7 +38,7 @@ def start_break_in_watch(
         needed = {date - timedelta(days) for date in dates for days in days_back}
         stored = change.store.read(ATTEMPTS, like=new)
         attempts = in_partitions(stored, "request_date", needed).unionByName(new)
-        found = find_break_ins(attempts, rule, change.stage_lookup)
+        found = find_break_ins(attempts, rule, change.stage)
         renewed = in_partitions(found.select("*", request_date()), "request_date", dates)
         change.replace_partitions(FINDINGS, renewed, "request_date", dates)
 
