@@ -6,6 +6,7 @@ from itertools import combinations, pairwise
 from statistics import mean
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, at, line, requests_of, rows, table
 from trafficlens.operators import graph, scanners, set_overlap
@@ -52,6 +53,15 @@ def test_similar_scanners_are_all_found(probed, probes, any_slicing):
     assert rows(scanners.similar_scanners(probes)) == [pair for pair in pairs if pair[3] >= 0.5]
 
 
+def test_the_pairs_of_one_large_group_of_copies_come_from_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(set_overlap, "PARTNERS_PER_SLICE", 16)
+    probes = spark.range(8000).selectExpr("string(id DIV 8) AS ip", "string(id % 8) AS path")
+    pairs = scanners.similar_scanners(probes).select(F.spark_partition_id().alias("task"))
+    per_task = [count for _, count in rows(pairs.groupBy("task").count())]
+    assert sum(per_task) == 1000 * 999 // 2
+    assert max(per_task) < 3 * sum(per_task) / min(spark.sparkContext.defaultParallelism, 8)
+
+
 def test_contained_sets_are_all_found(probed, probes, any_slicing):
     pairs = [
         (a, b, len(probed[a]), len(probed[b]), len(probed[a] & probed[b]))

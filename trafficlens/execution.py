@@ -83,7 +83,7 @@ def evaluate_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
 
 
 def spread(rows: DataFrame, *by: str) -> DataFrame:
-    """Deal out a scan that has too few splits to occupy half the cores, ahead of costly parsing.
+    """Deal out a scan that has too few splits to occupy half the cores, ahead of costly work.
 
     A large table has enough splits and is never shuffled here.
     """

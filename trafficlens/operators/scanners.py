@@ -8,7 +8,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trafficlens.execution import lookup_table, materialize
+from trafficlens.execution import lookup_table, materialize, spread
 from trafficlens.functions.requests import has_status_class, request_path
 from trafficlens.operators.flags import Thresholds
 from trafficlens.operators.graph import both_directions, connected_components, spread_scores
@@ -128,7 +128,7 @@ def probe_path_sets(probes: DataFrame, one_in: int = 100, min_ips: int = 3) -> D
         .agg(F.sort_array(F.collect_list("path")).alias("rest"))
     )
     firsts = _take_path(lists, "path_1").groupBy("path_1", "rest").agg(F.count("*").alias("ips"))
-    seconds = _take_path(materialize(firsts), "path_2")
+    seconds = _take_path(spread(materialize(firsts)), "path_2")
     pairs = lookup_table(frequent(seconds, "path_1", "path_2"))
 
     def with_frequent(rows: DataFrame, *pair: str) -> DataFrame:

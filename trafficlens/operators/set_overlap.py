@@ -46,7 +46,7 @@ def _overlapping(
     qualifies: Callable[[Column, Column, Column], Column],
 ) -> DataFrame:
     members = materialize(members.select("set", "item").distinct())
-    sets = lookup_table(_group_equal_sets(members, min_size))
+    sets = materialize(_group_equal_sets(members, min_size))
     originals = sets.where(F.col("set") == F.col("original")).drop("original")
     chunks = materialize(_chunks_of_shared_items(members.join(originals, "set")))
 
@@ -157,8 +157,12 @@ def _expand_copies(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def _join_in_slices(left: DataFrame, right: DataFrame, key: str, partners: str) -> DataFrame:
-    """A many-to-many join that salts each key by its number of ``partners``, known on both sides."""
+    """A many-to-many join that salts each key by its number of ``partners``, known on both sides.
+
+    Its output can dwarf its input, by which Spark would size the tasks, so their number is fixed.
+    """
     slices = F.ceil(F.col(partners) / PARTNERS_PER_SLICE)
     dealt = left.withColumn("slice", F.pmod(F.xxhash64(*left.columns), slices))
+    dealt = dealt.repartition(left.sparkSession.sparkContext.defaultParallelism, key, "slice")
     repeated = right.withColumn("slice", F.explode(F.sequence(F.lit(0), slices - 1)))
     return dealt.join(repeated.drop(partners), [key, "slice"]).drop(key, partners, "slice")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from trafficlens.execution import side_by_side
 from trafficlens.operators import summary_files
 from trafficlens.operators.rollup import (
     RollupRules,
@@ -30,10 +31,14 @@ def start_weekly_flags(
     """
 
     def update(batch: DataFrame, change: Change) -> None:
-        records = change.stage(summary_files.split_records(batch))
+        records = summary_files.split_records(batch)
         new = rollup_totals(daily_rows(summary_files.accepted_cells(records, pattern)))
-        change.replace(TOTALS, merge_totals(change.store.read(TOTALS, like=new).unionByName(new)))
-        change.append(REFUSED, summary_files.refused_files(records, pattern))
+        totals = merge_totals(change.store.read(TOTALS, like=new).unionByName(new))
+        side_by_side(
+            batch.sparkSession,
+            lambda: change.replace(TOTALS, totals),
+            lambda: change.append(REFUSED, summary_files.refused_files(records, pattern)),
+        )
 
     return start_updates(files, folder, update, trigger)
 
