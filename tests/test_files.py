@@ -8,7 +8,7 @@ import pytest
 
 from tests.support import rows, write_files
 from trafficlens.operators.summary_files import accepted_cells, check_files
-from trafficlens.sources import exports, files, listing
+from trafficlens.sources import exports, files
 from trafficlens.sources.exports import read_as_text, read_owner_blocks
 from trafficlens.sources.logs import find_logs, read_numbered_lines
 from trafficlens.sources.summaries import read_summary_records
@@ -16,14 +16,6 @@ from trafficlens.sources.summaries import read_summary_records
 ODD_NAMES = ["a b+c%20.log", "_under.log", ".dot", "_dir/서버.txt", "[x]{y}*.log", "k=v/12:00.log"]
 
 
-@pytest.fixture(params=["few files", "many files"])
-def any_number_of_files(request, monkeypatch):
-    """Also treat these few files as so many that the executors list and open them."""
-    if request.param == "many files":
-        monkeypatch.setattr(listing, "FEW_FILES", 2)
-        monkeypatch.setattr(files, "FEW_FILES", 2)
-
-
 def test_lines_are_numbered_and_lose_only_invalid_bytes(spark, tmp_path, any_number_of_files):
     content = b" a\xff\xc3b \r\n\r\xea\xb0\x80\xea\xb0\x0b\xe2\x80\xa8\n\nlast"
     contents = {**dict.fromkeys(ODD_NAMES, content), "old.gz": gzip.compress(content)}

@@ -54,12 +54,12 @@ def requests(spark):
     return requests_of(spark, map(line, OWNERS))
 
 
-def random_blocks(seed):
+def random_blocks(seed, longest=24):
     """Nested, repeated and competing blocks in a small space that spans several buckets."""
     chance = random.Random(seed)
     return [
         (
-            IPv4Network((chance.randrange(SPACE), chance.randint(15, 24)), strict=False),
+            IPv4Network((chance.randrange(SPACE), chance.randint(15, longest)), strict=False),
             chance.choice([1, 2, 10, None]),
             chance.choice(["A", "b", None]),
         )
@@ -105,7 +105,7 @@ def test_requests_get_one_owner_whether_or_not_the_index_fits(
 
 @pytest.mark.parametrize("seed", [1, 2])
 def test_lookups_agree_with_brute_force(spark, seed):
-    blocks = random_blocks(seed)
+    blocks = random_blocks(seed, longest=32)
     edges = {max(0, int(net[end]) + step) for net, *_ in blocks for end in (0, -1) for step in (-1, 0, 1)}
     clients = [IPv4Address(number) for number in edges | set(range(0, SPACE, 997))]
     requests, frame = requests_of(spark, map(line, clients)), as_table(spark, blocks)
@@ -122,6 +122,13 @@ def test_lookups_agree_with_brute_force(spark, seed):
     assert rows(owner_reports.longest_prefix_owners(requests, frame)) == narrowest
 
 
+def test_no_bucket_is_crowded_by_a_dense_run_of_small_blocks(spark):
+    dense = [(f"10.0.{n // 256}.{n % 256}",) for n in range(3000)]
+    dense += [(f"10.1.{n}.0/24",) for n in range(256)]
+    index = owners.owner_index(table(spark, "asn_blocks", dense))
+    assert max(size for _, size in rows(index.groupBy("bucket").count())) == 64
+
+
 def test_release_changes_agree_with_brute_force(spark):
     old = random_blocks(3)[:25]
     new = old[:15] + random_blocks(4)[:10]

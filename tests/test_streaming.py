@@ -179,11 +179,10 @@ def test_a_running_stream_keeps_listed_traffic_current(spark, deliver, entries,
     ]
 
 
-def test_flags_follow_the_summary_files_as_they_land(spark, tmp_path, job):
+def test_flags_follow_the_summary_files_as_they_land(spark, tmp_path, job, any_number_of_files):
     def busiest_after(files):
         inbox = write_files(tmp_path / "inbox", files)
-        stream = sources.stream_summary_files(spark, inbox, f"{job}/relay")
-        weekly.start_weekly_flags(stream, job).awaitTermination()
+        weekly.start_weekly_flags(spark, inbox, job).awaitTermination()
         return rows(weekly.read_weekly_flags(spark, job), "hits_week", "days_active", "flags")[-1]
 
     calm = "hits,IP,first_seen,last_seen,dur_min\n100,192.0.2.1,,,500"

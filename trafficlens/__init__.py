@@ -7,6 +7,7 @@
 * ``plans``: whole batch jobs, from input paths to published results.
 * ``streaming``: the same results kept current as lines or files arrive.
 * ``queries``: ready-made questions over a folder of Parquet tables.
+* ``cli``: all jobs and questions as commands.
 """
 
 __version__ = "0.1.0"

@@ -13,7 +13,7 @@ from trafficlens.operators.reputation import list_entries
 from trafficlens.sources.files import listing_tasks_per_core
 from trafficlens.streaming import alerts, break_ins, counters, enrichment, sessions, weekly
 from trafficlens.streaming.runner import UNTIL_CAUGHT_UP
-from trafficlens.streaming.sources import stream_log_files, stream_summary_files
+from trafficlens.streaming.sources import stream_log_files
 
 _EVERY = {"--every": dict(help="keep running, such as every '5 minutes'; else stop when caught up")}
 _LOGS = {"folder": dict(help="folder in which complete log files land"), **_EVERY, **LOG_FORMAT}
@@ -74,15 +74,14 @@ def watch_unlisted(spark: SparkSession, args: Namespace) -> None:
 def watch_summaries(spark: SparkSession, args: Namespace) -> None:
     """Keep the flagged rollup current as daily summary files land."""
     with listing_tasks_per_core(spark):
-        files = stream_summary_files(spark, args.source, f"{args.output}/relay")
-        _run(args, weekly.start_weekly_flags, files, pattern=args.pattern)
+        _run(args, weekly.start_weekly_flags, spark, args.source, pattern=args.pattern)
 
 
 def _requests(spark: SparkSession, args: Namespace) -> DataFrame:
     return parse_requests(stream_log_files(spark, args.folder), options.log_format(args))
 
 
-def _run(args: Namespace, start: Callable[..., StreamingQuery], *inputs: DataFrame, **more) -> None:
+def _run(args: Namespace, start: Callable[..., StreamingQuery], *inputs, **more) -> None:
     trigger = {"processingTime": args.every} if args.every else UNTIL_CAUGHT_UP
     start(*inputs, args.output, trigger=trigger, **more).awaitTermination()
 

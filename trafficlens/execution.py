@@ -15,7 +15,7 @@ from trafficlens.filesystem import Location, escape_glob
 from trafficlens.functions.text import column_named
 
 BROADCAST_LIMIT_SETTING = "spark.trafficlens.broadcastLimitBytes"
-DEFAULT_BROADCAST_LIMIT = 128 * 1024 * 1024
+DEFAULT_BROADCAST_LIMIT = 256 * 1024 * 1024
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:

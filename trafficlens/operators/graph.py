@@ -84,30 +84,20 @@ def spread_scores(edges: DataFrame, steps: int, retention: float) -> DataFrame:
     steps form one plan, in which Spark shuffles the stored edges once for either end. The values
     are stored in between, so a lost executor costs only those steps.
     """
-    edges = materialize(edges)
-
-    def busy(end: str) -> DataFrame:
-        degrees = edges.groupBy(end).agg(F.count("*").alias("degree"))
-        return lookup_table(degrees.where(_slice_count() > 1))
-
-    ends, sliced = ("node", "hub"), edges
-    busy_ends = side_by_side(edges.sparkSession, *(partial(busy, end) for end in ends))
-    for end, other, degrees in zip(ends, reversed(ends), busy_ends):
-        dealt = F.pmod(F.xxhash64(other), F.coalesce(_slice_count(), F.lit(1)))
-        sliced = sliced.join(degrees, end, "left").withColumn(f"{end}_slice", dealt).drop("degree")
-    sliced = materialize(sliced)
+    sliced = materialize(_weigh_and_slice(materialize(edges)))
+    weight, seed = F.col("weight"), F.col("seed")
+    degree = F.sum(weight).alias("degree")
 
     def means(values: DataFrame, source: str, *target: str) -> DataFrame:
-        every_slice = F.explode(F.sequence(F.lit(0), _slice_count() - 1))
+        every_slice = F.explode(F.sequence(F.lit(0), _slice_count("degree") - 1))
         repeated = values.select(source, "value", every_slice.alias(f"{source}_slice"))
         return (
             sliced.join(repeated, [source, f"{source}_slice"])
             .groupBy(*target)
-            .agg(F.count("*").alias("degree"), F.avg("value").alias("value"))
+            .agg(degree, (F.sum(weight * F.col("value")) / F.sum(weight)).alias("value"))
         )
 
-    seed = F.col("seed")
-    nodes = edges.groupBy("node", seed).agg(F.count("*").alias("degree")).withColumn("value", seed)
+    nodes = sliced.groupBy("node", seed).agg(degree).withColumn("value", seed)
     for step in range(steps):
         if step and step % STEPS_PER_CHECKPOINT == 0:
             nodes = materialize(nodes)
@@ -116,5 +106,34 @@ def spread_scores(edges: DataFrame, steps: int, retention: float) -> DataFrame:
     return nodes.select("node", "degree", "seed", "value")
 
 
-def _slice_count() -> Column:
-    return F.ceil(F.col("degree") / EDGES_PER_SLICE)
+def _weigh_and_slice(edges: DataFrame) -> DataFrame:
+    """Give each edge a ``weight`` and its slice at either end.
+
+    Hubs that only one node has all take that node's value, so one of them stands for the rest.
+    """
+
+    def degrees(end: str, above: int) -> DataFrame:
+        counted = edges.groupBy(end).agg(F.count("*").alias(f"{end}_degree"))
+        return lookup_table(counted.where(F.col(f"{end}_degree") > above))
+
+    def slice_at(end: str, other: str) -> Column:
+        return F.coalesce(F.pmod(F.xxhash64(other), _slice_count(f"{end}_degree")), F.lit(0))
+
+    busy_nodes, shared_hubs = side_by_side(
+        edges.sparkSession, partial(degrees, "node", EDGES_PER_SLICE), partial(degrees, "hub", 1)
+    )
+    edges = edges.join(shared_hubs, "hub", "left")
+    private = edges.where(F.isnull("hub_degree")).groupBy("node", "seed")
+    stand_ins = private.agg(F.min("hub").alias("hub"), F.count("*").alias("weight"))
+    return (
+        edges.where(F.isnotnull("hub_degree"))
+        .withColumn("weight", F.lit(1))
+        .unionByName(stand_ins, allowMissingColumns=True)
+        .join(busy_nodes, "node", "left")
+        .withColumns({"node_slice": slice_at("node", "hub"), "hub_slice": slice_at("hub", "node")})
+        .drop("node_degree", "hub_degree")
+    )
+
+
+def _slice_count(degree: str) -> Column:
+    return F.ceil(F.col(degree) / EDGES_PER_SLICE)

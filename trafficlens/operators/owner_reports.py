@@ -16,6 +16,9 @@ from trafficlens.functions.times import HOUR, clock_seconds
 from trafficlens.operators.ordering import top_per_group
 from trafficlens.operators.owners import (
     DOMESTIC_KEYWORDS,
+    NARROW_BITS,
+    WIDE_BITS,
+    address_bucket,
     asn_ranges,
     join_ranges,
     only_domestic,
@@ -79,7 +82,9 @@ def longest_prefix_owners(requests: DataFrame, blocks: DataFrame) -> DataFrame:
     )
     # With one owner per block, an address lies in at most 33 of them.
     ranges = top_per_group(asn_ranges(blocks), ["range_start", "range_end"], owner_precedence(), 1)
-    containing = join_ranges(standard, with_buckets(ranges))
+    both = F.array(*(address_bucket("ip_number", bits) for bits in (WIDE_BITS, NARROW_BITS)))
+    searches = standard.withColumn("searched", F.explode(both))
+    containing = join_ranges(searches, with_buckets(ranges), "ip_number", F.col("searched"))
     return top_per_group(containing, ["ip"], owner_precedence(), 1).select(
         "ip",
         "asn",

@@ -24,9 +24,12 @@ DOMESTIC_KEYWORDS = (
     "kornet",
 )
 
-# Ranges are filed under the /18 networks that they touch, which turns a range join into a hash
-# join. Disjoint ranges gain fewer than 2^18 rows that way, and a bucket has room for 64 /24 blocks.
-BUCKET_BITS = 14
+# Ranges are filed under the buckets that they touch, which turns a range join into hash joins. Wide
+# ranges go under /18 networks, by which disjoint ones gain fewer than 2^18 rows, and narrow ranges
+# under /26 networks. Either way a bucket has room for no more than 65 disjoint ranges.
+WIDE_BITS = 14
+NARROW_BITS = 6
+MIN_WIDE_ADDRESSES = 256
 
 
 def asn_ranges(blocks: DataFrame) -> DataFrame:
@@ -58,17 +61,24 @@ def asn_ranges(blocks: DataFrame) -> DataFrame:
 def owner_precedence() -> list[Column]:
     """Which of two competing blocks wins: the narrower, then the lower AS number, then name."""
     width = F.col("range_end") - F.col("range_start")
-    return [width, F.asc_nulls_last("asn"), F.asc_nulls_last("org")]
+    return [F.asc_nulls_last(criterion) for criterion in (width, "asn", "org")]
 
 
-def address_bucket(name: str) -> Column:
-    """The bucket in which the numeric address in that column lies."""
-    return F.shiftright(name, BUCKET_BITS)
+def address_bucket(name: str, bits: int = WIDE_BITS) -> Column:
+    """The bucket of that column's numeric address. Narrow buckets have negative numbers."""
+    number = F.shiftright(name, bits)
+    return number if bits == WIDE_BITS else F.bitwise_not(number)
+
+
+def touched_buckets(bits: int = WIDE_BITS) -> Column:
+    """The buckets from that of ``range_start`` to that of ``range_end``."""
+    return F.sequence(address_bucket("range_start", bits), address_bucket("range_end", bits))
 
 
 def with_buckets(ranges: DataFrame) -> DataFrame:
-    """Repeat each range once for every ``bucket`` that it touches."""
-    touched = F.sequence(address_bucket("range_start"), address_bucket("range_end"))
+    """Repeat each range once for every ``bucket`` under which it is filed."""
+    is_wide = F.col("range_end") - F.col("range_start") >= MIN_WIDE_ADDRESSES - 1
+    touched = F.when(is_wide, touched_buckets(WIDE_BITS)).otherwise(touched_buckets(NARROW_BITS))
     return ranges.withColumn("bucket", F.explode(touched))
 
 
@@ -78,15 +88,15 @@ def is_domestic(org: Column, keywords: Sequence[str] = DOMESTIC_KEYWORDS) -> Col
     return reduce(or_, (name.contains(keyword.lower()) for keyword in keywords), F.lit(False))
 
 
-def owner_index(blocks: DataFrame, keywords: Sequence[str] = DOMESTIC_KEYWORDS) -> DataFrame:
-    """Disjoint, bucketed ranges that give every IPv4 address at most one owner.
+def disjoint_ranges(blocks: DataFrame) -> DataFrame:
+    """Ranges that give every IPv4 address at most one owner.
 
     An address belongs to the block that starts nearest before it, provided that block reaches it.
     So each block is cut off where the next one starts, and an address inside an outer block but
     past a nested one has no owner.
 
-    The next start is first looked for within the bucket. Only the first and last block of each
-    bucket are then ordered across buckets, and the address space bounds their number.
+    The next start is first looked for within the /18. Only the first and last block of each /18
+    are then ordered together, and the address space bounds their number.
     """
     start, home = F.col("range_start"), address_bucket("range_start")
     in_bucket = Window.partitionBy("_home").orderBy(start, *owner_precedence())
@@ -101,8 +111,13 @@ def owner_index(blocks: DataFrame, keywords: Sequence[str] = DOMESTIC_KEYWORDS)
     across_buckets = Window.partitionBy(F.when(is_inner, home)).orderBy(start)
     next_start = F.coalesce("_next", F.lead(start).over(across_buckets))
     end = F.least("range_end", next_start - 1).alias("range_end")
-    domestic = is_domestic(F.col("org"), keywords).alias("is_domestic")
-    return with_buckets(neighbours.select(start, end, "asn", "org", domestic))
+    return neighbours.select(start, end, "asn", "org")
+
+
+def owner_index(blocks: DataFrame, keywords: Sequence[str] = DOMESTIC_KEYWORDS) -> DataFrame:
+    """The disjoint ranges of an owner file with their domestic mark, filed under buckets."""
+    domestic = is_domestic(F.col("org"), keywords)
+    return with_buckets(disjoint_ranges(blocks).withColumn("is_domestic", domestic))
 
 
 def owner_lookup(blocks: DataFrame, keywords: Sequence[str] = DOMESTIC_KEYWORDS) -> DataFrame:
@@ -110,11 +125,10 @@ def owner_lookup(blocks: DataFrame, keywords: Sequence[str] = DOMESTIC_KEYWORDS)
     return lookup_table(owner_index(blocks, keywords))
 
 
-def join_ranges(rows: DataFrame, ranges: DataFrame) -> DataFrame:
-    """Left-join rows with an ``ip_number`` to each of the bucketed ranges that contains it."""
-    contains = F.col("ip_number").between(F.col("range_start"), F.col("range_end"))
-    same_bucket = address_bucket("ip_number") == F.col("bucket")
-    return rows.join(ranges, same_bucket & contains, "left").drop("bucket")
+def join_ranges(rows: DataFrame, ranges: DataFrame, number: str, bucket: Column) -> DataFrame:
+    """Left-join rows to each range in that bucket which contains their numeric address."""
+    contains = F.col(number).between(F.col("range_start"), F.col("range_end"))
+    return rows.join(ranges, (bucket == F.col("bucket")) & contains, "left").drop("bucket")
 
 
 def with_owner(rows: DataFrame, index: DataFrame, address: str = "ip") -> DataFrame:
@@ -123,15 +137,25 @@ def with_owner(rows: DataFrame, index: DataFrame, address: str = "ip") -> DataFr
     Whatever is not strict IPv4 has no owner and counts as foreign. Pass :func:`owner_index` for
     rows that are already summarized per address, and :func:`owner_lookup` for raw requests.
     """
-    numbered = rows.withColumn("ip_number", ipv4_to_long(F.col(address)))
-    domestic = F.coalesce("is_domestic", F.lit(False)).alias("is_domestic")
-    return join_ranges(numbered, index).select(*rows.columns, "asn", "org", domestic)
+    found = rows.withColumn("_number", ipv4_to_long(F.col(address)))
+    for name, bits in (("_wide", WIDE_BITS), ("_narrow", NARROW_BITS)):
+        owner = F.struct("asn", "org", "is_domestic").alias(name)
+        ranges = index.select("bucket", "range_start", "range_end", owner)
+        found = join_ranges(found, ranges, "_number", address_bucket("_number", bits))
+        found = found.drop("range_start", "range_end")
+    owner = F.coalesce("_wide", "_narrow")
+    return found.select(
+        *rows.columns,
+        owner["asn"].alias("asn"),
+        owner["org"].alias("org"),
+        F.coalesce(owner["is_domestic"], F.lit(False)).alias("is_domestic"),
+    )
 
 
 def ip_owners(requests: DataFrame, index: DataFrame) -> DataFrame:
     """Every distinct client address with its numeric value and its owner."""
     clients = requests.select("ip").distinct().withColumn("ip_number", ipv4_to_long(F.col("ip")))
-    return join_ranges(clients, index).select("ip", "ip_number", "asn", "org")
+    return with_owner(clients, index).drop("is_domestic")
 
 
 def exclude_domestic(rows: DataFrame) -> DataFrame:

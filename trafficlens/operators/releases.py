@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trafficlens.operators.owners import BUCKET_BITS, address_bucket, owner_index
+from trafficlens.operators.owners import WIDE_BITS, address_bucket, disjoint_ranges, touched_buckets
 
-_BUCKET_SIZE = 2**BUCKET_BITS
+_BUCKET_SIZE = 2**WIDE_BITS
 _OWNERS = ("old_asn", "old_org", "new_asn", "new_org")
 
 
@@ -40,7 +40,8 @@ def _borders(blocks: DataFrame, release: str) -> DataFrame:
     )
     owner = F.struct(begins, *(F.when(begins, F.col(name)).alias(name) for name in ("asn", "org")))
     return (
-        owner_index(blocks)
+        disjoint_ranges(blocks)
+        .withColumn("bucket", F.explode(touched_buckets()))
         .withColumn("begins", F.explode(F.lit([True, False])))
         .select("bucket", border.alias("range_start"), owner.alias(release))
     )

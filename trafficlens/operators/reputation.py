@@ -54,7 +54,9 @@ def has_key() -> Column:
 def matched_rows(listed: DataFrame, observed: DataFrame) -> DataFrame:
     """Every pair of cleaned rows with equal keys, so repeated addresses multiply.
 
-    Names that both sides use get the suffixes ``_abuse`` and ``_all``.
+    Names that both sides use get the suffixes ``_abuse`` and ``_all``. The pairs of a much repeated
+    address are made by all tasks of ``observed`` while the list can be broadcast, and by the splits
+    of a skewed join beyond that.
     """
     shared = {name.lower() for name in listed.columns} & {name.lower() for name in observed.columns}
     shared.discard(KEY)
@@ -63,7 +65,7 @@ def matched_rows(listed: DataFrame, observed: DataFrame) -> DataFrame:
         names = [name + suffix if name.lower() in shared else name for name in rows.columns]
         return rows.toDF(*names).where(has_key())
 
-    return side(listed, "_abuse").join(side(observed, "_all"), KEY).drop(KEY)
+    return lookup_table(side(listed, "_abuse")).join(side(observed, "_all"), KEY).drop(KEY)
 
 
 def without_observed_address(matched: DataFrame) -> DataFrame:

@@ -87,15 +87,19 @@ def accepted_cells(records: DataFrame, pattern: str = DEFAULT_PATTERN) -> DataFr
     )
 
 
+def is_ignored(pattern: str = DEFAULT_PATTERN) -> Column:
+    """True if the name in ``file_path`` does not match the pattern or is hidden behind a dot."""
+    path = F.col("file_path")
+    return ~file_name(path).rlike(rf"\A{fnmatch.translate(pattern)}\z") | is_hidden(path)
+
+
 def _missing_columns() -> Column:
     return F.array_except(F.lit(list(REQUIRED_COLUMNS)), "header")
 
 
 def _verdict(pattern: str) -> Column:
-    path = F.col("file_path")
-    matches = file_name(path).rlike(rf"\A{fnmatch.translate(pattern)}\z")
     return (
-        F.when(~matches | is_hidden(path), IGNORED)
+        F.when(is_ignored(pattern), IGNORED)
         .when(F.size(_missing_columns()) > 0, REFUSED)
         .otherwise(ACCEPTED)
     )

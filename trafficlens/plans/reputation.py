@@ -8,7 +8,7 @@ from pathlib import PurePosixPath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trafficlens.execution import side_by_side
+from trafficlens.execution import side_by_side, spread
 from trafficlens.filesystem import Location, escape_glob
 from trafficlens.operators import reputation
 from trafficlens.sinks.reports import Draft, draft
@@ -54,7 +54,7 @@ def run_reputation_report(
     name = f"{PurePosixPath(list_path).stem.partition('_')[0]}_reputation"
     with draft(spark, output_folder) as results:
         listed, observed = _write_all(results, "cleaned", {"listed": listed, "observed": observed})
-        matched = reputation.sort_matched(reputation.matched_rows(listed, observed))
+        matched = reputation.sort_matched(reputation.matched_rows(listed, spread(observed)))
         if not keep_observed_address:
             matched = reputation.without_observed_address(matched)
         tables = {

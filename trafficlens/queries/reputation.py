@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from trafficlens.execution import spread
 from trafficlens.operators import reputation, reputation_review
 from trafficlens.queries import inputs, sql
 from trafficlens.queries.logs import DATED_REQUESTS_SQL
@@ -58,7 +59,8 @@ FROM ({REPUTATION_CLEAN_SQL}) WHERE key_ip <> '' GROUP BY ALL"""
 
 def reputation_matched(spark: SparkSession, data_dir: str) -> DataFrame:
     """Observed addresses that are on the abuse list, with both sides' columns, worst first."""
-    matched = reputation.matched_rows(reputation_clean(spark, data_dir), _observed(spark, data_dir))
+    observed = spread(_observed(spark, data_dir))
+    matched = reputation.matched_rows(reputation_clean(spark, data_dir), observed)
     return reputation.sort_matched(reputation.without_observed_address(matched))
 
 

@@ -39,6 +39,12 @@ class FileSet:
         """The files with these relative paths and sizes."""
         return cls(base, listing_of(base.spark, files), len(files))
 
+    @classmethod
+    def listed(cls, base: Location, listing: DataFrame) -> FileSet:
+        """The files of a listing that can be read again."""
+        count = listing.count()
+        return cls.of(base, listing.collect()) if count <= FEW_FILES else cls(base, listing, count)
+
     def is_empty(self) -> bool:
         return self.listing.isEmpty()
 

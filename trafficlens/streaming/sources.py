@@ -14,6 +14,8 @@ from trafficlens.sources.tables import SCHEMAS
 # By default Spark passes over a file that is a week older than the newest, but a late file counts.
 _DEFAULTS = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
 
+_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+
 
 def stream_log_lines(spark: SparkSession, folder: str, **options) -> DataFrame:
     """``line_id``, ``log_file`` and ``line_text`` of the Parquet files below the folder."""
@@ -22,35 +24,33 @@ def stream_log_lines(spark: SparkSession, folder: str, **options) -> DataFrame:
 
 def stream_log_files(spark: SparkSession, folder: str, **options) -> DataFrame:
     """The same columns for the raw text logs below the folder, with a null ``line_id``."""
-    lines = _watch_text(Location(spark, folder), **options).toDF("log_file", "line_text")
-    return lines.select(F.lit(None).cast("long").alias("line_id"), "*")
+    base = Location(spark, folder)
+    return _watch(base, "text", **options).select(
+        F.lit(None).cast("long").alias("line_id"),
+        relative_path(base).alias("log_file"),
+        drop_invalid_bytes(F.col("value")).alias("line_text"),
+    )
 
 
-def stream_summary_files(
-    spark: SparkSession, folder: str, relay_folder: str, **options
-) -> DataFrame:
-    """``file_path`` and ``file_text`` of the files below the folder.
+def stream_listing(spark: SparkSession, folder: str, relay_folder: str, **options) -> DataFrame:
+    """``file_path`` and ``size`` of the files below the folder, none of which is opened.
 
     Spark's file source passes over empty files and names that start with an underscore. Those are
-    copied to ``relay_folder``, which is streamed as well, each time this function is called; so a
+    listed in ``relay_folder``, which is streamed as well, each time this function is called; so a
     job sees them at its next start. Keep that folder for as long as the job's progress.
     """
-    landed = _watch_text(Location(spark, folder), wholetext=True, **options)
-    landed = landed.toDF("file_path", "file_text")
-    is_underscored = F.col("file_path").rlike("(?<![^/])_")
-
-    relay = Location(spark, relay_folder)
-    passed_over = find_files(spark, folder).where(is_underscored | (F.col("size") == 0))
+    base, relay = Location(spark, folder), Location(spark, relay_folder)
+    is_passed_over = F.col("file_path").rlike("(?<![^/])_") | (F.col("size") == 0)
+    passed_over = find_files(spark, folder).where(is_passed_over)
+    schema = passed_over.listing.schema
     if relay.exists():
-        passed_over = passed_over.without(relay.read_parquet(landed.schema))
-    passed_over.texts().hint("rebalance").write.mode("append").parquet(relay.path)
-    return landed.where(~is_underscored).union(_watch(relay, "parquet", schema=landed.schema))
+        passed_over = passed_over.without(relay.read_parquet(schema))
+    passed_over.listing.write.mode("append").parquet(relay.path)
+
+    landed = _watch(base, "binaryFile", schema=_BINARY_FILE, **options)
+    listing = landed.select(relative_path(base), "length").toDF(*schema.names)
+    return listing.where(~is_passed_over).union(_watch(relay, "parquet", schema=schema))
 
 
 def _watch(folder: Location, file_format: str, **options) -> DataFrame:
     return folder.spark.readStream.load(escape_glob(folder.path), file_format, **_DEFAULTS | options)
-
-
-def _watch_text(folder: Location, **options) -> DataFrame:
-    texts = _watch(folder, "text", **options)
-    return texts.select(relative_path(folder), drop_invalid_bytes(F.col("value")))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from trafficlens.execution import side_by_side
+from trafficlens.filesystem import Location
 from trafficlens.operators import summary_files
 from trafficlens.operators.rollup import (
     RollupRules,
@@ -13,34 +14,41 @@ from trafficlens.operators.rollup import (
     rollup_totals,
 )
 from trafficlens.sinks.store import Change, TableStore
+from trafficlens.sources.files import FileSet
+from trafficlens.sources.summaries import read_summary_records
 from trafficlens.streaming.runner import UNTIL_CAUGHT_UP, Trigger, start_updates
+from trafficlens.streaming.sources import stream_listing
 
 TOTALS = "totals"
 REFUSED = "refused"
 
 
 def start_weekly_flags(
-    files: DataFrame,
+    spark: SparkSession,
+    source: str,
     folder: str,
     pattern: str = summary_files.DEFAULT_PATTERN,
     trigger: Trigger = UNTIL_CAUGHT_UP,
 ) -> StreamingQuery:
-    """Merge each accepted file of a stream of whole files into the stored totals.
+    """Merge each accepted file that lands below the source folder into the stored totals.
 
-    A file that lacks a required column is recorded and does not stop the stream.
+    Only the files' names are streamed, so a batch can read a large file in splits. A file that
+    lacks a required column is recorded and does not stop the stream.
     """
+    base, own = Location(spark, source), Location(spark, folder)
 
     def update(batch: DataFrame, change: Change) -> None:
-        records = summary_files.split_records(batch)
+        records = read_summary_records(FileSet.listed(base, batch).outside(own))
         new = rollup_totals(daily_rows(summary_files.accepted_cells(records, pattern)))
         totals = merge_totals(change.store.read(TOTALS, like=new).unionByName(new))
         side_by_side(
-            batch.sparkSession,
+            spark,
             lambda: change.replace(TOTALS, totals),
             lambda: change.append(REFUSED, summary_files.refused_files(records, pattern)),
         )
 
-    return start_updates(files, folder, update, trigger)
+    listing = stream_listing(spark, source, f"{own}/relay")
+    return start_updates(listing.where(~summary_files.is_ignored(pattern)), folder, update, trigger)
 
 
 def read_weekly_flags(
