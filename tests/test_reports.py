@@ -96,6 +96,13 @@ def test_a_daily_rerun_adds_a_report_and_replaces_only_its_logs_summary(spark, f
     ]
 
 
+def test_the_daily_job_never_takes_its_own_output_for_a_log(spark, folder):
+    for _ in range(2):
+        paths = f"{folder}/logs", f"{folder}/owners.csv"
+        report = daily.run_daily_report(spark, *paths, RUN_DATE, f"{folder}/logs")
+    assert report.table(daily.COUNTS).count() == 4
+
+
 def test_a_failed_daily_job_publishes_nothing(spark, folder):
     with pytest.raises(FileNotFoundError, match="missing.csv"):
         run_daily(spark, folder, owners="missing.csv")

@@ -87,6 +87,10 @@ def test_late_lines_join_their_date_and_a_reload_replaces_its_log(spark, tmp_pat
     one_date = plan_of(stored.where("request_date = DATE '2025-10-05'"))
     assert "= 2025-10-05" in one_date.partition("PartitionFilters")[2].partition("PushedFilters")[0]
 
+    request_store.drop_replaced_loads(spark, folder)
+    assert rows(request_store.read_requests(spark, folder)) == rows(stored)
+    assert TableStore(spark, folder).read(request_store.LINES).count() == 6
+
 
 def test_a_load_that_loses_a_line_is_not_committed(spark, tmp_path, monkeypatch):
     enrich = request_store.enrich_lines

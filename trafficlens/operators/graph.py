@@ -59,6 +59,7 @@ def _roots_per_batch(edges: DataFrame, seed: int) -> DataFrame:
             nodes, ends = coded.dictionary, coded.indices.to_numpy().reshape(2, -1)
             ranks = np.empty(len(nodes), np.int64)
             ranks[ends] = batch["rank_a"].to_numpy(), batch["rank_b"].to_numpy()
+            # With nodes numbered by rank, hang the higher root of each edge below the lower one.
             by_rank = np.argsort(ranks)
             ends = np.argsort(by_rank)[ends]
             root = np.arange(len(nodes))

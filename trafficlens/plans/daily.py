@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from datetime import date
 from itertools import count
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -30,6 +30,7 @@ from trafficlens.sinks.reports import (
     REPORT_HEADERS,
     Draft,
     draft,
+    own_folders,
     with_report_headers,
     without_report_headers,
 )
@@ -84,7 +85,7 @@ def run_daily_report(
     requests only shows in the ``counts`` table. Summaries cover domestic traffic too.
     """
     blocks = read_owner_blocks(spark, owner_file)
-    files = find_logs(spark, log_paths)
+    files = _input_logs(spark, log_paths, output_folder)
     lines = with_owner(classify_lines(read_logs(files), log_format), owner_lookup(blocks, keywords))
     week = week_label(run_date)
     with draft(spark, output_folder) as results:
@@ -117,7 +118,7 @@ def write_daily_summaries(
     log_format: LogFormat = LogFormat(),
 ) -> Location:
     """Write only the summaries, which need no owner file. Returns the week's folder of them."""
-    requests = parse_requests(read_logs(find_logs(spark, log_paths)), log_format)
+    requests = parse_requests(read_logs(_input_logs(spark, log_paths, output_folder)), log_format)
     with draft(spark, output_folder) as results:
         summary = results.write_parquet("summary", traffic.ip_summary(requests, ["log_file"]))
         if summary.isEmpty():
@@ -131,6 +132,10 @@ def week_label(day: date) -> str:
     return day.strftime("%GW%V")
 
 
+def _input_logs(spark: SparkSession, paths: str | Sequence[str], output_folder: str) -> FileSet:
+    return find_logs(spark, paths).outside(*own_folders(spark, output_folder, "reports", "summaries"))
+
+
 def _route(lines: DataFrame) -> DataFrame:
     """Address each request to its two tables, so that a single write fills all three.
 
@@ -150,7 +155,7 @@ def _count_per_log(routed: DataFrame, files: FileSet) -> DataFrame:
         {"reason": F.when(~table.isin(*REQUEST_TABLES), table), "lines": F.col("count")}
     )
 
-    def rows_in(*tables: str):
+    def rows_in(*tables: str) -> Column:
         return F.sum(F.when(table.isin(*tables), F.col("lines")).otherwise(0))
 
     return parse_stats(

@@ -42,16 +42,23 @@ def load_logs(
             raise IncompleteLoadError(f"the counts of a log do not add up: {example}")
 
 
+def drop_replaced_loads(spark: SparkSession, folder: str) -> None:
+    """Rewrite the table without the rows of earlier loads, which reading has to skip until then."""
+    store = TableStore(spark, folder)
+    with store.change() as change:
+        change.replace(LINES, _current_lines(store), "request_date")
+
+
 def read_requests(spark: SparkSession, folder: str) -> DataFrame:
     """The stored requests. A filter on ``request_date`` reads only that date's files."""
-    requests = _current_lines(spark, folder).where(F.isnotnull("request_date"))
-    return requests.drop("line_text", "reason")
+    requests = _current_lines(TableStore(spark, folder)).where(F.isnotnull("request_date"))
+    return requests.drop("line_text", "reason", "load")
 
 
 def read_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """The lost lines with their text and ``reason``."""
-    lost = _current_lines(spark, folder).where(F.isnull("request_date"))
-    return lost.drop(*REQUEST_COLUMNS, "asn", "org", "is_domestic", "request_date")
+    lost = _current_lines(TableStore(spark, folder)).where(F.isnull("request_date"))
+    return lost.drop(*REQUEST_COLUMNS, "asn", "org", "is_domestic", "request_date", "load")
 
 
 def describe_requests(requests: DataFrame) -> DataFrame:
@@ -79,7 +86,6 @@ def _reconcile(lines: DataFrame, written: DataFrame) -> DataFrame:
     )
 
 
-def _current_lines(spark: SparkSession, folder: str) -> DataFrame:
-    store = TableStore(spark, folder)
+def _current_lines(store: TableStore) -> DataFrame:
     current = lookup_table(store.read(LOGS).groupBy("log_file").agg(F.max("load").alias("load")))
-    return store.read(LINES).join(current, ["log_file", "load"], "left_semi").drop("load")
+    return store.read(LINES).join(current, ["log_file", "load"], "left_semi")

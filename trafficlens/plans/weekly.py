@@ -10,7 +10,7 @@ from trafficlens.filesystem import Location
 from trafficlens.functions.filenames import is_hidden
 from trafficlens.operators.rollup import RollupRules, daily_rows, sort_rollup, weekly_rollup
 from trafficlens.operators.summary_files import DEFAULT_PATTERN, accepted_cells, refused_files
-from trafficlens.sinks.reports import REPLACED, STAGING, draft, with_report_headers
+from trafficlens.sinks.reports import draft, own_folders, with_report_headers
 from trafficlens.sources.exports import read_as_text
 from trafficlens.sources.files import find_files
 from trafficlens.sources.summaries import read_summary_records
@@ -69,10 +69,9 @@ def run_weekly_report(
     the table ``refused_files`` instead. A rerun replaces both results. The job's own output is
     never read, even where it lies inside the source.
     """
-    output = Location(spark, output_folder)
     files = (
         find_files(spark, source, pattern, recursive)
-        .outside(*(output / name for name in (ROLLUP, REFUSED, STAGING, REPLACED)))
+        .outside(*own_folders(spark, output_folder, ROLLUP, REFUSED))
         .where(~is_hidden(F.col("file_path")))
     )
     if files.is_empty():

@@ -89,6 +89,11 @@ def draft(spark: SparkSession, output_folder: str) -> Iterator[Draft]:
         yield Draft(folder, output)
 
 
+def own_folders(spark: SparkSession, output_folder: str, *names: str) -> list[Location]:
+    """Everywhere that a job with results of these names writes, and so must not look for input."""
+    return [Location(spark, output_folder) / name for name in (*names, STAGING, REPLACED)]
+
+
 def publish_table(rows: DataFrame, output_folder: str, name: str, *partition_by: str) -> DataFrame:
     """Publish one Parquet table in the output folder and return it as read from there."""
     with draft(rows.sparkSession, output_folder) as results:
