@@ -82,6 +82,14 @@ def evaluate_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
+def spare_name(rows: DataFrame, name: str) -> str:
+    """A name for a working column that none of the caller's columns has."""
+    taken = {column.lower() for column in rows.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def spread(rows: DataFrame, *by: str) -> DataFrame:
     """Deal out a scan that has too few splits to occupy half the cores, ahead of costly work.
 

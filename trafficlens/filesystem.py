@@ -95,10 +95,13 @@ class Location:
             stream.close()
 
     def create_text(self, text: str) -> None:
+        self.create_file(text.encode())
+
+    def create_file(self, content: bytes) -> None:
         """Write a small new file; fails if the path is taken."""
         stream = self._system.create(self._path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 

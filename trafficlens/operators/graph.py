@@ -71,7 +71,8 @@ def _roots_per_batch(edges: DataFrame, seed: int) -> DataFrame:
             yield pa.record_batch(columns, ["node", "root", "rank"])
 
     ranks = {f"rank_{end}": F.xxhash64(F.lit(seed), end) for end in ("a", "b")}
-    return edges.withColumns(ranks).mapInArrow(join_up, "node string, root string, rank bigint")
+    kind = edges.schema["a"].dataType.simpleString()
+    return edges.withColumns(ranks).mapInArrow(join_up, f"node {kind}, root {kind}, rank bigint")
 
 
 def spread_scores(edges: DataFrame, steps: int, retention: float) -> DataFrame:

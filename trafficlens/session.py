@@ -1,7 +1,16 @@
-"""A Spark session with the settings that suit these jobs."""
+"""A Spark session with the settings and the code that these jobs need."""
+
+import io
+import zipfile
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
+from trafficlens.execution import scratch_folder
+from trafficlens.filesystem import Location
+
+LIBRARY_ARCHIVE = "trafficlens-library.zip"
+
 RECOMMENDED_SETTINGS = {
     # Split a hot join key even where that costs the next step a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -14,3 +23,20 @@ def build_session(name: str, settings: dict[str, str] | None = None) -> SparkSes
     """Get or create a session. Master, resources and shared folders are left to the cluster."""
     options = {**RECOMMENDED_SETTINGS, **(settings or {})}
     return SparkSession.builder.appName(name).config(map=options).getOrCreate()
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Let tasks import this package, even where the executors do not have it installed.
+
+    A package that already runs from an archive was shipped by whoever submitted the job.
+    """
+    context, package = spark.sparkContext, Path(__file__).parent
+    if not package.is_dir() or any(name.endswith(LIBRARY_ARCHIVE) for name in context.listFiles):
+        return
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED, strict_timestamps=False) as archive:
+        for module in sorted(package.rglob("*.py")):
+            archive.write(module, module.relative_to(package.parent))
+    target = Location(spark, scratch_folder(spark, "library")) / LIBRARY_ARCHIVE
+    target.create_file(content.getvalue())
+    context.addPyFile(target.path)
