@@ -3,13 +3,60 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trafficlens.llm import jaccard_join, language, packing, personal_data, quality
+from trafficlens.llm import (
+    cross_entropy,
+    jaccard_join,
+    language,
+    licenses,
+    packing,
+    personal_data,
+    quality,
+    sentence_pieces,
+    vector_search,
+)
+from trafficlens.llm.pages import extraction
 from trafficlens.llm.tables import read_table, with_label
 from trafficlens.llm.tokenizing import tokenizer_file
 
 PACKING_TOKENIZER = "byte_bpe_50k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
 HELD_OUT_ONE_IN = 5
 
+NEAREST_EMBEDDINGS_SQL = """
+WITH vectors AS (
+    SELECT vec_id, [floor(256 * x::DOUBLE) FOR x IN embedding] AS v
+    FROM embeddings
+    WHERE embedding IS NOT NULL AND len([x FOR x IN embedding IF x IS NULL OR NOT isfinite(x)]) = 0
+), scores AS (
+    SELECT q.vec_id AS query_id, c.vec_id, list_inner_product(q.v, c.v)::BIGINT AS score
+    FROM vectors q JOIN vectors c ON q.vec_id <> c.vec_id
+    WHERE q.vec_id % 50 = 0
+)
+SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)::INT AS rank,
+    vec_id, score
+FROM scores QUALIFY rank <= 5
+"""
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every fiftieth embedding, the five others with the highest quantised inner product."""
+    vectors = read_table(spark, data_dir, "embeddings").select(
+        "vec_id", vector_search.quantize(F.col("embedding"), 256).alias("embedding")
+    )
+    return vector_search.top_inner_products(vectors.where(F.col("vec_id") % 50 == 0), vectors, 5)
+
+
+def sentence_piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SentencePiece ids, and whether decoding them gives its text back."""
+    docs = read_table(spark, data_dir, "documents")
+    coded = sentence_pieces.encode_and_decode(docs, tokenizer_file(PIECE_MODEL))
+    return coded.select(
+        "doc_id",
+        "ids",
+        F.size("ids").cast("long").alias("n_tokens"),
+        (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("round_trip"),
+    )
+
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document holds personal data, with counts and a digest of the base spans."""
@@ -33,6 +80,14 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def cross_entropy_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each document is like those labelled good and not toxic; lower is closer."""
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    wanted = (F.col("quality") == 1) & (F.col("toxic") == 0)
+    marked = with_label(docs, labels, "in_target", wanted)
+    return cross_entropy.cross_entropy_difference(marked, F.col("in_target"))
+
+
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class of near copies, and how many documents it resembles directly."""
     return jaccard_join.similarity_classes(read_table(spark, data_dir, "documents"))
@@ -45,11 +100,31 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return verdicts.select("doc_id", *quality.STATISTICS, "base_failed", "kept", "log_ratio")
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each page, without the furniture around it."""
+    pages = read_table(spark, data_dir, "pages")
+    texts = extraction.extract_main_text(pages, extraction.fit_labeller(pages))
+    return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every piece of every document in sequences of 2,048 tokens."""
     return pack_with_checksums(read_table(spark, data_dir, "documents"))
 
 
+def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that each document states, and the family of the strictest."""
+    found = licenses.scan_licenses(read_table(spark, data_dir, "documents"))
+    names = F.array_sort(F.array_distinct("licenses.name"))
+    return found.select(
+        "doc_id",
+        F.array_join(names, ",").alias("licenses"),
+        F.size(names).cast("long").alias("n_licenses"),
+        licenses.strictest_family(F.col("licenses")).alias("strictest_family"),
+        F.array_join("sentence_ids", ",").alias("sentence_ids"),
+    )
+
+
 def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, by a model that has not seen the held-out fifth."""
     docs = read_table(spark, data_dir, "documents")

@@ -52,7 +52,7 @@ class TextEncoder:
         starts = data == ord(" ")
         starts[:-1] &= self._opens_word[data[1:]]
         starts[offsets[offsets > 0] - 1] = False
-        return self._cache.encode(data, offsets, starts)
+        return self._cache.encode(data, offsets, starts[1:])
 
     @cached_property
     def _cache(self) -> WordCache:

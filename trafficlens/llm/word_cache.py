@@ -13,6 +13,11 @@ CACHED_WORDS = 500_000
 LONGEST_CACHED_WORD = 32
 
 
+def byte_pairs(data: np.ndarray) -> np.ndarray:
+    """Each two neighbouring bytes as one index into a flattened table of 256 by 256."""
+    return data[:-1].astype(np.uint16) << 8 | data[1:]
+
+
 class WordCache:
     """The ids of recent words, as bytes of :data:`ID_TYPE`, in bounded memory.
 
@@ -24,13 +29,15 @@ class WordCache:
         self._known: dict[bytes, bytes] = {}
 
     def encode(
-        self, data: np.ndarray, offsets: np.ndarray, word_starts: np.ndarray
+        self, data: np.ndarray, offsets: np.ndarray, gaps: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of UTF-8 texts and their offsets.
+        """The ids of UTF-8 texts, and each text's offsets.
 
-        ``word_starts`` marks the bytes before which a text can be cut without changing its ids.
+        ``gaps`` tells for each two neighbouring bytes whether cutting between them leaves the ids
+        as they are. A word is what lies between such cuts.
         """
-        cuts = np.append(word_starts, True)
+        cuts = np.ones(len(data) + 1, bool)
+        cuts[1:-1] = gaps
         cuts[offsets] = True
         borders = np.flatnonzero(cuts)
         words = binaries(data, borders).dictionary_encode()
