@@ -9,7 +9,7 @@ from trafficlens.models.anomalies import rank_anomalies
 from trafficlens.models.classifier import classify_clients, score_clients
 from trafficlens.models.clusters import cluster_clients
 from trafficlens.models.features import PROFILE_COLUMNS, client_profiles
-from trafficlens.models.forecast import backtest_last_week
+from trafficlens.models.forecast import backtest_last_week, forecast_hours
 from trafficlens.models.templates import learn_line_formats, learn_url_templates
 from trafficlens.operators.reputation import list_entries
 from trafficlens.queries import inputs, learning, logs
@@ -118,6 +118,13 @@ def test_the_forecast_ignores_floods_clock_resets_and_the_test_week(spark, tmp_p
     assert quality.mean_absolute_error == pytest.approx(58 / 168)
 
 
+def test_old_history_counts_less_but_is_never_cut_off(spark):
+    hourly = table(spark, "hour timestamp_ntz, hits long", [(at(-day * DAY), 1 if day < 60 else 9) for day in range(300)])
+    for half_life, expected in ((4, 1.0), (1000, 9.0)):
+        hours = forecast_hours(hourly, at(DAY).date(), days=1, half_life_weeks=half_life)
+        assert rows(hours.where("predicted_hits > 0")) == [(at(DAY), expected)]
+
+
 def test_the_forecast_is_zero_without_history(spark, tmp_path):
     hours = backtest_last_week(requests_of(spark, [line()]), str(tmp_path))
     assert rows(hours, "predicted_hits") == [(0.0,)] * 168

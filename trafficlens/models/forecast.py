@@ -3,7 +3,7 @@
 import logging
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trafficlens.execution import materialize_with
@@ -15,8 +15,10 @@ logger = logging.getLogger(__name__)
 
 QUALITY = "quality"
 
-HISTORY_DAYS = 56
-MIN_SAME_WEEKDAYS = 3
+HALF_LIFE_WEEKS = 4.0
+# A weekday has a total of its own once its dates weigh more than this many of the latest week.
+MIN_SAME_WEEKDAYS = 2
+_FULL_WEIGHT = 1 << 20
 
 
 def backtest_last_week(requests: DataFrame, output_folder: str) -> DataFrame:
@@ -44,23 +46,29 @@ def backtest_last_week(requests: DataFrame, output_folder: str) -> DataFrame:
     return backtest
 
 
-def forecast_hours(hourly: DataFrame, start: date, days: int) -> DataFrame:
-    """``predicted_hits`` for every ``hour`` from ``start`` on, from the hourly hits before it.
+def forecast_hours(
+    hourly: DataFrame, start: date, days: int, half_life_weeks: float = HALF_LIFE_WEEKS
+) -> DataFrame:
+    """``predicted_hits`` for every ``hour`` from ``start`` on, from all hourly hits before it.
 
     A forecast is the usual total of such a day times the usual share of that hour. Both are medians
-    over the latest weeks with traffic, so neither a past flood nor a clock reset distorts them.
+    in which a week counts the less the older it is, so neither a past flood nor a clock reset
+    distorts them.
     """
-    history = _daily_history(hourly, start)
-    weekday, total = F.weekday("day"), F.col("total")
+    history = _daily_history(hourly, start, half_life_weeks)
+    weekday, total, weight = F.weekday("day"), F.col("total"), F.col("weight")
 
-    def usual_total(number: int):
-        same_day = F.when(weekday == number, total)
-        same_kind = F.when((weekday >= 5) == (number >= 5), total)
-        enough = F.count(same_day) >= MIN_SAME_WEEKDAYS
-        return F.coalesce(F.when(enough, F.median(same_day)), F.median(same_kind), F.median(total))
+    def median(value: Column) -> Column:
+        return F.percentile(value, 0.5, weight)
 
-    def usual_share(hour: int):
-        return F.median(F.coalesce(F.col("hits")[hour], F.lit(0)) / total)
+    def usual_total(number: int) -> Column:
+        same_day, same_kind = weekday == number, (weekday >= 5) == (number >= 5)
+        enough = F.sum(F.when(same_day, weight)) > MIN_SAME_WEEKDAYS * _FULL_WEIGHT
+        own = F.when(enough, median(F.when(same_day, total)))
+        return F.coalesce(own, median(F.when(same_kind, total)), median(total))
+
+    def usual_share(hour: int) -> Column:
+        return median(F.coalesce(F.col("hits")[hour], F.lit(0)) / total)
 
     rhythm = history.agg(
         F.array(*map(usual_total, range(7))).alias("totals"),
@@ -74,13 +82,11 @@ def forecast_hours(hourly: DataFrame, start: date, days: int) -> DataFrame:
     )
 
 
-def _daily_history(hourly: DataFrame, start: date) -> DataFrame:
-    """The latest dates with traffic before ``start``, each with its total and its hits by hour."""
+def _daily_history(hourly: DataFrame, start: date, half_life_weeks: float) -> DataFrame:
+    """Every date with traffic before ``start``: its total, its hits by hour, and a weight above 0."""
     earlier = hourly.withColumn("day", F.col("hour").cast("date")).where(F.col("day") < start)
-    age = F.date_diff(earlier.agg(F.max("day")).scalar(), "day")
+    weeks = F.floor(F.date_diff(earlier.agg(F.max("day")).scalar(), "day") / 7)
+    weight = 1 + F.floor((_FULL_WEIGHT - 1) * F.pow(0.5, weeks / half_life_weeks))
     by_hour = F.map_from_entries(F.collect_list(F.struct(F.hour("hour"), "hits")))
-    return (
-        earlier.where(age < HISTORY_DAYS)
-        .groupBy("day")
-        .agg(F.sum("hits").alias("total"), by_hour.alias("hits"))
-    )
+    dates = earlier.groupBy("day").agg(F.sum("hits").alias("total"), by_hour.alias("hits"))
+    return dates.withColumn("weight", weight)
