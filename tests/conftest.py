@@ -1,7 +1,6 @@
 import pytest
 
 from trafficlens.session import build_session
-from trafficlens.sources import files, listing
 
 
 @pytest.fixture(scope="session")
@@ -39,11 +38,3 @@ def settings(spark):
             spark.conf.unset(key)
         else:
             spark.conf.set(key, value)
-
-
-@pytest.fixture(params=["few files", "many files"])
-def any_number_of_files(request, monkeypatch):
-    """Also treat a few files as so many that the executors list and open them."""
-    if request.param == "many files":
-        monkeypatch.setattr(listing, "FEW_FILES", 2)
-        monkeypatch.setattr(files, "FEW_FILES", 2)

@@ -5,6 +5,7 @@ import pytest
 from tests.samples import ABUSE_LIST, IP_TABLE, OWNER_FILE, SUMMARY_FILES
 from tests.support import csv_rows, data_dir, line, rows, write_files
 from trafficlens.cli import main
+from trafficlens.plans import request_store, rollup_store
 from trafficlens.sinks.store import TableStore
 
 
@@ -15,12 +16,13 @@ def run(spark, tmp_path):
     inputs = {"owners.csv": OWNER_FILE, "list_50.csv": ABUSE_LIST, "table.csv": IP_TABLE}
     write_files(tmp_path, {"logs/20251004.log": log, "20251005_50.csv": ABUSE_LIST, **inputs})
     write_files(tmp_path / "week", {**SUMMARY_FILES, "short.csv": "IP"})
+    (tmp_path / "none").mkdir()
     return lambda command: main(f"{command} --output @/out".replace("@", str(tmp_path)).split())
 
 
 def test_daily_then_weekly(spark, run, tmp_path):
     run("daily @/logs --owner-file @/owners.csv --run-date 2025-10-05 --keywords far --zone UTC")
-    domestic = spark.read.parquet(f"{tmp_path}/out/reports/week=2025W40/run=1/Only_Domestic")
+    domestic = spark.read.parquet(f"{tmp_path}/out/reports/week=2025W40/run=1/requests/table=Only_Domestic")
     assert rows(domestic, "IP") == [("203.0.113.5",)]
 
     run("weekly @/out/summaries/week=2025W40 --recursive --duration-mode span --rpm 2")
@@ -33,7 +35,8 @@ def test_daily_then_weekly(spark, run, tmp_path):
     [
         ("reputation @/table.csv --abuse-list @/list_50.csv", "list_reputation/matched", 4),
         ("review @/logs --abuse-list @/list_50.csv --run-date 2025-10-05", "list_reputation/matched", 2),
-        ("watch-requests @/logs --owner-file @/owners.csv", "lines", 3),
+        ("evidence @/logs --owner-file @/owners.csv --rpm 1", "abuse_evidence/evidence", 1),
+        ("mask @/logs", "masked/counts", 1),
     ],
 )
 def test_jobs_that_write_a_table(spark, run, tmp_path, command, result, expected):
@@ -49,11 +52,13 @@ def test_jobs_that_write_a_table(spark, run, tmp_path, command, result, expected
         ("merge-summaries @/week", {"totals": 5, "files": 2, "refused": 1}),
         ("merge-list --abuse-list @/list_50.csv --first", {"current": 4, "quarantine": 1}),
         ("merge-list --abuse-list @/20251005_50.csv", {"current": 4, "quarantine": 1}),
-        ("watch-minutes @/logs", {"minutes": 2}),
+        ("watch-requests @/logs --owner-file @/owners.csv", {"lines": 3}),
+        ("watch-listings @/logs --exports @/none --abuse-list @/list_50.csv --list-date 2025-10-05", {"findings": 1}),
+        ("watch-minutes @/logs --batch-bytes 1", {"minutes": 2}),
         ("watch-days @/logs", {"days": 2}),
         ("watch-sessions @/logs", {"sessions": 2}),
         ("watch-break-ins @/logs", {"attempts": 3, "findings": 0}),
-        ("watch-rates @/logs --owner-file @/owners.csv", {"minutes": 2, "alerts": 0}),
+        ("watch-rates @/logs --owner-file @/owners.csv", {"minutes": 1, "alerts": 0}),
         ("watch-listed @/logs --abuse-list @/list_50.csv", {"listed_hours": 1}),
         ("watch-unlisted @/logs --owner-file @/owners.csv --abuse-list @/list_50.csv", {"queue": 1}),
         ("watch-summaries @/week", {"totals": 5, "refused": 1}),
@@ -65,6 +70,21 @@ def test_jobs_that_keep_a_store(spark, run, tmp_path, command, expected):
     assert {name: store.read(name).count() for name in expected} == expected
 
 
+@pytest.mark.parametrize("picks", [["", "a/20260101.csv"], ["a", "b"]])
+def test_stores_know_a_file_however_it_is_picked(spark, run, tmp_path, picks):
+    for server, hits in {"a": 2, "b": 5}.items():
+        summary = f"IP,hits,first_seen,last_seen\nx,{hits}"
+        write_files(tmp_path, {f"raw/{server}/20260101.csv": f"{line()}\n" * hits, f"sums/{server}/20260101.csv": summary})
+    for pick in picks:
+        run(f"load-logs @/raw/{pick} --owner-file @/owners.csv")
+        main(["merge-summaries", f"{tmp_path}/sums/{pick}", "--output", f"{tmp_path}/rollup"])
+    assert request_store.read_requests(spark, f"{tmp_path}/out").count() == 7
+    assert rows(rollup_store.read_rollup(spark, f"{tmp_path}/rollup"), "hits_week") == [(7,)]
+
+    run("expire-requests --archive @/archive --run-date 2026-01-12 --days-kept 7")
+    assert rows(TableStore(spark, f"{tmp_path}/archive").read("summaries"), "hits") == [(2,), (5,)]
+
+
 def test_owners_are_stored_and_refreshed(spark, run, tmp_path):
     run("store-owners @/logs --owner-file @/owners.csv")
     write_files(tmp_path, {"owners.csv": OWNER_FILE.replace("Korea", "Other")})

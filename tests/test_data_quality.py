@@ -24,7 +24,7 @@ def test_lateness_is_measured_against_the_latest_earlier_line(spark, settings):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     logs = {"20251004.log": [0, 500, 440, 439, 600, -50_000], "access.log": [90_000, 0]}
     arrivals = [(name, line(second=second)) for name in logs for second in logs[name]]
-    lines = table(spark, "access_log", [(10**n, *row) for n, row in enumerate(arrivals)][::-1])
+    lines = table(spark, "access_log", [(100**n, *row) for n, row in enumerate(arrivals)][::-1])
     day = date(2025, 10, 4)
     assert rows(data_quality.log_date_drift(parse_requests(lines))) == [
         ("20251004.log", 6, day, day, True, 1, 2, 50_600),
@@ -40,6 +40,7 @@ def test_only_exact_copies_of_requests_are_replays(spark):
 
 def test_clients_behind_a_dash_or_a_proxy_are_named(spark):
     starts = ["192.0.2.1 - -", " 192.0.2.1 - -", "192.0.2.1, 10.0.0.9", "192.0.2.1 ", "999.0.2.1 - -"]
+    starts.append("192.0.2.1, 192.0.2.1")
     lines = log(spark, [*(line(start, status=404) for start in starts), "192.0.2.1 junk"])
     assert rows(data_quality.hidden_clients(lines), "ip", "logged_ip", "hits", "cnt_4xx") == [
         ("192.0.2.1", "-", 2, 2),
@@ -47,25 +48,22 @@ def test_clients_behind_a_dash_or_a_proxy_are_named(spark):
     ]
 
 
-def test_the_audit_counts_each_fault_of_a_summary_row(spark):
+def test_the_audit_counts_each_fault_and_repair_of_a_summary_row(spark):
     early, late = "2025-10-01 09:00", "2025-10-01 10:00"
+    faults = {
+        ("a", "5", early, late, "4", "1", "60"): "",
+        ("a ", "5", late, early, "4", "2", "0.5"): "padded_address excess_errors swapped_times raised_duration",
+        (" ", "many", early, "never", "0", "0", "1"): "no_address bad_hits bad_times",
+        (None, "0", None, late, None, "0", None): "no_address bad_hits bad_error_count bad_times bad_duration",
+        ("b", "1", early, late, "9e18", "9e18", "absent"): "excess_errors derived_duration",
+        ("c", "100.7", early, late, "junk", "-5", "junk"): (
+            "bad_error_count truncated_count negative_count bad_duration"
+        ),
+    }
     cells = [
-        ("a", "5", early, late, "4", "1"),
-        ("a ", "5", late, early, "4", "2"),
-        (" ", "many", early, "never"),
-        (None, "0", None, late),
-        ("b", "1", early, late, "9e18", "9e18"),
+        (str(number), "IP" if row[-1] == "absent" else "IP,dur_min", *row[:-1], None, None, row[-1])
+        for number, row in enumerate(faults)
     ]
-    audit = data_quality.summary_row_audit(
-        table(spark, "daily_summaries", [("a.csv", "", *row) for row in cells])
-    )
-    assert audit.first().asDict() == {
-        "file_path": "a.csv",
-        "data_rows": 5,
-        "no_address": 2,
-        "padded_address": 1,
-        "bad_hits": 2,
-        "excess_errors": 2,
-        "bad_times": 2,
-        "swapped_times": 1,
-    }
+    audit = data_quality.summary_row_audit(table(spark, "daily_summaries", cells))
+    found = [" ".join(name for name, count in zip(audit.columns[2:], row[2:]) if count) for row in rows(audit)]
+    assert found == list(faults.values())

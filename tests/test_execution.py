@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.support import plan_of, rows
 from trafficlens import execution
+from trafficlens.filesystem import Location
 
 
 def test_scratch_tables_lie_in_the_shared_folder(spark):
@@ -14,6 +15,13 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in path
 
 
+def test_scratch_tables_of_a_scope_go_with_it_even_from_other_threads(spark, tmp_path):
+    with execution.scratch_scope(Location(spark, str(tmp_path)), "batch"):
+        (stored,) = execution.side_by_side(spark, lambda: execution.materialize(spark.range(1)))
+        assert str(tmp_path) in stored.inputFiles()[0]
+    assert not list(tmp_path.iterdir())
+
+
 def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
     monkeypatch.setattr(type(spark.conf), "get", lambda *arguments: None)
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)

@@ -1,53 +1,74 @@
 """Finding and reading files. Their contents are made up, and some bytes are invalid on purpose."""
 
+import bz2
+import csv
 import gzip
+import io
+import random
+import zlib
 
 import pyarrow as pa
 import pyarrow.parquet
 import pytest
 
-from tests.support import rows, write_files
+from tests.support import plan_of, rows, write_files
 from trafficlens.operators.summary_files import accepted_cells, check_files
-from trafficlens.sources import exports, files
+from trafficlens.sources import files, opener
 from trafficlens.sources.exports import read_as_text, read_owner_blocks
 from trafficlens.sources.logs import find_logs, read_numbered_lines
 from trafficlens.sources.summaries import read_summary_records
 
 ODD_NAMES = ["a b+c%20.log", "_under.log", ".dot", "_dir/서버.txt", "[x]{y}*.log", "k=v/12:00.log"]
+BOM, REPLACEMENT = "\N{BYTE ORDER MARK}", "\N{REPLACEMENT CHARACTER}"
 
 
-def test_lines_are_numbered_and_lose_only_invalid_bytes(spark, tmp_path, any_number_of_files):
-    content = b" a\xff\xc3b \r\n\r\xea\xb0\x80\xea\xb0\x0b\xe2\x80\xa8\n\nlast"
-    contents = {**dict.fromkeys(ODD_NAMES, content), "old.gz": gzip.compress(content)}
-    folder = write_files(tmp_path / "my logs [1]", {**contents, "empty": b"", "ended": b"x\r\n"})
-    lines = [" ab ", "", "가\x0b\u2028", "", "last"]
+@pytest.mark.parametrize("other_files", [0, 1001])
+def test_the_same_bytes_give_the_same_lines_whatever_the_file(spark, tmp_path, other_files):
+    content = BOM.encode() + b" a\xff\xc3b \r\n\r\xea\xb0\x80\xea\xb0\x0b\xe2\x80\xa8\n\n"
+    content += REPLACEMENT.encode() + b"\xff\r\xff\nlast"
+    contents = dict.fromkeys([*ODD_NAMES, "plain.log.gz", "_a=b", "9:00/_c"], content)
+    contents |= dict.fromkeys(["old.gz", "_old.gz"], gzip.compress(content))
+    contents |= {"old.deflate": zlib.compress(content), "old.bz2": bz2.compress(content)}
+    others = {f"more/{number}": b"x\r\n" for number in range(other_files)}
+    logs = find_logs(spark, write_files(tmp_path / "my logs [1]", {**contents, **others, "empty": b""}))
+
+    lines = [" ab ", "", "가\x0b\N{LINE SEPARATOR}", "", REPLACEMENT, "", "last"]
     expected = [(name, number, text) for name in contents for number, text in enumerate(lines, 1)]
-    for small_file_bytes in (0, 1000):
-        found = rows(read_numbered_lines(find_logs(spark, folder), small_file_bytes))
-        assert found == sorted([*expected, ("ended", 1, "x")])
+    for small_file_bytes in (1000, 0)[: 1 if other_files else 2]:
+        found = rows(read_numbered_lines(logs, small_file_bytes))
+        assert found == sorted([*expected, *((name, 1, "x") for name in others)])
+
+
+def test_ordinary_files_are_found_and_read_by_spark_alone(spark, tmp_path):
+    logs = find_logs(spark, write_files(tmp_path, {"a/1.log": "x", "b/2.log": "y", "b/_SUCCESS": "", "c": ""}))
+    plan = plan_of(logs.lines())
+    assert "(1 paths)" in plan and "Arrow" not in plan
 
 
-def test_lines_are_numbered_across_splits(spark, tmp_path, settings):
+def test_lines_are_numbered_across_splits(spark, tmp_path, settings, monkeypatch):
     settings({"spark.sql.files.maxPartitionBytes": 1000, "spark.sql.files.openCostInBytes": 100})
+    monkeypatch.setattr(opener, "RANGE_BYTES", 999)
     text = "".join(f"{number}\r\n" for number in range(1, 2001))
-    logs = find_logs(spark, write_files(tmp_path, {"a.log": text, "b.log": text}))
-    assert logs.lines().select("split_start").distinct().count() > 5
-    expected = [(name, n, str(n)) for name in ("a.log", "b.log") for n in range(1, 2001)]
+    logs = find_logs(spark, write_files(tmp_path, {"_a.log": text, "b.log": text}))
+    splits = logs.lines().select("file_path", "split_start").distinct().groupBy("file_path").count()
+    assert rows(splits) == [("_a.log", 11), ("b.log", 11)]
+    expected = [(name, n, str(n)) for name in ("_a.log", "b.log") for n in range(1, 2001)]
     assert rows(read_numbered_lines(logs, small_file_bytes=1000)) == expected
 
 
-def test_folders_patterns_and_globs(spark, tmp_path, any_number_of_files):
+def test_folders_patterns_and_globs(spark, tmp_path):
     names = ["a.csv", "b.txt", "x/c.csv", "x/y/d.csv", "x/_SUCCESS", "x/_temporary/e.csv"]
     folder = write_files(tmp_path, dict.fromkeys(names, ""))
 
     def found(sources, *options):
-        return [path for path, _ in rows(files.find_files(spark, sources, *options).listing)]
+        return [path for path, *_ in rows(files.find_files(spark, sources, *options).listing)]
 
     assert found(folder) == names[:4]
     assert found(folder, "*.csv", False) == ["a.csv"]
     assert found(f"{folder}/*/*.csv") == ["x/c.csv"]
     assert found(f"{folder}/**/*.csv", "*", False) == ["a.csv", "x/c.csv", "x/y/d.csv"]
     assert found([f"{folder}/x", f"{folder}/x/y", f"{folder}/x/c.csv"]) == ["c.csv", "y/d.csv"]
+    assert found(f"{folder}/{{[!b].csv,x/?}}") == ["a.csv", "x/y/d.csv"]
     assert found(f"{folder}/b.txt", "*.csv") == ["b.txt"]
 
 
@@ -78,7 +99,7 @@ def test_large_summary_files_read_like_small_ones(spark, tmp_path, settings):
 def test_summaries_may_be_parquet_files(spark, tmp_path):
     complete = {"hits": [7], "IP": ["a"], "first_seen": ["x"], "last_seen": ["y"], "note": [1.5]}
     pyarrow.parquet.write_table(pa.table(complete), tmp_path / "a.parquet")
-    pyarrow.parquet.write_table(pa.table({"IP": ["b"], "dur_min": [2.0]}), tmp_path / "b.parquet")
+    pyarrow.parquet.write_table(pa.table({"IP": ["b"], "dur_min": [2.0]}), tmp_path / "_b.parquet")
     records = read_summary_records(files.find_files(spark, str(tmp_path)))
     assert rows(check_files(records, "*"), "missing") == [("",), ("hits,first_seen,last_seen",)]
     assert rows(accepted_cells(records, "*")) == [
@@ -86,26 +107,43 @@ def test_summaries_may_be_parquet_files(spark, tmp_path):
     ]
 
 
-def test_exports_are_read_as_text(spark, tmp_path):
-    write_files(tmp_path, {"a.json": '{"ipAddress": "a", "isTor": true, "n": 7, "tags": ["x"]}'})
-    pyarrow.parquet.write_table(pa.table({"IP": ["a"], "hits.total": [7]}), tmp_path / "a.parquet")
-    assert rows(read_as_text(spark, f"{tmp_path}/a.json", "json")) == [("a", "true", "7", '["x"]')]
-    assert rows(read_as_text(spark, f"{tmp_path}/a.parquet", "parquet")) == [("a", "7")]
+@pytest.mark.parametrize("name", ["a", "_a"])
+def test_exports_are_read_as_text(spark, tmp_path, name):
+    record = '{"ipAddress": "a", "isTor": true, "n": 7, "tags": ["x"]}'
+    write_files(tmp_path, {f"{name}.json": record, f"{name}.csv": "IP,,ip\na,,c,surplus"})
+    pyarrow.parquet.write_table(pa.table({"IP": ["a"], "hits.total": [7]}), tmp_path / f"{name}.parquet")
+    assert rows(read_as_text(spark, f"{tmp_path}/{name}.json", "json")) == [("a", "true", "7", '["x"]')]
+    assert rows(read_as_text(spark, f"{tmp_path}/{name}.parquet", "parquet")) == [("a", "7")]
+    assert read_as_text(spark, f"{tmp_path}/{name}.csv").first().asDict() == {"IP0": "a", "_c1": None, "ip2": "c"}
     with pytest.raises(ValueError, match="unknown format"):
-        read_as_text(spark, f"{tmp_path}/a.json", "xlsx")
+        read_as_text(spark, f"{tmp_path}/{name}.json", "xlsx")
 
 
-@pytest.mark.parametrize(("note", "is_split"), [('a, "b"', True), ("two\nlines", False)])
-def test_a_large_export_is_split_unless_a_cell_spans_lines(
-    spark, tmp_path, settings, monkeypatch, note, is_split
-):
-    monkeypatch.setattr(exports, "SMALL_FILE_BYTES", 1000)
-    settings({"spark.sql.files.maxPartitionBytes": 1000})
-    quoted = note.replace('"', '""')
-    write_files(tmp_path, {"a.csv": "\ufeffIP,note\n" + f'x,"{quoted}"\n' * 500})
-    export = read_as_text(spark, f"{tmp_path}/a.csv")
-    assert (export.rdd.getNumPartitions() > 1) == is_split
-    assert rows(export, "IP", "note") == [("x", note)] * 500
+@pytest.mark.parametrize("small_file_bytes", [0, 1000])
+def test_line_ends_and_blank_lines_mean_the_same_at_every_size(spark, tmp_path, small_file_bytes):
+    write_files(tmp_path, {"a.csv": f"{BOM}IP,note\r\n1,a\n   \n2,{REPLACEMENT}\r3,c\r\n"})
+    export = read_as_text(spark, f"{tmp_path}/a.csv", small_file_bytes=small_file_bytes)
+    assert rows(export, "IP", "note") == [("1", "a"), ("2", REPLACEMENT), ("3", "c")]
+
+
+def test_a_large_export_is_split_even_where_cells_span_lines(spark, tmp_path, settings):
+    settings({"spark.sql.files.maxPartitionBytes": 700, "spark.sql.files.openCostInBytes": 10})
+    pick = random.Random(3).choice
+    notes = ["plain", '5" disk', '"a, ""b"""', '"two\nlines"', '"\r\n\n"",\n"', '"\n"x"y']
+    text = "IP,note,more\n" + "".join(f"{n},{pick(notes)},{pick(notes)}" + pick(["\n", "\r\n"]) for n in range(200))
+    text += 'long,"' + "many lines\n" * 200 + '",x\nlast,y,z'
+    write_files(tmp_path, {"a.csv": text})
+
+    found = files.find_files(spark, f"{tmp_path}/a.csv")
+    assert found.lines("\n").select("split_start").distinct().count() > 5
+    expected = list(csv.reader(io.StringIO(text, newline="")))[1:]
+    assert rows(read_as_text(spark, f"{tmp_path}/a.csv", small_file_bytes=0)) == sorted(map(tuple, expected))
+
+
+def test_parts_of_an_export_must_agree_on_their_header(spark, tmp_path):
+    folder = write_files(tmp_path, {"part-0": "IP,hits\na,1", "part-1": "hits,IP\n2,b", "part-2": ""})
+    with pytest.raises(ValueError, match="different headers"):
+        read_as_text(spark, folder)
 
 
 def test_an_owner_file_must_have_its_three_columns(spark, tmp_path):

@@ -169,6 +169,9 @@ def test_csv_text_survives_a_round_trip(spark, files):
         for before in ("", "\ufeff", " \n\r\n"):
             expected[before + written.getvalue()] = records
 
-    check(spark, lambda file: F.transform(csv_text.csv_records(file), csv_text.csv_cells), expected)
+    def cells(file):
+        return F.transform(csv_text.csv_records(text.drop_byte_order_mark(file)), csv_text.csv_cells)
+
+    check(spark, cells, expected)
     headers = {file: records[0] for file, records in expected.items()}
-    check(spark, lambda file: csv_text.csv_cells(csv_text.csv_header(file)), headers)
+    check(spark, lambda file: csv_text.csv_cells(csv_text.csv_header(text.drop_byte_order_mark(file))), headers)

@@ -2,11 +2,12 @@
 
 import inspect
 import re
+from datetime import date
 
 import pytest
 
 from tests.odd_tables import write_odd_tables
-from tests.support import assert_matches_sql, data_dir, plan_of
+from tests.support import assert_matches_sql, data_dir, in_order, line, plan_of, rows, write_table
 from trafficlens.execution import BROADCAST_LIMIT_SETTING
 from trafficlens.queries.catalog import all_queries
 
@@ -37,3 +38,32 @@ def test_on_the_sample_tables(spark, query, statement):
 def test_on_odd_rows_when_nothing_may_be_broadcast(spark, settings, odd_folder, query, statement):
     settings({BROADCAST_LIMIT_SETTING: -1, "spark.sql.autoBroadcastJoinThreshold": -1})
     assert_matches_sql(query(spark, odd_folder), statement, odd_folder)
+
+
+@pytest.mark.parametrize(
+    ("name", "descending", "tie"),
+    [
+        ("ip_summary", ["hits"], "ip"),
+        ("weekly_rollup", ["hits_week", "rpm_week"], "ip"),
+        ("weekly_rollup_span", ["hits_week", "rpm_week"], "ip"),
+        ("reputation_matched", ["abuse_confidence_score", "hits"], "ip_address"),
+    ],
+)
+def test_sorted_queries_put_the_worst_first_and_nulls_last(spark, name, descending, tie):
+    found = in_order(all_queries()[name](spark, data_dir("sf0.01")), *descending, tie)
+
+    def rank(row):
+        return [(value is None, -(value or 0)) for value in row[:-1]], row[-1] is None, row[-1] or ""
+
+    assert len(found) > 50 and found == sorted(found, key=rank)
+
+
+def test_an_address_of_the_first_list_was_known_before_any_log(spark, tmp_path):
+    flagged_on_december_23 = [(n, "a.log", line(ip, 80 * 86400, status=404)) for n, ip in enumerate("ab")]
+    write_table(tmp_path / "access_log.parquet", "access_log", flagged_on_december_23)
+    scores = [(ip, None, None, None, score) for ip, score in (("a", "50"), ("b", "49"))]
+    write_table(tmp_path / "reputation.parquet", "reputation", scores)
+    updates = [("20251230_50.csv", ip, "90") for ip in "ab"]
+    write_table(tmp_path / "reputation_updates.parquet", "reputation_updates", updates)
+    found = all_queries()["listing_lead_times"](spark, str(tmp_path))
+    assert rows(found, "ip", "first_listed", "lead_days") == [("a", date(2025, 12, 21), -2), ("b", date(2025, 12, 30), 7)]

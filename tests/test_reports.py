@@ -9,6 +9,7 @@ from tests.support import at, csv_rows, in_order, line, rows, write_files
 from trafficlens.plans import daily, reputation
 from trafficlens.plans.abuse_review import listed_offenders, run_abuse_review
 from trafficlens.plans.weekly import RefusedFilesError, run_weekly_report
+from trafficlens.sinks.reports import draft, publish_table
 
 RUN_DATE = date(2026, 1, 12)
 
@@ -89,6 +90,7 @@ def test_a_daily_rerun_adds_a_report_and_replaces_only_its_logs_summary(spark, f
     second = run_daily(spark, folder, logs="logs/20251004_access.log")
 
     assert [report.table(daily.ALL_REQUESTS).count() for report in (first, second)] == [5, 1]
+    assert (first.folder / "_SUCCESS").exists()
     assert second.table(daily.DOMESTIC_REQUESTS).count() == 0
     assert rows(spark.read.csv(second.summaries.path, header=True), "log_file", "IP") == [
         ("20251004_access.log", "198.51.100.7"),
@@ -96,6 +98,24 @@ def test_a_daily_rerun_adds_a_report_and_replaces_only_its_logs_summary(spark, f
     ]
 
 
+@pytest.mark.parametrize("picks", [["", "a/20260101_access.log"], ["a", "b", ""]])
+def test_a_log_keeps_its_name_however_it_is_picked(spark, tmp_path, picks):
+    sizes = {"a": 2, "b": 5}
+    logs = {f"{server}/20260101_access.log": f"{line()}\n" * size for server, size in sizes.items()}
+    folder = write_files(tmp_path / "logs", logs)
+    for pick in picks:
+        summaries = daily.write_daily_summaries(spark, f"{folder}/{pick}", RUN_DATE, f"{tmp_path}/out")
+    rollup = run_weekly_report(spark, summaries.path, f"{tmp_path}/out", recursive=True).read()
+    assert rows(rollup, "hits_week", "days_active") == [(7, 1)]
+
+
+def test_the_earlier_report_stays_if_the_new_one_cannot_be_moved_in(spark, tmp_path):
+    publish_table(spark.range(3), str(tmp_path), "report")
+    with draft(spark, str(tmp_path)) as results, pytest.raises(Exception, match="never_written"):
+        results.publish("never_written", "report")
+    assert spark.read.parquet(f"{tmp_path}/report").count() == 3
+
+
 def test_the_daily_job_never_takes_its_own_output_for_a_log(spark, folder):
     for _ in range(2):
         paths = f"{folder}/logs", f"{folder}/owners.csv"

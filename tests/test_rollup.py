@@ -7,11 +7,12 @@ import pytest
 from tests.samples import SUMMARY_FILES
 from tests.support import in_order, line, requests_of, rows, table
 from trafficlens.operators import flag_review
+from trafficlens.operators.csv_records import split_records
 from trafficlens.operators.flags import Thresholds
 from trafficlens.operators.owners import owner_index
 from trafficlens.operators.reputation import list_entries
 from trafficlens.operators.rollup import RollupRules, daily_rows, sort_rollup, weekly_rollup
-from trafficlens.operators.summary_files import accepted_cells, check_files, split_records
+from trafficlens.operators.summary_files import accepted_cells, check_files
 
 FAST, SCANNING, FAILING, QUIET = ("60", "0", "0"), ("10", "7", "0"), ("10", "0", "1"), ("5", "0", "0")
 

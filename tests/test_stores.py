@@ -6,8 +6,8 @@ import pytest
 
 from tests.support import line, plan_of, requests_of, rows, stop_before_commit, table, write_files
 from trafficlens.operators.owners import owner_lookup
-from trafficlens.plans import backfill, owner_store, reputation_store, request_store, rollup_store
-from trafficlens.sinks.store import TableStore
+from trafficlens.plans import backfill, owner_store, reputation_store, request_store, retention, rollup_store
+from trafficlens.sinks.store import Change, TableStore
 
 DAY = 86400
 
@@ -47,6 +47,26 @@ def test_compaction_keeps_rows_and_partitions(spark, tmp_path):
     assert (len(store.read("a").inputFiles()), store.batch_id) == (2, 2)
 
 
+def test_small_writes_are_folded_together_and_a_large_one_is_left_alone(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("trafficlens.sinks.store.FOLD_WRITES", 3)
+    store = TableStore(spark, str(tmp_path))
+
+    def add_up(counts):
+        return counts.groupBy("id").sum("n").toDF("id", "n")
+
+    for size in (1000, *[1] * 9):
+        with store.change() as change:
+            change.accumulate("a", spark.range(size).selectExpr("id", "1L AS n"), combine=add_up)
+        assert len(store.folders("a")) <= 4 and store.folders("a")[0].startswith("write=1-")
+    assert rows(add_up(store.read("a")))[:2] == [(0, 10), (1, 1)]
+    assert store.rows_written == 1012 and not list(tmp_path.glob("_staging/*"))
+
+    foreign = write_files(tmp_path / "a/write=0-of-another-run", {"part": ""})
+    assert len(store.unused_folders()) == 10
+    store.free_own_folders(grace_seconds=0)
+    assert store.unused_folders() == [f"file:{foreign}"]
+
+
 def test_a_backfill_ends_the_same_wherever_it_stops(spark, tmp_path):
     logs = {"a/1.log": f"{line()}\r{line()}\rjunk", "b/1.log": line(), "_2.txt": line("x"), "e": ""}
     source, output = write_files(tmp_path, logs), f"{tmp_path}/store"
@@ -94,13 +114,43 @@ def test_late_lines_join_their_date_and_a_reload_replaces_its_log(spark, tmp_pat
 
 def test_a_load_that_loses_a_line_is_not_committed(spark, tmp_path, monkeypatch):
     enrich = request_store.enrich_lines
-    monkeypatch.setattr(request_store, "enrich_lines", lambda *args: enrich(*args).limit(1))
+    monkeypatch.setattr(request_store, "enrich_lines", lambda *args: enrich(*args).where("line_id = 1"))
     lines = table(spark, "access_log", [(1, "a", line()), (2, "a", line())])
     with pytest.raises(request_store.IncompleteLoadError):
         request_store.load_logs(lines, owner_lookup(table(spark, "asn_blocks", [])), str(tmp_path))
     assert TableStore(spark, str(tmp_path)).version == 0
 
 
+def test_retention_loses_no_count_wherever_it_stops(spark, tmp_path, monkeypatch):
+    folders, owners = (f"{tmp_path}/store", f"{tmp_path}/archive"), owner_lookup(table(spark, "asn_blocks", []))
+    old, late = [(1, "a", line()), (2, "a", line(second=DAY)), (3, "a", "junk")], [(4, "b", line(second=60))]
+
+    def load(lines):
+        request_store.load_logs(table(spark, "access_log", lines), owners, folders[0])
+
+    def expire():
+        retention.apply_retention(spark, *folders, date(2025, 10, 12), days_kept=7)
+
+    def days():
+        return rows(retention.read_daily_traffic(spark, *folders), "hits", "kept_requests")
+
+    load(old)
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(Change, "drop", lambda *arguments: 1 / 0)
+        expire()
+    assert days() == [(1, 0), (1, 1)]
+
+    load(late + [(5, "b", line(second=DAY))])
+    expire()
+    load(old)
+    expire()
+    store = TableStore(spark, folders[0])
+    expire()
+    assert days() == [(2, 0), (2, 2)] and TableStore(spark, folders[0]).version == store.version
+    on_disk = [path.name for path in tmp_path.glob("store/lines/*/request_date=2*")]
+    assert on_disk == ["request_date=2025-10-05"]
+
+
 def test_the_stored_rollup_follows_the_merged_totals(spark, tmp_path):
     folder = str(tmp_path)
 

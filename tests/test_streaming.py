@@ -1,7 +1,8 @@
-"""Streams of made-up lines and files, with a restart after every batch."""
+"""Streams of made-up lines and files, mostly with a restart after every batch."""
 
 import os
 import random
+import time
 from datetime import date
 from itertools import count
 
@@ -17,8 +18,10 @@ from trafficlens.operators.break_ins import access_attempts, find_break_ins
 from trafficlens.operators.owners import owner_lookup
 from trafficlens.operators.parsing import parse_requests
 from trafficlens.operators.reputation import list_entries
+from trafficlens.operators.reputation_review import scores_on
 from trafficlens.operators.sessions import SESSION_COLUMNS, client_sessions
-from trafficlens.streaming import alerts, break_ins, counters, enrichment, sessions, sources, weekly
+from trafficlens.sinks import store
+from trafficlens.streaming import alerts, break_ins, counters, enrichment, lookback, sessions, sources, weekly
 
 DAY = 86400
 MIDNIGHT = DAY // 2
@@ -31,13 +34,13 @@ def job(tmp_path):
 
 @pytest.fixture
 def deliver(spark, tmp_path):
-    """Put lines into the watched folder and return a new stream of everything in it."""
+    """Put lines into the watched folder and return a feed of all requests in it."""
     line_ids, batches = count(1), count(1)
 
-    def add(*texts):
+    def add(*texts, prefix=""):
         lines = [(next(line_ids), "a.log", text) for text in texts]
-        write_table(tmp_path / f"inbox/{next(batches)}.parquet", "access_log", lines)
-        return sources.stream_log_lines(spark, str(tmp_path / "inbox"))
+        write_table(tmp_path / f"inbox/{prefix}{next(batches)}.parquet", "access_log", lines)
+        return sources.stream_log_lines(spark, str(tmp_path / "inbox")).transform(parse_requests)
 
     return add
 
@@ -89,7 +92,7 @@ def test_streams_end_like_batch_jobs_however_late_the_lines(spark, deliver, job,
         around(MIDNIGHT - 1000, 30) + around(-9000 * DAY, 2),
     ]
     for batch in batches:
-        start(parse_requests(deliver(*batch)), job).awaitTermination()
+        start(deliver(*batch), job).awaitTermination()
     expected = rows(in_batch(requests_of(spark, [text for batch in batches for text in batch])))
     assert expected and rows(read(spark, job)) == expected
 
@@ -97,7 +100,7 @@ def test_streams_end_like_batch_jobs_however_late_the_lines(spark, deliver, job,
 def test_a_late_line_bridges_two_sessions_over_midnight(spark, deliver, job):
     def sessions_after(*seconds):
         batch = deliver(*(line(second=MIDNIGHT + second) for second in seconds))
-        sessions.start_sessions(parse_requests(batch), job).awaitTermination()
+        sessions.start_sessions(batch, job).awaitTermination()
         return rows(sessions.read_sessions(spark, job), "first_seen", "hits")
 
     two_days = range(1700, 2 * DAY, 1800)
@@ -119,8 +122,8 @@ def test_a_batch_counts_once_if_the_job_dies_around_its_commit(
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
         patch.setattr(Location, "move_to", die)
-        counters.start_daily_summary(parse_requests(deliver(line(), line())), job).awaitTermination()
-    counters.start_daily_summary(parse_requests(deliver(line(second=-9))), job).awaitTermination()
+        counters.start_daily_summary(deliver(line(), line()), job).awaitTermination()
+    counters.start_daily_summary(deliver(line(second=-9)), job).awaitTermination()
     assert rows(counters.read_daily_summary(spark, job), "hits", "first_seen") == [(3, at(-9))]
 
 
@@ -140,7 +143,7 @@ def test_raw_logs_of_any_age_are_split_into_two_sides_and_a_quarantine(spark, tm
 def test_an_alert_comes_with_the_batch_that_completes_it_and_only_once(spark, deliver, owners, job):
     def alerts_after(*seconds):
         batch = deliver(*(line(ip, s) for s in seconds for ip in ("203.0.113.5", "192.0.2.1")))
-        alerts.start_rate_alerts(parse_requests(batch), owners, job, flood_rate=3).awaitTermination()
+        alerts.start_rate_alerts(batch, owners, job, flood_rate=3).awaitTermination()
         return rows(alerts.read_rate_alerts(spark, job))
 
     first, second = ((date(2025, 10, day), "203.0.113.5", 2, "Far") for day in (4, 5))
@@ -155,7 +158,7 @@ def test_an_unknown_foreign_address_is_queued_once(spark, deliver, owners, entri
         [line("203.0.113.5", 9), line("203.0.113.5", 1), *others],
         [line("203.0.113.5", 0), line("10.0.0.2", 400 * DAY)],
     ):
-        requests = parse_requests(deliver(*batch))
+        requests = deliver(*batch)
         alerts.start_lookup_queue(requests, owners, entries, job).awaitTermination()
     assert rows(alerts.read_lookup_queue(spark, job)) == [
         ("10.0.0.2", 7, at(400 * DAY), None, None),
@@ -164,7 +167,7 @@ def test_an_unknown_foreign_address_is_queued_once(spark, deliver, owners, entri
 
 
 def test_a_running_stream_keeps_listed_traffic_current(spark, deliver, entries, job):
-    requests = parse_requests(deliver(line("BOT", 3600), line("BOT", 1), line("10.0.0.1")))
+    requests = deliver(line("BOT", 3600), line("BOT", 1), line("10.0.0.1"))
     trigger = {"processingTime": "100 milliseconds"}
     running = counters.start_listed_traffic(requests, entries, job, trigger=trigger)
     try:
@@ -179,7 +182,7 @@ def test_a_running_stream_keeps_listed_traffic_current(spark, deliver, entries,
     ]
 
 
-def test_flags_follow_the_summary_files_as_they_land(spark, tmp_path, job, any_number_of_files):
+def test_flags_follow_the_summary_files_as_they_land(spark, tmp_path, job):
     def busiest_after(files):
         inbox = write_files(tmp_path / "inbox", files)
         weekly.start_weekly_flags(spark, inbox, job).awaitTermination()
@@ -193,3 +196,90 @@ def test_flags_follow_the_summary_files_as_they_land(spark, tmp_path, job, any_n
         ("empty.csv", "IP,hits,first_seen,last_seen"),
         ("short.csv", "hits,first_seen,last_seen"),
     ]
+
+
+def test_a_late_refusal_renews_earlier_findings_without_repeating_them(spark, tmp_path, job):
+    def findings_after(name, *texts):
+        feed = sources.stream_log_files(spark, write_files(tmp_path / "logs", {name: "\n".join(texts)}))
+        break_ins.start_break_in_watch(feed.transform(parse_requests), job).awaitTermination()
+        return rows(break_ins.read_break_ins(spark, job), "refusals", "first_refusal")
+
+    successes, refusal = [line(second=MIDNIGHT + 9)] * 2, line(second=MIDNIGHT, status=401)
+    assert findings_after("a.log", *successes, *[refusal] * 5) == [(5, at(MIDNIGHT))] * 2
+    assert findings_after("plain.gz", line(second=MIDNIGHT - 1, status=403)) == [(6, at(MIDNIGHT - 1))] * 2
+
+
+def test_an_older_export_moves_the_look_back(spark, tmp_path, deliver, entries, job):
+    known = scores_on(entries, date(2025, 10, 5))
+
+    def findings_after(export, *texts):
+        updates = [(f"{export}_50.csv", "a", "50")] * 2
+        write_table(tmp_path / f"exports/{export}.parquet", "reputation_updates", updates)
+        exports = sources.stream_table(spark, f"{tmp_path}/exports", sources.SCHEMAS["reputation_updates"])
+        lookback.start_lookback(deliver(*texts), exports, known, job).awaitTermination()
+        found = rows(lookback.read_lookback(spark, job), "ip", "first_listed", "hits", "cnt_2xx")
+        return [(ip, listed.day, *counts) for ip, listed, *counts in found]
+
+    assert findings_after("undated", line("A"), line("A", 3 * DAY, status=404)) == []
+    assert findings_after("20251012", line("bot"), line("A", 7 * DAY)) == [("A", 12, 2, 1), ("bot", 5, 1, 1)]
+    assert findings_after("20251007", line("A", -4 * DAY)) == [("A", 7, 2, 2), ("bot", 5, 1, 1)]
+
+
+@pytest.mark.parametrize(
+    "start", [counters.start_per_minute_hits, sessions.start_sessions, break_ins.start_break_in_watch]
+)
+def test_one_late_line_writes_one_row_however_large_the_store(spark, deliver, job, start):
+    start(deliver(*(line(f"client{n}", n) for n in range(2000))), job).awaitTermination()
+    before = store.TableStore(spark, job).rows_written
+    start(deliver(line("client7", 8)), job).awaitTermination()
+    assert (before, store.TableStore(spark, job).rows_written) == (2000, 2001)
+
+
+def wait_for(query, holds):
+    """Let a running query go on until the condition holds, for two minutes at most."""
+    deadline = time.monotonic() + 120
+    try:
+        while not holds():
+            assert time.monotonic() < deadline and not query.awaitTermination(0.5)
+    finally:
+        query.stop()
+
+
+RUNNING = {"processingTime": "200 milliseconds"}
+
+
+def test_a_running_summary_stream_sees_underscored_and_empty_files(spark, tmp_path, job):
+    summary = "hits,IP,first_seen,last_seen\n1,a"
+    inbox = write_files(tmp_path / "inbox", {"a.csv": summary})
+    running = weekly.start_weekly_flags(spark, inbox, job, trigger=RUNNING)
+    running.processAllAvailable()
+    write_files(tmp_path / "new", {"_b.csv": summary, "c.csv": summary, "d.csv": ""})
+    (tmp_path / "new").rename(tmp_path / "inbox/new")
+
+    def seen():
+        hits = rows(weekly.read_weekly_flags(spark, job), "hits_week")
+        return hits + rows(weekly.read_refused_files(spark, job), "file_path")
+
+    wait_for(running, lambda: seen() == [(3,), ("new/d.csv",)])
+    weekly.start_weekly_flags(spark, inbox, job).awaitTermination()
+    assert seen() == [(3,), ("new/d.csv",)]
+
+
+@pytest.mark.parametrize("raw", [False, True])
+def test_a_running_log_stream_counts_an_underscored_file_once(spark, tmp_path, deliver, job, raw):
+    def land(prefix):
+        if not raw:
+            return deliver(line(), prefix=prefix)
+        logs = write_files(tmp_path / "logs", {".arriving": line()})
+        os.rename(f"{logs}/.arriving", f"{logs}/{prefix}a.log")
+        return sources.stream_log_files(spark, logs).transform(parse_requests)
+
+    def hits():
+        return rows(counters.read_per_minute_hits(spark, job), "hits_per_min")
+
+    running = counters.start_per_minute_hits(land(""), job, RUNNING)
+    running.processAllAvailable()
+    feed = land("_")
+    wait_for(running, lambda: hits() == [(2,)])
+    counters.start_per_minute_hits(feed, job).awaitTermination()
+    assert hits() == [(2,)]

@@ -146,10 +146,8 @@ def test_running_totals_carry_over_from_slice_to_slice(spark, settings):
     values = {"hot": [chance.randint(-50, 50) for _ in range(400)], "a": [-3], "z": [2, -1, 5]}
     listed = [(key, n, value) for key in sorted(values) for n, value in enumerate(values[key])]
     frame = table(spark, "key string, n int, value int", chance.sample(listed, len(listed)))
-    for scan, step in ((ordering.with_running_sum, int.__add__), (ordering.with_running_max, max)):
-        expected = [total for key in sorted(values) for total in accumulate(values[key], step)]
-        found = rows(scan(frame, "total", F.col("value"), ["key"], ["n"]))
-        assert [row[-1] for row in found] == expected
+    found = rows(ordering.with_running_sum(frame, "total", F.col("value"), ["key"], ["n"]))
+    assert [row[-1] for row in found] == [total for key in sorted(values) for total in accumulate(values[key])]
 
 
 def test_percentiles_are_exact_on_a_hot_path(spark, settings):

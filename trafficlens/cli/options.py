@@ -20,12 +20,13 @@ from trafficlens.sources.logs import find_logs, read_logs
 Options = dict[str, dict]
 
 LOGS = {"logs": dict(nargs="+", help="log files, folders or globs")}
+ROOT = {"--root": dict(help="folder that files are named against (default: that of the first run)")}
 LOG_FORMAT = {
     "--line-pattern": dict(default=LOG_PATTERN, help="regular expression with eight groups"),
     "--zone": dict(default=REPORTING_ZONE, help="time zone of the results (default: %(default)s)"),
 }
 RUN_DATE = {
-    "--run-date": dict(type=date.fromisoformat, required=True, help="names the week of the results")
+    "--run-date": dict(type=date.fromisoformat, required=True, help="the day that the run stands for")
 }
 OWNERS = {
     "--owner-file": dict(required=True, help="CSV file of networks and their owners"),

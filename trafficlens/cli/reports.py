@@ -6,24 +6,27 @@ from argparse import Namespace
 from pyspark.sql import SparkSession
 
 from trafficlens.cli import options
-from trafficlens.cli.options import ABUSE_LIST, LOG_FORMAT, LOGS, OWNERS, RULES, RUN_DATE, command
+from trafficlens.cli.options import ABUSE_LIST, LOG_FORMAT, LOGS, OWNERS, ROOT, RULES, RUN_DATE, command
 from trafficlens.filesystem import Location
 from trafficlens.operators.parsing import parse_requests
 from trafficlens.plans.abuse_review import run_abuse_review
 from trafficlens.plans.blocklist import export_blocklist
 from trafficlens.plans.daily import run_daily_report
+from trafficlens.plans.evidence import export_evidence
+from trafficlens.plans.masking import export_masked_logs
 from trafficlens.plans.reputation import run_reputation_report
 from trafficlens.plans.weekly import run_weekly_report
 from trafficlens.queries.catalog import all_queries
 from trafficlens.sinks.reports import publish_table
 from trafficlens.sources.exports import FORMATS
+from trafficlens.sources.logs import find_logs, log_name, read_numbered_lines
 
 
-@command(LOGS, OWNERS, RUN_DATE, LOG_FORMAT)
+@command(LOGS, OWNERS, RUN_DATE, LOG_FORMAT, ROOT)
 def daily(spark: SparkSession, args: Namespace) -> Location:
     """From raw logs and the owner file to five report tables and a summary for each log."""
     given = args.logs, args.owner_file, args.run_date, args.output, args.keywords
-    return run_daily_report(spark, *given, options.log_format(args)).folder
+    return run_daily_report(spark, *given, options.log_format(args), args.root).folder
 
 
 @command(
@@ -56,11 +59,12 @@ def reputation(spark: SparkSession, args: Namespace) -> Location:
     {"--owner-file": dict(help="also write the daily report tables, with these owners")},
     RULES,
     LOG_FORMAT,
+    ROOT,
 )
 def review(spark: SparkSession, args: Namespace) -> Location:
     """Run the daily, weekly and reputation jobs in a chain."""
     given = args.logs, args.abuse_list, args.run_date, args.output, args.owner_file, args.list_format
-    return run_abuse_review(spark, *given, options.rules(args), options.log_format(args)).folder
+    return run_abuse_review(spark, *given, options.rules(args), options.log_format(args), args.root).folder
 
 
 @command(LOGS, OWNERS, ABUSE_LIST, RULES, LOG_FORMAT)
@@ -71,6 +75,20 @@ def blocklist(spark: SparkSession, args: Namespace) -> None:
     export_blocklist(requests, owners, listed, args.output, options.rules(args))
 
 
+@command(LOGS, OWNERS, RULES, LOG_FORMAT)
+def evidence(spark: SparkSession, args: Namespace) -> None:
+    """Export each foreign network's flagged addresses with the lines that support a complaint."""
+    numbered = read_numbered_lines(find_logs(spark, args.logs)).withColumnRenamed("line_no", "line_id")
+    lines, owners = numbered.select("line_id", log_name(), "line_text"), options.owners(spark, args)
+    export_evidence(lines, owners, args.output, options.rules(args), options.log_format(args))
+
+
+@command(LOGS, LOG_FORMAT)
+def mask(spark: SparkSession, args: Namespace) -> Location:
+    """Copy the logs for sharing, with client addresses masked and query strings removed."""
+    return export_masked_logs(spark, args.logs, args.output, options.log_format(args)).logs
+
+
 @command(
     {"name": dict(choices=all_queries(), metavar="name", help="one of those below")},
     {"data_dir": dict(help="folder with the tables as <name>.parquet")},
@@ -81,4 +99,4 @@ def query(spark: SparkSession, args: Namespace) -> None:
     publish_table(all_queries()[args.name](spark, args.data_dir), args.output, args.name)
 
 
-COMMANDS = (daily, weekly, reputation, review, blocklist, query)
+COMMANDS = (daily, weekly, reputation, review, blocklist, evidence, mask, query)

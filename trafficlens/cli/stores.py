@@ -7,12 +7,15 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from trafficlens.cli import options
-from trafficlens.cli.options import ABUSE_LIST, LOG_FORMAT, LOGS, OWNERS, SUMMARIES, command
+from trafficlens.cli.options import ABUSE_LIST, LOG_FORMAT, LOGS, OWNERS, ROOT, RUN_DATE, SUMMARIES, command
 from trafficlens.operators.parsing import parse_requests
 from trafficlens.plans import owner_store, reputation_store, request_store, rollup_store
 from trafficlens.plans.backfill import backfill_logs
+from trafficlens.plans.retention import apply_retention
 from trafficlens.sources.exports import read_owner_blocks
 from trafficlens.sources.files import find_files
+from trafficlens.sources.logs import find_logs, read_logs
+from trafficlens.sources.naming import Naming
 
 
 @command(
@@ -26,17 +29,28 @@ def backfill(spark: SparkSession, args: Namespace) -> None:
     backfill_logs(spark, args.folder, args.output, stop_after=args.stop_after, log_format=log_format)
 
 
-@command(LOGS, OWNERS, LOG_FORMAT)
+@command(LOGS, OWNERS, LOG_FORMAT, ROOT)
 def load_logs(spark: SparkSession, args: Namespace) -> None:
     """Load logs into a table of enriched requests by date, replacing earlier loads of them."""
-    lines, owners = options.lines(spark, args), options.owners(spark, args)
-    request_store.load_logs(lines, owners, args.output, options.log_format(args))
+    files, owners = find_logs(spark, args.logs), options.owners(spark, args)
+    naming = Naming.for_output(files.base, args.output, args.root).remember()
+    request_store.load_logs(read_logs(files, naming), owners, args.output, options.log_format(args))
+
+
+@command(
+    {"--archive": dict(required=True, help="folder for the summaries of expired requests")},
+    {"--days-kept": dict(type=int, required=True, help="dates before the run date that stay whole")},
+    RUN_DATE,
+)
+def expire_requests(spark: SparkSession, args: Namespace) -> None:
+    """Replace old requests of load-logs by summaries per date and address, and compact the rest."""
+    apply_retention(spark, args.output, args.archive, args.run_date, args.days_kept)
 
 
-@command(SUMMARIES)
+@command(SUMMARIES, ROOT)
 def merge_summaries(spark: SparkSession, args: Namespace) -> None:
     """Merge the new summary files below a folder into a rollup per week and address."""
-    rollup_store.merge_files(find_files(spark, args.source, args.pattern), args.output)
+    rollup_store.merge_files(find_files(spark, args.source, args.pattern), args.output, args.root)
 
 
 @command(ABUSE_LIST, {"--first": dict(action="store_true", help="older than any dated export")})
@@ -64,4 +78,4 @@ def refresh_owners(spark: SparkSession, args: Namespace) -> None:
     owner_store.apply_release(read_owner_blocks(spark, args.owner_file), args.output, args.keywords)
 
 
-COMMANDS = (backfill, load_logs, merge_summaries, merge_list, store_owners, refresh_owners)
+COMMANDS = (backfill, load_logs, expire_requests, merge_summaries, merge_list, store_owners, refresh_owners)

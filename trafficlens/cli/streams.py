@@ -2,27 +2,32 @@
 
 from argparse import Namespace
 from collections.abc import Callable
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from trafficlens.cli import options
 from trafficlens.cli.options import ABUSE_LIST, LOG_FORMAT, OWNERS, SUMMARIES, command
 from trafficlens.operators.parsing import parse_requests
 from trafficlens.operators.reputation import list_entries
-from trafficlens.sources.files import listing_tasks_per_core
-from trafficlens.streaming import alerts, break_ins, counters, enrichment, sessions, weekly
+from trafficlens.operators.reputation_review import scores_on
+from trafficlens.sources.tables import SCHEMAS
+from trafficlens.streaming import alerts, break_ins, counters, enrichment, lookback, sessions, weekly
 from trafficlens.streaming.runner import UNTIL_CAUGHT_UP
-from trafficlens.streaming.sources import stream_log_files
+from trafficlens.streaming.sources import Feed, stream_log_files, stream_table
 
-_EVERY = {"--every": dict(help="keep running, such as every '5 minutes'; else stop when caught up")}
+_EVERY = {
+    "--every": dict(help="keep running, such as every '5 minutes'; else stop when caught up"),
+    "--batch-bytes": dict(type=int, default=100 * 10**9, help="most input in one batch (default: 100 GB)"),
+}
 _LOGS = {"folder": dict(help="folder in which complete log files land"), **_EVERY, **LOG_FORMAT}
 
 
 @command(_LOGS, OWNERS)
 def watch_requests(spark: SparkSession, args: Namespace) -> None:
     """Store arriving lines as foreign or domestic requests, or in a quarantine."""
-    lines, owners = stream_log_files(spark, args.folder), options.owners(spark, args)
+    lines, owners = _lines(spark, args), options.owners(spark, args)
     _run(args, enrichment.start_enrichment, lines, owners, log_format=options.log_format(args))
 
 
@@ -70,15 +75,32 @@ def watch_unlisted(spark: SparkSession, args: Namespace) -> None:
     _run(args, alerts.start_lookup_queue, _requests(spark, args), owners, entries)
 
 
+@command(
+    _LOGS,
+    ABUSE_LIST,
+    {"--list-date": dict(type=date.fromisoformat, required=True, help="when the abuse list was exported")},
+    {"--exports": dict(required=True, help="folder in which later exports land as Parquet")},
+)
+def watch_listings(spark: SparkSession, args: Namespace) -> None:
+    """Show what each address requested in the week before an export first listed it."""
+    exports = stream_table(spark, args.exports, SCHEMAS["reputation_updates"], maxBytesPerTrigger=args.batch_bytes)
+    known = scores_on(list_entries(options.abuse_list(spark, args)), args.list_date)
+    _run(args, lookback.start_lookback, _requests(spark, args), exports, known)
+
+
 @command(SUMMARIES, _EVERY)
 def watch_summaries(spark: SparkSession, args: Namespace) -> None:
     """Keep the flagged rollup current as daily summary files land."""
-    with listing_tasks_per_core(spark):
-        _run(args, weekly.start_weekly_flags, spark, args.source, pattern=args.pattern)
+    chosen = {"pattern": args.pattern, "maxBytesPerTrigger": args.batch_bytes}
+    _run(args, weekly.start_weekly_flags, spark, args.source, **chosen)
+
+
+def _lines(spark: SparkSession, args: Namespace) -> Feed:
+    return stream_log_files(spark, args.folder, maxBytesPerTrigger=args.batch_bytes)
 
 
-def _requests(spark: SparkSession, args: Namespace) -> DataFrame:
-    return parse_requests(stream_log_files(spark, args.folder), options.log_format(args))
+def _requests(spark: SparkSession, args: Namespace) -> Feed:
+    return _lines(spark, args).transform(parse_requests, options.log_format(args))
 
 
 def _run(args: Namespace, start: Callable[..., StreamingQuery], *inputs, **more) -> None:
@@ -95,5 +117,6 @@ COMMANDS = (
     watch_rates,
     watch_listed,
     watch_unlisted,
+    watch_listings,
     watch_summaries,
 )

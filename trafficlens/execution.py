@@ -2,9 +2,11 @@
 
 import re
 import tempfile
+import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -17,12 +19,32 @@ from trafficlens.functions.text import column_named
 BROADCAST_LIMIT_SETTING = "spark.trafficlens.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 256 * 1024 * 1024
 
+_scope: ContextVar[Location | None] = ContextVar("scratch_scope", default=None)
+
+
+@contextmanager
+def scratch_scope(parent: Location, label: str) -> Iterator[Location]:
+    """Let the scratch tables of the block lie in a new subfolder, which goes when the block ends."""
+    with parent.temporary_folder(label) as folder:
+        outer = _scope.set(folder)
+        try:
+            yield folder
+        finally:
+            _scope.reset(outer)
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new folder that all executors can reach and that lasts as long as the application.
+    """A new folder that all executors can reach.
 
-    It lies under ``spark.checkpoint.dir``. Only a local session may go without that setting.
+    It lasts as long as the enclosing :func:`scratch_scope` or, without one, the application.
     """
+    if scope := _scope.get():
+        return f"{scope}/{label}-{uuid.uuid4().hex}"
+    return shared_folder(spark).application_folder(label).path
+
+
+def shared_folder(spark: SparkSession) -> Location:
+    """The folder of ``spark.checkpoint.dir``. Only a local session may go without that setting."""
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not shared:
@@ -30,17 +52,17 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="trafficlens-"))
         shared = context.getCheckpointDir()
-    return Location(spark, shared).application_folder(label).path
+    return Location(spark, shared)
 
 
-def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
-    """Compute the rows once, into shared storage, for a plan that reads them several times.
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute the rows once, into a scratch folder, for a plan that reads them several times.
 
     A written table outlives any executor, is read column by column, and tells the optimizer its
-    true size. ``path`` must not exist yet; by default it lies in a scratch folder.
+    true size.
     """
     spark = rows.sparkSession
-    path = path or f"{scratch_folder(spark, 'table')}/rows"
+    path = f"{scratch_folder(spark, 'table')}/rows"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(escape_glob(path))
 
@@ -105,7 +127,8 @@ def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
     Returns their results in order. If one fails, its error is raised once all have ended.
     """
     with ThreadPoolExecutor(len(steps)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        inherit = inheritable_thread_target(spark)
+        running = [pool.submit(copy_context().run, inherit(step)) for step in steps]
     return [step.result() for step in running]
 
 

@@ -8,13 +8,16 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import NamedTuple
 
+from pyspark.errors import IllegalArgumentException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+GLOB_CHARACTERS = r"[\\*?\[\]{}]"
+
 
 def escape_glob(path: str) -> str:
     """The path in a form that Spark's readers take literally."""
-    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+    return re.sub(GLOB_CHARACTERS, r"\\\g<0>", path)
 
 
 class Entry(NamedTuple):
@@ -34,7 +37,7 @@ class Location:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        given = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
+        given = self._hadoop("Path")(str(path))
         self._system = given.getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._system.makeQualified(given)
         self.path: str = self._path.toString()
@@ -70,18 +73,36 @@ class Location:
         """What the folder holds; nothing if it does not exist."""
         return _entries(self._system.listStatus(self._path)) if self.exists() else []
 
-    def entries_up_to(self, limit: int) -> list[Entry] | None:
-        """What the folder holds, or None if that is more than ``limit`` entries."""
-        statuses = self._system.listStatus(self._path)
-        return _entries(statuses) if len(statuses) <= limit else None
+    def entries_below(self, name_glob: str) -> list[Entry]:
+        """The entries at any depth whose names match. No other name leaves the JVM."""
+        named, paths_of = self._hadoop("GlobFilter")(name_glob), self._hadoop("FileUtil").stat2Paths
+        found, level = [], escape_glob(self.prefix)
+        try:
+            # Only a folder has an entry called ".".
+            while folders := self._system.globStatus(self._hadoop("Path")(rf"{level}\.")):
+                found += _entries(self._system.listStatus(paths_of(folders), named))
+                level += "*/"
+        except IllegalArgumentException:
+            # A glob cannot pass through a folder with a colon in its name.
+            found = _entries(self._system.listStatus(self._path, named))
+            for folder in self.folders():
+                found += Location(self.spark, folder.path).entries_below(name_glob)
+        return found
 
     def folders(self) -> list[Entry]:
         """The subfolders."""
         return [entry for entry in self.entries() if entry.is_folder]
 
-    def matches(self) -> list[Entry]:
-        """What the path matches as a glob."""
-        return _entries(self._system.globStatus(self._path) or [])
+    def has_matches(self) -> bool:
+        """Whether the path matches anything as a glob."""
+        return bool(self._system.globStatus(self._path))
+
+    def size(self) -> int:
+        """The bytes of all files in or below the path."""
+        return self._system.getContentSummary(self._path).getLength()
+
+    def make_folder(self) -> None:
+        self._system.mkdirs(self._path)
 
     def read_parquet(self, schema: StructType) -> DataFrame:
         """The Parquet table in this folder. Its known schema spares a look into the files."""
@@ -116,22 +137,34 @@ class Location:
     @contextmanager
     def temporary_folder(self, prefix: str) -> Iterator[Location]:
         """Make a subfolder with a unique name, and remove it when the block ends."""
-        folder = self._new_folder(prefix)
+        folder = OwnFolder(self / f"{prefix}-{uuid.uuid4().hex}")
         try:
             yield folder
         finally:
-            self._system.delete(folder._path, True)
+            folder.remove()
 
     def application_folder(self, prefix: str) -> Location:
         """Make a subfolder with a unique name, which is removed when the application ends."""
-        folder = self._new_folder(prefix)
+        folder = OwnFolder(self / f"{prefix}-{uuid.uuid4().hex}")
         self._system.deleteOnExit(folder._path)
         return folder
 
-    def _new_folder(self, prefix: str) -> Location:
-        folder = self / f"{prefix}-{uuid.uuid4().hex}"
-        self._system.mkdirs(folder._path)
-        return folder
+    def _hadoop(self, name: str):
+        return getattr(self.spark._jvm, f"org.apache.hadoop.fs.{name}")
+
+
+class OwnFolder(Location):
+    """A folder that this run has made, which is the only kind that it may remove."""
+
+    def __init__(self, place: Location):
+        vars(self).update(vars(place))
+        if self.exists():
+            raise FileExistsError(f"{self} already exists")
+        self.make_folder()
+
+    def remove(self, part: str = "") -> None:
+        """Remove the folder, or one part of it."""
+        self._system.delete((self / part)._path if part else self._path, True)
 
 
 def _entries(statuses) -> list[Entry]:

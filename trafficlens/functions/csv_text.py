@@ -16,14 +16,13 @@ _RECORD = f"{_CELL}(?:,{_CELL})*+"
 
 def csv_header(text: Column) -> Column:
     """The first non-blank record of a CSV text, found without cutting up the rest."""
-    return F.regexp_extract(text, rf"(?U)\A\ufeff?(?:\s*[\r\n])?({_RECORD})", 1)
+    return F.regexp_extract(text, rf"(?U)\A(?:\s*[\r\n])?({_RECORD})", 1)
 
 
 def csv_records(text: Column) -> Column:
     """The non-blank records of a CSV text. A line break inside quotes does not end a record."""
-    unmarked = F.when(text.startswith("\ufeff"), F.substr(text, F.lit(2))).otherwise(text)
     record = F.lit(rf'[^"\r\n]++(?!")|(?=[^\r\n]){_RECORD}')
-    return F.filter(F.regexp_extract_all(unmarked, record, 0), lambda found: ~is_blank(found))
+    return F.filter(F.regexp_extract_all(text, record, 0), lambda found: ~is_blank(found))
 
 
 def csv_cells(record: Column) -> Column:

@@ -17,6 +17,32 @@ _INTEGER = r"\A[+-]?[0-9]++\z"
 _PLAIN_DECIMAL = r"\A[0-9]{1,15}(?:\.[0-9]+)?\z"
 _DECIMAL = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 
+# Noncharacters, which stand in for a genuine U+FFFD while broken bytes are turned into that.
+_STAND_IN = "\ufdd0\ufdef\ufdd0"
+
+
+def drop_invalid_bytes(text: Column) -> Column:
+    """The text without the bytes that belong to no well-formed UTF-8 sequence."""
+    mark, stand_in = F.lit("\N{REPLACEMENT CHARACTER}"), F.lit(_STAND_IN)
+    repaired = F.replace(F.make_valid_utf8(F.replace(text, mark, stand_in)), mark)
+    return F.when(F.is_valid_utf8(text), text).otherwise(F.replace(repaired, stand_in, mark))
+
+
+def drop_byte_order_mark(text: Column) -> Column:
+    """The text without a leading U+FEFF."""
+    unmarked = F.substr(text.cast("binary"), F.lit(4)).cast("string")
+    return F.when(text.startswith("\ufeff"), unmarked).otherwise(text)
+
+
+def split_lines(text: Column, separator: str | None = None) -> Column:
+    """The lines of a text, byte for byte as Spark's text source gives them.
+
+    Without a ``separator``, LF, CRLF and a lone CR each end a line.
+    """
+    line = f"([^{separator}]*){separator}?" if separator else r"([^\r\n]*)\r?\n?"
+    lines = F.regexp_extract_all(F.decode(text.cast("binary"), "ISO-8859-1"), F.lit(rf"(?!\z){line}"))
+    return F.transform(lines, lambda found: F.encode(found, "ISO-8859-1").cast("string"))
+
 
 def strip(text: Column) -> Column:
     """The text without leading and trailing Unicode white space."""

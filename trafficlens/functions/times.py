@@ -58,6 +58,23 @@ def plain_local_time(clock: Column, offset: Column, zone: str = REPORTING_ZONE)
     return F.when(offset.startswith(own), logged).otherwise(converted) if own else converted
 
 
+def format_log_time(time: Column, zone: str = REPORTING_ZONE) -> Column:
+    """A log time that :func:`parse_log_time` reads as this wall time of ``zone``.
+
+    Its offset is the zone's, in whole minutes, unless that would leave the plausible years.
+    """
+    wall = clock_seconds(time)
+    instant = F.unix_seconds(F.to_utc_timestamp(F.timestamp_seconds(wall), zone))
+    edge = F.when(F.year(time) < 1678, 18 * 60).when(F.year(time) > 2261, -18 * 60)
+    minutes = F.coalesce(edge, F.ceil((wall - instant) / MINUTE))
+    iso = from_clock_seconds(instant + minutes * MINUTE).cast("string")
+    year, month, day, clock = (F.substring(iso, *at) for at in ((1, 4), (6, 2), (9, 2), (12, 8)))
+    name = F.substring(F.lit(_MONTHS), 4 * month.cast("int") - 3, 3)
+    hhmm = F.lpad((F.floor(F.abs(minutes) / 60) * 100 + F.abs(minutes) % 60).cast("string"), 4, "0")
+    sign = F.when(minutes < 0, " -").otherwise(" +")
+    return F.concat(F.concat_ws("/", day, name, year), F.lit(":"), clock, sign, hhmm)
+
+
 def parse_iso_time(text: Column) -> Column:
     """``yyyy-MM-dd`` with an optional clock time, as a wall time; null for anything else."""
     return F.when(matches_padded(text, _ISO_TIME), strip(text).try_cast("timestamp_ntz"))

@@ -1,15 +1,17 @@
 """Likely break-ins: a success right after repeated refusals of one client on one path."""
 
-from collections.abc import Callable
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from trafficlens.execution import lookup_table, materialize
+from trafficlens.execution import lookup_table
 from trafficlens.functions.requests import has_status_class, request_date, request_path
 from trafficlens.functions.times import MINUTE, clock_seconds, from_clock_seconds
 
+TARGET = ["ip", "path", "slot"]
+
 
 @dataclass(frozen=True)
 class BreakInRule:
@@ -27,38 +29,41 @@ def access_attempts(requests: DataFrame) -> DataFrame:
     )
 
 
-def find_break_ins(
-    attempts: DataFrame,
-    rule: BreakInRule = BreakInRule(),
-    store: Callable[[DataFrame], DataFrame] = materialize,
-) -> DataFrame:
+def find_break_ins(attempts: DataFrame, rule: BreakInRule = BreakInRule()) -> DataFrame:
     """The suspect successes, each with its number of ``refusals`` and the time of the first.
 
-    Time is cut into slots as long as the rule looks back, so a refusal reaches its own slot and the
-    next. Only successes in slots that enough refusals reach are shuffled at all. They are never
-    paired with single refusals: a window runs over one row per second. ``attempts`` is read several
-    times and should be stored; ``store`` writes the list of those slots.
+    Only the slots that enough refusals reach are shuffled at all. ``attempts`` is read several times
+    and should be stored.
     """
-    target, refused, second = ["ip", "path", "slot"], F.col("refused"), F.col("second")
+    slotted = with_slots(attempts, rule)
+    suspect = slotted.where("refused").groupBy(*TARGET).count().where(F.col("count") >= rule.min_refusals)
+    return match_in_slots(slotted.join(lookup_table(suspect), TARGET, "left_semi"), rule)
+
+
+def with_slots(attempts: DataFrame, rule: BreakInRule) -> DataFrame:
+    """Cut time into slots as long as the rule looks back. A refusal reaches its own and the next."""
     timed = attempts.withColumn("second", clock_seconds(F.col("datetime")))
-    slot = F.floor(second / rule.seconds)
-    refusals = timed.where(refused).withColumn("slot", F.explode(F.array(slot, slot + 1)))
-    suspect = refusals.groupBy(*target).count().where(F.col("count") >= rule.min_refusals)
-    successes = timed.where(~refused).withColumn("slot", slot)
-    successes = successes.join(lookup_table(suspect, store), target, "left_semi")
+    slot = F.floor(F.col("second") / rule.seconds)
+    return timed.withColumn("slot", F.explode(F.sequence(slot, slot + F.col("refused").cast("int"))))
 
-    before = Window.partitionBy(*target).orderBy(second).rangeBetween(-rule.seconds, -1)
+
+def match_in_slots(attempts: DataFrame, rule: BreakInRule, keep: Sequence[str] = ()) -> DataFrame:
+    """:func:`find_break_ins` for attempts :func:`with_slots`, with the further columns ``keep``.
+
+    Successes are never paired with single refusals: a window runs over one row per second.
+    """
+    refused, second = F.col("refused"), F.col("second")
+    before = Window.partitionBy(*TARGET).orderBy(second).rangeBetween(-rule.seconds, -1)
     moments = (
-        refusals.unionByName(successes)
-        .groupBy(*target, second)
+        attempts.groupBy(*TARGET, second)
         .agg(F.count_if(refused).alias("count"), F.min(F.when(refused, second)).alias("first"))
         .select(
-            *target,
+            *TARGET,
             second,
             F.sum("count").over(before).alias("refusals"),
             from_clock_seconds(F.min("first").over(before)).alias("first_refusal"),
         )
         .where(F.col("refusals") >= rule.min_refusals)
     )
-    found = successes.join(moments, [*target, "second"])
-    return found.select("line_id", "ip", "path", "datetime", "refusals", "first_refusal")
+    found = attempts.where(~refused).join(moments, [*TARGET, "second"])
+    return found.select("line_id", "ip", "path", "datetime", "refusals", "first_refusal", *keep)

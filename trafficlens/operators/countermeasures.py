@@ -9,7 +9,8 @@ from trafficlens.functions.addresses import address_key
 from trafficlens.functions.requests import request_date
 from trafficlens.functions.times import iso_week
 from trafficlens.operators.flags import Thresholds, behaviour_flags, is_flagged
-from trafficlens.operators.reputation import ABUSIVE_SCORE, KEY, SCORE, with_list_score
+from trafficlens.operators.reputation import ABUSIVE_SCORE, KEY, with_list_score
+from trafficlens.operators.reputation_review import first_listings
 from trafficlens.operators.rollup import RollupRules, weekly_rollup
 from trafficlens.operators.traffic import ip_summary, per_minute_hits
 
@@ -72,7 +73,8 @@ def listing_lead_times(
 ) -> DataFrame:
     """By how many days an address's first flagged date precedes its first abusive export.
 
-    ``scores`` are the ``exported_scores``. A negative lead means that the list knew first.
+    ``scores`` must hold every export, the oldest included. A negative lead means that the list
+    knew first.
     """
     days = ip_summary(requests, [request_date()]).withColumn("flags", behaviour_flags(thresholds))
     flagged = (
@@ -80,11 +82,6 @@ def listing_lead_times(
         .groupBy("ip")
         .agg(F.min("request_date").alias("first_flagged"), F.count("*").alias("flagged_days"))
     )
-    listed = (
-        scores.where(F.col(SCORE) >= ABUSIVE_SCORE)
-        .groupBy(KEY)
-        .agg(F.min("export_date").alias("first_listed"))
-    )
     lead = F.date_diff("first_listed", "first_flagged")
-    both = flagged.join(listed, address_key(F.col("ip")) == F.col(KEY))
+    both = flagged.join(first_listings(scores), address_key(F.col("ip")) == F.col(KEY))
     return both.drop(KEY).withColumn("lead_days", lead)

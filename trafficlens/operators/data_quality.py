@@ -1,19 +1,21 @@
 """Finding input that would be counted twice, on the wrong day or for the wrong client."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trafficlens.execution import lookup_table, materialize
 from trafficlens.functions.addresses import is_ipv4
 from trafficlens.functions.filenames import file_date
 from trafficlens.functions.requests import request_date
-from trafficlens.functions.text import strip, to_truncated
+from trafficlens.functions.text import strip, to_number, to_truncated
 from trafficlens.functions.times import MINUTE, parse_iso_time
-from trafficlens.operators.ordering import with_running_max
 from trafficlens.operators.parsing import LogFormat, parse_requests
+from trafficlens.operators.rollup import states_duration
 from trafficlens.operators.set_overlap import containment_pairs
 from trafficlens.operators.traffic import count_traffic
 
+LINE_IDS_PER_SLICE = 1 << 20
+
 _SUMMARY_IDENTITY = ["ip", "hits", "first_seen", "last_seen"]
 
 
@@ -33,26 +35,33 @@ def duplicate_summary_files(cells: DataFrame, threshold: float = 0.5) -> DataFra
 def summary_row_audit(cells: DataFrame) -> DataFrame:
     """Per summary file, the rows that a rollup repairs in silence or that contradict themselves.
 
-    A padded address is rolled up apart from its usual spelling, unreadable hits count as 0, and
-    more errors than hits give a share above 100 percent. One row can have several of these faults.
+    A padded address is rolled up apart from its usual spelling. An unreadable count is taken as 0, a
+    fraction is cut off, and a negative count lowers the total. A stated duration that is unreadable
+    or under a minute becomes one minute, which can raise a false ``HIGH_RPM``. More errors than hits
+    give a share above 100 percent. One row can have several of these faults.
     """
-    ip, hits, first, last = map(F.col, _SUMMARY_IDENTITY)
-    errors = sum(F.coalesce(to_truncated(F.col(f"cnt_{n}xx")), F.lit(0.0)) for n in (4, 5))
+    ip, first, last = map(F.col, ("ip", "first_seen", "last_seen"))
+    stated = [F.col(name) for name in ("hits", "cnt_4xx", "cnt_5xx")]
+    hits, cnt_4xx, cnt_5xx = whole = [to_truncated(text) for text in stated]
+    errors = F.coalesce(cnt_4xx, F.lit(0.0)) + F.coalesce(cnt_5xx, F.lit(0.0))
+    minutes = to_number(F.col("dur_min"))
     faults = {
         "no_address": F.coalesce(strip(ip), F.lit("")) == "",
         "padded_address": ~strip(ip).isin(ip, ""),
         "bad_hits": hits.isNull() | (hits < 1),
+        "bad_error_count": cnt_4xx.isNull() | cnt_5xx.isNull(),
+        "truncated_count": F.greatest(*(to_number(text) != cut for text, cut in zip(stated, whole))),
+        "negative_count": F.least(*whole) < 0,
         "excess_errors": errors > hits,
         "bad_times": first.isNull() | last.isNull(),
         "swapped_times": first > last,
+        "bad_duration": states_duration() & minutes.isNull(),
+        "raised_duration": states_duration() & (minutes < 1),
+        "derived_duration": ~states_duration(),
     }
     times = {name: parse_iso_time(F.col(name)) for name in ("first_seen", "last_seen")}
     counts = (F.count_if(fault).alias(name) for name, fault in faults.items())
-    return (
-        cells.withColumns({"hits": to_truncated(hits), **times})
-        .groupBy("file_path")
-        .agg(F.count("*").alias("data_rows"), *counts)
-    )
+    return cells.withColumns(times).groupBy("file_path").agg(F.count("*").alias("data_rows"), *counts)
 
 
 def hidden_clients(lines: DataFrame, log_format: LogFormat = LogFormat()) -> DataFrame:
@@ -65,16 +74,28 @@ def hidden_clients(lines: DataFrame, log_format: LogFormat = LogFormat()) -> Dat
     first_word = F.regexp_extract(line, r"(?U)\A\s*+([0-9.]++)[,\s]++[^\[]", 1)
     preceded = lines.select(line, first_word.alias("origin")).where(is_ipv4(F.col("origin")))
     keys = [F.col("origin").alias("ip"), F.col("ip").alias("logged_ip")]
-    return count_traffic(parse_requests(preceded, log_format), keys)
+    mistaken = parse_requests(preceded, log_format).where(F.col("origin") != F.col("ip"))
+    return count_traffic(mistaken, keys)
 
 
 def log_date_drift(requests: DataFrame, late_seconds: int = MINUTE) -> DataFrame:
     """Per log: whether its name has the date of most of its requests, and how late lines arrive.
 
-    A request is as late as it lies before the latest time that arrived ahead of it in its log.
+    A request is as late as it lies before the latest time that arrived ahead of it in its log. A log
+    is put in order in slices of line ids, each of which is told the latest time of those before it.
     """
     arrivals = materialize(requests.select("log_file", "line_id", "datetime"))
-    timed = with_running_max(arrivals, "latest", F.col("datetime"), ["log_file"], ["line_id"])
+    arrivals = arrivals.withColumn("slice", F.expr(f"line_id DIV {LINE_IDS_PER_SLICE}"))
+    part = ["log_file", "slice"]
+    earlier = Window.partitionBy("log_file").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    carried = arrivals.groupBy(*part).agg(F.max(F.max("datetime")).over(earlier).alias("datetime"))
+    # Having no line id, the carried time sorts ahead of its slice.
+    latest = F.max("datetime").over(Window.partitionBy(*part).orderBy("line_id"))
+    timed = (
+        arrivals.unionByName(carried, allowMissingColumns=True)
+        .withColumn("latest", latest)
+        .where(F.isnotnull("line_id"))
+    )
     lateness = (F.col("latest") - F.col("datetime")).cast("long")
     days = timed.groupBy("log_file", request_date()).agg(
         F.count("*").alias("hits"),

@@ -1,6 +1,6 @@
 """Order-dependent steps over groups that are too large for one task."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,34 +23,12 @@ def top_per_group(
 def with_running_sum(
     rows: DataFrame, name: str, value: Column, by: Sequence[str], order: Sequence[Column | str]
 ) -> DataFrame:
-    """Add the sum of ``value`` over the group's rows up to and including this one."""
-    return _with_running(
-        rows, name, value, by, order, F.sum, lambda own, carry: own + F.coalesce(carry, F.lit(0))
-    )
-
-
-def with_running_max(
-    rows: DataFrame, name: str, value: Column, by: Sequence[str], order: Sequence[Column | str]
-) -> DataFrame:
-    """Add the greatest ``value`` among the group's rows up to and including this one."""
-    return _with_running(rows, name, value, by, order, F.max, F.greatest)
-
-
-def _with_running(
-    rows: DataFrame,
-    name: str,
-    value: Column,
-    by: Sequence[str],
-    order: Sequence[Column | str],
-    aggregate: Callable[[Column], Column],
-    combine: Callable[[Column, Column], Column],
-) -> DataFrame:
-    """A prefix scan in two levels, for groups with non-null keys.
+    """Add the sum of ``value`` over the group's rows up to and including this one.
 
     Range partitioning cuts the rows into slices of even size, whatever the groups. Each slice is
-    scanned alone and then given the aggregate of its group's earlier slices. The slices are stored
+    scanned alone and then given the sum of its group's earlier slices. The slices are stored
     because their borders come from a sample and must be the same in both uses. Sampling reads
-    ``rows`` once more, so they should be cheap to read again.
+    ``rows`` once more, so they should be cheap to read again. Group keys must not be null.
     """
     sliced = materialize(
         rows.repartitionByRange(*by, *order).withColumn("_slice", F.spark_partition_id())
@@ -59,13 +37,13 @@ def _with_running(
     earlier = Window.partitionBy(*by).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     carries = (
         sliced.groupBy(*keys)
-        .agg(aggregate(value).alias("_carry"))
-        .withColumn("_carry", aggregate(F.col("_carry")).over(earlier))
+        .agg(F.sum(value).alias("_carry"))
+        .withColumn("_carry", F.sum("_carry").over(earlier))
         .where(F.isnotnull("_carry"))
     )
     so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     return (
-        sliced.withColumn(name, aggregate(value).over(so_far))
+        sliced.withColumn(name, F.sum(value).over(so_far))
         .join(carries, keys, "left")
-        .select(*rows.columns, combine(F.col(name), F.col("_carry")).alias(name))
+        .select(*rows.columns, (F.col(name) + F.coalesce("_carry", F.lit(0))).alias(name))
     )

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from trafficlens.execution import materialize_with
+from trafficlens.execution import lookup_table, materialize_with
 from trafficlens.functions.addresses import block_prefix_length, ipv4_to_long, is_ipv4
 from trafficlens.functions.metrics import long_sum, wide_sum
 from trafficlens.functions.requests import request_hour
@@ -22,7 +22,7 @@ from trafficlens.operators.owners import (
     asn_ranges,
     join_ranges,
     only_domestic,
-    owner_index,
+    owner_lookup,
     owner_precedence,
     with_buckets,
     with_owner,
@@ -64,7 +64,7 @@ def domestic_keyword_audit(
     found = F.concat_ws(",", *(F.when(name.contains(word), word) for word in words))
     whole_word = name.rlike(rf"(?<![a-z])(?:{any_word})(?![a-z])")
     return (
-        only_domestic(with_owner(count_hits(requests, "ip"), owner_index(blocks, keywords)))
+        only_domestic(with_owner(count_hits(requests, "ip"), owner_lookup(blocks, keywords)))
         .groupBy("org")
         .agg(F.count("*").alias("ips"), F.sum("hits").alias("hits"))
         .select("org", found.alias("keywords"), whole_word.alias("whole_word"), "ips", "hits")
@@ -74,7 +74,7 @@ def domestic_keyword_audit(
 def longest_prefix_owners(requests: DataFrame, blocks: DataFrame) -> DataFrame:
     """Each IPv4 client's narrowest block; ``differs`` marks where the standard lookup disagrees."""
     clients = count_hits(requests.where(is_ipv4(F.col("ip"))), "ip")
-    standard = with_owner(clients, owner_index(blocks)).select(
+    standard = with_owner(clients, owner_lookup(blocks)).select(
         "ip",
         "hits",
         ipv4_to_long(F.col("ip")).alias("ip_number"),
@@ -84,7 +84,7 @@ def longest_prefix_owners(requests: DataFrame, blocks: DataFrame) -> DataFrame:
     ranges = top_per_group(asn_ranges(blocks), ["range_start", "range_end"], owner_precedence(), 1)
     both = F.array(*(address_bucket("ip_number", bits) for bits in (WIDE_BITS, NARROW_BITS)))
     searches = standard.withColumn("searched", F.explode(both))
-    containing = join_ranges(searches, with_buckets(ranges), "ip_number", F.col("searched"))
+    containing = join_ranges(searches, lookup_table(with_buckets(ranges)), "ip_number", F.col("searched"))
     return top_per_group(containing, ["ip"], owner_precedence(), 1).select(
         "ip",
         "asn",

@@ -134,8 +134,8 @@ def join_ranges(rows: DataFrame, ranges: DataFrame, number: str, bucket: Column)
 def with_owner(rows: DataFrame, index: DataFrame, address: str = "ip") -> DataFrame:
     """Add ``asn``, ``org`` and ``is_domestic`` without changing the number of rows.
 
-    Whatever is not strict IPv4 has no owner and counts as foreign. Pass :func:`owner_index` for
-    rows that are already summarized per address, and :func:`owner_lookup` for raw requests.
+    Whatever is not strict IPv4 has no owner and counts as foreign. Pass an :func:`owner_lookup`,
+    whose size is known, so that all of those do not meet in one task.
     """
     found = rows.withColumn("_number", ipv4_to_long(F.col(address)))
     for name, bits in (("_wide", WIDE_BITS), ("_narrow", NARROW_BITS)):

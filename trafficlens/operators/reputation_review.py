@@ -3,6 +3,8 @@
 Windows here run over one row per address and date, so the calendar bounds each partition.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from trafficlens.execution import evaluate_once
 from trafficlens.functions.addresses import address_key, ipv6_digits, to_hex_groups
 from trafficlens.functions.requests import request_date
 from trafficlens.operators.reputation import (
+    ABUSIVE_SCORE,
     KEY,
     SCORE,
     clean_exports,
@@ -31,6 +34,17 @@ def exported_scores(updates: DataFrame) -> DataFrame:
     )
 
 
+def scores_on(entries: DataFrame, exported: date) -> DataFrame:
+    """The ``list_entries`` of a list exported on that date, in the shape of :func:`exported_scores`."""
+    return entries.select(KEY, F.lit(exported).alias("export_date"), F.col("list_score").alias(SCORE))
+
+
+def first_listings(scores: DataFrame, min_score: float = ABUSIVE_SCORE) -> DataFrame:
+    """Per key ``first_listed``: the earliest export that scored it ``min_score`` or more."""
+    abusive = scores.where(F.col(SCORE) >= min_score)
+    return abusive.groupBy(KEY).agg(F.min("export_date").alias("first_listed"))
+
+
 def reputation_as_of(requests: DataFrame, scores: DataFrame) -> DataFrame:
     """Each client's daily hits with the latest of the exported scores that was known on that day.
 

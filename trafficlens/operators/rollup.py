@@ -40,14 +40,13 @@ class RollupRules:
             )
 
 
-def daily_rows(cells: DataFrame) -> DataFrame:
-    """Type and repair summary rows, keeping every one of them.
+def daily_rows(cells: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Type and repair summary rows, keeping every one of them and the further columns ``keep``.
 
     A bad count is 0 and a bad time is null. Where ``file_header`` names a ``dur_min`` column, a bad
     duration is one minute; where it does not, the duration follows from the two sightings.
     """
     first, last = parse_iso_time(F.col("first_seen")), parse_iso_time(F.col("last_seen"))
-    states_duration = F.find_in_set(F.lit("dur_min"), "file_header") > 0
     stated = F.greatest(to_number(F.col("dur_min")), F.lit(1.0))
     return cells.select(
         "file_path",
@@ -56,17 +55,23 @@ def daily_rows(cells: DataFrame) -> DataFrame:
         *(F.coalesce(to_truncated(F.col(name)), F.lit(0)).alias(name) for name in _COUNTS),
         first.alias("first_seen"),
         last.alias("last_seen"),
-        F.when(states_duration, stated).otherwise(duration_minutes(first, last)).alias("dur_min"),
+        F.when(states_duration(), stated).otherwise(duration_minutes(first, last)).alias("dur_min"),
+        *keep,
     )
 
 
+def states_duration() -> Column:
+    """True if the row's file has a ``dur_min`` column."""
+    return F.find_in_set(F.lit("dur_min"), "file_header") > 0
+
+
 def rollup_totals(daily: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Mergeable totals per address. ``dates`` is a set, so the calendar bounds its size."""
     return _totals(daily, by, F.collect_set("file_date"))
 
 
 def merge_totals(totals: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Combine an address's stored row of :func:`rollup_totals` with its row of a new delivery."""
+    """Combine an address's rows of :func:`rollup_totals` from a few deliveries."""
     return _totals(totals, by, F.array_distinct(F.flatten(F.collect_list("dates"))))
 
 

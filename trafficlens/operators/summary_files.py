@@ -1,16 +1,16 @@
 """Checking daily summary CSV files and binding their cells to each file's own header.
 
-The steps work on *records*: rows of ``file_path``, the names in the file's ``header`` and the
-``cells`` of one data record. Null ``cells`` are no data; they keep a file without data in view.
+The steps work on the records of :mod:`~trafficlens.operators.csv_records`.
 """
 
 import fnmatch
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trafficlens.execution import evaluate_once
-from trafficlens.functions.csv_text import csv_cells, csv_header, csv_records
+from trafficlens.execution import evaluate_once, materialize
 from trafficlens.functions.filenames import (
     file_date,
     file_name,
@@ -19,6 +19,7 @@ from trafficlens.functions.filenames import (
     whole_file_path,
 )
 from trafficlens.functions.times import iso_week
+from trafficlens.operators.rollup import daily_rows, rollup_totals
 
 DEFAULT_PATTERN = "*.csv"
 
@@ -31,17 +32,6 @@ REFUSED = "refused"
 IGNORED = "ignored"
 
 
-def split_records(files: DataFrame) -> DataFrame:
-    """The records of rows that hold a ``file_path`` and a whole ``file_text``."""
-    text = F.col("file_text")
-    after_header = F.slice(csv_records(text), 2, F.octet_length(text))
-    return (
-        evaluate_once(files, "header", csv_cells(csv_header(text)))
-        .withColumn("record", F.explode_outer(after_header))
-        .select("file_path", "header", csv_cells(F.col("record")).alias("cells"))
-    )
-
-
 def check_files(records: DataFrame, pattern: str = DEFAULT_PATTERN) -> DataFrame:
     """One row per file: the date in its name, its ``verdict``, and what it lacks or holds.
 
@@ -73,26 +63,42 @@ def accepted_cells(records: DataFrame, pattern: str = DEFAULT_PATTERN) -> DataFr
 
     Empty and absent cells are null; unknown columns and surplus cells are left out.
     """
+    return _bound_cells(records.where(_verdict(pattern) == ACCEPTED)).drop("refusal")
+
+
+def totals_and_refusals(records: DataFrame, pattern: str = DEFAULT_PATTERN) -> tuple[DataFrame, DataFrame]:
+    """The ``rollup_totals`` of the accepted files and the :func:`refused_files`, from one pass."""
+    daily = daily_rows(_bound_cells(records.where(~is_ignored(pattern))), keep=["refusal"])
+    both = materialize(rollup_totals(daily, ["refusal"]))
+    is_refusal = F.isnotnull("refusal")
+    return both.where(~is_refusal).drop("refusal"), both.where(is_refusal).select("refusal.*")
+
+
+def is_ignored(pattern: str = DEFAULT_PATTERN) -> Column:
+    """True if the name in ``file_path`` does not match the pattern or is hidden behind a dot."""
+    path = F.col("file_path")
+    return ~file_name(path).rlike(rf"\A{fnmatch.translate(pattern)}\z") | is_hidden(path)
+
+
+def _bound_cells(records: DataFrame) -> DataFrame:
+    """Cells by their header's names. A record of a refused file has only a ``refusal``."""
 
     def cell(name: str) -> Column:
         index = F.array_position("header", name).cast("int") - 1
         return F.nullif(F.get("cells", index), F.lit("")).alias(name.lower())
 
     known = (F.when(F.array_contains("header", name), name) for name in KNOWN_COLUMNS)
-    accepted = evaluate_once(records.where(_verdict(pattern) == ACCEPTED), "cells", F.col("cells"))
-    return accepted.where(F.isnotnull("cells")).select(
+    complete = reduce(and_, (F.array_contains("header", name) for name in REQUIRED_COLUMNS))
+    refusal = F.struct("file_path", F.array_join(_missing_columns(), ",").alias("missing"))
+    records = evaluate_once(records, "cells", F.when(complete, F.col("cells")))
+    return records.where(F.isnotnull("cells") | ~complete).select(
         whole_file_path(F.col("file_path")).alias("file_path"),
         F.concat_ws(",", *known).alias("file_header"),
         *map(cell, KNOWN_COLUMNS),
+        F.when(~complete, refusal).alias("refusal"),
     )
 
 
-def is_ignored(pattern: str = DEFAULT_PATTERN) -> Column:
-    """True if the name in ``file_path`` does not match the pattern or is hidden behind a dot."""
-    path = F.col("file_path")
-    return ~file_name(path).rlike(rf"\A{fnmatch.translate(pattern)}\z") | is_hidden(path)
-
-
 def _missing_columns() -> Column:
     return F.array_except(F.lit(list(REQUIRED_COLUMNS)), "header")
 

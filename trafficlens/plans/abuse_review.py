@@ -24,6 +24,7 @@ def run_abuse_review(
     list_format: str = "csv",
     rules: RollupRules = RollupRules(),
     log_format: LogFormat = LogFormat(),
+    log_root: str | None = None,
 ) -> ReputationReport:
     """Summarize the logs, roll up all summaries of the run's week, and match them with the list.
 
@@ -32,10 +33,10 @@ def run_abuse_review(
     """
     if owner_file:
         daily = run_daily_report(
-            spark, log_paths, owner_file, run_date, output_folder, log_format=log_format
+            spark, log_paths, owner_file, run_date, output_folder, log_format=log_format, log_root=log_root
         ).summaries
     else:
-        daily = write_daily_summaries(spark, log_paths, run_date, output_folder, log_format)
+        daily = write_daily_summaries(spark, log_paths, run_date, output_folder, log_format, log_root)
     weekly = run_weekly_report(spark, daily.path, output_folder, recursive=True, rules=rules)
     return run_reputation_report(
         spark, list_path, weekly.folder.path, output_folder, list_format, keep_observed_address=True

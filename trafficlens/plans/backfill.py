@@ -4,17 +4,19 @@ The output folder is a table store with ``summaries`` per file and address, and
 records each finished file with its line and request counts. Both are committed together.
 """
 
-from itertools import islice
+import math
+from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trafficlens.execution import side_by_side
+from trafficlens.execution import materialize, materialize_with, side_by_side
 from trafficlens.operators.parsing import LogFormat, classify_lines, parse_stats
 from trafficlens.operators.traffic import count_traffic, with_rates
 from trafficlens.sinks.store import Change, TableStore
 from trafficlens.sources.files import FileSet
 from trafficlens.sources.logs import find_logs
+from trafficlens.sources.naming import Naming
 
 SUMMARIES = "summaries"
 FILES = "files"
@@ -30,19 +32,21 @@ def backfill_logs(
 ) -> int:
     """Summarize every unfinished file under the input folder; returns how many that were.
 
-    A crash loses the work on at most ``files_per_commit`` files. ``stop_after`` ends the run after
+    A crash loses the work on about ``files_per_commit`` files. ``stop_after`` ends the run after
     that many files, to spread a backlog over several maintenance windows.
     """
     store = TableStore(spark, output_folder)
     files = find_logs(spark, input_folder).outside(store.root)
-    if FILES in store:
-        files = files.without(store.read(FILES))
-    pending, finished = islice(files.listing.toLocalIterator(), stop_after), 0
-    while chunk := list(islice(pending, files_per_commit)):
+    name = Naming.for_output(files.base, output_folder).remember().name(F.col("file_path"))
+    pending = (files.without(store.read(FILES), name) if FILES in store else files).listing
+    pending, seen = materialize_with(pending if stop_after is None else pending.limit(stop_after), files=F.count("*"))
+
+    commits = math.ceil(seen["files"] / files_per_commit)
+    for number in range(commits):
+        share = pending.where(F.pmod(F.xxhash64("file_path"), F.lit(commits)) == number)
         with store.change() as change:
-            _summarize(FileSet.of(files.base, chunk), change, log_format)
-        finished += len(chunk)
-    return finished
+            _summarize(replace(files, listing=share), name, change, log_format)
+    return seen["files"]
 
 
 def read_summaries(spark: SparkSession, output_folder: str) -> DataFrame:
@@ -55,17 +59,18 @@ def read_finished_files(spark: SparkSession, output_folder: str) -> DataFrame:
     return TableStore(spark, output_folder).read(FILES)
 
 
-def _summarize(files: FileSet, change: Change, log_format: LogFormat) -> None:
+def _summarize(files: FileSet, name: Column, change: Change, log_format: LogFormat) -> None:
     is_request = F.isnull("reason")
     keys = ["file_path", "reason", F.when(is_request, F.col("ip")).alias("ip")]
-    counts = change.stage(count_traffic(classify_lines(files.lines(), log_format), keys))
+    counts = count_traffic(classify_lines(files.lines(), log_format), keys)
+    counts = materialize(counts.withColumn("file_path", name))
     summaries = with_rates(counts.where(is_request).drop("reason"))
 
     outcomes = counts.select("file_path", "reason", F.col("hits").alias("lines"))
-    even_if_empty = files.listing.select("file_path", F.lit(None), F.lit(0))
+    even_if_empty = files.listing.select(name, F.lit(None), F.lit(0))
     stats = parse_stats(outcomes.union(even_if_empty), ["file_path"])
     side_by_side(
         counts.sparkSession,
-        lambda: change.append(SUMMARIES, summaries),
-        lambda: change.append(FILES, stats),
+        lambda: change.accumulate(SUMMARIES, summaries),
+        lambda: change.accumulate(FILES, stats),
     )

@@ -2,16 +2,20 @@
 
 The output folder is laid out like this::
 
-    reports/week=<week>/run=<n>/<table>/log_file=<log>/part-*.parquet
+    reports/week=<week>/run=<n>/requests/table=<request table>/log_file=<log>/part-*.parquet
+    reports/week=<week>/run=<n>/<top table>/log_file=<log>/part-*.parquet
     reports/week=<week>/run=<n>/counts/part-*.parquet
+    reports/week=<week>/run=<n>/_SUCCESS
     summaries/week=<week>/log_file=<log>/part-*.csv
 
-The week is that of the run date. Each run adds a report and never touches an earlier one, whereas
-a log's summary is replaced, so that the weekly job counts every log once.
+The week is that of the run date. Each run adds a report and never touches an earlier one. A report
+is written where it stays, and counts once it has its ``_SUCCESS`` mark. A log's summary is replaced,
+so that the weekly job counts every log once; logs are known by their ``sources.naming``.
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
 from itertools import count
@@ -21,8 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from trafficlens.execution import observed, side_by_side
-from trafficlens.filesystem import Location, escape_glob
-from trafficlens.functions.filenames import whole_file_path
+from trafficlens.filesystem import Location, OwnFolder, escape_glob
 from trafficlens.operators import traffic
 from trafficlens.operators.owners import DOMESTIC_KEYWORDS, owner_lookup, with_owner
 from trafficlens.operators.parsing import LogFormat, classify_lines, parse_requests, parse_stats
@@ -33,10 +36,12 @@ from trafficlens.sinks.reports import (
     own_folders,
     with_report_headers,
     without_report_headers,
+    write_parquet,
 )
 from trafficlens.sources.exports import read_owner_blocks
 from trafficlens.sources.files import FileSet
-from trafficlens.sources.logs import find_logs, read_logs
+from trafficlens.sources.logs import find_logs, log_name, read_logs
+from trafficlens.sources.naming import Naming
 
 logger = logging.getLogger(__name__)
 
@@ -65,7 +70,7 @@ class DailyReport:
 
     def table(self, name: str) -> DataFrame:
         """One of the report's tables, for all of its logs."""
-        place = self.folder / name
+        place = self.folder / (f"requests/table={name}" if name in REQUEST_TABLES else name)
         paths = [escape_glob(place.path)] if place.exists() else []
         return self.folder.spark.read.schema(self.schemas[name]).parquet(*paths)
 
@@ -78,36 +83,39 @@ def run_daily_report(
     output_folder: str,
     keywords: Sequence[str] = DOMESTIC_KEYWORDS,
     log_format: LogFormat = LogFormat(),
+    log_root: str | None = None,
 ) -> DailyReport:
     """Report each log on its own, whatever its timestamps, in one pass over all of them.
 
     Fails, publishing nothing, if the owner file is missing or no line parses. A single log without
     requests only shows in the ``counts`` table. Summaries cover domestic traffic too.
     """
-    blocks = read_owner_blocks(spark, owner_file)
-    files = _input_logs(spark, log_paths, output_folder)
-    lines = with_owner(classify_lines(read_logs(files), log_format), owner_lookup(blocks, keywords))
-    week = week_label(run_date)
-    with draft(spark, output_folder) as results:
-        routed = results.write_parquet("routed", _route(lines), "table", "log_file")
+    owners, files = side_by_side(
+        spark,
+        lambda: owner_lookup(read_owner_blocks(spark, owner_file), keywords),
+        lambda: _input_logs(spark, log_paths, output_folder),
+    )
+    naming, week = Naming.for_output(files.base, output_folder, log_root), week_label(run_date)
+    lines = with_owner(classify_lines(read_logs(files, naming), log_format), owners)
+    with draft(spark, output_folder) as results, _new_report(results.output, week) as report:
+        routed = write_parquet(report / "requests", _route(lines), "table", "log_file")
         stored = routed.where(F.col("table") == ALL_REQUESTS).drop("table")
         requests = without_report_headers(stored)
         counts, summary = side_by_side(
             spark,
-            lambda: _write_counts(results, routed, files),
+            lambda: _write_counts(report, routed, files.listing.select(log_name(naming))),
             lambda: results.write_parquet("summary", traffic.ip_summary(requests, ["log_file"])),
         )
         top_summary, top_minutes, _ = side_by_side(
             spark,
-            lambda: _write_top_summary(results, summary),
-            lambda: _write_top_minutes(results, summary, requests),
+            lambda: _write_top_summary(report, summary),
+            lambda: _write_top_minutes(report, summary, requests),
             lambda: _write_summaries(results, summary),
         )
         tables = {COUNTS: counts, TOP_SUMMARY: top_summary, TOP_MINUTES: top_minutes}
         tables.update(dict.fromkeys(REQUEST_TABLES, stored))
         schemas = {name: rows.schema for name, rows in tables.items()}
-        summaries = _publish_summaries(results, week)
-        return DailyReport(week, _publish_report(results, week), summaries, schemas)
+        return DailyReport(week, report, _publish_summaries(results, week, naming), schemas)
 
 
 def write_daily_summaries(
@@ -116,15 +124,19 @@ def write_daily_summaries(
     run_date: date,
     output_folder: str,
     log_format: LogFormat = LogFormat(),
+    log_root: str | None = None,
 ) -> Location:
     """Write only the summaries, which need no owner file. Returns the week's folder of them."""
-    requests = parse_requests(read_logs(_input_logs(spark, log_paths, output_folder)), log_format)
+    files = _input_logs(spark, log_paths, output_folder)
+    naming = Naming.for_output(files.base, output_folder, log_root)
+    requests = parse_requests(read_logs(files, naming), log_format)
     with draft(spark, output_folder) as results:
-        summary = results.write_parquet("summary", traffic.ip_summary(requests, ["log_file"]))
-        if summary.isEmpty():
+        summary, seen = observed(traffic.ip_summary(requests, ["log_file"]), rows=F.count("*"))
+        summary = results.write_parquet("summary", summary)
+        if not seen.get["rows"]:
             raise NothingParsedError(f"no request in {log_paths}; check the log format")
         _write_summaries(results, summary)
-        return _publish_summaries(results, week_label(run_date))
+        return _publish_summaries(results, week_label(run_date), naming)
 
 
 def week_label(day: date) -> str:
@@ -136,6 +148,19 @@ def _input_logs(spark: SparkSession, paths: str | Sequence[str], output_folder:
     return find_logs(spark, paths).outside(*own_folders(spark, output_folder, "reports", "summaries"))
 
 
+@contextmanager
+def _new_report(output: Location, week: str) -> Iterator[Location]:
+    """The next free run of the week. It is marked if the block succeeds, and removed if it fails."""
+    runs = (output / f"reports/week={week}/run={number}" for number in count(1))
+    report = OwnFolder(next(run for run in runs if not run.exists()))
+    try:
+        yield report
+    except Exception:
+        report.remove()
+        raise
+    (report / "_SUCCESS").create_text("")
+
+
 def _route(lines: DataFrame) -> DataFrame:
     """Address each request to its two tables, so that a single write fills all three.
 
@@ -147,10 +172,10 @@ def _route(lines: DataFrame) -> DataFrame:
     return with_report_headers(lines.select(*REPORT_HEADERS, table, "log_file"))
 
 
-def _count_per_log(routed: DataFrame, files: FileSet) -> DataFrame:
+def _count_per_log(routed: DataFrame, logs: DataFrame) -> DataFrame:
     table = F.col("table")
     sizes = routed.where(table != ALL_REQUESTS).groupBy("log_file", table).count()
-    every_log = files.listing.select(whole_file_path(F.col("file_path")), F.lit(None), F.lit(0))
+    every_log = logs.select("log_file", F.lit(None), F.lit(0))
     outcomes = sizes.union(every_log).withColumns(
         {"reason": F.when(~table.isin(*REQUEST_TABLES), table), "lines": F.col("count")}
     )
@@ -167,27 +192,27 @@ def _count_per_log(routed: DataFrame, files: FileSet) -> DataFrame:
     )
 
 
-def _write_counts(results: Draft, routed: DataFrame, files: FileSet) -> DataFrame:
-    counts = _count_per_log(routed, files)
+def _write_counts(report: Location, routed: DataFrame, logs: DataFrame) -> DataFrame:
+    counts = _count_per_log(routed, logs)
     sums = {name: F.sum(name) for name in counts.columns if name != "log_file"}
     counts, totals = observed(counts, **sums)
-    written = results.write_parquet(f"report/{COUNTS}", counts)
+    written = write_parquet(report / COUNTS, counts)
     if not totals.get["parsed"]:
         raise NothingParsedError(f"none of {totals.get['total']} lines parsed; check the log format")
     logger.info("lines and requests of all logs: %s", totals.get)
     return written
 
 
-def _write_top_summary(results: Draft, summary: DataFrame) -> DataFrame:
+def _write_top_summary(report: Location, summary: DataFrame) -> DataFrame:
     top = traffic.top_ips(summary, traffic.TOP_SUMMARY_IPS, ["log_file"])
     ordered = top.sortWithinPartitions("log_file", "position").drop("position")
-    return results.write_parquet(f"report/{TOP_SUMMARY}", with_report_headers(ordered), "log_file")
+    return write_parquet(report / TOP_SUMMARY, with_report_headers(ordered), "log_file")
 
 
-def _write_top_minutes(results: Draft, summary: DataFrame, requests: DataFrame) -> DataFrame:
+def _write_top_minutes(report: Location, summary: DataFrame, requests: DataFrame) -> DataFrame:
     of_top_ips = traffic.keep_top_ips(requests, summary, by=["log_file"])
     minutes = traffic.per_minute_hits(of_top_ips, ["log_file"]).orderBy("log_file", "ip", "minute")
-    return results.write_parquet(f"report/{TOP_MINUTES}", with_report_headers(minutes), "log_file")
+    return write_parquet(report / TOP_MINUTES, with_report_headers(minutes), "log_file")
 
 
 def _write_summaries(results: Draft, summary: DataFrame) -> None:
@@ -195,22 +220,6 @@ def _write_summaries(results: Draft, summary: DataFrame) -> None:
     results.write_csv("summaries", with_report_headers(ordered), "log_file")
 
 
-def _publish_summaries(results: Draft, week: str) -> Location:
-    target = f"summaries/week={week}"
-    if not (results.output / target).exists():
-        return results.publish("summaries", target)
-    for log in (results.folder / "summaries").folders():
-        results.publish(f"summaries/{log.name}", f"{target}/{log.name}")
-    return results.output / target
-
-
-def _publish_report(results: Draft, week: str) -> Location:
-    report = results.folder / "report"
-    for name in REQUEST_TABLES:
-        table = results.folder / f"routed/table={name}"
-        if table.exists():
-            table.move_to(report / name)
-    runs = (results.output / f"reports/week={week}/run={number}" for number in count(1))
-    place = next(run for run in runs if not run.exists())
-    report.move_to(place)
-    return place
+def _publish_summaries(results: Draft, week: str, naming: Naming) -> Location:
+    naming.remember()
+    return results.publish_parts("summaries", f"summaries/week={week}")

@@ -5,8 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trafficlens.execution import lookup_table
-from trafficlens.operators.owners import DOMESTIC_KEYWORDS, asn_ranges, owner_index, with_owner
+from trafficlens.operators.owners import DOMESTIC_KEYWORDS, asn_ranges, owner_lookup, with_owner
 from trafficlens.operators.traffic import count_hits
 from trafficlens.sinks.store import TableStore
 
@@ -36,7 +35,7 @@ def apply_release(
         {"asn": "old_asn", "org": "old_org", "is_domestic": "was_domestic"}
     )
     same = F.col("asn").eqNullSafe(F.col("old_asn")) & F.col("org").eqNullSafe(F.col("old_org"))
-    compared = with_owner(before, lookup_table(_checked_release(blocks, keywords)))
+    compared = with_owner(before, _checked_release(blocks, keywords))
     changed = compared.where(~same).select(
         "ip",
         "old_asn",
@@ -62,4 +61,4 @@ def read_owners(spark: SparkSession, folder: str) -> DataFrame:
 def _checked_release(blocks: DataFrame, keywords: Sequence[str]) -> DataFrame:
     if asn_ranges(blocks).isEmpty():
         raise ValueError("the release has no valid IPv4 block and would erase every owner")
-    return owner_index(blocks, keywords)
+    return owner_lookup(blocks, keywords)

@@ -1,4 +1,7 @@
-"""A stored abuse list with one current row per address, into which later exports are merged."""
+"""A stored abuse list with one current row per address, into which later exports are merged.
+
+A delivery appends its own best row for each address, and reading takes the best of those.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +30,7 @@ def merge_exports(updates: DataFrame, folder: str) -> None:
 
 def read_list(spark: SparkSession, folder: str) -> DataFrame:
     """The current row of every address."""
-    return TableStore(spark, folder).read(CURRENT)
+    return _newest(TableStore(spark, folder).read(CURRENT))
 
 
 def read_quarantine(spark: SparkSession, folder: str) -> DataFrame:
@@ -49,11 +52,14 @@ def _merge(rows: DataFrame, folder: str) -> None:
     )
 
     store = TableStore(rows.sparkSession, folder)
-    newest = F.max(F.struct("export_date", SCORE, "total_reports")).alias("newest")
-    merged = store.read(CURRENT, like=usable).unionByName(usable).groupBy(KEY).agg(newest)
     with store.change() as change:
         side_by_side(
             store.spark,
-            lambda: change.replace(CURRENT, merged.select(KEY, "newest.*")),
-            lambda: change.append(QUARANTINE, set_aside),
+            lambda: change.accumulate(CURRENT, _newest(usable), combine=_newest),
+            lambda: change.accumulate(QUARANTINE, set_aside, combine=DataFrame.distinct),
         )
+
+
+def _newest(rows: DataFrame) -> DataFrame:
+    newest = F.max(F.struct("export_date", SCORE, "total_reports")).alias("newest")
+    return rows.groupBy(KEY).agg(newest).select(KEY, "newest.*")

@@ -1,21 +1,24 @@
 """A stored table of enriched requests by calendar date, with a quarantine for lost lines.
 
 Each load only appends, so a late line joins its date without other logs' rows being rewritten. The
-small table ``logs`` records the loads of each log, and only the latest of them counts.
+small table ``logs`` records the loads of each log, and ``replaced`` those that a later one overrides.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trafficlens.execution import lookup_table, observed
+from trafficlens.execution import observed, side_by_side
 from trafficlens.functions.metrics import long_sum
 from trafficlens.functions.requests import request_date
 from trafficlens.operators.parsing import REQUEST_COLUMNS, LogFormat
 from trafficlens.plans.ingest import enrich_lines
-from trafficlens.sinks.store import TableStore
+from trafficlens.sinks.store import Change, TableStore
 
 LINES = "lines"
 LOGS = "logs"
+REPLACED = "replaced"
 
 
 class IncompleteLoadError(RuntimeError):
@@ -25,28 +28,47 @@ class IncompleteLoadError(RuntimeError):
 def load_logs(
     lines: DataFrame, owners: DataFrame, folder: str, log_format: LogFormat = LogFormat()
 ) -> None:
-    """Load a delivery of whole logs, replacing earlier loads of the same logs.
+    """Load a delivery of whole logs in one pass, replacing earlier loads of the same logs.
 
-    ``owners`` is an ``owner_lookup``, which several loads can share.
+    ``owners`` is an ``owner_lookup``, which several loads can share. Requests of the date in their
+    log's name are written where they are read. The few others are first gathered by date, or each
+    task would leave a tiny file for every date that it meets.
     """
     store = TableStore(lines.sparkSession, folder)
-    load = F.lit(store.version + 1).alias("load")
-    rows = enrich_lines(lines, owners, log_format).select("*", load, request_date())
+    lines, read = observed(lines, lines=F.count("*"))
+    day = request_date()
+    is_usual = F.col("log_file").contains(F.replace(day.cast("string"), F.lit("-")))
+    placing = {"load": F.lit(store.version + 1), "request_date": F.when(is_usual, day)}
     with store.change() as change:
-        written = change.append(LINES, rows, "request_date")
-        is_short = F.col("lines") != F.col("stored") + F.col("quarantined")
-        loaded, check = observed(_reconcile(lines, written), short=F.count_if(is_short))
-        recorded = change.append(LOGS, loaded.select("*", load))
-        if check.get["short"]:
-            example = recorded.where(is_short).first().asDict()
-            raise IncompleteLoadError(f"the counts of a log do not add up: {example}")
+        rows = change.append(LINES, enrich_lines(lines, owners, log_format).withColumns(placing), "request_date")
+        change.drop(LINES, [name for name in change.new_folders(LINES) if folder_date(name) is None])
+        others = rows.where(F.isnull("request_date")).withColumn("request_date", day)
+        _, written = side_by_side(
+            store.spark,
+            lambda: change.append(LINES, others.hint("rebalance", "request_date"), "request_date"),
+            lambda: _record_load(rows, change),
+        )
+        if written != read.get["lines"]:
+            raise IncompleteLoadError(f"{read.get['lines']} lines were read, but {written} were written")
 
 
 def drop_replaced_loads(spark: SparkSession, folder: str) -> None:
     """Rewrite the table without the rows of earlier loads, which reading has to skip until then."""
     store = TableStore(spark, folder)
-    with store.change() as change:
-        change.replace(LINES, _current_lines(store), "request_date")
+    store.compact(LINES, lambda lines: of_current_loads(store, lines))
+
+
+def of_current_loads(store: TableStore, rows: DataFrame) -> DataFrame:
+    """The rows whose ``log_file`` has not been loaded again since their ``load``."""
+    if REPLACED not in store or not store.folders(REPLACED):
+        return rows
+    return rows.join(store.read(REPLACED), ["log_file", "load"], "left_anti").select(*rows.columns)
+
+
+def folder_date(folder: str) -> date | None:
+    """The date of the requests in one of the table's folders; None for the quarantine."""
+    value = folder.rpartition("=")[2]
+    return date.fromisoformat(value) if value[0].isdigit() else None
 
 
 def read_requests(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,20 +94,18 @@ def describe_requests(requests: DataFrame) -> DataFrame:
     )
 
 
-def _reconcile(lines: DataFrame, written: DataFrame) -> DataFrame:
-    read = lines.select("log_file", F.lit(True).alias("read"))
-    kept = written.select("log_file", "request_date", "reason")
-    return (
-        read.unionByName(kept, allowMissingColumns=True)
-        .groupBy("log_file")
-        .agg(
-            F.count("read").alias("lines"),
-            F.count("request_date").alias("stored"),
-            F.count("reason").alias("quarantined"),
-        )
+def _record_load(rows: DataFrame, change: Change) -> int:
+    """Note the logs of a load, and the earlier loads that it replaces; returns its lines."""
+    logs = rows.groupBy("log_file", "load").agg(
+        F.count("datetime").alias("stored"), F.count("reason").alias("quarantined")
     )
+    logs, seen = observed(logs, lines=F.sum(F.col("stored") + F.col("quarantined")))
+    logs, store = change.accumulate(LOGS, logs), change.store
+    if LOGS in store:
+        earlier = of_current_loads(store, store.read(LOGS)).select("log_file", "load")
+        change.accumulate(REPLACED, earlier.join(logs, "log_file", "left_semi"))
+    return seen.get["lines"] or 0
 
 
 def _current_lines(store: TableStore) -> DataFrame:
-    current = lookup_table(store.read(LOGS).groupBy("log_file").agg(F.max("load").alias("load")))
-    return store.read(LINES).join(current, ["log_file", "load"], "left_semi")
+    return of_current_loads(store, store.read(LINES))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trafficlens.execution import lookup_table
+from trafficlens.functions.filenames import whole_file_path
 from trafficlens.functions.times import iso_week
 from trafficlens.operators.rollup import (
     RollupRules,
@@ -21,6 +22,7 @@ from trafficlens.operators.rollup import (
 from trafficlens.operators.summary_files import accepted_cells, refused_files
 from trafficlens.sinks.store import TableStore
 from trafficlens.sources.files import FileSet
+from trafficlens.sources.naming import Naming
 from trafficlens.sources.summaries import read_summary_records
 
 TOTALS = "totals"
@@ -31,32 +33,36 @@ REFUSED = "refused"
 def merge_summaries(cells: DataFrame, folder: str) -> None:
     """Merge a delivery of whole summary files, in any order; a known ``file_path`` is skipped.
 
-    Only the weeks that get new rows are rewritten. Undated files form a null week.
+    The delivery adds its own totals and rewrites no others. Undated files form a null week.
     """
     store = TableStore(cells.sparkSession, folder)
     delivered = cells.select("file_path").distinct()
     with store.change() as change:
         unknown = delivered.join(store.read(FILES, like=delivered), "file_path", "left_anti")
-        new_files = lookup_table(unknown, partial(change.append, FILES))
+        new_files = lookup_table(unknown, partial(change.accumulate, FILES))
         if TOTALS in store and new_files.isEmpty():
             return
         daily = daily_rows(cells.join(new_files, "file_path", "left_semi"))
         totals = rollup_totals(daily.withColumn("week", iso_week(F.col("file_date"))), ["week"])
-        change.merge(TOTALS, totals, "week", lambda rows: merge_totals(rows, ["week"]))
+        change.accumulate(TOTALS, totals, "week", combine=partial(merge_totals, by=["week"]))
 
 
-def merge_files(files: FileSet, folder: str) -> None:
+def merge_files(files: FileSet, folder: str, root: str | None = None) -> None:
     """Merge summary files from disk, opening only those that have not been merged before.
 
-    The table ``refused`` lists the files that still lack a required column.
+    Files are known by their :class:`Naming`. The table ``refused`` lists those of this delivery that
+    lack a required column.
     """
-    store = TableStore(files.base.spark, folder)
-    records = read_summary_records(files.without(store.read(FILES, like=files.listing)))
+    store, naming = TableStore(files.base.spark, folder), Naming.for_output(files.base, folder, root).remember()
+    name = naming.name(F.col("file_path"))
+    known = store.read(FILES, like=files.listing)
+    records = read_summary_records(files.without(known, naming.name(whole_file_path(F.col("file_path")))))
     with store.change() as change:
-        change.replace(REFUSED, refused_files(records, "*"))
-    merge_summaries(accepted_cells(records, "*"), folder)
+        change.replace(REFUSED, refused_files(records, "*").withColumn("file_path", name))
+    merge_summaries(accepted_cells(records, "*").withColumn("file_path", name), folder)
 
 
 def read_rollup(spark: SparkSession, folder: str, rules: RollupRules = RollupRules()) -> DataFrame:
     """The flagged rollup per week and address. A filter on ``week`` reads only that week."""
-    return finish_rollup(TableStore(spark, folder).read(TOTALS), ["week"], rules)
+    totals = merge_totals(TableStore(spark, folder).read(TOTALS), ["week"])
+    return finish_rollup(totals, ["week"], rules)

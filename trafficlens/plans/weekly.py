@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from trafficlens.filesystem import Location
 from trafficlens.functions.filenames import is_hidden
-from trafficlens.operators.rollup import RollupRules, daily_rows, sort_rollup, weekly_rollup
-from trafficlens.operators.summary_files import DEFAULT_PATTERN, accepted_cells, refused_files
+from trafficlens.operators.rollup import RollupRules, finish_rollup, sort_rollup
+from trafficlens.operators.summary_files import DEFAULT_PATTERN, totals_and_refusals
 from trafficlens.sinks.reports import draft, own_folders, with_report_headers
 from trafficlens.sources.exports import read_as_text
 from trafficlens.sources.files import find_files
@@ -49,7 +49,7 @@ class WeeklyReport:
 
     def read(self) -> DataFrame:
         """The written rollup with its types restored."""
-        text = read_as_text(self.folder.spark, self.folder.path, lineSep="\n")
+        text = read_as_text(self.folder.spark, self.folder.path)
         return restore_rollup_types(text.withColumnRenamed("IP", "ip"))
 
 
@@ -77,10 +77,10 @@ def run_weekly_report(
     if files.is_empty():
         raise FileNotFoundError(f"no file in {source} matches {pattern}")
 
-    records = read_summary_records(files)
-    rollup = weekly_rollup(daily_rows(accepted_cells(records, "*")), rules=rules)
+    totals, refused = totals_and_refusals(read_summary_records(files), "*")
+    rollup = finish_rollup(totals, rules=rules)
     with draft(spark, output_folder) as results:
-        refused = results.write_parquet(REFUSED, refused_files(records, "*"))
+        refused = results.write_parquet(REFUSED, refused.hint("rebalance"))
         complaints = _warn_of(refused)
         if complaints and not skip_refused:
             raise RefusedFilesError(f"{refused.count()} files refused: {'; '.join(complaints)}")

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from trafficlens.operators import countermeasures
+from trafficlens.operators.reputation_review import scores_on
 from trafficlens.queries import inputs, sql
-from trafficlens.queries.reputation import DATED_UPDATES_SQL, LIST_ENTRIES_SQL
+from trafficlens.queries.reputation import FIRST_LISTINGS_SQL, LIST_ENTRIES_SQL
 from trafficlens.queries.traffic import DATE_SUMMARY_SQL, PER_MINUTE_HITS_SQL
 
 
@@ -40,12 +41,13 @@ FROM weeks LEFT JOIN earlier USING (monday, ip) GROUP BY ALL"""
 
 def listing_lead_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many days earlier the behaviour flags knew an address than the abuse list's exports."""
-    requests, scores = inputs.requests(spark, data_dir), inputs.scores(spark, data_dir)
-    return countermeasures.listing_lead_times(requests, scores)
+    oldest = scores_on(inputs.entries(spark, data_dir), inputs.LIST_EXPORT_DATE)
+    scores = oldest.unionByName(inputs.scores(spark, data_dir))
+    return countermeasures.listing_lead_times(inputs.requests(spark, data_dir), scores)
 
 
 LISTING_LEAD_TIMES_SQL = f"""
-SELECT ip, min(request_date) AS first_flagged, count(DISTINCT request_date) AS flagged_days,
-       min(export_date) AS first_listed, (first_listed - first_flagged)::INT AS lead_days
-FROM ({DATE_SUMMARY_SQL}) JOIN ({DATED_UPDATES_SQL}) ON key_ip = lower(ip)
-WHERE {sql.flags()} <> '' AND abuse_confidence_score >= 50 GROUP BY ip"""
+SELECT ip, min(request_date) AS first_flagged, count(*) AS flagged_days, first_listed,
+       (first_listed - first_flagged)::INT AS lead_days
+FROM ({DATE_SUMMARY_SQL}) JOIN ({FIRST_LISTINGS_SQL}) ON key_ip = lower(ip)
+WHERE {sql.flags()} <> '' GROUP BY ip, first_listed"""

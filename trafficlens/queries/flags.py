@@ -2,13 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from trafficlens.execution import scratch_folder
 from trafficlens.operators import flag_review
 from trafficlens.operators.owners import with_owner
+from trafficlens.plans.evidence import export_evidence
 from trafficlens.queries import inputs, sql
+from trafficlens.queries.logs import CLASSIFIED_LINES_SQL
 from trafficlens.queries.owners import with_owner_sql
 from trafficlens.queries.reputation import LIST_ENTRIES_SQL
 from trafficlens.queries.summaries import DAILY_ROWS_SQL, WEEKLY_ROLLUP_SQL
 from trafficlens.queries.traffic import DATE_SUMMARY_SQL, PER_MINUTE_HITS_SQL
+from trafficlens.sources.tables import read_access_log
 
 _DATED_ROWS = f"(SELECT * FROM ({DAILY_ROWS_SQL}) WHERE file_date IS NOT NULL AND ip IS NOT NULL)"
 
@@ -29,6 +33,23 @@ weeks AS ({sql.rollup("days", f"{sql.week('file_date')} AS week, ip")})
 {with_owner_sql("weeks")}"""
 
 
+def abuse_evidence_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The original lines that support a complaint about each flagged foreign address."""
+    lines, owners = read_access_log(spark, data_dir), inputs.owners(spark, data_dir)
+    return export_evidence(lines, owners, scratch_folder(spark, "evidence")).evidence
+
+
+ABUSE_EVIDENCE_EXPORT_SQL = f"""
+WITH lines AS (
+    SELECT line_id, log_file, line_text, ip, datetime, code::INT AS status, {sql.week("datetime")} AS week
+    FROM ({CLASSIFIED_LINES_SQL}) WHERE datetime IS NOT NULL)
+SELECT line_id, week, asn, org, ip, flags, hits_week, log_file, datetime, status, line_text
+FROM lines JOIN ({CALENDAR_WEEK_FLAGS_SQL}) USING (week, ip)
+WHERE NOT is_domestic AND asn IS NOT NULL
+  AND (flags LIKE '%HIGH_RPM%' OR (flags LIKE '%SCANNER_LIKE%' AND status // 100 = 4)
+       OR (flags LIKE '%SERVER_ERROR_FOCUS%' AND status // 100 = 5))"""
+
+
 def foreign_top_ips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily security list: the 30 busiest foreign addresses of each date."""
     requests, owners = inputs.requests(spark, data_dir), inputs.owners(spark, data_dir)

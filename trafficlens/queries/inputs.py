@@ -1,15 +1,20 @@
 """The parsed and cleaned inputs that the queries start from."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from trafficlens.execution import spread
-from trafficlens.operators.owners import owner_index, owner_lookup, with_owner
+from trafficlens.operators.owners import owner_lookup, with_owner
 from trafficlens.operators.parsing import parse_requests
 from trafficlens.operators.reputation import list_entries
 from trafficlens.operators.reputation_review import exported_scores
 from trafficlens.operators.rollup import daily_rows, weekly_rollup
 from trafficlens.sources.tables import read_access_log, read_table
 
+# When the table ``reputation`` was exported.
+LIST_EXPORT_DATE = date(2025, 12, 21)
+
 
 def requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed requests of the access log."""
@@ -22,13 +27,13 @@ def blocks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def owners(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The owner index of the current release."""
-    return owner_index(blocks(spark, data_dir))
+    """The owner lookup of the current release."""
+    return owner_lookup(blocks(spark, data_dir))
 
 
 def enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requests with their owner and domestic mark."""
-    return with_owner(requests(spark, data_dir), owner_lookup(blocks(spark, data_dir)))
+    return with_owner(requests(spark, data_dir), owners(spark, data_dir))
 
 
 def entries(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -102,7 +102,9 @@ WITH lines AS (
     SELECT ip AS logged_ip, datetime, code::INT AS status,
            regexp_split_to_array({sql.stripped("line_text")}, '[,{sql.WHITE_SPACE}]+') AS words
     FROM ({CLASSIFIED_LINES_SQL}) WHERE datetime IS NOT NULL),
-hidden AS (SELECT * FROM lines WHERE {sql.ipv4("words[1]")} IS NOT NULL AND words[2][1] <> '[')
+hidden AS (
+    SELECT * FROM lines
+    WHERE {sql.ipv4("words[1]")} IS NOT NULL AND words[2][1] <> '[' AND words[1] <> logged_ip)
 SELECT ip, logged_ip, hits, first_seen, last_seen, cnt_4xx, cnt_5xx
 FROM ({sql.summary("hidden", "words[1] AS ip, logged_ip")})"""
 

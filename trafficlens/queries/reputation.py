@@ -56,6 +56,12 @@ LIST_ENTRIES_SQL = f"""
 SELECT key_ip, max(abuse_confidence_score) AS list_score
 FROM ({REPUTATION_CLEAN_SQL}) WHERE key_ip <> '' GROUP BY ALL"""
 
+FIRST_LISTINGS_SQL = f"""
+SELECT key_ip, min(export_date) AS first_listed
+FROM (SELECT key_ip, export_date, abuse_confidence_score AS score FROM ({DATED_UPDATES_SQL})
+      UNION ALL SELECT key_ip, DATE '{inputs.LIST_EXPORT_DATE}', list_score FROM ({LIST_ENTRIES_SQL}))
+WHERE score >= 50 GROUP BY ALL"""
+
 
 def reputation_matched(spark: SparkSession, data_dir: str) -> DataFrame:
     """Observed addresses that are on the abuse list, with both sides' columns, worst first."""

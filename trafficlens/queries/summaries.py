@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from trafficlens.operators import data_quality, rollup
-from trafficlens.operators.summary_files import check_files, split_records
+from trafficlens.operators.csv_records import split_records
+from trafficlens.operators.summary_files import check_files
 from trafficlens.queries import inputs, sql
 from trafficlens.sources.tables import read_table
 
@@ -69,11 +70,19 @@ def summary_row_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 SUMMARY_ROW_AUDIT_SQL = f"""
 SELECT file_path, count(*) AS data_rows, count(*) - count(nullif(address, '')) AS no_address,
        count(*) FILTER (address <> ip AND address <> '') AS padded_address,
-       count(*) - count(*) FILTER (sent > 0) AS bad_hits,
-       count(*) FILTER (errors > sent) AS excess_errors, count(*) - count(ended - began) AS bad_times,
-       count(*) FILTER (began > ended) AS swapped_times
-FROM (SELECT *, {sql.stripped("ip")} AS address, {sql.truncated("hits")} AS sent,
-             coalesce({sql.truncated("cnt_4xx")}, 0) + coalesce({sql.truncated("cnt_5xx")}, 0) AS errors,
+       count(*) - count(*) FILTER (whole[1] > 0) AS bad_hits,
+       count(*) FILTER (whole[2] IS NULL OR whole[3] IS NULL) AS bad_error_count,
+       count(*) FILTER (list_bool_or([n <> trunc(n) FOR n IN exact])) AS truncated_count,
+       count(*) FILTER (list_min(whole) < 0) AS negative_count,
+       count(*) FILTER (coalesce(list_sum(whole[2:]), 0) > whole[1]) AS excess_errors,
+       count(*) - count(ended - began) AS bad_times, count(*) FILTER (began > ended) AS swapped_times,
+       count(*) FILTER (stated AND minutes IS NULL) AS bad_duration,
+       count(*) FILTER (stated AND minutes < 1) AS raised_duration,
+       count(*) FILTER (NOT stated) AS derived_duration
+FROM (SELECT *, {sql.stripped("ip")} AS address, {sql.number("dur_min")} AS minutes,
+             [{sql.number("cell")} FOR cell IN [hits, cnt_4xx, cnt_5xx]] AS exact,
+             [try_cast(trunc(n) AS BIGINT) FOR n IN exact] AS whole,
+             list_contains(split(file_header, ','), 'dur_min') AS stated,
              {_time_sql("first_seen")} AS began, {_time_sql("last_seen")} AS ended
       FROM daily_summaries)
 GROUP BY file_path"""

@@ -1,15 +1,16 @@
 """A Spark session with the settings and the code that these jobs need."""
 
 import io
+import threading
 import zipfile
 from pathlib import Path
 
 from pyspark.sql import SparkSession
 
-from trafficlens.execution import scratch_folder
-from trafficlens.filesystem import Location
+from trafficlens.execution import shared_folder
 
 LIBRARY_ARCHIVE = "trafficlens-library.zip"
+_shipping = threading.Lock()
 
 RECOMMENDED_SETTINGS = {
     # Split a hot join key even where that costs the next step a shuffle of its own.
@@ -31,12 +32,13 @@ def ship_library(spark: SparkSession) -> None:
     A package that already runs from an archive was shipped by whoever submitted the job.
     """
     context, package = spark.sparkContext, Path(__file__).parent
-    if not package.is_dir() or any(name.endswith(LIBRARY_ARCHIVE) for name in context.listFiles):
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED, strict_timestamps=False) as archive:
-        for module in sorted(package.rglob("*.py")):
-            archive.write(module, module.relative_to(package.parent))
-    target = Location(spark, scratch_folder(spark, "library")) / LIBRARY_ARCHIVE
-    target.create_file(content.getvalue())
-    context.addPyFile(target.path)
+    with _shipping:
+        if not package.is_dir() or any(name.endswith(LIBRARY_ARCHIVE) for name in context.listFiles):
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED, strict_timestamps=False) as archive:
+            for module in sorted(package.rglob("*.py")):
+                archive.write(module, module.relative_to(package.parent))
+        target = shared_folder(spark).application_folder("library") / LIBRARY_ARCHIVE
+        target.create_file(content.getvalue())
+        context.addPyFile(target.path)

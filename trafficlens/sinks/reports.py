@@ -1,17 +1,21 @@
 """Publishing report folders, so that readers never find a half-written one."""
 
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
+from trafficlens.execution import scratch_scope
 from trafficlens.filesystem import Location
 from trafficlens.functions.text import column_named
 
 STAGING = "_staging"
 REPLACED = "_replaced"
 
+RENAMES_AT_ONCE = 16
+
 # How report files spell the columns of a request.
 REPORT_HEADERS = {
     "ip": "IP",
@@ -44,6 +48,12 @@ def without_report_headers(rows: DataFrame) -> DataFrame:
     return rows.withColumnsRenamed({header: name for name, header in REPORT_HEADERS.items()})
 
 
+def write_parquet(place: Location, rows: DataFrame, *partition_by: str) -> DataFrame:
+    """Write a new table and return it as read back."""
+    rows.write.partitionBy(*partition_by).parquet(place.path)
+    return place.read_parquet(rows.schema)
+
+
 class Draft:
     """Results of one run, written out of sight until they are published."""
 
@@ -54,9 +64,7 @@ class Draft:
 
     def write_parquet(self, name: str, rows: DataFrame, *partition_by: str) -> DataFrame:
         """Write a table and return it as read back, for use until it is published."""
-        place = self.folder / name
-        rows.write.partitionBy(*partition_by).parquet(place.path)
-        return place.read_parquet(rows.schema)
+        return write_parquet(self.folder / name, rows, *partition_by)
 
     def write_csv(self, name: str, rows: DataFrame, *partition_by: str) -> None:
         """Write CSV parts with headers. Padding is kept, and sorted rows stay in part order."""
@@ -70,22 +78,36 @@ class Draft:
     def publish(self, name: str, target: str | None = None) -> Location:
         """Move a result into the output folder, replacing any earlier result of that name.
 
-        The earlier result is kept under ``_replaced``, for the operator to restore or expire.
+        The earlier result is kept under ``_replaced``, for the operator to restore or expire. It is
+        put back if the new one cannot be moved in.
         """
         target = target or name
-        place = self.output / target
-        if place.exists():
-            place.move_to(self._archive / target)
-        (self.folder / name).move_to(place)
+        place, earlier = self.output / target, self._archive / target
+        try:
+            if place.exists():
+                place.move_to(earlier)
+            (self.folder / name).move_to(place)
+        finally:
+            if not place.exists() and earlier.exists():
+                earlier.move_to(place)
         return place
 
+    def publish_parts(self, name: str, target: str) -> Location:
+        """Publish each subfolder of a result, leaving the other subfolders of the target alone."""
+        if not (self.output / target).exists():
+            return self.publish(name, target)
+        parts = [part.name for part in (self.folder / name).folders()]
+        with ThreadPoolExecutor(RENAMES_AT_ONCE) as pool:
+            list(pool.map(lambda part: self.publish(f"{name}/{part}", f"{target}/{part}"), parts))
+        return self.output / target
+
 
 @contextmanager
 def draft(spark: SparkSession, output_folder: str) -> Iterator[Draft]:
     """Start a draft for the output folder. What is unpublished when the block ends is discarded."""
     output = Location(spark, output_folder)
     started = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%SZ")
-    with (output / STAGING).temporary_folder(started) as folder:
+    with scratch_scope(output / STAGING, started) as folder:
         yield Draft(folder, output)
 
 

@@ -6,23 +6,37 @@ changes go to new folders, and one small file, written last, lists the folders t
     <store>/<table>/write=<id>[/<column>=<value>]/part-*.parquet
     <store>/commits/<version>.json
 
+Jobs append mergeable partial rows and combine them on reading, so a delivery costs what it brings.
 A store takes one writer at a time and any number of readers.
 """
 
 import copy
 import json
+import math
+import time
 import uuid
+from collections import defaultdict
 from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from trafficlens.execution import materialize, observed
-from trafficlens.filesystem import Location, escape_glob
+from trafficlens.execution import observed, scratch_scope
+from trafficlens.filesystem import Location, OwnFolder, escape_glob
 
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# So many writes of about one size are folded into one, unless they have more rows than this.
+FOLD_WRITES = 8
+SETTLED_ROWS = 100_000_000
+
+# How long readers get to finish with a folder that was folded away.
+GRACE_SECONDS = 3600
+
+# The folders that this run has written, each with its write and the time when it was last in use.
+_written_here: dict[str, dict[str, tuple[OwnFolder, float]]] = defaultdict(dict)
+
+Step = Callable[[DataFrame], DataFrame]
 
 
 class TableStore:
@@ -32,7 +46,7 @@ class TableStore:
         self.spark = spark
         self.root = Location(spark, folder)
         commits = (self.root / "commits").entries()
-        self._state = {"version": 0, "batch_id": -1, "tables": {}}
+        self._state = {"version": 0, "batch_id": -1, "rows_written": 0, "tables": {}}
         if commits:
             self._state = json.loads(Location(spark, commits[-1].path).read_text())
 
@@ -46,122 +60,134 @@ class TableStore:
         """The last streaming batch that was committed, or -1."""
         return self._state["batch_id"]
 
+    @property
+    def rows_written(self) -> int:
+        """The rows of all commits so far, rewritten ones included."""
+        return self._state["rows_written"]
+
     def __contains__(self, table: str) -> bool:
         return table in self._state["tables"]
 
+    def folders(self, table: str) -> list[str]:
+        """The folders that make up a table: one for each write and first partition value."""
+        return list(self._state["tables"][table]["folders"])
+
     def read(self, table: str, like: DataFrame | None = None) -> DataFrame:
         """A table. One that does not exist yet is empty and shaped ``like`` these rows, if given."""
-        if table not in self:
-            if like is None:
-                raise FileNotFoundError(f"{self.root} holds no table {table}")
-            return self.spark.read.schema(like.schema).parquet()
-        entry, base = self._state["tables"][table], self.root / table
-        schema = StructType.fromJson(entry["schema"])
-        folders = [escape_glob(f"{base}/{folder}") for folder in entry["folders"]]
+        if table in self:
+            return self.read_folders(table, self.folders(table))
+        if like is None:
+            raise FileNotFoundError(f"{self.root} holds no table {table}")
+        return self.spark.read.schema(like.schema).parquet()
+
+    def read_folders(self, table: str, folders: Collection[str]) -> DataFrame:
+        """The rows in some of a table's :meth:`folders`."""
+        schema, base = StructType.fromJson(self._state["tables"][table]["schema"]), self.root / table
         reader = self.spark.read.schema(schema).option("basePath", base.path)
-        return reader.parquet(*folders).select(*schema.names)
+        return reader.parquet(*(escape_glob(f"{base}/{name}") for name in folders)).select(*schema.names)
 
-    def compact(self, table: str) -> None:
-        """Rewrite a table that many small appends have built up into few large files."""
-        partition_by = self._state["tables"][table]["partition_by"]
-        rows = self.read(table).hint("rebalance", *filter(None, [partition_by]))
+    def compact(self, table: str, combine: Step | None = None) -> None:
+        """Rewrite a whole table into few large files."""
         with self.change() as change:
-            change.replace(table, rows, partition_by)
+            change.rewrite(table, self.folders(table), combine)
 
     def unused_folders(self) -> list[str]:
         """Folders that were superseded or never committed, for the operator's retention job."""
-        unused = []
-        for table, entry in self._state["tables"].items():
-            base = self.root / table
-            live = {f"{base}/{folder}" for folder in entry["folders"]}
-            for write in base.entries():
-                parts = [part.path for part in Location(self.spark, write.path).folders()]
-                unused += [path for path in parts or [write.path] if path not in live]
+        unused, live = [], self._live_paths()
+        for write in (one for table in self._state["tables"] for one in (self.root / table).entries()):
+            parts = [part.path for part in Location(self.spark, write.path).folders()]
+            unused += [path for path in parts or [write.path] if path not in live]
         return unused
 
+    def free_own_folders(self, grace_seconds: float = GRACE_SECONDS) -> None:
+        """Remove the unused folders that this run itself wrote. Those of other runs are left alone."""
+        written, live, now = _written_here[self.root.path], self._live_paths(), time.monotonic()
+        for path, (write, last_used) in list(written.items()):
+            last_used = math.inf if path in live else min(last_used, now)
+            written[path] = write, last_used
+            if now - last_used >= grace_seconds:
+                write.remove(write.relative(path))
+                del written[path]
+
     @contextmanager
     def change(self, batch_id: int | None = None) -> Iterator["Change"]:
-        """Collect writes, which become visible together if the block ends without an error."""
-        with (self.root / "_staging").temporary_folder("change") as workspace:
-            tables = copy.deepcopy(self._state["tables"])
-            yield Change(self, tables, workspace)
-            state = {
-                "version": self.version + 1,
-                "batch_id": self.batch_id if batch_id is None else batch_id,
-                "tables": tables,
-            }
+        """Collect writes, which become visible together if the block ends without an error.
+
+        Scratch tables that are made within the block go with it.
+        """
+        with scratch_scope(self.root / "_staging", "change") as workspace:
+            state = copy.deepcopy(self._state)
+            yield Change(self, state)
+            state.update(version=self.version + 1, batch_id=self.batch_id if batch_id is None else batch_id)
             commit = workspace / "commit.json"
             commit.create_text(json.dumps(state))
             commit.move_to(self.root / f"commits/{state['version']:012d}.json")
             self._state = state
+        self.free_own_folders()
+
+    def _live_paths(self) -> set[str]:
+        return {f"{self.root}/{table}/{name}" for table in self._state["tables"] for name in self.folders(table)}
 
 
 class Change:
     """The writes of one commit. Until it ends, ``store`` goes on showing the tables as they were."""
 
-    def __init__(self, store: TableStore, tables: dict, workspace: Location):
+    def __init__(self, store: TableStore, state: dict):
         self.store = store
-        self._tables = tables
-        self._workspace = workspace
+        self._state, self._tables = state, state["tables"]
 
-    def stage(self, rows: DataFrame) -> DataFrame:
-        """Compute rows once for several uses within this change."""
-        return materialize(rows, (self._workspace / uuid.uuid4().hex).path)
-
-    def stage_by(self, rows: DataFrame, partition: Column) -> tuple[DataFrame, list]:
-        """Stage rows and learn their distinct dates or weeks, whose number the calendar bounds."""
-        rows, seen = observed(rows, values=F.collect_set(F.struct(partition)))
-        return self.stage(rows), [value for (value,) in seen.get["values"]]
-
-    def append(self, table: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+    def append(self, table: str, rows: DataFrame, *partition_by: str) -> DataFrame:
         """Add rows to a table and return them as they were written."""
         name = f"write={self.store.version + 1}-{uuid.uuid4().hex}"
-        place = self.store.root / f"{table}/{name}"
-        rows.write.parquet(place.path, partitionBy=partition_by)
+        place = OwnFolder(self.store.root / f"{table}/{name}")
+        counted, seen = observed(rows, rows=F.count("*"))
+        counted.write.mode("append").partitionBy(*partition_by).parquet(place.path)
         folders = [f"{name}/{part.name}" for part in place.folders()] if partition_by else [name]
-        entry = self._tables.setdefault(table, {"folders": []})
+        for folder in folders or [name]:
+            _written_here[self.store.root.path][f"{self.store.root}/{table}/{folder}"] = place, math.inf
+
+        entry = self._tables.setdefault(table, {"folders": [], "rows": {}})
         entry.update(schema=rows.schema.jsonValue(), partition_by=partition_by)
-        entry["folders"] += folders
-        return place.read_parquet(rows.schema)
+        if count := seen.get["rows"]:
+            entry["folders"] += folders
+            entry["rows"][name] = count
+            self._state["rows_written"] += count
+        return place.read_parquet(rows.schema).select(*rows.columns)
 
-    def replace(self, table: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+    def accumulate(self, table: str, rows: DataFrame, *partition_by: str, combine: Step | None = None) -> DataFrame:
+        """Append, after folding earlier writes of one size class together if there are enough.
+
+        ``combine`` merges partial rows as they are folded. A row is thus rewritten only
+        logarithmically often, and as few writes stay unfolded.
+        """
+        classes = defaultdict(set)
+        for name, count in self._tables.get(table, {}).get("rows", {}).items():
+            if count < SETTLED_ROWS:
+                classes[int(math.log(count, FOLD_WRITES))].add(name)
+        for writes in (names for names in classes.values() if len(names) >= FOLD_WRITES):
+            due = [name for name in self.store.folders(table) if name.partition("/")[0] in writes]
+            self.rewrite(table, due, combine)
+        return self.append(table, rows, *partition_by)
+
+    def replace(self, table: str, rows: DataFrame, *partition_by: str) -> DataFrame:
         """Make these rows the whole table and return them as they were written."""
         self._tables.pop(table, None)
-        return self.append(table, rows, partition_by)
-
-    def replace_partitions(
-        self, table: str, rows: DataFrame, partition_by: str, values: Collection
-    ) -> DataFrame:
-        """Let the rows take the place of the partitions with these dates or weeks."""
-        names = tuple(f"/{partition_by}={_NULL_PARTITION if v is None else v}" for v in values)
-        if entry := self._tables.get(table):
-            entry["folders"] = [name for name in entry["folders"] if not name.endswith(names)]
-        return self.append(table, rows, partition_by)
-
-    def merge(
-        self,
-        table: str,
-        rows: DataFrame,
-        partition_by: str,
-        combine: Callable[[DataFrame], DataFrame],
-    ) -> DataFrame:
-        """Upsert into a table that is partitioned by date or week; returns the rewritten rows.
-
-        ``combine`` reduces the union of stored and new rows to one row per key. Partitions that get
-        no new row are neither read nor written.
-        """
-        new, touched = self.stage_by(rows, F.col(partition_by))
-        stored = in_partitions(self.store.read(table, like=new), partition_by, touched)
-        merged = combine(stored.select(*new.columns).unionByName(new))
-        return self.replace_partitions(table, merged, partition_by, touched)
-
-
-def partition_values(rows: DataFrame, column: str) -> list:
-    """The distinct dates or weeks in a column; the calendar bounds their number."""
-    return [value for (value,) in rows.select(column).distinct().collect()]
-
-
-def in_partitions(rows: DataFrame, column: str, values: Collection) -> DataFrame:
-    """The rows of these partitions, of which one may be null."""
-    listed = rows[column].isin([value for value in values if value is not None])
-    return rows.where(listed | rows[column].isNull() if None in values else listed)
+        return self.append(table, rows, *partition_by)
+
+    def rewrite(self, table: str, folders: Collection[str], step: Step | None = None) -> None:
+        """Replace some committed folders by few large files with what ``step`` makes of their rows."""
+        rows, partition_by = self.store.read_folders(table, folders), self._tables[table]["partition_by"]
+        self.drop(table, folders)
+        self.append(table, (step(rows) if step else rows).hint("rebalance", *partition_by), *partition_by)
+
+    def drop(self, table: str, folders: Collection[str]) -> None:
+        """Take these folders out of a table."""
+        entry, dropped = self._tables[table], set(folders)
+        entry["folders"] = [name for name in entry["folders"] if name not in dropped]
+        writes = {name.partition("/")[0] for name in entry["folders"]}
+        entry["rows"] = {name: count for name, count in entry["rows"].items() if name in writes}
+
+    def new_folders(self, table: str) -> list[str]:
+        """The folders that this change has added to a table."""
+        prefix = f"write={self.store.version + 1}-"
+        return [name for name in self._tables[table]["folders"] if name.startswith(prefix)]

@@ -1,45 +1,46 @@
 """Tables that other tools export: the network-owner file, abuse lists and per-address tables."""
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType
 
+from trafficlens.execution import materialize_with
 from trafficlens.filesystem import Location, escape_glob
-from trafficlens.functions.csv_text import ends_inside_quotes
 from trafficlens.functions.text import column_named
-from trafficlens.sources.files import SMALL_FILE_BYTES
+from trafficlens.sources.files import SMALL_FILE_BYTES, FileSet, find_files
+from trafficlens.sources.listing import as_strings
+from trafficlens.sources.summaries import read_csv_records
 
 OWNER_COLUMNS = ("network", "autonomous_system_number", "autonomous_system_organization")
-
-# With enforceSchema off, a folder of CSV files whose headers disagree fails instead of mixing up.
-_READ_OPTIONS = {
-    "csv": {"header": True, "escape": '"', "enforceSchema": False},
-    "json": {"primitivesAsString": True, "mode": "FAILFAST"},
-    "parquet": {},
-}
-FORMATS = tuple(_READ_OPTIONS)
+FORMATS = ("csv", "json", "parquet")
 
 
-def read_as_text(spark: SparkSession, path: str, file_format: str = "csv", **options) -> DataFrame:
-    """A CSV, JSON Lines or Parquet file or folder with every column as text.
+def read_as_text(
+    spark: SparkSession, path: str, file_format: str = "csv", small_file_bytes: int = SMALL_FILE_BYTES
+) -> DataFrame:
+    """A CSV, JSON Lines or Parquet file of any name, or a folder of parts, with every column as text.
 
-    ``options`` go to Spark's reader. A quoted CSV cell may span lines.
+    A quoted CSV cell may span lines, and an empty one is null.
     """
     if file_format not in FORMATS:
         raise ValueError(f"unknown format {file_format!r}; choose from {FORMATS}")
-    location = Location(spark, path)
-    if not location.exists():
+    entry = Location(spark, path).entry()
+    if entry is None:
         raise FileNotFoundError(f"{path} does not exist")
+    if file_format == "parquet" and (entry.is_folder or not entry.name.startswith(("_", "."))):
+        return _as_text(spark.read.parquet(escape_glob(entry.path)))
+
+    files = find_files(spark, path)
+    if entry.is_folder:
+        files = files.where(~F.col("file_path").rlike("(?<![^/])[_.]"))
     if file_format == "csv":
-        options["multiLine"] = not _gains_from_splitting(location)
-    reader = spark.read.format(file_format).options(**_READ_OPTIONS[file_format] | options)
-    table = reader.load(escape_glob(location.path))
-    cells = []
-    for field in table.schema:
-        cell = column_named(field.name)
-        nested = isinstance(field.dataType, (ArrayType, MapType, StructType))
-        cells.append((F.to_json(cell) if nested else cell.cast("string")).alias(field.name))
-    return table.select(*cells)
+        return _read_csv(files, small_file_bytes)
+    if file_format == "parquet":
+        return _as_text(files.parquet_rows().drop("file_path"))
+    reader = spark.read.options(primitivesAsString=True, mode="FAILFAST")
+    return _as_text(DataFrame(reader._jreader.json(as_strings(files.lines().select("line_text"))), spark))
 
 
 def read_owner_blocks(spark: SparkSession, path: str) -> DataFrame:
@@ -50,9 +51,23 @@ def read_owner_blocks(spark: SparkSession, path: str) -> DataFrame:
     return table.select(*OWNER_COLUMNS)
 
 
-def _gains_from_splitting(location: Location) -> bool:
-    """True if a CSV file is large and no cell spans lines, so that many tasks can share it."""
-    if all(entry.size <= SMALL_FILE_BYTES for entry in location.entries()):
-        return False
-    lines = location.spark.read.text(escape_glob(location.path))
-    return lines.where(ends_inside_quotes(F.col("value"))).count() == 0
+def _read_csv(files: FileSet, small_file_bytes: int) -> DataFrame:
+    """Parts must agree on their header. A name that is empty or repeated gets its position added."""
+    records = read_csv_records(files, small_file_bytes).where(F.col("header") != F.array(F.lit("")))
+    records, seen = materialize_with(records, first=F.to_json(F.min("header")), last=F.to_json(F.max("header")))
+    header, other = (json.loads(seen[name] or "[]") for name in ("first", "last"))
+    if header != other:
+        raise ValueError(f"the parts in {files.base} have different headers: {header} and {other}")
+    lowered = [name.lower() for name in header]
+    names = (name if name and lowered.count(name.lower()) == 1 else f"{name or '_c'}{at}" for at, name in enumerate(header))
+    cells = (F.nullif(F.get("cells", at), F.lit("")).alias(name) for at, name in enumerate(names))
+    return records.where(F.isnotnull("cells")).select(*cells)
+
+
+def _as_text(table: DataFrame) -> DataFrame:
+    cells = []
+    for field in table.schema:
+        cell = column_named(field.name)
+        nested = isinstance(field.dataType, (ArrayType, MapType, StructType))
+        cells.append((F.to_json(cell) if nested else cell.cast("string")).alias(field.name))
+    return table.select(*cells)

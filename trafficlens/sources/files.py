@@ -1,49 +1,61 @@
-"""Finding text files and reading them together with their relative paths."""
+"""Finding files and reading them together with their relative paths.
+
+The same bytes give the same rows, whatever a file's size and company. A file is decompressed if both
+its extension and its first bytes say so; otherwise it is taken as it is. Text is UTF-8, less a
+leading byte-order mark and any bytes that are not well-formed.
+"""
 
 from __future__ import annotations
 
-import io
 import os
 import re
-from collections.abc import Iterator, Sequence
-from contextlib import AbstractContextManager
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import partial, reduce
 
-import pyarrow as pa
-import pyarrow.fs
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
-from trafficlens.execution import session_settings
-from trafficlens.filesystem import Location, escape_glob
-from trafficlens.functions.filenames import percent_decode
-from trafficlens.sources.listing import FEW_FILES, Search, list_files, listing_of
+from trafficlens.execution import materialize_with
+from trafficlens.filesystem import Location
+from trafficlens.functions.text import drop_byte_order_mark, drop_invalid_bytes, split_lines
+from trafficlens.sources import listing as listings
+from trafficlens.sources import opener
+from trafficlens.sources.listing import Search, relative_path
 
 # A file up to this size is not worth splitting, and its text fits in one row.
 SMALL_FILE_BYTES = 8 * 1024 * 1024
 
-_NAMES_SPARK_SKIPS = r"(?<![^/])[_.][^/]*\z|:[^/]*\z|\._COPYING_\z"
-_CHARACTERS_PER_BATCH = 4_000_000
+_GLOB_PARTS = {"**/": "(?:.*/)?", "*": "[^/]*", "?": "[^/]"}
 
 
 @dataclass(frozen=True)
 class FileSet:
-    """Files below ``base``. The ``listing`` has a row for each, and ``at_most`` that many."""
+    """Files below ``base``, with a row of ``file_path``, ``size`` and ``needs_opener`` for each.
+
+    No file exceeds ``largest``, and none needs the opener unless ``uses_opener``. While the set has
+    all ``indexed`` files of its ``search``, Spark is given the folders and not the names.
+    """
 
     base: Location
     listing: DataFrame
-    at_most: int
-
-    @classmethod
-    def of(cls, base: Location, files: Sequence[tuple[str, int]]) -> FileSet:
-        """The files with these relative paths and sizes."""
-        return cls(base, listing_of(base.spark, files), len(files))
+    largest: int
+    uses_opener: bool
+    search: Search | None = None
+    indexed: int = 0
 
     @classmethod
     def listed(cls, base: Location, listing: DataFrame) -> FileSet:
-        """The files of a listing that can be read again."""
-        count = listing.count()
-        return cls.of(base, listing.collect()) if count <= FEW_FILES else cls(base, listing, count)
+        """The files of a listing. It is stored, and names that promise compression are checked."""
+        refused = listings.has_passed_over_name() | F.col("file_path").rlike(r":[^/]*\z")
+        packed = opener.has_codec_name()
+        facts = {"largest": F.max("size"), "opener": F.bool_or("needs_opener"), "packed": F.bool_or(packed)}
+        listing, seen = materialize_with(listing.withColumn("needs_opener", refused), **facts)
+        if seen["packed"]:
+            checked = opener.with_misnamed(base, listing.where(packed))
+            checked = checked.select("file_path", "size", refused | F.col("misnamed"))
+            listing, seen = materialize_with(listing.where(~packed).union(checked), **facts)
+        return cls(base, listing, seen["largest"] or 0, bool(seen["opener"]))
 
     def is_empty(self) -> bool:
         return self.listing.isEmpty()
@@ -52,9 +64,10 @@ class FileSet:
         """The files whose ``file_path`` and ``size`` meet the condition."""
         return replace(self, listing=self.listing.where(condition))
 
-    def without(self, paths: DataFrame) -> FileSet:
-        """The files whose ``file_path`` does not occur in these rows."""
-        return replace(self, listing=self.listing.join(paths, "file_path", "left_anti"))
+    def without(self, known: DataFrame, name: Column) -> FileSet:
+        """The files whose ``name`` is no ``file_path`` of the known rows."""
+        names = known.select(F.col("file_path").alias("known"))
+        return replace(self, listing=self.listing.join(names, name == F.col("known"), "left_anti"))
 
     def outside(self, *folders: Location) -> FileSet:
         """The files that lie in none of these folders."""
@@ -63,106 +76,100 @@ class FileSet:
             files = files.where(~path.startswith(folder.prefix))
         return files
 
-    def lines(self) -> DataFrame:
+    def lines(self, separator: str | None = None) -> DataFrame:
         """``file_path``, ``split_start`` and ``line_text``; a large file is read by many tasks.
 
-        LF, CRLF and a lone CR each end a line. Lines of one split come in file order.
+        Without a ``separator``, LF, CRLF and a lone CR each end a line. Lines of one split come in
+        file order.
         """
-        return self._read(whole=False).withColumnRenamed("text", "line_text")
-
-    def texts(self) -> DataFrame:
-        """``file_path`` and the whole ``file_text``, for empty files too."""
-        empty = self.listing.where(F.col("size") == 0).select("file_path", F.lit(""))
-        return self._read(whole=True).drop("split_start").union(empty).toDF("file_path", "file_text")
-
-    def scan(self, file_format: str, **options) -> DataFrame:
-        """The files as one of Spark's sources reads them, with ``file_path`` and ``split_start``."""
-        spark = self.base.spark
-        paths = [escape_glob(self.base.prefix + row.file_path) for row in self.listing.collect()]
-        with listing_tasks_per_core(spark):
-            rows = spark.read.load(paths, file_format, recursiveFileLookup=True, **options)
+        reader, value = self.base.spark.read.format("text"), F.col("value")
+        lines = self._scan(reader.option("lineSep", separator) if separator else reader)
+        if self.uses_opener:
+            blocks = opener.read_blocks(self.base, opener.byte_ranges(self._opened))
+            text = F.when(F.col("split_start") == 0, drop_byte_order_mark(value)).otherwise(value)
+            lines = lines.unionByName(blocks.withColumn("value", F.explode(split_lines(text, separator))))
+        return lines.select("file_path", "split_start", drop_invalid_bytes(value).alias("line_text"))
+
+    def raw_texts(self) -> DataFrame:
+        """``file_path`` and the whole ``file_text`` before any repair, for empty files too."""
+        texts = self._scan(self.base.spark.read.format("text").option("wholetext", True))
+        if self.uses_opener:
+            borders = {"split_start": F.lit(0), "split_end": F.col("size")}
+            ranges = self._opened.where("size > 0").withColumns(borders)
+            texts = texts.unionByName(opener.read_blocks(self.base, ranges, whole=True))
+        empty = self.listing.where("size = 0").select("file_path", F.lit(""))
+        return texts.select("file_path", F.col("value").alias("file_text")).union(empty)
+
+    def parquet_rows(self) -> DataFrame:
+        """``file_path`` and all columns that any of the files has; there must be a file."""
+        parts = []
+        if not (self.uses_opener and self.where(~F.col("needs_opener")).is_empty()):
+            reader = self.base.spark.read.format("parquet").option("mergeSchema", True)
+            parts.append(self._scan(reader).drop("split_start"))
+        if self.uses_opener and (schema := opener.parquet_schema(self.base, self._opened)):
+            parts.append(opener.read_row_groups(self.base, opener.byte_ranges(self._opened), schema))
+        return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+
+    @property
+    def _opened(self) -> DataFrame:
+        return self.listing.where("needs_opener")
+
+    def _scan(self, reader: DataFrameReader) -> DataFrame:
+        spark, paths = self.base.spark, listings.full_paths(self.base, self.listing.where("NOT needs_opener"))
+        with listings.listing_tasks_per_core(spark):
+            if self.search and len(paths) == self.indexed:
+                rows = self.search.load(reader)
+            else:
+                rows = DataFrame(reader.option("recursiveFileLookup", True)._jreader.load(paths), spark)
         start = F.col("_metadata.file_block_start")
         return rows.withColumns({"file_path": relative_path(self.base), "split_start": start})
 
-    def _read(self, whole: bool) -> DataFrame:
-        """Spark's text source reads the files, except for two kinds that tasks open themselves.
-
-        One has names that the source refuses. The other is small files in great number: planning a
-        scan takes every name through one machine, which costs more than reading such a file.
-        """
-        filled = self.where(F.col("size") > 0)
-        unsuited = F.col("file_path").rlike(_NAMES_SPARK_SKIPS)
-        if self.at_most > FEW_FILES:
-            unsuited |= F.col("size") <= SMALL_FILE_BYTES
-        scanned = filled.where(~unsuited).scan("text", wholetext=whole)
-        text = drop_invalid_bytes(F.col("value")).alias("text")
-        pieces, rest = scanned.select("file_path", "split_start", text), filled.where(unsuited)
-        return pieces if rest.is_empty() else pieces.union(rest._read_in_tasks(whole))
-
-    def _read_in_tasks(self, whole: bool) -> DataFrame:
-        uri = self.base.arrow_uri
-
-        def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            system, folder = pyarrow.fs.FileSystem.from_uri(uri)
-            for name in (name for batch in batches for name in batch["file_path"].to_pylist()):
-                stream = system.open_input_stream(f"{folder}/{name}")
-                with io.TextIOWrapper(stream, "utf-8-sig", "ignore", newline="") as file:
-                    while lines := file.readlines(-1 if whole else _CHARACTERS_PER_BATCH):
-                        texts = ["".join(lines)] if whole else [x.rstrip("\r\n") for x in lines]
-                        columns = [[name] * len(texts), [0] * len(texts), texts]
-                        yield pa.record_batch(columns, ["file_path", "split_start", "text"])
-
-        tasks = max(self.base.spark.sparkContext.defaultParallelism, self.at_most // FEW_FILES)
-        dealt = self.listing.repartition(tasks, "file_path")
-        return dealt.mapInArrow(read, "file_path string, split_start bigint, text string")
-
 
 def find_files(
     spark: SparkSession, sources: str | Sequence[str], pattern: str = "*", recursive: bool = True
 ) -> FileSet:
-    """List the files of one or more sources; fails if a source matches nothing.
+    """List the files of one or more sources, each once; fails if a source matches nothing.
 
     A source is a file, a folder or a glob, in which ``/**/`` may precede the file name. Folders are
     searched for names that match ``pattern``. Paths are relative to the deepest folder that all
     sources share ahead of any wildcard.
     """
     sources = [sources] if isinstance(sources, (str, os.PathLike)) else sources
-    files, searches, fixed_parts = [], [], []
-    for source in map(str, sources):
-        top, any_depth, name_pattern = source.partition("/**/")
-        location = Location(spark, top)
-        literal = location.entry()
-        matches = [literal] if literal else location.matches()
-        if not matches:
-            raise FileNotFoundError(f"nothing matches {source}")
-        for match in matches:
-            if match.is_folder:
-                deep = recursive or bool(any_depth)
-                searches.append(Search(match.path, name_pattern or pattern, deep))
-            elif not any_depth:
-                files.append(match)
-        if literal:
-            fixed_parts.append(location.prefix if literal.is_folder else location.path)
+    in_folder = _glob_pattern(f"/**/{pattern}" if recursive else f"/{pattern}")
+    starts, wanted = set(), []
+    for location in (Location(spark, source) for source in sources):
+        if entry := location.entry():
+            starts.add(location.prefix if entry.is_folder else location.path)
+            wanted.append(re.escape(location.path.rstrip("/")) + in_folder * entry.is_folder)
+        elif Location(spark, location.path.partition("/**/")[0]).has_matches():
+            starts.add(re.match(r"[^*?\[{]*/", location.path)[0])
+            wanted.append(f"{_glob_pattern(location.path)}(?:{in_folder})?")
         else:
-            fixed_parts.append(re.split(r"[*?\[{]", location.path)[0])
-    base = Location(spark, os.path.commonprefix(fixed_parts).rpartition("/")[0] + "/")
-    return FileSet(base, *list_files(base, files, searches))
-
-
-def listing_tasks_per_core(spark: SparkSession) -> AbstractContextManager:
-    """Within the block, Spark looks many paths up with one task per core, not one per path."""
-    cores = spark.sparkContext.defaultParallelism
-    return session_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores})
-
-
-def relative_path(base: Location) -> Column:
-    """The path of a file scan's current file, relative to ``base`` and spelled as on disk."""
-    # This runs for every line, and bytes are cut much faster than characters.
-    full = percent_decode(F.col("_metadata.file_path")).cast("binary")
-    return F.substr(full, F.lit(len(base.prefix.encode()) + 1)).cast("string")
-
-
-def drop_invalid_bytes(text: Column) -> Column:
-    """The text without the bytes that belong to no well-formed UTF-8 sequence."""
-    repaired = F.replace(F.make_valid_utf8(text), F.lit("\N{REPLACEMENT CHARACTER}"))
-    return F.when(F.is_valid_utf8(text), text).otherwise(repaired)
+            raise FileNotFoundError(f"nothing matches {location}")
+    base = Location(spark, os.path.commonprefix(list(starts)).rpartition("/")[0] + "/")
+
+    unseen, roots = set(), set(starts)
+    for start in starts:
+        files, folders = listings.passed_over(Location(spark, start))
+        unseen.update(files)
+        roots.update(folders)
+    only_folders = all(path.endswith(in_folder) for path in wanted)
+    search = Search(sorted(roots - {file.path for file in unseen}), pattern if only_folders else "*")
+    listing, indexed = listings.indexed_files(base, search)
+    if unseen:
+        listing = listing.union(listings.listing_of(base, sorted(unseen)))
+    matches = F.concat(F.lit(base.prefix), "file_path").rlike(rf"(?s)\A(?:{'|'.join(wanted)})\z")
+    return replace(FileSet.listed(base, listing.where(matches)), search=search, indexed=indexed)
+
+
+def _glob_pattern(glob: str) -> str:
+    """A regular expression for the paths that the glob matches."""
+
+    def translate(part: re.Match) -> str:
+        if part["choices"] is not None:
+            return f"(?:{'|'.join(map(_glob_pattern, part['choices'].split(',')))})"
+        if part["set"]:
+            return f"[{re.sub('^!', '^', part['set'])}]"
+        return _GLOB_PARTS.get(part[0]) or re.escape(part[0][-1])
+
+    return re.sub(r"(?s)\*\*/|\{(?P<choices>[^{}]*)\}|\[(?P<set>[^\]]+)\]|\\?.", translate, glob)

@@ -1,90 +1,108 @@
-"""The files below some folders, as a table of ``file_path`` and ``size``.
+"""Spark's own listing of folders as a table, completed by the names that it passes over.
 
-Spark's own listing passes over empty files and over names that start with an underscore or a dot,
-whereas these jobs have to account for every file. As a table, a listing can also be joined with the
-record of what has been loaded before.
+A listing has a row of ``file_path`` and ``size`` for each file. As a table, it can be joined with
+the record of what has been loaded before. Ordinary names never leave the JVM.
 """
 
-import fnmatch
 import re
-from collections import deque
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import pyarrow as pa
-import pyarrow.fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
-from trafficlens.execution import materialize_with
-from trafficlens.filesystem import Entry, Location
+from trafficlens.execution import session_settings
+from trafficlens.filesystem import GLOB_CHARACTERS, Entry, Location, escape_glob
+from trafficlens.functions.filenames import percent_decode
 
-# What a folder tree holds beyond this many entries is listed by the executors.
-FEW_FILES = 1000
+ROOT_RECORD = "_input_root"
 
-# What Spark and Hadoop write beside data files.
-_BOOKKEEPING = re.compile(r"(?<![^/])(?:_SUCCESS|_temporary|_spark_metadata|\.[^/]*\.crc)(?![^/])")
+# The names that Spark's file sources leave out.
+_PASSED_OVER_FILE = r"(?<![^/])(?:_[^/=]*|\.[^/]*)$"
+_PASSED_OVER_FOLDER = r"(?<![^/])(?:_(?!metadata|common_metadata)[^/=]*|\.[^/]*)$"
 
-_LISTING = pa.schema({"file_path": pa.string(), "size": pa.int64()})
+# What Spark, Hadoop and these jobs write beside data files.
+_BOOKKEEPING = rf"(?<![^/])(?:_SUCCESS|_temporary|_spark_metadata|{ROOT_RECORD}|\.[^/]*\.crc)(?![^/])"
 
 
 class Search(NamedTuple):
-    """A folder and which of its files are wanted."""
-
-    folder: str
-    pattern: str
-    recursive: bool
-
-
-def listing_of(spark: SparkSession, files: Iterable[tuple[str, int]]) -> DataFrame:
-    """The listing of files whose relative paths and sizes are known."""
-    rows = [{"file_path": path, "size": size} for path, size in files]
-    return spark.createDataFrame(pa.Table.from_pylist(rows, _LISTING))
-
-
-def list_files(
-    base: Location, files: Sequence[Entry], searches: Sequence[Search]
-) -> tuple[DataFrame, int]:
-    """The given files and those that the searches find, each once, and their number."""
-    found = {base.relative(file.path): file.size for file in files}
-    waiting, room = deque(searches), FEW_FILES
-    while waiting:
-        entries = Location(base.spark, waiting[0].folder).entries_up_to(room)
-        if entries is None:
-            break
-        search = waiting.popleft()
-        room -= len(entries)
-        for entry in (entry for entry in entries if not _BOOKKEEPING.search(entry.name)):
-            if entry.is_folder and search.recursive:
-                waiting.append(search._replace(folder=entry.path))
-            elif not entry.is_folder and fnmatch.fnmatchcase(entry.name, search.pattern):
-                found[base.relative(entry.path)] = entry.size
-
-    listing = listing_of(base.spark, sorted(found.items()))
-    if not waiting:
-        return listing, len(found)
-    listing = listing.union(_search_in_tasks(base, waiting)).distinct()
-    listing, totals = materialize_with(listing, files=F.count("*"))
-    return listing, totals["files"]
-
-
-def _search_in_tasks(base: Location, searches: Sequence[Search]) -> DataFrame:
-    uri = base.arrow_uri
-
-    def search_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = pyarrow.fs.FileSystem.from_uri(uri)
-        root = f"{root.rstrip('/')}/"
-        for search in (search for batch in batches for search in batch.to_pylist()):
-            below = pyarrow.fs.FileSelector(root + search["folder"], recursive=search["recursive"])
-            files = [
-                {"file_path": info.path.removeprefix(root), "size": info.size}
-                for info in system.get_file_info(below)
-                if info.is_file
-                and fnmatch.fnmatchcase(info.base_name, search["pattern"])
-                and not _BOOKKEEPING.search(info.path.removeprefix(below.base_dir))
-            ]
-            yield pa.RecordBatch.from_pylist(files, _LISTING)
-
-    rows = [search._replace(folder=base.relative(search.folder))._asdict() for search in searches]
-    folders = base.spark.createDataFrame(pa.Table.from_pylist(rows))
-    return folders.mapInArrow(search_all, "file_path string, size bigint")
+    """Files and folders, and the glob that the names of the files in them must match."""
+
+    roots: Sequence[str]
+    name_glob: str = "*"
+
+    def load(self, reader: DataFrameReader) -> DataFrame:
+        roots = [escape_glob(root) for root in self.roots]
+        return reader.load(roots, recursiveFileLookup=True, pathGlobFilter=self.name_glob)
+
+
+def indexed_files(base: Location, search: Search) -> tuple[DataFrame, int]:
+    """The listing of what Spark finds, and its length. Empty files give no row, but are indexed."""
+    spark = base.spark
+    with listing_tasks_per_core(spark):
+        scan = search.load(spark.read.format("binaryFile"))
+    uris = scan._jdf.inputFiles()
+    wrapped = getattr(spark._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(uris)
+    names = spark._jsparkSession.createDataset(wrapped, _strings(spark))
+    uri = F.regexp_replace("value", ":///", ":/")
+    every = DataFrame(names.toDF(), spark).select(relative_path(base, uri), F.lit(0))
+    sizes = scan.select(relative_path(base).alias("file_path"), "length").union(every)
+    listing = sizes.groupBy("file_path").agg(F.max("length").alias("size"))
+    return listing.where(~has_passed_over_name()), len(uris)
+
+
+def passed_over(root: Location) -> tuple[list[Entry], list[str]]:
+    """The files and the folders in or below a root whose names make Spark leave them out.
+
+    Spark does search such a folder if it is given as a root itself.
+    """
+    itself, files, folders = root.entry(), [], []
+    for entry in root.entries_below("[_.]*") if itself.is_folder else [itself]:
+        if re.search(_BOOKKEEPING, root.relative(entry.path)):
+            continue
+        if entry.is_folder and re.search(_PASSED_OVER_FOLDER, entry.name):
+            folders.append(entry.path)
+        elif not entry.is_folder and re.search(_PASSED_OVER_FILE, entry.name):
+            files.append(entry)
+    return files, folders
+
+
+def has_passed_over_name() -> Column:
+    """True if Spark would not read ``file_path`` even when asked for it."""
+    return F.col("file_path").rlike(_PASSED_OVER_FILE)
+
+
+def listing_of(base: Location, files: Sequence[Entry]) -> DataFrame:
+    """The listing of these files."""
+    paths = pa.array([base.relative(file.path) for file in files], pa.string())
+    sizes = pa.array([file.size for file in files], pa.int64())
+    return base.spark.createDataFrame(pa.table({"file_path": paths, "size": sizes}))
+
+
+def full_paths(base: Location, listing: DataFrame):
+    """The paths of a listing as a Java array, which a reader takes without Python seeing them."""
+    path = F.concat(F.lit(base.prefix), "file_path")
+    return as_strings(listing.select(F.regexp_replace(path, GLOB_CHARACTERS, r"\\$0"))).collect()
+
+
+def as_strings(column: DataFrame):
+    """A single text column as a Java ``Dataset<String>``."""
+    return getattr(column._jdf, "as")(_strings(column.sparkSession))
+
+
+def relative_path(base: Location, uri: Column | None = None) -> Column:
+    """A URI, by default that of a scan's current file, relative to ``base`` and spelled as on disk."""
+    # This runs for every line, and bytes are cut much faster than characters.
+    full = percent_decode(F.col("_metadata.file_path") if uri is None else uri).cast("binary")
+    return F.substr(full, F.lit(len(base.prefix.encode()) + 1)).cast("string")
+
+
+def listing_tasks_per_core(spark: SparkSession):
+    """Within the block, Spark looks many paths up with one task per core, not one per path."""
+    cores = spark.sparkContext.defaultParallelism
+    return session_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores})
+
+
+def _strings(spark: SparkSession):
+    return getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()

@@ -2,28 +2,33 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trafficlens.execution import lookup_table, materialize
 from trafficlens.functions.filenames import whole_file_path
+from trafficlens.functions.text import drop_byte_order_mark, drop_invalid_bytes, split_lines
 from trafficlens.sources.files import SMALL_FILE_BYTES, FileSet, find_files
+from trafficlens.sources.naming import Naming
 
 
 def find_logs(spark: SparkSession, paths: str | Sequence[str]) -> FileSet:
     """All files of these files, folders or globs, whatever their extension; fails without any."""
     files = find_files(spark, paths)
-    if files.is_empty():
+    if not files.largest and files.is_empty():
         raise FileNotFoundError(f"no log file in {paths}")
     return files
 
 
-def read_logs(files: FileSet) -> DataFrame:
-    """``log_file`` and ``line_text`` of each line, without bytes that are not UTF-8.
+def read_logs(files: FileSet, naming: Naming | None = None) -> DataFrame:
+    """``log_file`` and ``line_text`` of each line, without bytes that are not UTF-8."""
+    return files.lines().select(log_name(naming), "line_text")
 
-    A log is named by its relative path. It is one file, or a folder ``log_file=<name>`` of parts.
-    """
-    return files.lines().select(whole_file_path(F.col("file_path")).alias("log_file"), "line_text")
+
+def log_name(naming: Naming | None = None) -> Column:
+    """``log_file``: the log that ``file_path`` is or, in a folder ``log_file=<name>``, is a part of."""
+    path = whole_file_path(F.col("file_path"))
+    return (naming.name(path) if naming else path).alias("log_file")
 
 
 def read_numbered_lines(files: FileSet, small_file_bytes: int = SMALL_FILE_BYTES) -> DataFrame:
@@ -32,18 +37,20 @@ def read_numbered_lines(files: FileSet, small_file_bytes: int = SMALL_FILE_BYTES
     A small file is cut up within one row, and a larger one is read in splits.
     """
     is_large = F.col("size") > small_file_bytes
-    lines = F.regexp_extract_all("file_text", F.lit(r"(?!\z)([^\r\n]*)\r?\n?"))
+    lines = split_lines(drop_byte_order_mark(F.col("file_text")))
     numbered = (
         files.where(~is_large)
-        .texts()
+        .raw_texts()
         .select("file_path", F.posexplode(lines).alias("line_no", "line_text"))
         .withColumn("line_no", F.col("line_no").cast("long") + 1)
+        .withColumn("line_text", drop_invalid_bytes(F.col("line_text")))
     )
-    large = files.where(is_large)
-    return numbered if large.is_empty() else numbered.union(number_lines_in_splits(large))
+    if files.largest <= small_file_bytes:
+        return numbered
+    return numbered.union(_number_lines_in_splits(files.where(is_large)))
 
 
-def number_lines_in_splits(files: FileSet) -> DataFrame:
+def _number_lines_in_splits(files: FileSet) -> DataFrame:
     """:func:`read_numbered_lines` for files of any size.
 
     Lines are counted within their split, and each split is told how many lines precede it. So the

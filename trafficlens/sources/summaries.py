@@ -1,54 +1,39 @@
-"""Daily summary files on disk, as the records that ``operators.summary_files`` works on."""
+"""CSV files and daily summaries on disk, as the records of ``operators.csv_records``."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trafficlens.execution import lookup_table
-from trafficlens.functions.csv_text import csv_cells, ends_inside_quotes
-from trafficlens.functions.text import is_blank
-from trafficlens.operators.summary_files import KNOWN_COLUMNS, split_records
+from trafficlens.functions.text import drop_invalid_bytes
+from trafficlens.operators.csv_records import records_of_lines, split_records
+from trafficlens.operators.summary_files import KNOWN_COLUMNS
 from trafficlens.sources.files import SMALL_FILE_BYTES, FileSet
-from trafficlens.sources.logs import number_lines_in_splits
 
 
-def read_summary_records(files: FileSet, small_file_bytes: int = SMALL_FILE_BYTES) -> DataFrame:
+def read_csv_records(files: FileSet, small_file_bytes: int = SMALL_FILE_BYTES) -> DataFrame:
     """Every data record of the files beside its file's header, however many headers there are.
 
-    A file is CSV unless its name ends in ``.parquet``. A small CSV file is cut up within one row,
-    and a larger one is read in splits.
+    A small file is cut up within one row and a larger one is read in splits, to the same effect.
     """
-    is_parquet, is_large = F.col("file_path").endswith(".parquet"), F.col("size") > small_file_bytes
-    records = split_records(files.where(~is_parquet & ~is_large).texts())
-    for kind, read in ((is_parquet, _parquet_records), (~is_parquet & is_large, _large_records)):
-        if not files.where(kind).is_empty():
-            records = records.unionByName(read(files.where(kind)))
-    return records
-
-
-def _large_records(files: FileSet) -> DataFrame:
-    """A line is a record, unless a quoted cell spans lines. Such a file cannot be split."""
-    line = F.col("line_text")
-    lines = number_lines_in_splits(files).where(~is_blank(line))
-    starts = (
-        lines.groupBy("file_path")
-        .agg(F.min("line_no").alias("line_no"), F.bool_or(ends_inside_quotes(line)).alias("spans"))
-        .where(~F.col("spans"))
-    )
-    first_lines = lines.join(lookup_table(starts), ["file_path", "line_no"], "left_semi")
-    headers = first_lines.select("file_path", "line_no", csv_cells(line))
-    headers = lookup_table(headers.toDF("file_path", "header_no", "header"))
-    # With the headers on the left, a filter on path and header is applied once per file.
-    by_line = headers.join(lines, "file_path").select(
-        "file_path",
-        "header",
-        F.when(F.col("line_no") > F.col("header_no"), csv_cells(line)).alias("cells"),
-    )
-    return by_line.unionByName(split_records(files.without(headers).texts()))
+    is_large = F.col("size") > small_file_bytes
+    texts = files.where(~is_large).raw_texts()
+    records = split_records(texts.withColumn("file_text", drop_invalid_bytes(F.col("file_text"))))
+    if files.largest <= small_file_bytes:
+        return records
+    large = files.where(is_large)
+    return records.unionByName(records_of_lines(large.lines("\n"), large.listing))
+
+
+def read_summary_records(files: FileSet, small_file_bytes: int = SMALL_FILE_BYTES) -> DataFrame:
+    """The same for summaries, which are CSV unless their name ends in ``.parquet``."""
+    is_parquet = F.col("file_path").endswith(".parquet")
+    records, tables = read_csv_records(files.where(~is_parquet), small_file_bytes), files.where(is_parquet)
+    return records if tables.is_empty() else records.unionByName(_parquet_records(tables))
 
 
 def _parquet_records(files: FileSet) -> DataFrame:
     """A file is taken to have those columns in which it holds any value."""
-    rows = files.scan("parquet", mergeSchema=True)
+    rows = files.parquet_rows()
     names = [name for name in KNOWN_COLUMNS if name in rows.columns]
     filled = (F.when(F.count(name) > 0, name).otherwise("") for name in names)
     headers = rows.groupBy("file_path").agg(F.concat_ws(",", *filled).alias("_header"))

@@ -1,6 +1,6 @@
 """Structured Streaming jobs.
 
-Every ``start_*`` function takes a stream and a folder, keeps both its progress and its results in
+Every ``start_*`` function takes a feed and a folder, keeps both its progress and its results in
 that folder, and returns the running query. Started again on the same folder, it goes on where it
 stopped. By default it works off what has arrived and ends; pass ``trigger`` to keep it running.
 """

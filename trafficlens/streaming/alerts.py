@@ -1,24 +1,30 @@
-"""Append-only work lists that a stream of parsed requests feeds: rate alerts and lookups to do."""
+"""Append-only work lists that a stream of parsed requests feeds: rate alerts and lookups to do.
+
+What is stored is first cut down to the batch's own addresses, so it is scanned but never shuffled.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from trafficlens.execution import lookup_table
+from trafficlens.execution import lookup_table, observed, side_by_side
 from trafficlens.functions.addresses import is_ipv4
+from trafficlens.functions.requests import request_date
 from trafficlens.operators.owners import exclude_domestic, with_owner
 from trafficlens.operators.reputation import KEY
 from trafficlens.operators.rhythm import FLOOD_RATE
+from trafficlens.operators.traffic import per_minute_hits
 from trafficlens.sinks.store import Change, TableStore
-from trafficlens.streaming.counters import merge_minutes
+from trafficlens.streaming.counters import MINUTES, add_minutes
 from trafficlens.streaming.runner import UNTIL_CAUGHT_UP, Trigger, start_updates
+from trafficlens.streaming.sources import Feed
 
 ALERTS = "alerts"
 QUEUE = "queue"
 
 
 def start_rate_alerts(
-    requests: DataFrame,
+    requests: Feed,
     owners: DataFrame,
     folder: str,
     flood_rate: int = FLOOD_RATE,
@@ -30,12 +36,28 @@ def start_rate_alerts(
     """
 
     def update(batch: DataFrame, change: Change) -> None:
-        keys = ["request_date", "ip"]
-        floods = merge_minutes(batch, change).where(F.col("hits_per_min") >= flood_rate)
-        due = _foreign(floods.select(*keys).distinct(), owners)
-        change.append(ALERTS, due.join(change.store.read(ALERTS, like=due), keys, "left_anti"))
-
-    return start_updates(requests.select("ip", "datetime"), folder, update, trigger)
+        counts = _foreign(per_minute_hits(batch, [request_date()]), owners)
+        counts, seen = observed(counts, dates=F.collect_set("request_date"))
+        new, keys = lookup_table(counts), ["request_date", "ip"]
+        minutes, touched = new.drop("asn", "org"), F.col("request_date").isin(list(seen.get["dates"]))
+
+        earlier = change.store.read(MINUTES, like=minutes).where(touched)
+        floods = (
+            earlier.join(minutes, ["ip", "minute"], "left_semi")
+            .unionByName(new, allowMissingColumns=True)
+            .groupBy(*keys, "minute")
+            .agg(F.sum("hits_per_min").alias("hits"), F.max("asn").alias("asn"), F.max("org").alias("org"))
+            .where(F.col("hits") >= flood_rate)
+        )
+        due = floods.select(*keys, "asn", "org").distinct()
+        raised = change.store.read(ALERTS, like=due).where(touched)
+        side_by_side(
+            batch.sparkSession,
+            lambda: change.accumulate(MINUTES, minutes, "request_date", combine=add_minutes),
+            lambda: change.accumulate(ALERTS, due.join(raised, keys, "left_anti")),
+        )
+
+    return start_updates([requests.select("ip", "datetime")], folder, update, trigger)
 
 
 def read_rate_alerts(spark: SparkSession, folder: str) -> DataFrame:
@@ -44,7 +66,7 @@ def read_rate_alerts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def start_lookup_queue(
-    requests: DataFrame,
+    requests: Feed,
     owners: DataFrame,
     entries: DataFrame,
     folder: str,
@@ -58,12 +80,12 @@ def start_lookup_queue(
 
     def update(batch: DataFrame, change: Change) -> None:
         time = F.coalesce(F.min_by("datetime", "line_id"), F.min("datetime")).alias("datetime")
-        first = batch.groupBy("ip").agg(F.min("line_id").alias("line_id"), time)
-        due = _foreign(first.join(listed, "ip", "left_anti"), owners)
-        change.append(QUEUE, due.join(change.store.read(QUEUE, like=due), "ip", "left_anti"))
+        first = batch.groupBy("ip").agg(F.min("line_id").alias("line_id"), time).where(is_ipv4(F.col("ip")))
+        due = lookup_table(_foreign(first.join(listed, "ip", "left_anti"), owners))
+        known = change.store.read(QUEUE, like=due).select("ip").join(due, "ip", "left_semi")
+        change.accumulate(QUEUE, due.join(known, "ip", "left_anti"))
 
-    clients = requests.where(is_ipv4(F.col("ip"))).select("ip", "line_id", "datetime")
-    return start_updates(clients, folder, update, trigger)
+    return start_updates([requests.select("ip", "line_id", "datetime")], folder, update, trigger)
 
 
 def read_lookup_queue(spark: SparkSession, folder: str) -> DataFrame:

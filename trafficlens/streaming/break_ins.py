@@ -1,50 +1,68 @@
 """Spotting likely break-ins in a stream of parsed requests."""
 
 import math
-from datetime import timedelta
+from collections.abc import Iterable
+from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from trafficlens.functions.requests import request_date
+from trafficlens.execution import lookup_table, observed
 from trafficlens.functions.times import DAY
-from trafficlens.operators.break_ins import BreakInRule, access_attempts, find_break_ins
-from trafficlens.sinks.store import Change, TableStore, in_partitions, partition_values
+from trafficlens.operators.break_ins import TARGET, BreakInRule, access_attempts, match_in_slots, with_slots
+from trafficlens.sinks.store import Change, TableStore
 from trafficlens.streaming.runner import UNTIL_CAUGHT_UP, Trigger, start_updates
+from trafficlens.streaming.sources import Feed
 
 ATTEMPTS = "attempts"
 FINDINGS = "findings"
 
 
 def start_break_in_watch(
-    requests: DataFrame,
-    folder: str,
-    rule: BreakInRule = BreakInRule(),
-    trigger: Trigger = UNTIL_CAUGHT_UP,
+    requests: Feed, folder: str, rule: BreakInRule = BreakInRule(), trigger: Trigger = UNTIL_CAUGHT_UP
 ) -> StreamingQuery:
     """Keep the successes that follow repeated refusals current.
 
-    A refusal counts even if it arrives after the success, so attempts are stored by date. A batch
-    renews the findings of its own dates, and of the next where a refusal reaches past midnight.
+    A refusal counts even if it arrives after the success, so both are stored, by date and apart.
+    The refusals alone tell which slots of a client and path are suspect. A batch matches its own
+    successes in those, and stored ones only where it has brought a refusal.
     """
-    reach = F.make_dt_interval(secs=F.when(F.col("refused"), rule.seconds).otherwise(0))
-    affected = F.sequence("request_date", (F.col("datetime") + reach).cast("date"))
-    days_back = range(math.ceil(rule.seconds / DAY) + 1)
+    refused, margin = F.col("refused"), math.ceil(rule.seconds / DAY)
+
+    def around(dates: Iterable[date]) -> Column:
+        near = {day + timedelta(shift) for day in dates for shift in range(-margin, margin + 1)}
+        return F.col("request_date").isin(near)
 
     def update(batch: DataFrame, change: Change) -> None:
-        new = change.append(ATTEMPTS, batch, "request_date")
-        dates = partition_values(new.select(F.explode(affected).alias("date")), "date")
-        needed = {date - timedelta(days) for date in dates for days in days_back}
-        stored = change.store.read(ATTEMPTS, like=new)
-        attempts = in_partitions(stored, "request_date", needed).unionByName(new)
-        found = find_break_ins(attempts, rule, change.stage)
-        renewed = in_partitions(found.select("*", request_date()), "request_date", dates)
-        change.replace_partitions(FINDINGS, renewed, "request_date", dates)
+        # Lines of raw logs have no id of their own, by which a renewed finding could be recognized.
+        identity = F.struct(F.lit(change.store.version).alias("batch"), F.monotonically_increasing_id().alias("row"))
+        batch, seen = observed(batch.withColumn("attempt", identity), dates=F.collect_set("request_date"))
+        written = change.accumulate(ATTEMPTS, batch, "request_date", "refused")
+        new = with_slots(written, rule).withColumn("is_new", F.lit(True))
+        stored = with_slots(change.store.read(ATTEMPTS, like=written), rule).withColumn("is_new", F.lit(False))
+
+        refusals = stored.where(around(seen.get["dates"])).union(new).where(refused)
+        renewed_on = F.max(F.when(F.col("is_new"), F.col("request_date"))).alias("renewed_on")
+        slots = refusals.groupBy(*TARGET).agg(F.count("*").alias("count"), renewed_on)
+        slots, renewed = observed(slots.where(F.col("count") >= rule.min_refusals), dates=F.collect_set("renewed_on"))
+        suspect = lookup_table(slots)
+
+        earlier = stored.where(~refused & around(renewed.get["dates"]))
+        attempts = refusals.union(new.where(~refused)).union(earlier).join(suspect, TARGET)
+        affected = attempts.where(refused | F.col("is_new") | F.isnotnull("renewed_on"))
+        change.accumulate(FINDINGS, match_in_slots(affected, rule, keep=["attempt"]), combine=_latest)
 
-    return start_updates(access_attempts(requests), folder, update, trigger)
+    return start_updates([requests.transform(access_attempts)], folder, update, trigger)
 
 
 def read_break_ins(spark: SparkSession, folder: str) -> DataFrame:
     """The stored findings."""
-    return TableStore(spark, folder).read(FINDINGS).drop("request_date")
+    return _latest(TableStore(spark, folder).read(FINDINGS)).drop("attempt")
+
+
+def _latest(findings: DataFrame) -> DataFrame:
+    """Each success with its newest count. A finding is never withdrawn, as refusals only add up."""
+    return findings.groupBy("attempt", "line_id", "ip", "path", "datetime").agg(
+        F.max("refusals").alias("refusals"), F.min("first_refusal").alias("first_refusal")
+    )

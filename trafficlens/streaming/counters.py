@@ -1,6 +1,7 @@
 """Traffic counts that are kept current over a stream of parsed requests.
 
-A late request corrects the minute, hour or date of its own timestamp.
+A batch appends its own counts, and reading adds them up. So a late request corrects the minute, hour
+or date of its own timestamp at the cost of one row.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,79 +16,86 @@ from trafficlens.operators.reputation import ABUSIVE_SCORE, KEY
 from trafficlens.operators.traffic import count_traffic, merge_traffic, per_minute_hits, with_rates
 from trafficlens.sinks.store import Change, TableStore
 from trafficlens.streaming.runner import UNTIL_CAUGHT_UP, Trigger, start_updates
+from trafficlens.streaming.sources import Feed
 
 MINUTES = "minutes"
 DAYS = "days"
 LISTED_HOURS = "listed_hours"
 
 
-def start_per_minute_hits(
-    requests: DataFrame, folder: str, trigger: Trigger = UNTIL_CAUGHT_UP
-) -> StreamingQuery:
+def start_per_minute_hits(requests: Feed, folder: str, trigger: Trigger = UNTIL_CAUGHT_UP) -> StreamingQuery:
     """Keep the requests per address and clock minute current."""
-    return start_updates(requests.select("ip", "datetime"), folder, merge_minutes, trigger)
 
+    def update(batch: DataFrame, change: Change) -> None:
+        counts = per_minute_hits(batch, [request_date()])
+        change.accumulate(MINUTES, counts, "request_date", combine=add_minutes)
 
-def merge_minutes(batch: DataFrame, change: Change) -> DataFrame:
-    """Add a batch to the stored minute counts; returns all counts of the dates that it touches."""
+    return start_updates([requests.select("ip", "datetime")], folder, update, trigger)
 
-    def add_up(counts: DataFrame) -> DataFrame:
-        total = F.sum("hits_per_min").alias("hits_per_min")
-        return counts.groupBy("request_date", "ip", "minute").agg(total)
 
-    return change.merge(MINUTES, per_minute_hits(batch, [request_date()]), "request_date", add_up)
+def add_minutes(counts: DataFrame) -> DataFrame:
+    """One row for the partial counts of each address and minute."""
+    return counts.groupBy("request_date", "ip", "minute").agg(F.sum("hits_per_min").alias("hits_per_min"))
 
 
 def read_per_minute_hits(spark: SparkSession, folder: str) -> DataFrame:
     """The stored minute counts, the newest minutes included."""
-    return TableStore(spark, folder).read(MINUTES).drop("request_date")
+    return add_minutes(TableStore(spark, folder).read(MINUTES)).drop("request_date")
 
 
-def start_daily_summary(
-    requests: DataFrame, folder: str, trigger: Trigger = UNTIL_CAUGHT_UP
-) -> StreamingQuery:
+def start_daily_summary(requests: Feed, folder: str, trigger: Trigger = UNTIL_CAUGHT_UP) -> StreamingQuery:
     """Keep the summary per date and address current."""
 
     def update(batch: DataFrame, change: Change) -> None:
         counts = count_traffic(batch, [request_date(), "ip"])
-        keys = ["request_date", "ip"]
-        change.merge(DAYS, counts, "request_date", lambda rows: merge_traffic(rows, keys))
+        change.accumulate(DAYS, counts, "request_date", combine=_add_days)
 
-    return start_updates(requests.select("ip", "datetime", "status"), folder, update, trigger)
+    return start_updates([requests.select("ip", "datetime", "status")], folder, update, trigger)
 
 
 def read_daily_summary(spark: SparkSession, folder: str) -> DataFrame:
     """The stored daily counts with their shares and rates."""
-    return with_rates(TableStore(spark, folder).read(DAYS))
+    return with_rates(_add_days(TableStore(spark, folder).read(DAYS)))
 
 
 def start_listed_traffic(
-    requests: DataFrame,
+    requests: Feed,
     entries: DataFrame,
     folder: str,
     min_score: float = ABUSIVE_SCORE,
     trigger: Trigger = UNTIL_CAUGHT_UP,
 ) -> StreamingQuery:
-    """Keep hourly traffic current for the addresses that the list scores ``min_score`` or more."""
-    watched = lookup_table(entries.where(F.col("list_score") >= min_score))
-    listed = requests.join(watched, address_key(F.col("ip")) == F.col(KEY))
-    score, size = F.max("list_score").alias("list_score"), wide_sum("bytes").alias("bytes")
+    """Keep hourly traffic current for the addresses that the list scores ``min_score`` or more.
 
-    def add_up(counts: DataFrame) -> DataFrame:
-        sums = (F.sum(name).alias(name) for name in ("hits", "cnt_2xx"))
-        return counts.groupBy("request_date", "hour", "ip").agg(score, *sums, size)
+    Requests are counted before they meet the list, so a flood reaches the join as one row an hour.
+    """
+    watched = lookup_table(entries.where(F.col("list_score") >= min_score))
 
     def update(batch: DataFrame, change: Change) -> None:
         counts = batch.groupBy(request_date(), request_hour(), "ip").agg(
-            score, F.count("*").alias("hits"), F.count_if(has_status_class(2)).alias("cnt_2xx"), size
+            F.count("*").alias("hits"),
+            F.count_if(has_status_class(2)).alias("cnt_2xx"),
+            wide_sum("bytes").alias("bytes"),
         )
-        change.merge(LISTED_HOURS, counts, "request_date", add_up)
+        listed = counts.join(watched, address_key(F.col("ip")) == F.col(KEY)).drop(KEY)
+        change.accumulate(LISTED_HOURS, listed, "request_date", combine=_add_hours)
 
-    columns = ("ip", "datetime", "status", "bytes", "list_score")
-    return start_updates(listed.select(*columns), folder, update, trigger)
+    return start_updates([requests.select("ip", "datetime", "status", "bytes")], folder, update, trigger)
 
 
 def read_listed_traffic(spark: SparkSession, folder: str) -> DataFrame:
     """The stored traffic per hour and listed address."""
-    hours = TableStore(spark, folder).read(LISTED_HOURS)
+    hours = _add_hours(TableStore(spark, folder).read(LISTED_HOURS))
     return hours.withColumn("bytes", F.col("bytes").try_cast("long")).drop("request_date")
+
+
+def _add_days(counts: DataFrame) -> DataFrame:
+    return merge_traffic(counts, ["request_date", "ip"])
+
+
+def _add_hours(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("request_date", "hour", "ip").agg(
+        F.max("list_score").alias("list_score"),
+        *(F.sum(name).alias(name) for name in ("hits", "cnt_2xx")),
+        wide_sum("bytes").alias("bytes"),
+    )

@@ -8,40 +8,38 @@ from pyspark.sql.streaming import StreamingQuery
 
 from trafficlens.operators.parsing import LogFormat
 from trafficlens.plans.ingest import enrich_lines
-from trafficlens.streaming.runner import PROGRESS, UNTIL_CAUGHT_UP, Trigger
+from trafficlens.sinks.store import Change, TableStore
+from trafficlens.streaming.runner import UNTIL_CAUGHT_UP, Trigger, start_updates
+from trafficlens.streaming.sources import Feed
+
+LINES = "lines"
 
 FOREIGN = "foreign"
 DOMESTIC = "domestic"
 QUARANTINE = "quarantine"
 
-_STORED = (
-    "line_id bigint, log_file string, line_text string, ip string, datetime timestamp_ntz, "
-    "method string, url string, protocol string, status int, bytes bigint, response_time_ms bigint, "
-    "reason string, asn bigint, org string, is_domestic boolean, side string"
-)
-
 
 def start_enrichment(
-    lines: DataFrame,
+    lines: Feed,
     owners: DataFrame,
     folder: str,
     log_format: LogFormat = LogFormat(),
     trigger: Trigger = UNTIL_CAUGHT_UP,
 ) -> StreamingQuery:
-    """Store each line under ``lines/side=foreign``, ``domestic`` or ``quarantine``.
+    """Store each line in the table ``lines``, under ``side=foreign``, ``domestic`` or ``quarantine``.
 
-    ``owners`` is an ``owner_lookup``. The job has no state, and the log that Spark's file sink keeps
-    makes every line appear exactly once across restarts.
+    ``owners`` is an ``owner_lookup``. Nothing is shuffled, except to fold small writes together.
     """
     side = (
         F.when(F.isnotnull("reason"), QUARANTINE)
         .when(F.col("is_domestic"), DOMESTIC)
         .otherwise(FOREIGN)
     )
-    rows = enrich_lines(lines, owners, log_format).withColumn("side", side)
-    return rows.writeStream.trigger(**trigger).start(
-        f"{folder}/lines", "parquet", partitionBy="side", checkpointLocation=f"{folder}/{PROGRESS}"
-    )
+
+    def update(batch: DataFrame, change: Change) -> None:
+        change.accumulate(LINES, enrich_lines(batch, owners, log_format).withColumn("side", side), "side")
+
+    return start_updates([lines], folder, update, trigger)
 
 
 def read_requests(
@@ -57,4 +55,4 @@ def read_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _read(spark: SparkSession, folder: str, sides: Sequence[str]) -> DataFrame:
-    return spark.read.schema(_STORED).parquet(f"{folder}/lines").where(F.col("side").isin(*sides))
+    return TableStore(spark, folder).read(LINES).where(F.col("side").isin(*sides))

@@ -2,16 +2,25 @@
 
 These jobs must count a line however late it is, which rules out a watermark, and without one
 Spark's state store would hold every key forever. So the stored tables are the state: each batch is
-reduced to mergeable rows and merged into just the dates that it touches.
+reduced to mergeable rows and appended, and small writes are folded together now and then.
 """
 
-from collections.abc import Callable, Mapping
+import logging
+import threading
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial, reduce
 from types import MappingProxyType
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from trafficlens.sinks.store import Change, TableStore
+from trafficlens.sinks.store import TableStore
+from trafficlens.sources.listing import listing_tasks_per_core
+from trafficlens.streaming.sources import Feed, Relay
+
+logger = logging.getLogger(__name__)
 
 # Keyword arguments of Spark's ``trigger``, such as ``{"processingTime": "1 minute"}``.
 Trigger = Mapping[str, object]
@@ -22,19 +31,52 @@ PROGRESS = "progress"
 
 
 def start_updates(
-    stream: DataFrame, folder: str, update: Callable[[DataFrame, Change], None], trigger: Trigger
+    feeds: Sequence[Feed], folder: str, update: Callable[..., None], trigger: Trigger
 ) -> StreamingQuery:
-    """Apply ``update`` to the store in ``folder`` for each batch.
+    """For each batch, call ``update`` with the rows of every feed and a change of the store.
 
     The batch's number is committed with its writes. If Spark repeats a batch because the job died
     between that commit and saving its progress, the batch is skipped.
     """
-    store = TableStore(stream.sparkSession, folder)
+    spark = feeds[0].spark
+    store = TableStore(spark, folder)
+    relay = Relay(store.root)
+    stream, separate = _interleave([feed.watch(relay) for feed in feeds])
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         if batch_id > store.batch_id:
             with store.change(batch_id) as change:
-                update(batch, change)
+                parts = zip(feeds, separate(batch))
+                update(*(feed.read(rows) if feed.read else rows for feed, rows in parts), change)
 
+    relay.refresh()
     writer = stream.writeStream.foreachBatch(apply).trigger(**trigger)
-    return writer.option("checkpointLocation", (store.root / PROGRESS).path).start()
+    with listing_tasks_per_core(spark):
+        query = writer.option("checkpointLocation", (store.root / PROGRESS).path).start()
+    if interval := trigger.get("processingTime"):
+        pause = spark._jvm.org.apache.spark.sql.streaming.Trigger.ProcessingTime(interval).intervalMs()
+        threading.Thread(target=_keep_relaying, args=(relay, query, max(pause / 1000, 1)), daemon=True).start()
+    return query
+
+
+def _interleave(streams: list[DataFrame]) -> tuple[DataFrame, Callable[[DataFrame], list[DataFrame]]]:
+    """One stream of several, and the way to take a batch of it apart again."""
+    if len(streams) == 1:
+        return streams[0], lambda batch: [batch]
+    names = [f"feed{number}" for number in range(len(streams))]
+    tagged = (rows.select(F.struct("*").alias(name)) for rows, name in zip(streams, names))
+    merged = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tagged)
+    return merged, lambda batch: [batch.where(F.isnotnull(name)).select(f"{name}.*") for name in names]
+
+
+def _keep_relaying(relay: Relay, query: StreamingQuery, seconds: float) -> None:
+    """Look for passed-over files as often as the query triggers, until it ends."""
+    while True:
+        try:
+            if query.awaitTermination(seconds):
+                return
+            relay.refresh()
+        except StreamingQueryException:
+            return
+        except Exception:
+            logger.exception("could not look for new files; trying again at the next trigger")

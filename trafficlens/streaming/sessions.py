@@ -1,47 +1,34 @@
 """Client visits over a stream of parsed requests."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from trafficlens.operators.sessions import MAX_PAUSE, join_sessions, session_pieces
-from trafficlens.sinks.store import Change, TableStore, in_partitions, partition_values
+from trafficlens.sinks.store import Change, TableStore
 from trafficlens.streaming.runner import UNTIL_CAUGHT_UP, Trigger, start_updates
+from trafficlens.streaming.sources import Feed
 
 SESSIONS = "sessions"
 
 
 def start_sessions(
-    requests: DataFrame, folder: str, max_pause: int = MAX_PAUSE, trigger: Trigger = UNTIL_CAUGHT_UP
+    requests: Feed, folder: str, max_pause: int = MAX_PAUSE, trigger: Trigger = UNTIL_CAUGHT_UP
 ) -> StreamingQuery:
     """Keep all sessions current. A request, however late, may extend a session or join two.
 
-    Sessions are stored under the date on which they end. A batch rewrites its own dates and those
-    of the stored sessions that reach into them.
+    Joining sessions is associative, so a batch only stores the sessions of its own requests. They
+    meet those of other batches when writes are folded together, and when they are read.
     """
-    end_date = F.col("last_seen").cast("date")
-    pause = F.make_dt_interval(secs=F.lit(max_pause))
-    dates_in_reach = F.sequence(
-        (F.col("first_seen") - pause).cast("date"), (F.col("last_seen") + pause).cast("date")
-    )
+    join = partial(join_sessions, max_pause=max_pause)
 
     def update(batch: DataFrame, change: Change) -> None:
-        pieces = change.stage(session_pieces(batch, max_pause).withColumn("end_date", end_date))
-        stored = change.store.read(SESSIONS, like=pieces)
-        both_ends = F.explode(F.array(F.col("first_seen").cast("date"), end_date)).alias("date")
-        dates = partition_values(pieces.select(both_ends), "date")
-        if dates:
-            earliest = (F.lit(min(dates)).cast("timestamp_ntz") - pause).cast("date")
-            reaching = stored.where(F.col("end_date") >= earliest).where(
-                F.arrays_overlap(dates_in_reach, F.lit(dates))
-            )
-            dates += partition_values(reaching, "end_date")
-        joined = join_sessions(in_partitions(stored, "end_date", dates).union(pieces), max_pause)
-        change.replace_partitions(SESSIONS, joined.withColumn("end_date", end_date), "end_date", dates)
-
-    return start_updates(requests.select("ip", "datetime", "status"), folder, update, trigger)
-
-
-def read_sessions(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored sessions, those still open included."""
-    return TableStore(spark, folder).read(SESSIONS).drop("end_date")
+        change.accumulate(SESSIONS, join(session_pieces(batch, max_pause)), combine=join)
+
+    return start_updates([requests.select("ip", "datetime", "status")], folder, update, trigger)
+
+
+def read_sessions(spark: SparkSession, folder: str, max_pause: int = MAX_PAUSE) -> DataFrame:
+    """The stored sessions, those still open included. ``max_pause`` is that of the job, or longer."""
+    return join_sessions(TableStore(spark, folder).read(SESSIONS), max_pause)

@@ -1,14 +1,25 @@
-"""Folders that are watched for new log lines or summary files.
+"""Folders that are watched for new files.
 
-Files must appear in them complete, for example by being moved in. ``options`` go to Spark's file
+Files must appear in them complete, for example by being moved in. A name that starts with a dot
+marks a file that is still being written; every other file counts. ``options`` go to Spark's file
 source, where ``maxBytesPerTrigger`` bounds the size of a batch.
 """
 
+from __future__ import annotations
+
+from collections.abc import Callable
+from dataclasses import dataclass, replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from trafficlens.filesystem import Location, escape_glob
-from trafficlens.sources.files import drop_invalid_bytes, find_files, relative_path
+from trafficlens.functions.filenames import is_hidden
+from trafficlens.sources import listing as listings
+from trafficlens.sources import opener
+from trafficlens.sources.files import FileSet
+from trafficlens.sources.logs import read_logs
 from trafficlens.sources.tables import SCHEMAS
 
 # By default Spark passes over a file that is a week older than the newest, but a late file counts.
@@ -17,39 +28,115 @@ _DEFAULTS = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-def stream_log_lines(spark: SparkSession, folder: str, **options) -> DataFrame:
+class Relay:
+    """Brings a job the files that Spark's source passes over, such as those named ``_*``.
+
+    Each :meth:`refresh` appends those that are new to a table in the job's folder, which the job
+    streams beside the watched folder. So Spark's own progress makes them count exactly once.
+    """
+
+    def __init__(self, job: Location):
+        self.job = job
+        self._searches: list[tuple[Location, Callable[[], DataFrame | None]]] = []
+
+    def stream(self, schema: str, search: Callable[[], DataFrame | None]) -> DataFrame:
+        """Every row that ``search`` ever finds, once."""
+        table = self.job / f"relay/{len(self._searches)}"
+        table.make_folder()
+        self._searches.append((table, search))
+        return _watch(table, "parquet", schema=schema)
+
+    def refresh(self) -> None:
+        for table, search in self._searches:
+            if (found := search()) is not None:
+                new = found.join(table.read_parquet(found.schema), found.columns, "left_anti")
+                if not new.isEmpty():
+                    new.write.mode("append").parquet(table.path)
+
+
+@dataclass(frozen=True)
+class Feed:
+    """What a job streams: ``watch`` opens the stream, and ``read`` turns a batch of it into rows."""
+
+    spark: SparkSession
+    watch: Callable[[Relay], DataFrame]
+    read: Callable[[DataFrame], DataFrame] | None = None
+
+    def transform(self, step: Callable[..., DataFrame], *arguments) -> Feed:
+        """Apply a step that handles each row on its own, such as ``parse_requests``."""
+        if self.read:
+            return replace(self, read=lambda batch: step(self.read(batch), *arguments))
+        return replace(self, watch=lambda relay: step(self.watch(relay), *arguments))
+
+    def select(self, *columns: str) -> Feed:
+        return self.transform(lambda rows: rows.select(*columns))
+
+
+def stream_table(spark: SparkSession, folder: str, schema: str, **options) -> Feed:
+    """The rows of the Parquet files below the folder."""
+    base = Location(spark, folder)
+
+    def watch(relay: Relay) -> DataFrame:
+        def search() -> DataFrame | None:
+            files = _passed_over(base, relay.job, empty_too=False)
+            return None if files is None else opener.byte_ranges(files)
+
+        ranges = relay.stream("file_path string, split_start bigint, split_end bigint", search)
+        relayed = opener.read_row_groups(base, ranges, StructType.fromDDL(schema)).drop("file_path")
+        return _watch(base, "parquet", schema=schema, **options).union(relayed)
+
+    return Feed(spark, watch)
+
+
+def stream_log_lines(spark: SparkSession, folder: str, **options) -> Feed:
     """``line_id``, ``log_file`` and ``line_text`` of the Parquet files below the folder."""
-    return _watch(Location(spark, folder), "parquet", schema=SCHEMAS["access_log"], **options)
+    return stream_table(spark, folder, SCHEMAS["access_log"], **options)
 
 
-def stream_log_files(spark: SparkSession, folder: str, **options) -> DataFrame:
+def stream_log_files(spark: SparkSession, folder: str, **options) -> Feed:
     """The same columns for the raw text logs below the folder, with a null ``line_id``."""
-    base = Location(spark, folder)
-    return _watch(base, "text", **options).select(
-        F.lit(None).cast("long").alias("line_id"),
-        relative_path(base).alias("log_file"),
-        drop_invalid_bytes(F.col("value")).alias("line_text"),
-    )
+
+    def read(files: FileSet) -> DataFrame:
+        return read_logs(files).select(F.lit(None).cast("long").alias("line_id"), "*")
+
+    return stream_files(spark, folder, read, **options)
 
 
-def stream_listing(spark: SparkSession, folder: str, relay_folder: str, **options) -> DataFrame:
-    """``file_path`` and ``size`` of the files below the folder, none of which is opened.
+def stream_files(
+    spark: SparkSession,
+    folder: str,
+    read: Callable[[FileSet], DataFrame],
+    empty_too: bool = False,
+    **options,
+) -> Feed:
+    """What ``read`` makes of the files that land below the folder.
 
-    Spark's file source passes over empty files and names that start with an underscore. Those are
-    listed in ``relay_folder``, which is streamed as well, each time this function is called; so a
-    job sees them at its next start. Keep that folder for as long as the job's progress.
+    Only their names are streamed, so a stream reads a file exactly as a batch job does.
     """
-    base, relay = Location(spark, folder), Location(spark, relay_folder)
-    is_passed_over = F.col("file_path").rlike("(?<![^/])_") | (F.col("size") == 0)
-    passed_over = find_files(spark, folder).where(is_passed_over)
-    schema = passed_over.listing.schema
-    if relay.exists():
-        passed_over = passed_over.without(relay.read_parquet(schema))
-    passed_over.listing.write.mode("append").parquet(relay.path)
-
-    landed = _watch(base, "binaryFile", schema=_BINARY_FILE, **options)
-    listing = landed.select(relative_path(base), "length").toDF(*schema.names)
-    return listing.where(~is_passed_over).union(_watch(relay, "parquet", schema=schema))
+    base = Location(spark, folder)
+
+    def watch(relay: Relay) -> DataFrame:
+        landed = _watch(base, "binaryFile", schema=_BINARY_FILE, **options)
+        listing = landed.select(listings.relative_path(base), "length").toDF("file_path", "size")
+        relayed = relay.stream(listing.schema.toDDL(), lambda: _passed_over(base, relay.job, empty_too))
+        return _outside(listing.where("size > 0"), base, relay.job).union(relayed)
+
+    return Feed(spark, watch, lambda listing: read(FileSet.listed(base, listing)))
+
+
+def _passed_over(base: Location, job: Location, empty_too: bool) -> DataFrame | None:
+    """The listing of the visible files that Spark's source gives no row for, if there may be any."""
+    files, folders = listings.passed_over(base)
+    found = listings.listing_of(base, files) if files else None
+    for roots, wanted in ((folders, "true"), ([base.path] * empty_too, "size = 0")):
+        if roots := [root for root in roots if not root.startswith(job.prefix)]:
+            more = listings.indexed_files(base, listings.Search(roots))[0].where(wanted)
+            found = more if found is None else found.union(more).distinct()
+    return None if found is None else _outside(found.where(~is_hidden(F.col("file_path"))), base, job)
+
+
+def _outside(listing: DataFrame, base: Location, job: Location) -> DataFrame:
+    return listing.where(~F.concat(F.lit(base.prefix), "file_path").startswith(job.prefix))
 
 
 def _watch(folder: Location, file_format: str, **options) -> DataFrame:

@@ -4,20 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from trafficlens.execution import side_by_side
-from trafficlens.filesystem import Location
-from trafficlens.operators import summary_files
-from trafficlens.operators.rollup import (
-    RollupRules,
-    daily_rows,
-    finish_rollup,
-    merge_totals,
-    rollup_totals,
-)
+from trafficlens.operators.rollup import RollupRules, finish_rollup, merge_totals
+from trafficlens.operators.summary_files import DEFAULT_PATTERN, is_ignored, totals_and_refusals
 from trafficlens.sinks.store import Change, TableStore
 from trafficlens.sources.files import FileSet
 from trafficlens.sources.summaries import read_summary_records
 from trafficlens.streaming.runner import UNTIL_CAUGHT_UP, Trigger, start_updates
-from trafficlens.streaming.sources import stream_listing
+from trafficlens.streaming.sources import stream_files
 
 TOTALS = "totals"
 REFUSED = "refused"
@@ -27,35 +20,34 @@ def start_weekly_flags(
     spark: SparkSession,
     source: str,
     folder: str,
-    pattern: str = summary_files.DEFAULT_PATTERN,
+    pattern: str = DEFAULT_PATTERN,
     trigger: Trigger = UNTIL_CAUGHT_UP,
+    **options,
 ) -> StreamingQuery:
-    """Merge each accepted file that lands below the source folder into the stored totals.
+    """Add each accepted file that lands below the source folder to the stored totals.
 
-    Only the files' names are streamed, so a batch can read a large file in splits. A file that
-    lacks a required column is recorded and does not stop the stream.
+    A file that is empty or lacks a required column is recorded and does not stop the stream.
+    ``options`` go to Spark's file source.
     """
-    base, own = Location(spark, source), Location(spark, folder)
 
-    def update(batch: DataFrame, change: Change) -> None:
-        records = read_summary_records(FileSet.listed(base, batch).outside(own))
-        new = rollup_totals(daily_rows(summary_files.accepted_cells(records, pattern)))
-        totals = merge_totals(change.store.read(TOTALS, like=new).unionByName(new))
+    def read(files: FileSet) -> DataFrame:
+        return read_summary_records(files.where(~is_ignored(pattern)))
+
+    def update(records: DataFrame, change: Change) -> None:
+        totals, refused = totals_and_refusals(records, pattern)
         side_by_side(
             spark,
-            lambda: change.replace(TOTALS, totals),
-            lambda: change.append(REFUSED, summary_files.refused_files(records, pattern)),
+            lambda: change.accumulate(TOTALS, totals, combine=merge_totals),
+            lambda: change.accumulate(REFUSED, refused),
         )
 
-    listing = stream_listing(spark, source, f"{own}/relay")
-    return start_updates(listing.where(~summary_files.is_ignored(pattern)), folder, update, trigger)
+    feed = stream_files(spark, source, read, empty_too=True, **options)
+    return start_updates([feed], folder, update, trigger)
 
 
-def read_weekly_flags(
-    spark: SparkSession, folder: str, rules: RollupRules = RollupRules()
-) -> DataFrame:
+def read_weekly_flags(spark: SparkSession, folder: str, rules: RollupRules = RollupRules()) -> DataFrame:
     """The rollup of all files so far. Flags follow the totals, so an early one may be gone."""
-    return finish_rollup(TableStore(spark, folder).read(TOTALS), rules=rules)
+    return finish_rollup(merge_totals(TableStore(spark, folder).read(TOTALS)), rules=rules)
 
 
 def read_refused_files(spark: SparkSession, folder: str) -> DataFrame:
