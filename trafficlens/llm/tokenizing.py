@@ -2,8 +2,9 @@
 
 import json
 import os
-import struct
+import string
 from functools import cached_property
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -11,14 +12,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from trafficlens.llm.arrays import binaries, flat_bytes
+from trafficlens.llm.arrays import binaries, flat_bytes, offsets_of
 from trafficlens.llm.batches import whole_text, with_results
-from trafficlens.llm.word_cache import ID_TYPE, WordCache
+from trafficlens.llm.word_cache import ID_TYPE, WordCache, byte_pairs
 
 SLICE_BYTES = 1 << 21
+WORDS_PER_CALL = 64
 
 # First bytes of the UTF-8 characters that cannot be white space.
-_NEVER_SPACE = (*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF5))
+_NEVER_SPACE = bytes((*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF5)))
+# Where a text can be cut at a pair of bytes.
+_BEFORE, _BETWEEN = 1, 2
 
 
 def tokenizer_file(name: str) -> str:
@@ -29,45 +33,76 @@ def tokenizer_file(name: str) -> str:
 class TextEncoder:
     """Gives the same ids as the tokenizer alone, without asking it twice about a frequent word.
 
-    A byte-level tokenizer starts afresh at each space before a visible character, so texts are cut
-    there. Any other kind of tokenizer is given the whole text.
+    A byte-level tokenizer starts afresh at the last white space before a visible character, and at
+    punctuation after a letter, so texts are cut there. Any other kind is given whole texts.
     """
 
     def __init__(self, definition: str):
         self._definition = definition
         settings = json.loads(definition)
         splitter, added = settings["pre_tokenizer"] or {}, settings["added_tokens"]
-        self._opens_word = np.zeros(256, bool)
-        self._opens_word[list(_NEVER_SPACE)] = (
+        self._is_byte_level = (
             splitter.get("type") == "ByteLevel"
             and splitter.get("use_regex", True)
-            and not settings["normalizer"]
-            and not any(token["rstrip"] or " " in token["content"] for token in added)
+            and not (splitter["add_prefix_space"] or settings["normalizer"])
+            and not any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
+            and all(token["content"].split() == [token["content"]] for token in added)
         )
-        self._opens_word[[token["content"].encode()[0] for token in added]] = False
+        self._cuts = np.zeros((256, 256), np.uint8)
+        self._cuts[np.ix_(list(b" \n"), list(_NEVER_SPACE))] = _BEFORE
+        self._cuts[np.ix_(list(string.ascii_letters.encode()), list(string.punctuation.encode()))] = _BETWEEN
+        for spelled in (list(token["content"].encode()) for token in added):
+            self._cuts[:, spelled[0]] = self._cuts[spelled[:-1], spelled[1:]] = 0
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and each text's offsets."""
+        if not self._is_byte_level:
+            return self._ask(texts.to_pylist())
         data, offsets = flat_bytes(texts)
-        starts = data == ord(" ")
-        starts[:-1] &= self._opens_word[data[1:]]
-        starts[offsets[offsets > 0] - 1] = False
-        return self._cache.encode(data, offsets, starts[1:])
+        cuts = self._cuts.take(byte_pairs(data))
+        gaps = cuts == _BETWEEN
+        before = cuts == _BEFORE
+        before[offsets[(offsets > 0) & (offsets < len(data))] - 1] = False
+        gaps[:-1] |= before[1:]
+        return self._cache.encode(data, offsets, gaps)
+
+    def _ask(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        found = [one.ids for one in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return np.fromiter(chain.from_iterable(found), ID_TYPE), offsets_of(list(map(len, found)))
+
+    def _encode_words(self, words: list[bytes]) -> list[bytes]:
+        """A call costs more than a word, so words that start afresh anyway are asked about in a row.
+
+        Their ids are told apart again by the number of bytes that each stands for.
+        """
+        data, borders = flat_bytes(pa.array(words, pa.large_binary()))
+        first, second = data[borders[:-1]], data[np.minimum(borders[:-1] + 1, borders[1:] - 1)]
+        joins = self._cuts[first, second] == _BEFORE
+        joins[::WORDS_PER_CALL] = False
+        runs = pairwise(borders[np.append(~joins, True)].tolist())
+        ids, _ = self._ask([data[start:end].tobytes().decode() for start, end in runs])
+        places = np.searchsorted(offsets_of(self._token_bytes[ids]), borders)
+        return binaries(ids.view(np.uint8), places * ID_TYPE.itemsize).to_numpy(False).tolist()
 
     @cached_property
-    def _cache(self) -> WordCache:
+    def _tokenizer(self) -> Tokenizer:
         # A task has one core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
+        return tokenizer
 
-        def encode_words(words: list[bytes]) -> list[bytes]:
-            texts = [word.decode() for word in words]
-            found = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            return [struct.pack(f"<{len(one)}I", *one.ids) for one in found]
+    @cached_property
+    def _token_bytes(self) -> np.ndarray:
+        sizes = {number: len(token) for token, number in self._tokenizer.get_vocab().items()}
+        for number, token in self._tokenizer.get_added_tokens_decoder().items():
+            sizes[number] = len(token.content.encode())
+        return np.array([sizes.get(number, 0) for number in range(max(sizes) + 1)])
 
-        return WordCache(encode_words)
+    @cached_property
+    def _cache(self) -> WordCache:
+        return WordCache(self._encode_words)
 
 
 def with_token_pieces(
@@ -84,7 +119,7 @@ def with_token_pieces(
         ids, offsets = shared.value.encode(texts)
         ids, offsets = np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
         counts = -(-np.diff(offsets) // longest)
-        firsts = np.concatenate(([0], counts.cumsum()))
+        firsts = offsets_of(counts)
         following = np.repeat(firsts[1:], counts) - 1 - np.arange(firsts[-1])
         borders = np.append(0, np.repeat(offsets[1:], counts) - longest * following)
         pieces = binaries(ids.view(np.uint8), borders * ID_TYPE.itemsize)
