@@ -183,7 +183,13 @@ class PieceTransducer:
         borders = ends[offsets]
         first_spelled = np.searchsorted(ends, borders[:-1], side="right") - 1
         skipped = np.append(prefixed[ids], False)[first_spelled]
-        return [_as_text(data[start:end].tobytes()) for start, end in zip(borders[:-1] + skipped, borders[1:])]
+        # A control piece spells nothing, but no character reaches across it.
+        stops = ends[:-1][np.diff(ends) == 0]
+        inner = np.split(stops, np.searchsorted(stops, borders[1:-1], side="right"))
+        return [
+            "".join(_as_text(data[first:last].tobytes()) for first, last in pairwise([start, *cuts[cuts > start], end]))
+            for start, cuts, end in zip(borders[:-1] + skipped, inner, borders[1:])
+        ]
 
     @cached_property
     def _words(self) -> WordCache:
@@ -207,11 +213,13 @@ class PieceTransducer:
             if piece.kind == Kind.NORMAL:
                 for pair in pairwise(piece.text.replace(SPACE_MARK, " ").encode()):
                     cuts[pair] = False
-        if model.character_map:
-            # Any character may turn into another one, or into a space.
-            words_stand_alone = np.delete(cuts[:, space], space).all()
+        if model.character_map or all(piece.kind != Kind.BYTE for piece in model.pieces):
+            # Characters may turn into others, or merge as unknown; only a known space is a safe border.
+            is_known = any(piece.text == SPACE_MARK for piece in model.pieces)
+            is_reset = not model.character_map or (model.squeezes_spaces and model.adds_prefix)
+            starts_words = np.delete(cuts[:, space], space).all()
             cuts[:] = False
-            cuts[:, space] = words_stand_alone and model.squeezes_spaces and model.adds_prefix
+            cuts[:, space] = is_known and is_reset and starts_words
         cuts[:, 0x80:0xC0] = cuts[TEXT_START] = cuts[space] = False
         return cuts
 
@@ -234,4 +242,4 @@ def _as_text(data: bytes) -> str:
     try:
         return data.decode()
     except UnicodeDecodeError:
-        return _STRAY_BYTES.sub("�", data.decode(errors="surrogateescape"))
+        return _STRAY_BYTES.sub("\N{REPLACEMENT CHARACTER}", data.decode(errors="surrogateescape"))
