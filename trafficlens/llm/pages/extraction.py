@@ -1,6 +1,7 @@
 """Fit the block labeller on a sample of pages, and extract the main text of all of them."""
 
-from collections.abc import Sequence
+import pickle
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import compress, pairwise
 
@@ -11,49 +12,66 @@ from pyspark.sql import functions as F
 
 from trafficlens.llm.arrays import offsets_of
 from trafficlens.llm.batches import whole_text, with_results
-from trafficlens.llm.pages.blocks import Page, parse_page
+from trafficlens.llm.pages.blocks import Leaf, Page, parse_page
 from trafficlens.llm.pages.features import Outline, leaf_vectors
 from trafficlens.llm.pages.layouts import Composer
 from trafficlens.llm.pages.network import Pass, Weights, train
+from trafficlens.llm.sampling import lowest_hashes
+from trafficlens.session import ship_library
+
+# Several networks, whose logits are added up.
+Labeller = Sequence[Weights]
 
 
 @dataclass(frozen=True)
 class Training:
-    """The labeller learns from at most ``sampled_pages`` pages of up to ``sampled_page_chars``.
+    """The labeller learns from at most ``sampled_pages`` pages of up to ``sampled_page_bytes``.
 
     Those whose markup names their article are used as they are. Their paragraphs are also set into
-    ``composed_pages`` random layouts.
+    ``composed_pages`` random layouts, other ones for each of the ``networks``.
     """
 
     sampled_pages: int = 128
-    sampled_page_chars: int = 200_000
-    composed_pages: int = 1500
-    epochs: int = 8
+    sampled_page_bytes: int = 200_000
+    composed_pages: int = 1200
+    epochs: int = 7
+    networks: int = 3
+
 
+def fit_labeller(pages: DataFrame, training: Training = Training(), *, html: str = "html") -> Labeller:
+    """Train on the pages that hash lowest, each network in a task of its own.
 
-def fit_labeller(pages: DataFrame, training: Training = Training(), *, html: str = "html") -> Weights:
-    """Train on the pages that hash lowest. With no usable page, the layouts alone are learned."""
+    With no usable page, the layouts alone are learned.
+    """
+    spark = pages.sparkSession
+    ship_library(spark)
     markup = pages.select(whole_text(html).alias("html"))
-    eligible = markup.where(F.length("html").between(1, training.sampled_page_chars))
-    sample = eligible.orderBy(F.xxhash64("html")).limit(training.sampled_pages).collect()
-    return train_labeller(sorted({row.html for row in sample}), training)
+    eligible = markup.where(F.octet_length("html").between(1, training.sampled_page_bytes))
+    sample = sorted(lowest_hashes(eligible, training.sampled_pages)["html"].to_pylist())
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for seed in (seed for batch in batches for seed in batch["id"].to_pylist()):
+            yield pa.record_batch({"weights": [pickle.dumps(train_network(sample, seed, training))]})
 
+    fitted = spark.range(training.networks, numPartitions=training.networks).mapInArrow(fit, "weights binary")
+    return [pickle.loads(row.weights) for row in fitted.collect()]
 
-def train_labeller(sample: Sequence[str], training: Training = Training()) -> Weights:
-    """The weights for these pages; the same pages give the same weights."""
-    parsed = ((page, Outline(page).marked_as_article()) for page in map(parse_page, sample))
-    examples = [(page, labels) for page, labels in parsed if labels]
-    composer = Composer([leaf.text for page, labels in examples for leaf in compress(page.leaves, labels)])
+
+def train_network(sample: Sequence[str], seed: int, training: Training = Training()) -> Weights:
+    """The weights of one network; the same pages and seed give the same weights."""
+    parsed = list(map(parse_page, sample))
+    examples = [(page, Outline(page).marked_as_article()) for page in parsed]
+    composer = Composer([leaf.text for page in parsed for leaf in page.leaves if _is_paragraph(page, leaf)], seed)
     for _ in range(training.composed_pages):
         page = parse_page(composer.page())
         examples.append((page, [bool(page.elements[leaf.innermost].label) for leaf in page.leaves]))
 
     pages, labels = zip(*((page, labels) for page, labels in examples if labels))
     vectors = np.split(leaf_vectors(pages), _borders(pages)[1:-1])
-    return train(list(zip(vectors, map(np.float32, labels))), epochs=training.epochs)
+    return train(list(zip(vectors, map(np.float32, labels))), epochs=training.epochs, seed=seed)
 
 
-def extract_main_text(pages: DataFrame, labeller: Weights, *, html: str = "html") -> DataFrame:
+def extract_main_text(pages: DataFrame, labeller: Labeller, *, html: str = "html") -> DataFrame:
     """Add ``text``: the blocks labelled as the article, in page order, one per line.
 
     Each page is one sequence, however long, so every block is judged in view of all the others.
@@ -67,16 +85,20 @@ def extract_main_text(pages: DataFrame, labeller: Weights, *, html: str = "html"
     return with_results(pages, whole_text(html), extract, "text string")
 
 
-def main_texts(markup: Sequence[str], labeller: Weights) -> list[str]:
+def main_texts(markup: Sequence[str], labeller: Labeller) -> list[str]:
     """The main text of each page of a batch."""
     pages = list(map(parse_page, markup))
-    borders = _borders(pages)
-    kept = Pass(labeller, leaf_vectors(pages), np.diff(borders)).logits > 0
+    borders, vectors = _borders(pages), leaf_vectors(pages)
+    kept = sum(Pass(weights, vectors, np.diff(borders)).logits for weights in labeller) > 0
     return [
         "\n".join(leaf.text for leaf in compress(page.leaves, kept[start:end]))
         for page, (start, end) in zip(pages, pairwise(borders))
     ]
 
 
+def _is_paragraph(page: Page, leaf: Leaf) -> bool:
+    return leaf.link_share < 0.5 and "©" not in leaf.text and page.elements[leaf.element].tag in ("p", "div", "td")
+
+
 def _borders(pages: Sequence[Page]) -> np.ndarray:
     return offsets_of([len(page.leaves) for page in pages])

@@ -61,11 +61,25 @@ def leaf_vectors(pages: Sequence[Page]) -> np.ndarray:
 class Outline:
     """What the elements of a page inherit from above and hold below, found in two sweeps.
 
-    The core is the element with the most running text in blocks of its own.
+    The core is the element with the most running text in blocks of its own. Within what is named as
+    furniture, text counts only by its square root.
     """
 
     def __init__(self, page: Page):
         self._page, size = page, len(page.elements)
+        self._chars, self._linked, self._leaves = [0.0] * size, [0.0] * size, [0] * size
+        headlines = [0] * size
+        for leaf in page.leaves:
+            self._chars[leaf.innermost] += len(leaf.text)
+            self._linked[leaf.innermost] += len(leaf.text) * leaf.link_share
+            self._leaves[leaf.innermost] += 1
+            headlines[leaf.innermost] += page.elements[leaf.element].tag == "h1"
+        for element in reversed(page.elements[1:]):
+            for totals in (self._chars, self._linked, self._leaves, headlines):
+                totals[element.parent] += totals[element.number]
+        # What holds a headline and most of the text is no furniture, whatever it is called.
+        wrappers = {at for at in range(size) if headlines[at] and 2 * self._chars[at] > self._chars[0]}
+
         self._paths, self._nearest_roles = [0] * size, [0] * size
         self._furniture, self._holders = [0] * size, [0] * size
         for element in page.elements[1:]:
@@ -74,27 +88,21 @@ class Outline:
             roles = bits % (1 << len(_ROLES))
             self._paths[at] = self._paths[parent] | bits
             self._nearest_roles[at] = roles or self._nearest_roles[parent]
-            self._furniture[at] = at if roles & ~_ARTICLE_ROLE else self._furniture[parent]
+            is_furniture = roles & ~_ARTICLE_ROLE and at not in wrappers
+            self._furniture[at] = at if is_furniture else self._furniture[parent]
             self._holders[at] = self._holders[parent] if element.tag in _TEXT_TAGS else at
 
-        self._chars, self._linked, self._leaves = [0.0] * size, [0.0] * size, [0] * size
-        for leaf in page.leaves:
-            self._chars[leaf.innermost] += len(leaf.text)
-            self._linked[leaf.innermost] += len(leaf.text) * leaf.link_share
-            self._leaves[leaf.innermost] += 1
-        for element in reversed(page.elements[1:]):
-            for totals in (self._chars, self._linked, self._leaves):
-                totals[element.parent] += totals[element.number]
-
     def marked_as_article(self) -> list[bool] | None:
-        """Which leaves the page's own markup puts in its article; None if it marks none."""
-        inside = _element_bits("article", "") | _element_bits("main", "")
+        """Which leaves the markup puts in the page's article; None unless it has exactly one."""
+        articles = [element.number for element in self._page.elements if element.tag == "article"]
+        if len(articles) != 1:
+            return None
         labels = [
-            bool(self._paths[leaf.innermost] & inside & ~_ARTICLE_ROLE)
-            and (self._page.elements[leaf.element].tag == "h1" or not self._furniture[leaf.innermost])
+            bool(self._paths[leaf.innermost] >> len(_ROLES) & _TAG_BITS["article"])
+            and (self._page.elements[leaf.element].tag == "h1" or self._furniture[leaf.innermost] <= articles[0])
             for leaf in self._page.leaves
         ]
-        return labels if sum(labels) > 1 else None
+        return labels if any(labels) else None
 
     def flags(self) -> list[int]:
         """Per leaf, as bits: all along its path, the nearest role, and its own tag."""
@@ -111,7 +119,8 @@ class Outline:
         containers = self._containers()
         prose = [0.0] * len(page.elements)
         for leaf, container in zip(page.leaves, containers):
-            prose[container] += len(leaf.text) * (1 - leaf.link_share) * (0.2 if self._furniture[container] else 1)
+            prose[container] += len(leaf.text) * (1 - leaf.link_share)
+        prose = [math.sqrt(chars) if furniture else chars for chars, furniture in zip(prose, self._furniture)]
         core = max(range(len(prose)), key=prose.__getitem__)
         steps_to_core = self._steps_up_to(core)
 

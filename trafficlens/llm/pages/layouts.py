@@ -91,7 +91,12 @@ class Composer:
             heading = self._element("div", f"{self._content_name()}-header", heading)
         text += self._some(0.12 * marked, "extras", "footer", "sidebar") + self._some(0.1, "comments")
         tag = "article" if self._chance(0.85 * self._semantic) else pick(["div", "div", "section", "body"])
-        return self._element(tag, self._content_name() * self._chance(0.7), heading + text, label=1)
+        name = self._content_name() * self._chance(0.7)
+        if self._chance(0.05 * self._named):
+            name += f" {self._name(pick(['comments', 'extras', 'sidebar', 'advert']))}"
+        if self._chance(0.07):
+            return self._element("span", "", heading, label=1) + self._element(tag, name, text, label=1)
+        return self._element(tag, name, heading + text, label=1)
 
     def _insert(self) -> str:
         """A part of an article that is no plain paragraph."""
@@ -130,12 +135,13 @@ class Composer:
         def comment() -> str:
             signed = signature.format(line(1, 4))
             text = signed + self._repeat(1, 2, lambda: f"<p>{self._prose()}</p>")
-            return self._element(comment_tag, comment_name, text)
+            return text if is_flat else self._element(comment_tag, comment_name, text)
 
         level = pick("234")
         caption = f"<h{level}>{line(1, 3)}</h{level}>" * self._chance(0.6)
         signature = pick(["", "<b>{}</b>", "<p><a>{}</a></p>", "<div>{}</div>", "<h4>{}</h4>", "<span>{}</span>"])
         comment_tag, comment_name = pick(["div", "div", "li", "article"]), self._name(role) * self._chance(0.7)
+        is_flat = self._named == 1 and self._chance(0.25)
         contents = {
             "menu": lambda: links(2),
             "header": lambda: pick(["<h1>{}</h1>", "<a>{}</a>", "<div>{}</div>"]).format(line(1, 4))
@@ -145,7 +151,7 @@ class Composer:
             "notice": lambda: remark() + pick(["", f"<button>{line(1, 2)}</button>", f"<a>{line(1, 2)}</a>"]),
             "advert": lambda: pick([remark(), f"<a>{line(3, 12)}</a>", remark() + f"<a>{line(1, 3)}</a>"]),
             "form": lambda: pick([caption, remark()]) + f"<label>{line(1, 6)}</label><button>{line(1, 2)}</button>",
-            "comments": lambda: caption + self._repeat(1, 5, comment),
+            "comments": lambda: caption + self._repeat(1, pick([3, 3, 6, 25]), comment),
             "extras": lambda: pick([links(2), line(2, 6)]),
         }[role]()
         if role in SEMANTIC_TAGS and self._chance(max(self._semantic, role == "form")):

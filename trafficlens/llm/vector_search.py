@@ -23,6 +23,7 @@ from trafficlens.execution import materialize, side_by_side
 from trafficlens.functions.text import column_named
 from trafficlens.llm.arrays import offsets_of
 from trafficlens.llm.batches import with_results
+from trafficlens.llm.sampling import lowest_hashes
 from trafficlens.llm.voronoi import CellSummary, QueryGroup, Space, distances, query_groups, reaches
 from trafficlens.operators.ordering import top_per_group
 
@@ -97,7 +98,7 @@ def _usable(rows: DataFrame, key: str, vector: str, number: str) -> DataFrame:
 
 
 def _fit_space(queries: DataFrame, data: DataFrame, layout: SearchLayout) -> Space | None:
-    """The extent of all vectors, and pivots from the rows whose keys hash lowest."""
+    """The extent of all vectors, and pivots from a sample of the distinct ones."""
     square = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
     extent = (F.count("*"), F.max(F.size("vector")), F.sqrt(F.max(square)))
     (rows, dimension, radius), (asked, query_dimension, _) = side_by_side(
@@ -107,7 +108,7 @@ def _fit_space(queries: DataFrame, data: DataFrame, layout: SearchLayout) -> Spa
         return None
     space = Space(max(dimension, query_dimension, 1), radius)
     pivots = min(math.isqrt(rows), layout.max_pivots)
-    sample = data.orderBy(F.xxhash64("id")).limit(pivots * layout.sample_per_pivot).toArrow()
+    sample = lowest_hashes(data.select("vector"), pivots * layout.sample_per_pivot)
     return space.with_pivots(space.data_points(sample["vector"]), pivots)
 
 
