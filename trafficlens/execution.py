@@ -11,7 +11,7 @@ from contextvars import ContextVar, copy_context
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, StringType
+from pyspark.sql.types import AtomicType, BinaryType, NumericType, StringType
 
 from trafficlens.filesystem import Location, escape_glob
 from trafficlens.functions.text import column_named
@@ -48,13 +48,18 @@ def shared_folder(spark: SparkSession) -> Location:
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not shared:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="trafficlens-"))
         shared = context.getCheckpointDir()
     return Location(spark, shared)
 
 
+def is_local(spark: SparkSession) -> bool:
+    """True if the whole session runs on one machine."""
+    return bool(re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master))
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once, into a scratch folder, for a plan that reads them several times.
 
@@ -89,7 +94,7 @@ def lookup_table(
     limit. Beyond it, both sides of the join are plain shuffles, which is the shape in which adaptive
     execution splits the partition of a hot key over many tasks.
     """
-    limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+    limit = _broadcast_limit(rows.sparkSession)
     rows, measured = observed(rows, size=F.sum(_row_bytes(rows)))
     table = store(rows)
     return F.broadcast(table) if (measured.get["size"] or 0) <= limit else table.hint("merge")
@@ -145,6 +150,15 @@ def session_settings(spark: SparkSession, settings: Mapping[str, object]) -> Ite
             spark.conf.unset(key)
 
 
+def _broadcast_limit(spark: SparkSession) -> int:
+    """The session's setting; else the default, or less if the heap that builds the table is small."""
+    setting = spark.conf.get(BROADCAST_LIMIT_SETTING, None)
+    if setting is not None:
+        return int(setting)
+    heap = getattr(spark._jvm, "java.lang.Runtime").getRuntime().maxMemory()
+    return min(DEFAULT_BROADCAST_LIMIT, heap // 12)
+
+
 def _row_bytes(rows: DataFrame) -> Column:
     """A generous estimate of what a row takes in a broadcast hash table."""
     size = F.lit(16 * (len(rows.columns) + 1)).cast("long")
@@ -152,6 +166,8 @@ def _row_bytes(rows: DataFrame) -> Column:
         cell = column_named(field.name)
         if isinstance(field.dataType, (StringType, BinaryType)):
             size += F.coalesce(F.octet_length(cell), F.lit(0))
+        elif isinstance(getattr(field.dataType, "elementType", None), NumericType):
+            size += 16 + 9 * F.coalesce(F.array_size(cell), F.lit(0))
         elif not isinstance(field.dataType, AtomicType):
             size += 8 * F.coalesce(F.octet_length(F.to_json(cell)), F.lit(0))
     return size

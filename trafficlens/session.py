@@ -1,13 +1,14 @@
 """A Spark session with the settings and the code that these jobs need."""
 
 import io
+import os
 import threading
 import zipfile
 from pathlib import Path
 
 from pyspark.sql import SparkSession
 
-from trafficlens.execution import shared_folder
+from trafficlens.execution import is_local, shared_folder
 
 LIBRARY_ARCHIVE = "trafficlens-library.zip"
 _shipping = threading.Lock()
@@ -31,14 +32,21 @@ def ship_library(spark: SparkSession) -> None:
 
     A package that already runs from an archive was shipped by whoever submitted the job.
     """
-    context, package = spark.sparkContext, Path(__file__).parent
+    context, package = spark.sparkContext, Path(__file__).absolute().parent
+    if is_local(spark):
+        paths = [*context.environment.get("PYTHONPATH", "").split(os.pathsep), str(package.parent)]
+        context.environment["PYTHONPATH"] = os.pathsep.join(filter(None, dict.fromkeys(paths)))
+        return
     with _shipping:
-        if not package.is_dir() or any(name.endswith(LIBRARY_ARCHIVE) for name in context.listFiles):
-            return
-        content = io.BytesIO()
-        with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED, strict_timestamps=False) as archive:
-            for module in sorted(package.rglob("*.py")):
-                archive.write(module, module.relative_to(package.parent))
-        target = shared_folder(spark).application_folder("library") / LIBRARY_ARCHIVE
-        target.create_file(content.getvalue())
-        context.addPyFile(target.path)
+        if package.is_dir() and not any(name.endswith(LIBRARY_ARCHIVE) for name in context.listFiles):
+            target = shared_folder(spark).application_folder("library") / LIBRARY_ARCHIVE
+            target.create_file(_zipped(package))
+            context.addPyFile(target.path)
+
+
+def _zipped(package: Path) -> bytes:
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED, strict_timestamps=False) as archive:
+        for module in sorted(package.rglob("*.py")):
+            archive.write(module, module.relative_to(package.parent))
+    return content.getvalue()
