@@ -5,8 +5,10 @@ vectors, so that it may come in several scripts or styles. A text takes the lang
 with the highest cosine, and is rejected if even that one is too far away.
 """
 
+import json
 import sys
 import unicodedata
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
@@ -17,6 +19,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from trafficlens.functions.text import column_named
 from trafficlens.llm.arrays import offsets_of, owners_of, row_sums, run_starts
@@ -32,6 +35,7 @@ CLUSTERING_STEPS = 8
 SLICE_BYTES = 1 << 17
 _MIXER = np.uint32(0x9E3779B1)
 _GAP = ord(" ")
+_COUNTS = pa.schema({"lang": pa.string(), "bucket": pa.int64(), "texts": pa.int64()})
 
 
 class Vectors(NamedTuple):
@@ -91,26 +95,24 @@ def fit_languages(
     """Learn from the rows that have both a label and a letter; all others are ignored.
 
     Document frequencies cover all those rows. Each language is clustered in a task of its own, on
-    the ``sample_per_language`` texts that hash lowest, so the model does not depend on row order.
-    Copies in that sample count once. Without any usable row the model knows no language.
+    up to ``sample_per_language`` distinct texts that hash lowest, so the model does not depend on
+    row order. Without any usable row the model knows no language.
     """
     spark = examples.sparkSession
     ship_library(spark)
     examples = examples.select(
         column_named(label).cast("string").alias("lang"), whole_text(text).alias("text")
     ).where(F.isnotnull("lang") & F.col("text").rlike(r"\p{L}"))
-    idf = _inverse_document_frequencies(examples)
+    idf, sizes = _count_documents(examples)
 
     def cluster(sample: pa.Table) -> pa.Table:
-        texts = sample["text"].unique().sort()
+        texts = sample["text"].combine_chunks().sort()
         centroids, spreads = _cluster(texts, idf, centroids_per_language)
         names = [sample["lang"][0].as_py()] * len(spreads)
         return pa.table({"lang": names, "spread": spreads, "centroid": list(centroids)})
 
-    sample = top_per_group(
-        examples.withColumn("draw", F.xxhash64("text")), ["lang"], ["draw"], sample_per_language
-    )
     schema = "lang string, spread double, centroid array<float>"
+    sample = _lowest_hashes(examples, sizes, sample_per_language)
     fitted = sample.groupBy("lang").applyInArrow(cluster, schema).toArrow().sort_by("lang")
     centroids = pc.list_flatten(fitted["centroid"]).to_numpy().reshape(-1, BUCKETS)
     return LanguageModel(idf, fitted["lang"].to_numpy(), centroids, fitted["spread"].to_numpy())
@@ -174,23 +176,33 @@ def _letter_table() -> np.ndarray:
     return np.fromiter(folded, np.uint32)
 
 
-def _inverse_document_frequencies(examples: DataFrame) -> np.ndarray:
-    """Each task sends one count per bucket. One extra bucket counts the texts."""
+def _count_documents(examples: DataFrame) -> tuple[np.ndarray, dict[str, int]]:
+    """The IDF of each bucket, and the texts of each language. A task sends one count for either."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros(BUCKETS + 1, np.int64)
+        totals, languages = np.zeros(BUCKETS, np.int64), Counter()
         for batch in batches:
-            totals[BUCKETS] += len(batch)
+            languages.update(batch["lang"].to_pylist())
             for part in bounded_slices(batch["text"], SLICE_BYTES):
                 np.add.at(totals, ngram_counts(batch["text"][part]).buckets, 1)
         seen = np.flatnonzero(totals)
-        yield pa.record_batch({"bucket": seen, "texts": totals[seen]})
-
-    partial = examples.select("text").mapInArrow(count, "bucket bigint, texts bigint")
-    summed = partial.groupBy("bucket").agg(F.sum("texts").alias("texts")).toArrow()
-    texts = np.zeros(BUCKETS + 1)
-    texts[summed["bucket"].to_numpy()] = summed["texts"].to_numpy()
-    return (1 + np.log((1 + texts[BUCKETS]) / (1 + texts[:BUCKETS]))).astype(np.float32)
+        yield pa.record_batch([[None] * len(seen), seen, totals[seen]], _COUNTS)
+        yield pa.record_batch([list(languages), [None] * len(languages), list(languages.values())], _COUNTS)
+
+    partial = examples.mapInArrow(count, from_arrow_schema(_COUNTS))
+    summed = partial.groupBy("lang", "bucket").agg(F.sum("texts").alias("texts")).toArrow()
+    by_language, by_bucket = (summed.select([key, "texts"]).drop_null() for key in ("lang", "bucket"))
+    sizes = dict(zip(*by_language.to_pydict().values()))
+    texts = np.bincount(by_bucket["bucket"].to_numpy(), by_bucket["texts"].to_numpy(), BUCKETS)
+    return (1 + np.log((1 + sum(sizes.values())) / (1 + texts))).astype(np.float32), sizes
+
+
+def _lowest_hashes(examples: DataFrame, sizes: dict[str, int], wanted: int) -> DataFrame:
+    """Only about twice the wanted texts of a language are shuffled, however many it has."""
+    draw = F.xxhash64("text") / 2.0**64 + 0.5
+    size = F.from_json(F.lit(json.dumps(sizes)), "map<string, bigint>")[F.col("lang")]
+    likely = examples.where(draw * size < 2 * wanted).distinct()
+    return top_per_group(likely, ["lang"], [draw], wanted)
 
 
 def _cluster(texts: pa.Array, idf: np.ndarray, clusters: int) -> tuple[np.ndarray, np.ndarray]:
