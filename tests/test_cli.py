@@ -53,7 +53,9 @@ def test_jobs_that_write_a_table(spark, run, tmp_path, command, result, expected
         ("merge-list --abuse-list @/list_50.csv --first", {"current": 4, "quarantine": 1}),
         ("merge-list --abuse-list @/20251005_50.csv", {"current": 4, "quarantine": 1}),
         ("watch-requests @/logs --owner-file @/owners.csv", {"lines": 3}),
-        ("watch-listings @/logs --exports @/none --abuse-list @/list_50.csv --list-date 2025-10-05", {"findings": 1}),
+        ("watch-listings @/logs --exports @/none --abuse-list @/list_50.csv --list-date 2025-10-05", {
+            "findings": 1
+        }),
         ("watch-minutes @/logs --batch-bytes 1", {"minutes": 2}),
         ("watch-days @/logs", {"days": 2}),
         ("watch-sessions @/logs", {"sessions": 2}),
@@ -74,7 +76,9 @@ def test_jobs_that_keep_a_store(spark, run, tmp_path, command, expected):
 def test_stores_know_a_file_however_it_is_picked(spark, run, tmp_path, picks):
     for server, hits in {"a": 2, "b": 5}.items():
         summary = f"IP,hits,first_seen,last_seen\nx,{hits}"
-        write_files(tmp_path, {f"raw/{server}/20260101.csv": f"{line()}\n" * hits, f"sums/{server}/20260101.csv": summary})
+        write_files(tmp_path, {
+            f"raw/{server}/20260101.csv": f"{line()}\n" * hits, f"sums/{server}/20260101.csv": summary
+        })
     for pick in picks:
         run(f"load-logs @/raw/{pick} --owner-file @/owners.csv")
         main(["merge-summaries", f"{tmp_path}/sums/{pick}", "--output", f"{tmp_path}/rollup"])

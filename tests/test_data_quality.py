@@ -52,9 +52,13 @@ def test_the_audit_counts_each_fault_and_repair_of_a_summary_row(spark):
     early, late = "2025-10-01 09:00", "2025-10-01 10:00"
     faults = {
         ("a", "5", early, late, "4", "1", "60"): "",
-        ("a ", "5", late, early, "4", "2", "0.5"): "padded_address excess_errors swapped_times raised_duration",
+        (
+            "a ", "5", late, early, "4", "2", "0.5"
+        ): "padded_address excess_errors swapped_times raised_duration",
         (" ", "many", early, "never", "0", "0", "1"): "no_address bad_hits bad_times",
-        (None, "0", None, late, None, "0", None): "no_address bad_hits bad_error_count bad_times bad_duration",
+        (
+            None, "0", None, late, None, "0", None
+        ): "no_address bad_hits bad_error_count bad_times bad_duration",
         ("b", "1", early, late, "9e18", "9e18", "absent"): "excess_errors derived_duration",
         ("c", "100.7", early, late, "junk", "-5", "junk"): (
             "bad_error_count truncated_count negative_count bad_duration"
@@ -65,5 +69,7 @@ def test_the_audit_counts_each_fault_and_repair_of_a_summary_row(spark):
         for number, row in enumerate(faults)
     ]
     audit = data_quality.summary_row_audit(table(spark, "daily_summaries", cells))
-    found = [" ".join(name for name, count in zip(audit.columns[2:], row[2:]) if count) for row in rows(audit)]
+    found = [
+        " ".join(name for name, count in zip(audit.columns[2:], row[2:]) if count) for row in rows(audit)
+    ]
     assert found == list(faults.values())

@@ -35,7 +35,9 @@ def test_a_masked_copy_keeps_the_requests_and_nothing_that_names_a_client(spark,
         line("2001:db8::1", url="?x"),
         *(f'host [{time}] "GET / HTTP/1.1" 200 1 2' for time in times),
     ]
-    source = write_files(tmp_path / "logs", {"web 1/a.log": "\n".join([*texts, "junk 10.1.1.1"]), "b.log": ""})
+    source = write_files(
+        tmp_path / "logs", {"web 1/a.log": "\n".join([*texts, "junk 10.1.1.1"]), "b.log": ""}
+    )
     export = export_masked_logs(spark, source, f"{tmp_path}/first")
     copy = read_logs(find_logs(spark, export.logs.path))
 

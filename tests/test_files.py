@@ -40,7 +40,9 @@ def test_the_same_bytes_give_the_same_lines_whatever_the_file(spark, tmp_path, o
 
 
 def test_ordinary_files_are_found_and_read_by_spark_alone(spark, tmp_path):
-    logs = find_logs(spark, write_files(tmp_path, {"a/1.log": "x", "b/2.log": "y", "b/_SUCCESS": "", "c": ""}))
+    logs = find_logs(
+        spark, write_files(tmp_path, {"a/1.log": "x", "b/2.log": "y", "b/_SUCCESS": "", "c": ""})
+    )
     plan = plan_of(logs.lines())
     assert "(1 paths)" in plan and "Arrow" not in plan
 
@@ -114,7 +116,9 @@ def test_exports_are_read_as_text(spark, tmp_path, name):
     pyarrow.parquet.write_table(pa.table({"IP": ["a"], "hits.total": [7]}), tmp_path / f"{name}.parquet")
     assert rows(read_as_text(spark, f"{tmp_path}/{name}.json", "json")) == [("a", "true", "7", '["x"]')]
     assert rows(read_as_text(spark, f"{tmp_path}/{name}.parquet", "parquet")) == [("a", "7")]
-    assert read_as_text(spark, f"{tmp_path}/{name}.csv").first().asDict() == {"IP0": "a", "_c1": None, "ip2": "c"}
+    assert read_as_text(spark, f"{tmp_path}/{name}.csv").first().asDict() == {
+        "IP0": "a", "_c1": None, "ip2": "c"
+    }
     with pytest.raises(ValueError, match="unknown format"):
         read_as_text(spark, f"{tmp_path}/{name}.json", "xlsx")
 
@@ -130,7 +134,9 @@ def test_a_large_export_is_split_even_where_cells_span_lines(spark, tmp_path, se
     settings({"spark.sql.files.maxPartitionBytes": 700, "spark.sql.files.openCostInBytes": 10})
     pick = random.Random(3).choice
     notes = ["plain", '5" disk', '"a, ""b"""', '"two\nlines"', '"\r\n\n"",\n"', '"\n"x"y']
-    text = "IP,note,more\n" + "".join(f"{n},{pick(notes)},{pick(notes)}" + pick(["\n", "\r\n"]) for n in range(200))
+    text = "IP,note,more\n" + "".join(
+        f"{n},{pick(notes)},{pick(notes)}" + pick(["\n", "\r\n"]) for n in range(200)
+    )
     text += 'long,"' + "many lines\n" * 200 + '",x\nlast,y,z'
     write_files(tmp_path, {"a.csv": text})
 

@@ -174,4 +174,6 @@ def test_csv_text_survives_a_round_trip(spark, files):
 
     check(spark, cells, expected)
     headers = {file: records[0] for file, records in expected.items()}
-    check(spark, lambda file: csv_text.csv_cells(csv_text.csv_header(text.drop_byte_order_mark(file))), headers)
+    check(
+        spark, lambda file: csv_text.csv_cells(csv_text.csv_header(text.drop_byte_order_mark(file))), headers
+    )

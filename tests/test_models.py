@@ -119,7 +119,9 @@ def test_the_forecast_ignores_floods_clock_resets_and_the_test_week(spark, tmp_p
 
 
 def test_old_history_counts_less_but_is_never_cut_off(spark):
-    hourly = table(spark, "hour timestamp_ntz, hits long", [(at(-day * DAY), 1 if day < 60 else 9) for day in range(300)])
+    hourly = table(
+        spark, "hour timestamp_ntz, hits long", [(at(-day * DAY), 1 if day < 60 else 9) for day in range(300)]
+    )
     for half_life, expected in ((4, 1.0), (1000, 9.0)):
         hours = forecast_hours(hourly, at(DAY).date(), days=1, half_life_weeks=half_life)
         assert rows(hours.where("predicted_hits > 0")) == [(at(DAY), expected)]

@@ -66,4 +66,6 @@ def test_an_address_of_the_first_list_was_known_before_any_log(spark, tmp_path):
     updates = [("20251230_50.csv", ip, "90") for ip in "ab"]
     write_table(tmp_path / "reputation_updates.parquet", "reputation_updates", updates)
     found = all_queries()["listing_lead_times"](spark, str(tmp_path))
-    assert rows(found, "ip", "first_listed", "lead_days") == [("a", date(2025, 12, 21), -2), ("b", date(2025, 12, 30), 7)]
+    assert rows(found, "ip", "first_listed", "lead_days") == [
+        ("a", date(2025, 12, 21), -2), ("b", date(2025, 12, 30), 7)
+    ]

@@ -122,7 +122,9 @@ def test_a_load_that_loses_a_line_is_not_committed(spark, tmp_path, monkeypatch)
 
 
 def test_retention_loses_no_count_wherever_it_stops(spark, tmp_path, monkeypatch):
-    folders, owners = (f"{tmp_path}/store", f"{tmp_path}/archive"), owner_lookup(table(spark, "asn_blocks", []))
+    folders, owners = (f"{tmp_path}/store", f"{tmp_path}/archive"), owner_lookup(
+        table(spark, "asn_blocks", [])
+    )
     old, late = [(1, "a", line()), (2, "a", line(second=DAY)), (3, "a", "junk")], [(4, "b", line(second=60))]
 
     def load(lines):

@@ -147,7 +147,9 @@ def test_running_totals_carry_over_from_slice_to_slice(spark, settings):
     listed = [(key, n, value) for key in sorted(values) for n, value in enumerate(values[key])]
     frame = table(spark, "key string, n int, value int", chance.sample(listed, len(listed)))
     found = rows(ordering.with_running_sum(frame, "total", F.col("value"), ["key"], ["n"]))
-    assert [row[-1] for row in found] == [total for key in sorted(values) for total in accumulate(values[key])]
+    assert [row[-1] for row in found] == [
+        total for key in sorted(values) for total in accumulate(values[key])
+    ]
 
 
 def test_percentiles_are_exact_on_a_hot_path(spark, settings):

@@ -83,7 +83,8 @@ def watch_unlisted(spark: SparkSession, args: Namespace) -> None:
 )
 def watch_listings(spark: SparkSession, args: Namespace) -> None:
     """Show what each address requested in the week before an export first listed it."""
-    exports = stream_table(spark, args.exports, SCHEMAS["reputation_updates"], maxBytesPerTrigger=args.batch_bytes)
+    schema = SCHEMAS["reputation_updates"]
+    exports = stream_table(spark, args.exports, schema, maxBytesPerTrigger=args.batch_bytes)
     known = scores_on(list_entries(options.abuse_list(spark, args)), args.list_date)
     _run(args, lookback.start_lookback, _requests(spark, args), exports, known)
 

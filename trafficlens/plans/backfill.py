@@ -39,7 +39,9 @@ def backfill_logs(
     files = find_logs(spark, input_folder).outside(store.root)
     name = Naming.for_output(files.base, output_folder).remember().name(F.col("file_path"))
     pending = (files.without(store.read(FILES), name) if FILES in store else files).listing
-    pending, seen = materialize_with(pending if stop_after is None else pending.limit(stop_after), files=F.count("*"))
+    if stop_after is not None:
+        pending = pending.limit(stop_after)
+    pending, seen = materialize_with(pending, files=F.count("*"))
 
     commits = math.ceil(seen["files"] / files_per_commit)
     for number in range(commits):

@@ -58,8 +58,9 @@ def export_masked_logs(
     with draft(spark, output_folder) as results:
         routed = results.folder / "routed"
         masked.write.partitionBy("written", "log_file").text(routed.path)
-        on_disk = spark.read.schema(masked.schema).text(escape_glob(routed.path)).select("log_file", "written")
-        counts = on_disk.union(files.listing.select(log_name(), F.lit(None))).groupBy("log_file").agg(
+        on_disk = spark.read.schema(masked.schema).text(escape_glob(routed.path))
+        even_if_empty = files.listing.select(log_name(), F.lit(None))
+        counts = on_disk.select("log_file", "written").union(even_if_empty).groupBy("log_file").agg(
             F.count_if("written").alias("written"), F.count_if(~F.col("written")).alias("withheld")
         )
         counts, counted = observed(counts, lines=F.sum(F.col("written") + F.col("withheld")))

@@ -39,8 +39,9 @@ def load_logs(
     day = request_date()
     is_usual = F.col("log_file").contains(F.replace(day.cast("string"), F.lit("-")))
     placing = {"load": F.lit(store.version + 1), "request_date": F.when(is_usual, day)}
+    enriched = enrich_lines(lines, owners, log_format).withColumns(placing)
     with store.change() as change:
-        rows = change.append(LINES, enrich_lines(lines, owners, log_format).withColumns(placing), "request_date")
+        rows = change.append(LINES, enriched, "request_date")
         change.drop(LINES, [name for name in change.new_folders(LINES) if folder_date(name) is None])
         others = rows.where(F.isnull("request_date")).withColumn("request_date", day)
         _, written = side_by_side(

@@ -44,10 +44,12 @@ def apply_retention(
         by_date[folder_date(folder)].append(folder)
     by_date.pop(None, None)
     expired = [folder for day in by_date if day < first_kept for folder in by_date[day]]
-    scattered = [folder for day in by_date if day >= first_kept for folder in _small_ones(store, by_date[day])]
+    kept = [by_date[day] for day in by_date if day >= first_kept]
+    scattered = [folder for folders in kept for folder in _small_ones(store, folders)]
 
     if expired:
-        _archive(of_current_loads(store, store.read_folders(LINES, expired)), TableStore(spark, archive_folder))
+        requests = of_current_loads(store, store.read_folders(LINES, expired))
+        _archive(requests, TableStore(spark, archive_folder))
     if expired or scattered:
         with store.change() as change:
             change.drop(LINES, expired)
@@ -65,7 +67,8 @@ def read_daily_traffic(spark: SparkSession, store_folder: str, archive_folder: s
     both = of_current_loads(store, kept.withColumn("kept", F.col("hits")).unionByName(archived))
     newest_owner = F.max(F.struct("load", "asn", "org")).alias("owner")
     days = merge_traffic(both, ["request_date", "ip"], newest_owner, F.sum("kept").alias("kept_requests"))
-    return with_rates(days).select("request_date", "ip", "owner.asn", "owner.org", *SUMMARY_COLUMNS, "kept_requests")
+    columns = ("request_date", "ip", "owner.asn", "owner.org", *SUMMARY_COLUMNS, "kept_requests")
+    return with_rates(days).select(*columns)
 
 
 def _archive(expired: DataFrame, archive: TableStore) -> None:

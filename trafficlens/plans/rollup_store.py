@@ -53,7 +53,8 @@ def merge_files(files: FileSet, folder: str, root: str | None = None) -> None:
     Files are known by their :class:`Naming`. The table ``refused`` lists those of this delivery that
     lack a required column.
     """
-    store, naming = TableStore(files.base.spark, folder), Naming.for_output(files.base, folder, root).remember()
+    store = TableStore(files.base.spark, folder)
+    naming = Naming.for_output(files.base, folder, root).remember()
     name = naming.name(F.col("file_path"))
     known = store.read(FILES, like=files.listing)
     records = read_summary_records(files.without(known, naming.name(whole_file_path(F.col("file_path")))))

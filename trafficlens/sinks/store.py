@@ -126,7 +126,8 @@ class TableStore:
         self.free_own_folders()
 
     def _live_paths(self) -> set[str]:
-        return {f"{self.root}/{table}/{name}" for table in self._state["tables"] for name in self.folders(table)}
+        tables = self._state["tables"]
+        return {f"{self.root}/{table}/{name}" for table in tables for name in self.folders(table)}
 
 
 class Change:
@@ -154,7 +155,9 @@ class Change:
             self._state["rows_written"] += count
         return place.read_parquet(rows.schema).select(*rows.columns)
 
-    def accumulate(self, table: str, rows: DataFrame, *partition_by: str, combine: Step | None = None) -> DataFrame:
+    def accumulate(
+        self, table: str, rows: DataFrame, *partition_by: str, combine: Step | None = None
+    ) -> DataFrame:
         """Append, after folding earlier writes of one size class together if there are enough.
 
         ``combine`` merges partial rows as they are folded. A row is thus rewritten only

@@ -71,7 +71,7 @@ def read_blocks(base: Location, ranges: DataFrame, whole: bool = False) -> DataF
             start, end = (_next_line(file, row[border]) for border in ("split_start", "split_end"))
             yield {"split_start": [row["split_start"]], "value": [file.read_at(end - start, start)]}
         elif codec not in _ARROW_CODECS:
-            raise ValueError(f"rename {row['file_path']}: only Spark reads its codec, but not under this name")
+            raise ValueError(f"rename {row['file_path']}: Spark reads its codec, but not under this name")
         elif row["split_start"] == 0:
             file.seek(0)
             unpacked = io.BufferedReader(pa.CompressedInputStream(file, _ARROW_CODECS[codec]))

@@ -36,16 +36,18 @@ def start_break_in_watch(
 
     def update(batch: DataFrame, change: Change) -> None:
         # Lines of raw logs have no id of their own, by which a renewed finding could be recognized.
-        identity = F.struct(F.lit(change.store.version).alias("batch"), F.monotonically_increasing_id().alias("row"))
+        identity = F.array(F.lit(change.store.version), F.monotonically_increasing_id())
         batch, seen = observed(batch.withColumn("attempt", identity), dates=F.collect_set("request_date"))
         written = change.accumulate(ATTEMPTS, batch, "request_date", "refused")
         new = with_slots(written, rule).withColumn("is_new", F.lit(True))
-        stored = with_slots(change.store.read(ATTEMPTS, like=written), rule).withColumn("is_new", F.lit(False))
+        stored = with_slots(change.store.read(ATTEMPTS, like=written), rule)
+        stored = stored.withColumn("is_new", F.lit(False))
 
         refusals = stored.where(around(seen.get["dates"])).union(new).where(refused)
         renewed_on = F.max(F.when(F.col("is_new"), F.col("request_date"))).alias("renewed_on")
         slots = refusals.groupBy(*TARGET).agg(F.count("*").alias("count"), renewed_on)
-        slots, renewed = observed(slots.where(F.col("count") >= rule.min_refusals), dates=F.collect_set("renewed_on"))
+        slots = slots.where(F.col("count") >= rule.min_refusals)
+        slots, renewed = observed(slots, dates=F.collect_set("renewed_on"))
         suspect = lookup_table(slots)
 
         earlier = stored.where(~refused & around(renewed.get["dates"]))

@@ -54,8 +54,9 @@ def start_updates(
     with listing_tasks_per_core(spark):
         query = writer.option("checkpointLocation", (store.root / PROGRESS).path).start()
     if interval := trigger.get("processingTime"):
-        pause = spark._jvm.org.apache.spark.sql.streaming.Trigger.ProcessingTime(interval).intervalMs()
-        threading.Thread(target=_keep_relaying, args=(relay, query, max(pause / 1000, 1)), daemon=True).start()
+        period = getattr(spark._jvm, "org.apache.spark.sql.streaming.Trigger").ProcessingTime(interval)
+        seconds = max(period.intervalMs() / 1000, 1)
+        threading.Thread(target=_keep_relaying, args=(relay, query, seconds), daemon=True).start()
     return query
 
 
