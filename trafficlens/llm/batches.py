@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -16,6 +16,19 @@ from trafficlens.session import ship_library
 
 SLICE_SIZE = 1 << 20
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 8 << 20
+
+
+def prepare_workers(spark: SparkSession) -> None:
+    """Let Python tasks import the library, and get small batches unless the session says otherwise.
+
+    By default, ten thousand documents would travel at once and be held on both sides.
+    """
+    ship_library(spark)
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
 
 def whole_text(name: str) -> Column:
     """The column as text that Python can decode: null is empty, and broken bytes are U+FFFD."""
@@ -42,11 +55,14 @@ def with_results(
     Only ``source`` travels to Python, and nothing is shuffled. Columns of the same names are
     replaced; all others stay.
     """
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     struct = StructType.fromDDL(schema)
     fields = list(to_arrow_type(struct))
 
     def evaluate(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        # Workers are reused, and their allocators hold on to what earlier tasks have freed.
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
         for values in batches:
             for part in bounded_slices(values, slice_size):
                 columns = zip(compute(values[part]), fields, strict=True)

@@ -15,9 +15,8 @@ from pyspark.sql import functions as F
 from trafficlens.functions.text import column_named
 from trafficlens.llm import ngram_counts
 from trafficlens.llm.arrays import row_sums
-from trafficlens.llm.batches import whole_text
+from trafficlens.llm.batches import prepare_workers, whole_text
 from trafficlens.llm.ngram_counts import Chunk, Sharding
-from trafficlens.session import ship_library
 
 
 @dataclass(frozen=True)
@@ -54,7 +53,7 @@ def cross_entropy_difference(
     just its end. Texts are read whole. Repeated rows and null keys are counted and scored like any
     other, further columns are ignored, and an empty table gives no rows.
     """
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     texts = docs.select(
         column_named(key).cast("long").alias("id"),
         whole_text(text).alias("text"),

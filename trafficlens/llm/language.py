@@ -23,9 +23,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from trafficlens.functions.text import column_named
 from trafficlens.llm.arrays import offsets_of, owners_of, row_sums, run_starts
-from trafficlens.llm.batches import bounded_slices, whole_text, with_results
+from trafficlens.llm.batches import bounded_slices, prepare_workers, whole_text, with_results
 from trafficlens.operators.ordering import top_per_group
-from trafficlens.session import ship_library
 
 UNDETERMINED = "und"
 LONGEST_NGRAM = 4
@@ -91,19 +90,21 @@ def fit_languages(
     label: str = "lang",
     centroids_per_language: int = 4,
     sample_per_language: int = 1000,
+    max_languages: int = 250,
 ) -> LanguageModel:
     """Learn from the rows that have both a label and a letter; all others are ignored.
 
     Document frequencies cover all those rows. Each language is clustered in a task of its own, on
     up to ``sample_per_language`` distinct texts that hash lowest, so the model does not depend on
-    row order. Without any usable row the model knows no language.
+    row order. Without any usable row the model knows no language. A centroid takes 256 KB, so
+    more than ``max_languages`` labels are refused.
     """
     spark = examples.sparkSession
-    ship_library(spark)
+    prepare_workers(spark)
     examples = examples.select(
         column_named(label).cast("string").alias("lang"), whole_text(text).alias("text")
     ).where(F.isnotnull("lang") & F.col("text").rlike(r"\p{L}"))
-    idf, sizes = _count_documents(examples)
+    idf, sizes = _count_documents(examples, max_languages)
 
     def cluster(sample: pa.Table) -> pa.Table:
         texts = sample["text"].combine_chunks().sort()
@@ -176,7 +177,7 @@ def _letter_table() -> np.ndarray:
     return np.fromiter(folded, np.uint32)
 
 
-def _count_documents(examples: DataFrame) -> tuple[np.ndarray, dict[str, int]]:
+def _count_documents(examples: DataFrame, max_languages: int) -> tuple[np.ndarray, dict[str, int]]:
     """The IDF of each bucket, and the texts of each language. A task sends one count for either."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -190,9 +191,12 @@ def _count_documents(examples: DataFrame) -> tuple[np.ndarray, dict[str, int]]:
         yield pa.record_batch([list(languages), [None] * len(languages), list(languages.values())], _COUNTS)
 
     partial = examples.mapInArrow(count, from_arrow_schema(_COUNTS))
-    summed = partial.groupBy("lang", "bucket").agg(F.sum("texts").alias("texts")).toArrow()
+    summed = partial.groupBy("lang", "bucket").agg(F.sum("texts").alias("texts"))
+    summed = summed.limit(BUCKETS + max_languages + 1).toArrow()
     by_language, by_bucket = (summed.select([key, "texts"]).drop_null() for key in ("lang", "bucket"))
     sizes = dict(zip(*by_language.to_pydict().values()))
+    if len(sizes) > max_languages:
+        raise ValueError(f"the labels name more than {max_languages} languages")
     texts = np.bincount(by_bucket["bucket"].to_numpy(), by_bucket["texts"].to_numpy(), BUCKETS)
     return (1 + np.log((1 + sum(sizes.values())) / (1 + texts))).astype(np.float32), sizes
 

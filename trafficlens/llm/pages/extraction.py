@@ -11,13 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trafficlens.llm.arrays import offsets_of
-from trafficlens.llm.batches import whole_text, with_results
+from trafficlens.llm.batches import prepare_workers, whole_text, with_results
 from trafficlens.llm.pages.blocks import Leaf, Page, parse_page
 from trafficlens.llm.pages.features import Outline, leaf_vectors
 from trafficlens.llm.pages.layouts import Composer
 from trafficlens.llm.pages.network import Pass, Weights, train
 from trafficlens.llm.sampling import lowest_hashes
-from trafficlens.session import ship_library
 
 # Several networks, whose logits are added up.
 Labeller = Sequence[Weights]
@@ -44,7 +43,7 @@ def fit_labeller(pages: DataFrame, training: Training = Training(), *, html: str
     With no usable page, the layouts alone are learned.
     """
     spark = pages.sparkSession
-    ship_library(spark)
+    prepare_workers(spark)
     markup = pages.select(whole_text(html).alias("html"))
     eligible = markup.where(F.octet_length("html").between(1, training.sampled_page_bytes))
     sample = sorted(lowest_hashes(eligible, training.sampled_pages)["html"].to_pylist())

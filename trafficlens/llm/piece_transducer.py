@@ -14,7 +14,7 @@ import math
 import re
 import struct
 from collections.abc import Iterator
-from functools import cached_property, lru_cache
+from functools import cached_property, lru_cache, partial
 from itertools import pairwise
 
 import numpy as np
@@ -109,7 +109,8 @@ class Lexicon:
                 self._unknown_id = number
         self._longest = max(map(len, self._ids), default=1)
         if model.merges_pairs:
-            self._fallback_weight, self._pair_weight = 0.0, lru_cache(CACHED_PAIRS)(self._merge_filter)
+            self._fallback_weight = 0.0
+            self._pair_weight = lru_cache(CACHED_PAIRS)(partial(_merge_filter, self._scores))
         else:
             self._fallback_weight = UNKNOWN_PENALTY - min(self._scores.values(), default=0.0)
             self._pair_weight = lambda before, piece: 0.0
@@ -150,30 +151,19 @@ class Lexicon:
             end -= len(piece)
         return ids[::-1]
 
-    def _merge_filter(self, before: str, piece: str) -> float:
-        """0 if merging the characters of both, best pair first, ends in these very two pieces."""
-        parts = list(before + piece)
-        while len(parts) > 1:
-            scores = [self._scores.get(one + other, -math.inf) for one, other in pairwise(parts)]
-            if max(scores) == -math.inf:
-                break
-            best = scores.index(max(scores))
-            parts[best : best + 2] = [parts[best] + parts[best + 1]]
-        return 0.0 if parts == ([before, piece] if before else [piece]) else math.inf
-
 
 class PieceTransducer:
     """Encodes and decodes batches. It travels as the model, and is compiled where it is used."""
 
     def __init__(self, model: PieceModel):
-        self._model = model
+        self._model, self._cache = model, WordCache()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts and each text's offsets. Each distinct word is searched once."""
         data, offsets = flat_bytes(pc.replace_substring(texts, SPACE_MARK, " "))
         marked = np.insert(data, offsets[:-1], TEXT_START)
         gaps = self._meeting_points.take(byte_pairs(marked))
-        return self._words.encode(marked, offsets + np.arange(len(offsets)), gaps)
+        return self._cache.encode(marked, offsets + np.arange(len(offsets)), gaps, self._encode_words)
 
     def decode(self, ids: np.ndarray, offsets: np.ndarray) -> list[str]:
         """Run the transducer backwards. An id outside the vocabulary is the unknown piece."""
@@ -191,16 +181,15 @@ class PieceTransducer:
             for start, cuts, end in zip(borders[:-1] + skipped, inner, borders[1:])
         ]
 
-    @cached_property
-    def _words(self) -> WordCache:
-        normaliser, lexicon = Normaliser(self._model), Lexicon(self._model)
-
-        def encode_words(words: list[bytes]) -> Iterator[bytes]:
-            for word in words:
-                ids = lexicon.shortest_path(normaliser.apply(word))
-                yield struct.pack(f"<{len(ids)}I", *ids)
+    def _encode_words(self, words: list[bytes]) -> Iterator[bytes]:
+        normaliser, lexicon = self._compiled
+        for word in words:
+            ids = lexicon.shortest_path(normaliser.apply(word))
+            yield struct.pack(f"<{len(ids)}I", *ids)
 
-        return WordCache(encode_words)
+    @cached_property
+    def _compiled(self) -> tuple[Normaliser, Lexicon]:
+        return Normaliser(self._model), Lexicon(self._model)
 
     @cached_property
     def _meeting_points(self) -> np.ndarray:
@@ -237,6 +226,18 @@ class PieceTransducer:
         return pa.array(spellings, pa.large_binary()), prefixed, unknown_id
 
 
+def _merge_filter(scores: dict[str, float], before: str, piece: str) -> float:
+    """0 if merging the characters of both, best pair first, ends in these very two pieces."""
+    parts = list(before + piece)
+    while len(parts) > 1:
+        merges = [scores.get(one + other, -math.inf) for one, other in pairwise(parts)]
+        if max(merges) == -math.inf:
+            break
+        best = merges.index(max(merges))
+        parts[best : best + 2] = [parts[best] + parts[best + 1]]
+    return 0.0 if parts == ([before, piece] if before else [piece]) else math.inf
+
+
 def _as_text(data: bytes) -> str:
     """Each byte that is not part of a character becomes U+FFFD."""
     try:

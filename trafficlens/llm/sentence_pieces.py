@@ -18,8 +18,6 @@ from trafficlens.llm.batches import whole_text, with_results
 from trafficlens.llm.piece_model import PieceModel
 from trafficlens.llm.piece_transducer import PieceTransducer
 
-SLICE_BYTES = 1 << 21
-
 
 def encode_texts(docs: DataFrame, model_path: str, *, text: str = "text") -> DataFrame:
     """Add ``ids``, the pieces of the text. A null or empty text has none."""
@@ -28,7 +26,7 @@ def encode_texts(docs: DataFrame, model_path: str, *, text: str = "text") -> Dat
     def encode(texts: pa.Array) -> list[pa.Array]:
         return [_as_lists(*transducer.value.encode(texts))]
 
-    return with_results(docs, whole_text(text), encode, "ids array<int>", SLICE_BYTES)
+    return with_results(docs, whole_text(text), encode, "ids array<int>")
 
 
 def decode_ids(rows: DataFrame, model_path: str, *, ids: str = "ids") -> DataFrame:
@@ -55,7 +53,7 @@ def encode_and_decode(docs: DataFrame, model_path: str, *, text: str = "text") -
         return [_as_lists(ids, offsets), transducer.value.decode(ids, offsets)]
 
     schema = "ids array<int>, decoded string"
-    return with_results(docs, whole_text(text), there_and_back, schema, SLICE_BYTES)
+    return with_results(docs, whole_text(text), there_and_back, schema)
 
 
 def _broadcast(rows: DataFrame, model_path: str) -> Broadcast:

@@ -16,7 +16,6 @@ from trafficlens.llm.arrays import binaries, flat_bytes, offsets_of
 from trafficlens.llm.batches import whole_text, with_results
 from trafficlens.llm.word_cache import ID_TYPE, WordCache, byte_pairs
 
-SLICE_BYTES = 1 << 21
 WORDS_PER_CALL = 64
 
 # First bytes of the UTF-8 characters that cannot be white space.
@@ -38,7 +37,7 @@ class TextEncoder:
     """
 
     def __init__(self, definition: str):
-        self._definition = definition
+        self._definition, self._cache = definition, WordCache()
         settings = json.loads(definition)
         splitter, added = settings["pre_tokenizer"] or {}, settings["added_tokens"]
         self._is_byte_level = (
@@ -64,7 +63,7 @@ class TextEncoder:
         before = cuts == _BEFORE
         before[offsets[(offsets > 0) & (offsets < len(data))] - 1] = False
         gaps[:-1] |= before[1:]
-        return self._cache.encode(data, offsets, gaps)
+        return self._cache.encode(data, offsets, gaps, self._encode_words)
 
     def _ask(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         found = [one.ids for one in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -100,10 +99,6 @@ class TextEncoder:
             sizes[number] = len(token.content.encode())
         return np.array([sizes.get(number, 0) for number in range(max(sizes) + 1)])
 
-    @cached_property
-    def _cache(self) -> WordCache:
-        return WordCache(self._encode_words)
-
 
 def with_token_pieces(
     docs: DataFrame, tokenizer_path: str, longest: int, end_id: int, *, text: str = "text"
@@ -125,4 +120,4 @@ def with_token_pieces(
         pieces = binaries(ids.view(np.uint8), borders * ID_TYPE.itemsize)
         return [pa.ListArray.from_arrays(firsts.astype(np.int32), pieces)]
 
-    return with_results(docs, whole_text(text), cut, "pieces array<binary>", SLICE_BYTES)
+    return with_results(docs, whole_text(text), cut, "pieces array<binary>")

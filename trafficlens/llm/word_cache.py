@@ -9,9 +9,11 @@ import pyarrow as pa
 from trafficlens.llm.arrays import binaries, flat_bytes
 
 ID_TYPE = np.dtype("<u4")
-CACHED_WORDS = 500_000
+CACHED_WORDS = 340_000
 LONGEST_CACHED_WORD = 32
 
+EncodeWords = Callable[[list[bytes]], Iterable[bytes]]
+
 
 def byte_pairs(data: np.ndarray) -> np.ndarray:
     """Each two neighbouring bytes as one index into a flattened table of 256 by 256."""
@@ -24,33 +26,32 @@ class WordCache:
     When it is full, the later half is forgotten: frequent words tend to have come first.
     """
 
-    def __init__(self, encode_words: Callable[[list[bytes]], Iterable[bytes]]):
-        self._encode_words = encode_words
+    def __init__(self):
         self._known: dict[bytes, bytes] = {}
 
     def encode(
-        self, data: np.ndarray, offsets: np.ndarray, gaps: np.ndarray
+        self, data: np.ndarray, offsets: np.ndarray, gaps: np.ndarray, encode_words: EncodeWords
     ) -> tuple[np.ndarray, np.ndarray]:
         """The ids of UTF-8 texts, and each text's offsets.
 
         ``gaps`` tells for each two neighbouring bytes whether cutting between them leaves the ids
-        as they are. A word is what lies between such cuts.
+        as they are. A word is what lies between such cuts, and ``encode_words`` gets the new ones.
         """
         cuts = np.ones(len(data) + 1, bool)
         cuts[1:-1] = gaps
         cuts[offsets] = True
         borders = np.flatnonzero(cuts)
         words = binaries(data, borders).dictionary_encode()
-        encoded = self._look_up(words.dictionary.to_numpy(False).tolist())
+        encoded = self._look_up(words.dictionary.to_numpy(False).tolist(), encode_words)
         ids, ends = flat_bytes(pa.array(encoded, pa.large_binary()).take(words.indices))
         return ids.view(ID_TYPE), ends[np.searchsorted(borders, offsets)] // ID_TYPE.itemsize
 
-    def _look_up(self, words: list[bytes]) -> list[bytes]:
+    def _look_up(self, words: list[bytes], encode_words: EncodeWords) -> list[bytes]:
         if len(self._known) > CACHED_WORDS:
             self._known = dict(islice(self._known.items(), CACHED_WORDS // 2))
         encoded = list(map(self._known.get, words))
         missing = [place for place, ids in enumerate(encoded) if ids is None]
-        for place, ids in zip(missing, self._encode_words([words[place] for place in missing])):
+        for place, ids in zip(missing, encode_words([words[place] for place in missing])):
             encoded[place] = ids
             if len(words[place]) <= LONGEST_CACHED_WORD:
                 self._known[words[place]] = ids
