@@ -10,6 +10,7 @@ import zlib
 import pyarrow as pa
 import pyarrow.parquet
 import pytest
+from pyspark.errors import PySparkException
 
 from tests.support import plan_of, rows, write_files
 from trafficlens.operators.summary_files import accepted_cells, check_files
@@ -148,8 +149,8 @@ def test_a_large_export_is_split_even_where_cells_span_lines(spark, tmp_path, se
 
 def test_parts_of_an_export_must_agree_on_their_header(spark, tmp_path):
     folder = write_files(tmp_path, {"part-0": "IP,hits\na,1", "part-1": "hits,IP\n2,b", "part-2": ""})
-    with pytest.raises(ValueError, match="different headers"):
-        read_as_text(spark, folder)
+    with pytest.raises(PySparkException, match="different headers"):
+        read_as_text(spark, folder).collect()
 
 
 def test_an_owner_file_must_have_its_three_columns(spark, tmp_path):

@@ -7,8 +7,6 @@ when headers differ in order. Cells held in an array can be bound to each file's
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from trafficlens.functions.text import is_blank
-
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _CELL = rf'(?:"{_QUOTED_TEXT}"?+)?+[^,\r\n]*+'
 _RECORD = f"{_CELL}(?:,{_CELL})*+"
@@ -21,8 +19,8 @@ def csv_header(text: Column) -> Column:
 
 def csv_records(text: Column) -> Column:
     """The non-blank records of a CSV text. A line break inside quotes does not end a record."""
-    record = F.lit(rf'[^"\r\n]++(?!")|(?=[^\r\n]){_RECORD}')
-    return F.filter(F.regexp_extract_all(text, record, 0), lambda found: ~is_blank(found))
+    filled = r"(?<![^\r\n])(?=[\p{IsWhite_Space}&&[^\r\n]]*+[^\r\n])"
+    return F.regexp_extract_all(text, F.lit(rf'{filled}(?:[^"\r\n]++(?!")|{_RECORD})'), 0)
 
 
 def csv_cells(record: Column) -> Column:

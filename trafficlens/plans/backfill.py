@@ -10,11 +10,12 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trafficlens.execution import materialize, materialize_with, side_by_side
+from trafficlens.execution import materialize, side_by_side
 from trafficlens.operators.parsing import LogFormat, classify_lines, parse_stats
 from trafficlens.operators.traffic import count_traffic, with_rates
 from trafficlens.sinks.store import Change, TableStore
 from trafficlens.sources.files import FileSet
+from trafficlens.sources.listing import settled
 from trafficlens.sources.logs import find_logs
 from trafficlens.sources.naming import Naming
 
@@ -41,14 +42,14 @@ def backfill_logs(
     pending = (files.without(store.read(FILES), name) if FILES in store else files).listing
     if stop_after is not None:
         pending = pending.limit(stop_after)
-    pending, seen = materialize_with(pending, files=F.count("*"))
+    pending, count = settled(pending)
 
-    commits = math.ceil(seen["files"] / files_per_commit)
+    commits = math.ceil(count / files_per_commit)
     for number in range(commits):
         share = pending.where(F.pmod(F.xxhash64("file_path"), F.lit(commits)) == number)
         with store.change() as change:
             _summarize(replace(files, listing=share), name, change, log_format)
-    return seen["files"]
+    return count
 
 
 def read_summaries(spark: SparkSession, output_folder: str) -> DataFrame:

@@ -1,13 +1,12 @@
 """Tables that other tools export: the network-owner file, abuse lists and per-address tables."""
 
-import json
 from collections import Counter
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType
 
-from trafficlens.execution import materialize_with
+from trafficlens.execution import evaluate_once
 from trafficlens.filesystem import Location, escape_glob
 from trafficlens.functions.text import column_named
 from trafficlens.sources.files import SMALL_FILE_BYTES, FileSet, find_files
@@ -55,15 +54,15 @@ def read_owner_blocks(spark: SparkSession, path: str) -> DataFrame:
 def _read_csv(files: FileSet, small_file_bytes: int) -> DataFrame:
     """Parts must agree on their header. A name that is empty or repeated gets its position added."""
     records = read_csv_records(files, small_file_bytes).where(F.col("header") != F.array(F.lit("")))
-    extremes = {"first": F.to_json(F.min("header")), "last": F.to_json(F.max("header"))}
-    records, seen = materialize_with(records, **extremes)
-    header, other = (json.loads(seen[name] or "[]") for name in extremes)
-    if header != other:
-        raise ValueError(f"the parts in {files.base} have different headers: {header} and {other}")
+    first = records.select("header").first()
+    header = first.header if first else []
+    complaint = F.concat(F.lit(f"the parts in {files.base} have different headers, such as "), "file_path")
+    agreed = records.where(F.assert_true(F.col("header") == F.lit(header), complaint).isNull())
+
     uses = Counter(name.lower() for name in header if name)
     names = (name if uses[name.lower()] == 1 else f"{name or '_c'}{at}" for at, name in enumerate(header))
     cells = (F.nullif(F.get("cells", at), F.lit("")).alias(name) for at, name in enumerate(names))
-    return records.where(F.isnotnull("cells")).select(*cells)
+    return evaluate_once(agreed, "cells", F.col("cells")).where(F.isnotnull("cells")).select(*cells)
 
 
 def _as_text(table: DataFrame) -> DataFrame:

@@ -16,7 +16,6 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
-from trafficlens.execution import materialize_with
 from trafficlens.filesystem import Location
 from trafficlens.functions.text import drop_byte_order_mark, drop_invalid_bytes, split_lines
 from trafficlens.sources import listing as listings
@@ -33,29 +32,26 @@ _GLOB_PARTS = {"**/": "(?:.*/)?", "*": "[^/]*", "?": "[^/]"}
 class FileSet:
     """Files below ``base``, with a row of ``file_path``, ``size`` and ``needs_opener`` for each.
 
-    No file exceeds ``largest``, and none needs the opener unless ``uses_opener``. While the set has
-    all ``indexed`` files of its ``search``, Spark is given the folders and not the names.
+    While the set has all ``indexed`` files of its ``search``, Spark is given the folders and not the
+    single names.
     """
 
     base: Location
     listing: DataFrame
-    largest: int
-    uses_opener: bool
     search: Search | None = None
     indexed: int = 0
 
     @classmethod
     def listed(cls, base: Location, listing: DataFrame) -> FileSet:
-        """The files of a listing. It is stored, and names that promise compression are checked."""
+        """The files of a listing. Those whose names promise compression are checked."""
         refused = listings.has_passed_over_name() | F.col("file_path").rlike(r":[^/]*\z")
+        listing, _ = listings.settled(listing.withColumn("needs_opener", refused))
         packed = opener.has_codec_name()
-        facts = {"largest": F.max("size"), "opener": F.bool_or("needs_opener"), "packed": F.bool_or(packed)}
-        listing, seen = materialize_with(listing.withColumn("needs_opener", refused), **facts)
-        if seen["packed"]:
+        if not listing.where(packed).isEmpty():
             checked = opener.with_misnamed(base, listing.where(packed))
             checked = checked.select("file_path", "size", refused | F.col("misnamed"))
-            listing, seen = materialize_with(listing.where(~packed).union(checked), **facts)
-        return cls(base, listing, seen["largest"] or 0, bool(seen["opener"]))
+            listing, _ = listings.settled(listing.where(~packed).union(checked))
+        return cls(base, listing)
 
     def is_empty(self) -> bool:
         return self.listing.isEmpty()
@@ -67,7 +63,8 @@ class FileSet:
     def without(self, known: DataFrame, name: Column) -> FileSet:
         """The files whose ``name`` is no ``file_path`` of the known rows."""
         names = known.select(F.col("file_path").alias("known"))
-        return replace(self, listing=self.listing.join(names, name == F.col("known"), "left_anti"))
+        listing, _ = listings.settled(self.listing.join(names, name == F.col("known"), "left_anti"))
+        return replace(self, listing=listing)
 
     def outside(self, *folders: Location) -> FileSet:
         """The files that lie in none of these folders."""
@@ -84,7 +81,7 @@ class FileSet:
         """
         reader, value = self.base.spark.read.format("text"), F.col("value")
         lines = self._scan(reader.option("lineSep", separator) if separator else reader)
-        if self.uses_opener:
+        if not self._opened.isEmpty():
             blocks = opener.read_blocks(self.base, opener.byte_ranges(self._opened))
             text = F.when(F.col("split_start") == 0, drop_byte_order_mark(value)).otherwise(value)
             lines = lines.unionByName(blocks.withColumn("value", F.explode(split_lines(text, separator))))
@@ -93,7 +90,7 @@ class FileSet:
     def raw_texts(self) -> DataFrame:
         """``file_path`` and the whole ``file_text`` before any repair, for empty files too."""
         texts = self._scan(self.base.spark.read.format("text").option("wholetext", True))
-        if self.uses_opener:
+        if not self._opened.isEmpty():
             borders = {"split_start": F.lit(0), "split_end": F.col("size")}
             ranges = self._opened.where("size > 0").withColumns(borders)
             texts = texts.unionByName(opener.read_blocks(self.base, ranges, whole=True))
@@ -103,10 +100,11 @@ class FileSet:
     def parquet_rows(self) -> DataFrame:
         """``file_path`` and all columns that any of the files has; there must be a file."""
         parts = []
-        if not (self.uses_opener and self.where(~F.col("needs_opener")).is_empty()):
+        if not self.where(~F.col("needs_opener")).is_empty():
             reader = self.base.spark.read.format("parquet").option("mergeSchema", True)
             parts.append(self._scan(reader).drop("split_start"))
-        if self.uses_opener and (schema := opener.parquet_schema(self.base, self._opened)):
+        if not self._opened.isEmpty():
+            schema = opener.parquet_schema(self.base, self._opened)
             parts.append(opener.read_row_groups(self.base, opener.byte_ranges(self._opened), schema))
         return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
 

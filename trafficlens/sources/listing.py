@@ -1,7 +1,8 @@
 """Spark's own listing of folders as a table, completed by the names that it passes over.
 
 A listing has a row of ``file_path`` and ``size`` for each file. As a table, it can be joined with
-the record of what has been loaded before. Ordinary names never leave the JVM.
+the record of what has been loaded before. It is held where Spark holds its own index of the same
+files, in the JVM that plans the scan; ordinary names never reach Python.
 """
 
 import re
@@ -43,15 +44,21 @@ def indexed_files(base: Location, search: Search) -> tuple[DataFrame, int]:
     with listing_tasks_per_core(spark):
         scan = search.load(spark.read.format("binaryFile"))
     uris = scan._jdf.inputFiles()
-    wrapped = getattr(spark._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(uris)
-    names = spark._jsparkSession.createDataset(wrapped, _strings(spark))
-    uri = F.regexp_replace("value", ":///", ":/")
-    every = DataFrame(names.toDF(), spark).select(relative_path(base, uri), F.lit(0))
-    sizes = scan.select(relative_path(base).alias("file_path"), "length").union(every)
-    listing = sizes.groupBy("file_path").agg(F.max("length").alias("size"))
+    listing, with_content = settled(scan.select(relative_path(base), "length").toDF("file_path", "size"))
+    if with_content < len(uris):
+        wrapped = getattr(spark._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(uris)
+        names = DataFrame(spark._jsparkSession.createDataset(wrapped, _strings(spark)).toDF(), spark)
+        every = names.select(relative_path(base, F.regexp_replace("value", ":///", ":/")), F.lit(0))
+        listing = listing.union(every).groupBy("file_path").agg(F.max("size").alias("size"))
     return listing.where(~has_passed_over_name()), len(uris)
 
 
+def settled(listing: DataFrame) -> tuple[DataFrame, int]:
+    """The listing computed once, and its length. Filtering it further then takes no Spark job."""
+    spark, rows = listing.sparkSession, listing._jdf.collectAsList()
+    return DataFrame(spark._jsparkSession.createDataFrame(rows, listing._jdf.schema()), spark), rows.size()
+
+
 def passed_over(root: Location) -> tuple[list[Entry], list[str]]:
     """The files and the folders in or below a root whose names make Spark leave them out.
 

@@ -15,7 +15,7 @@ from trafficlens.sources.naming import Naming
 def find_logs(spark: SparkSession, paths: str | Sequence[str]) -> FileSet:
     """All files of these files, folders or globs, whatever their extension; fails without any."""
     files = find_files(spark, paths)
-    if not files.largest and files.is_empty():
+    if files.is_empty():
         raise FileNotFoundError(f"no log file in {paths}")
     return files
 
@@ -45,9 +45,8 @@ def read_numbered_lines(files: FileSet, small_file_bytes: int = SMALL_FILE_BYTES
         .withColumn("line_no", F.col("line_no").cast("long") + 1)
         .withColumn("line_text", drop_invalid_bytes(F.col("line_text")))
     )
-    if files.largest <= small_file_bytes:
-        return numbered
-    return numbered.union(_number_lines_in_splits(files.where(is_large)))
+    large = files.where(is_large)
+    return numbered if large.is_empty() else numbered.union(_number_lines_in_splits(large))
 
 
 def _number_lines_in_splits(files: FileSet) -> DataFrame:

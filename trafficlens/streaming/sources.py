@@ -50,7 +50,8 @@ class Relay:
         for table, search in self._searches:
             if (found := search()) is not None:
                 new = found.join(table.read_parquet(found.schema), found.columns, "left_anti")
-                if not new.isEmpty():
+                # A first file, even without rows, gives the job a batch in which to set up its tables.
+                if not table.size() or not new.isEmpty():
                     new.write.mode("append").parquet(table.path)
 
 
