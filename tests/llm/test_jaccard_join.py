@@ -9,7 +9,7 @@ import pytest
 from tests.llm.corpus import DOCUMENTS, documents, prose, sample_column, with_clashing_columns
 from tests.support import rows, table
 from trafficlens.execution import BROADCAST_LIMIT_SETTING
-from trafficlens.llm import shingles
+from trafficlens.llm import shingles, verification
 from trafficlens.llm.jaccard_join import JoinRules, drop_near_duplicates, similarity_classes
 from trafficlens.llm.lsh_forest import Forest, miss_chance
 
@@ -42,7 +42,20 @@ def hard_texts():
 def test_every_link_is_counted_once_across_many_tiles_without_broadcasts(spark, settings):
     settings({BROADCAST_LIMIT_SETTING: -1, "spark.sql.execution.arrow.maxRecordsPerBatch": 50})
     texts = hard_texts()
-    assert rows(similarity_classes(documents(spark, texts), JoinRules(block_documents=16))) == brute_force(texts)
+    assert rows(
+        similarity_classes(documents(spark, texts), JoinRules(block_documents=16))
+    ) == brute_force(texts)
+
+
+def test_a_crowd_of_near_copies_is_counted_without_being_compared(spark, monkeypatch):
+    words, routes, compare = prose(0, 200).split(), [], verification._compare_in_tiles
+    texts = [" ".join([*words[:at], "edited", *words[at + 1 :]]) for at in range(200)]
+    monkeypatch.setattr(
+        verification, "_compare_in_tiles", lambda *given: routes.append(given[1]) or compare(*given)
+    )
+    found = similarity_classes(documents(spark, texts), JoinRules(block_documents=16))
+    assert rows(found) == brute_force(texts) == [(number, 0, 199) for number in range(200)]
+    assert routes[0].where("size(meets) > 0").isEmpty()
 
 
 def test_the_sample_documents(spark):
@@ -79,7 +92,9 @@ def test_prefixes_shorten_only_as_far_as_the_recall_needs():
 def test_digits_agree_as_often_as_the_sets_do_and_independently():
     items = np.random.default_rng(0).integers(2**64, size=(400, 100), dtype=np.uint64)
     multipliers = shingles.permutations(256)
-    agree = np.array([shingles.min_hashes(row[:90], multipliers) == shingles.min_hashes(row[10:], multipliers) for row in items])
+    agree = np.array([shingles.min_hashes(
+        row[:90], multipliers
+    ) == shingles.min_hashes(row[10:], multipliers) for row in items])
     assert agree.mean() == pytest.approx(0.8, abs=0.01)
     assert agree.reshape(-1, 4).all(axis=1).mean() == pytest.approx(0.8**4, abs=0.015)
 

@@ -2,17 +2,12 @@
 
 1. Documents with equal sets collapse into one representative, however many they are.
 2. An LSH forest over the representatives finds the subtrees in which candidates meet.
-3. Representatives that meet are gathered into blocks of bounded size. Each is sent to one tile for
-   every block in which it has a candidate, so two candidates come together exactly once.
-4. A tile computes the exact similarity of its candidates. It returns one row per document, with a
-   count of links and one edge that preserves what they connect; pairs never become rows.
+3. Candidates are verified exactly, and their links are counted.
+4. The classes are the connected components of the links.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import partial
 
-import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
@@ -20,30 +15,11 @@ from pyspark.sql import functions as F
 
 from trafficlens.execution import lookup_table, materialize, materialize_with, spare_name
 from trafficlens.functions.text import column_named
-from trafficlens.llm.arrays import flat_lists
-from trafficlens.llm.batches import bounded_slices, whole_text
-from trafficlens.llm.lsh_forest import Forest, shared_subtrees
-from trafficlens.llm.shingles import intersection_sizes, min_hashes, permutations, shingle_sets
+from trafficlens.llm.batches import bounded_slices, prepare_workers, whole_text
+from trafficlens.llm.lsh_forest import shared_subtrees
+from trafficlens.llm.shingles import min_hashes, permutations, shingle_sets
+from trafficlens.llm.verification import JoinRules, verified_links
 from trafficlens.operators.graph import connected_components
-from trafficlens.session import ship_library
-
-
-@dataclass(frozen=True)
-class JoinRules:
-    """Documents are linked from a Jaccard similarity of ``threshold`` over runs of ``width`` words.
-
-    The block sizes bound the memory of a task and have no effect on the result.
-    """
-
-    threshold: float = 0.8
-    width: int = 5
-    forest: Forest = Forest()
-    block_documents: int = 2048
-    block_shingles: int = 1_000_000
-
-    def __post_init__(self):
-        if not (0 < self.threshold <= 1 and self.width > 0):
-            raise ValueError("the threshold must lie above 0 and up to 1, and the width above 0")
 
 
 def similarity_classes(
@@ -58,14 +34,14 @@ def similarity_classes(
     A row whose key is null or whose text is null or without words links to nothing, and its class
     is its key. A repeated row is a copy like any other. Further columns are ignored.
     """
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     texts = docs.select(column_named(key).cast("long").alias("id"), whole_text(text).alias("text"))
     sketches = materialize(_sketches(texts, rules))
     distinct, totals = materialize_with(_representatives(sketches), sets=F.count("*"))
 
     sets = distinct.select("id", "size", "copies", "signature")
     subtrees = shared_subtrees(sets, totals["sets"], rules.forest, rules.threshold)
-    linked = materialize(_verify(texts, _routes(subtrees, rules), rules))
+    linked = materialize(verified_links(texts, subtrees, rules))
 
     edges = linked.select(F.col("id").alias("a"), F.col("root").alias("b"))
     members = materialize(connected_components(edges).toDF("id", "component"))
@@ -142,94 +118,3 @@ def _representatives(sketches: DataFrame) -> DataFrame:
         .groupBy("digest", "size", "signature")
         .agg(F.min("id").alias("id"), F.count("*").alias("copies"))
     )
-
-
-def _routes(subtrees: DataFrame, rules: JoinRules) -> DataFrame:
-    """For each set with a candidate: its ``subtrees``, its ``block`` and the blocks that it ``meets``.
-
-    Sets gather around the smallest set that they share a subtree with. That keeps near copies
-    together, and also the texts that consist mostly of one common passage. A gathering that exceeds
-    a block is dealt into several.
-    """
-    smallest = F.min(F.struct("size", "id")).alias("leader")
-    leaders = subtrees.groupBy("subtree").agg(smallest, F.count("*").alias("leaves"))
-    gathered = materialize(
-        subtrees.join(lookup_table(leaders.where("leaves > 1").drop("leaves")), "subtree")
-        .groupBy("id")
-        .agg(
-            F.max("size").alias("size"),
-            F.max("copies").alias("copies"),
-            F.min("leader")["id"].alias("leader"),
-            F.collect_set("subtree").alias("subtrees"),
-        )
-    )
-    load = F.greatest(F.count("*") / rules.block_documents, F.sum("size") / rules.block_shingles)
-    crowded = gathered.groupBy("leader").agg(F.ceil(load).alias("parts")).where("parts > 1")
-    leaves = gathered.join(lookup_table(crowded), "leader", "left").select(
-        "id",
-        "copies",
-        F.xxhash64("leader", F.pmod(F.xxhash64("id"), "parts")).alias("block"),
-        F.explode("subtrees").alias("subtree"),
-    )
-    spanning = leaves.groupBy("subtree").agg(F.collect_set("block").alias("blocks"))
-    met = F.collect_set(F.coalesce("blocks", F.array("block")))
-    return (
-        leaves.join(lookup_table(spanning.where(F.size("blocks") > 1)), "subtree", "left")
-        .groupBy("id", "copies", "block")
-        .agg(F.collect_list("subtree").alias("subtrees"), F.array_distinct(F.flatten(met)).alias("meets"))
-    )
-
-
-def _verify(texts: DataFrame, routes: DataFrame, rules: JoinRules) -> DataFrame:
-    """Per tile and linked set: its ``links`` there, and the ``root`` of what they connect it to."""
-    sent = texts.join(lookup_table(routes), "id").withColumn("meets", F.explode("meets"))
-    tiles = sent.select(
-        F.least("block", "meets").alias("low"),
-        F.greatest("block", "meets").alias("high"),
-        (F.col("block") > F.col("meets")).alias("upper"),
-        *("id", "copies", "subtrees", "text"),
-    )
-
-    def verify(tile: pa.Table) -> pa.Table:
-        return _verify_tile(tile, rules)
-
-    return tiles.groupBy("low", "high").applyInArrow(verify, "id bigint, links bigint, root bigint")
-
-
-def _verify_tile(tile: pa.Table, rules: JoinRules) -> pa.Table:
-    ids, firsts = np.unique(tile["id"].to_numpy(), return_index=True)
-    tile = tile.take(firsts)
-    upper, copies = tile["upper"].to_numpy(), tile["copies"].to_numpy()
-    left = np.flatnonzero(~upper)
-    right = np.flatnonzero(upper) if upper.any() else left
-
-    def shared(sets: list[np.ndarray]) -> np.ndarray:
-        ours = [sets[row] for row in left]
-        return intersection_sizes(ours, ours if right is left else [sets[row] for row in right])
-
-    subtrees, offsets = flat_lists(tile["subtrees"])
-    linked = (shared(np.split(subtrees, offsets[1:-1])) > 0) & (left[:, None] != right)
-    shingles = shingle_sets(tile["text"].combine_chunks(), rules.width)
-    sizes, common = np.array(list(map(len, shingles)), np.int32), shared(shingles)
-    linked &= common / (sizes[left, None] + sizes[right] - common) >= rules.threshold
-
-    links = np.zeros(len(ids), np.int64)
-    links[left] = np.einsum("ij,j->i", linked, copies[right])
-    links[right] = np.einsum("ij,i->j", linked, copies[left])
-    roots = ids[_least_reachable(linked, left, right, len(ids))]
-    return pa.table({"id": ids, "links": links, "root": roots}).filter(links > 0)
-
-
-def _least_reachable(linked: np.ndarray, left: np.ndarray, right: np.ndarray, rows: int) -> np.ndarray:
-    """For each row of a tile, the first row that a chain of links leads to."""
-    least = partial(np.min, where=linked, initial=rows)
-    roots = np.arange(rows)
-    while True:
-        lowered = roots.copy()
-        np.minimum.at(lowered, roots[left], least(np.broadcast_to(roots[right], linked.shape), 1))
-        np.minimum.at(lowered, roots[right], least(np.broadcast_to(roots[left, None], linked.shape), 0))
-        if (lowered == roots).all():
-            return roots
-        while (lowered[lowered] != lowered).any():
-            lowered = lowered[lowered]
-        roots = lowered
