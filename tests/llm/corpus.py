@@ -41,7 +41,11 @@ def sample_column(table_name: str, column: str, size: str = "sf0.001") -> list:
 
 def awkward_texts(count: int) -> list[str]:
     """Short mixtures of all that tokenizers treat specially."""
-    parts = [" ", " ", "  ", "\n", "\r\n", "\t", "a", "the", "ing", "'s", "'", ".", "<", "<|endoftext|>", "1", "23"]
-    parts += ["é", "한", "😀", "\xa0", "\x85", "\0", "\x1c", "\N{EM SPACE}", "\N{REPLACEMENT CHARACTER}", "▁", "=="]
+    parts = [
+        " ", " ", "  ", "\n", "\r\n", "\t", "a", "the", "ing", "'s", "'", ".", "<", "<|endoftext|>", "1", "23"
+    ]
+    parts += [
+        "é", "한", "😀", "\xa0", "\x85", "\0", "\x1c", "\N{EM SPACE}", "\N{REPLACEMENT CHARACTER}", "▁", "=="
+    ]
     chance = random.Random(1)
     return ["".join(chance.choices(parts, k=chance.randint(0, 14))) for _ in range(count)]

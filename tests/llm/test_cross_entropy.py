@@ -23,7 +23,9 @@ def brute_force(texts, in_target, settings):
     known = {"<end>", "<unknown>"} | {
         word
         for word, count in everywhere.items()
-        if count > 1 and max(count / everywhere.total(), wanted[word] / wanted.total()) > settings.min_word_share
+        if count > 1 and max(
+            count / everywhere.total(), wanted[word] / wanted.total()
+        ) > settings.min_word_share
     }
     padded = [("<end>", *(word if word in known else "<unknown>" for word in words)) for words in split]
 
@@ -33,23 +35,33 @@ def brute_force(texts, in_target, settings):
     def loss(own, members):
         scale = wanted.total() / sum(len(split[number]) for number in members)
         others = [padded[number] for number in members if number != own]
-        counts = Counter(one for words in others for end in range(2, len(words) + 1) for one in ngrams(words, end))
+        counts = Counter(
+            one for words in others for end in range(2, len(words) + 1) for one in ngrams(words, end)
+        )
         bits = 0
         for end in range(2, len(padded[own]) + 1):
             word, *longer = ngrams(padded[own], end)
-            chance = (scale * counts[word] + 1) / (scale * sum(len(words) - 1 for words in others) + len(known))
+            chance = (scale * counts[word] + 1) / (
+                scale * sum(len(words) - 1 for words in others) + len(known)
+            )
             for one in longer:
-                chance = (scale * counts[one] + settings.prior * chance) / (scale * counts[one[:-1]] + settings.prior)
+                chance = (scale * counts[one] + settings.prior * chance) / (
+                    scale * counts[one[:-1]] + settings.prior
+                )
             bits -= math.log2(chance)
         return bits / len(split[own])
 
     losses = [(loss(own, target), loss(own, range(len(texts)))) for own in range(len(texts))]
-    return [(own, len(split[own]) - 1, ours, theirs, ours - theirs) for own, (ours, theirs) in enumerate(losses)]
+    return [
+        (own, len(split[own]) - 1, ours, theirs, ours - theirs) for own, (ours, theirs) in enumerate(losses)
+    ]
 
 
 @pytest.mark.parametrize("order", [1, 2, 3])
 def test_sharded_counts_give_the_losses_of_plain_models(spark, order):
-    texts = [prose(seed, 30, "ab") for seed in range(25)] + [None, "", " ", "é,é!! aa", "é,é!! aa", "aa " * 3000]
+    texts = [prose(seed, 30, "ab") for seed in range(25)] + [
+        None, "", " ", "é,é!! aa", "é,é!! aa", "aa " * 3000
+    ]
     settings = ModelSettings(order, min_word_share=0.002, prior=3.0, chunk_bytes=300, ngrams_per_shard=500)
     docs = with_clashing_columns(documents(spark, texts))
     scores = cross_entropy_difference(docs, F.when(F.col("doc_id") % 3 == 1, True), settings)
@@ -59,7 +71,9 @@ def test_sharded_counts_give_the_losses_of_plain_models(spark, order):
 def test_without_a_target_nothing_is_preferred(spark):
     docs = table(spark, DOCUMENTS, [(None, "a b"), (1, "a"), (1, "a"), (2, "x" * 1_000_000)])
     scores = cross_entropy_difference(docs, F.lit(False))
-    assert rows(scores, "doc_id", "n_tokens", "score") == [(None, 2, 0.0), (1, 1, 0.0), (1, 1, 0.0), (2, 1, 0.0)]
+    assert rows(scores, "doc_id", "n_tokens", "score") == [
+        (None, 2, 0.0), (1, 1, 0.0), (1, 1, 0.0), (2, 1, 0.0)
+    ]
 
 
 def test_an_empty_table_has_no_scores(spark):

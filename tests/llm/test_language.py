@@ -14,7 +14,9 @@ ALPHABETS = [("one", "aeionrst"), ("two", "aeuklmpz"), ("two", "аеклмноп
 @pytest.fixture(scope="module")
 def model(spark):
     examples = [(seed, prose(seed, 80, letters), name) for name, letters in ALPHABETS for seed in range(40)]
-    examples += [(0, prose(0), "one")] * 60 + [(0, None, "three"), (0, "123", "three"), (0, "unlabelled", None)]
+    examples += [(0, prose(0), "one")] * 60 + [
+        (0, None, "three"), (0, "123", "three"), (0, "unlabelled", None)
+    ]
     return fit_languages(with_clashing_columns(table(spark, DOCUMENTS, examples)), sample_per_language=50)
 
 
@@ -29,7 +31,9 @@ def test_unseen_texts_of_any_length_find_their_language(spark, model):
 
 def test_foreign_and_letterless_texts_are_rejected(spark, model):
     texts = [None, "", "12 + 3 😀", prose(0, 60, "αβγδεζηθ"), prose(0, 60, "bcdfghjq")]
-    found = rows(identify_languages(documents(spark, texts), model), "doc_id", "lang_pred", "score", "rejected")
+    found = rows(
+        identify_languages(documents(spark, texts), model), "doc_id", "lang_pred", "score", "rejected"
+    )
     assert [row[1:] for row in found[:3]] == [("und", 0.0, True)] * 3
     assert all(language != "und" and rejected for _, language, _, rejected in found[3:])
 
@@ -37,7 +41,9 @@ def test_foreign_and_letterless_texts_are_rejected(spark, model):
 def test_a_vector_does_not_depend_on_its_neighbours():
     alone, among = ngram_counts(pa.array(["Ab, c"])), ngram_counts(pa.array(["xy", "", " ab  c!", "z"]))
     own = slice(*among.offsets[2:4])
-    assert (among.buckets[own].tolist(), among.values[own].tolist()) == (alone.buckets.tolist(), alone.values.tolist())
+    assert (among.buckets[own].tolist(), among.values[own].tolist()) == (
+        alone.buckets.tolist(), alone.values.tolist()
+    )
 
 
 def test_without_examples_nothing_is_known_and_only_the_letterless_go(spark):

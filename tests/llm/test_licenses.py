@@ -6,7 +6,13 @@ from pyspark.sql import functions as F
 from tests.llm.corpus import documents, prose, with_clashing_columns
 from tests.support import rows
 from trafficlens.llm.license_rules import FAMILIES, RULES, SENTENCES
-from trafficlens.llm.licenses import UNKNOWN_SENTENCE, known_sentences, match_rules, scan_licenses, strictest_family
+from trafficlens.llm.licenses import (
+    UNKNOWN_SENTENCE,
+    known_sentences,
+    match_rules,
+    scan_licenses,
+    strictest_family,
+)
 
 BSD = """/* Copyright (c) 2020 Example Inc. All rights reserved.
  * Redistribution and use in source and
@@ -47,7 +53,9 @@ def test_sentences_in_their_order_decide_the_licence(text, expected):
 
 
 def test_rules_name_only_known_sentences_and_families():
-    assert {step.rstrip("?") for rule in RULES for step in rule.sentences.split()} <= {*SENTENCES, UNKNOWN_SENTENCE}
+    assert {step.rstrip("?") for rule in RULES for step in rule.sentences.split()} <= {
+        *SENTENCES, UNKNOWN_SENTENCE
+    }
     assert {rule.family for rule in RULES} == set(FAMILIES)
 
 
@@ -57,5 +65,7 @@ def test_tables_with_odd_rows(spark):
     found = scan_licenses(with_clashing_columns(documents(spark, texts)))
     found = rows(found.select("doc_id", strictest_family(F.col("licenses")), "licenses", "sentence_ids"))
     assert [row[1] for row in found] == [None, None, "noncommercial", "noncommercial", "proprietary"]
-    assert found[2][2:] == ([("CC-BY-NC-4.0", "noncommercial", 3, 31), ("MIT", "permissive", 32, 63)], ["UnderCc", "UnderMit"])
+    assert found[2][2:] == (
+        [("CC-BY-NC-4.0", "noncommercial", 3, 31), ("MIT", "permissive", 32, 63)], ["UnderCc", "UnderMit"]
+    )
     assert rows(scan_licenses(documents(spark, []))) == []

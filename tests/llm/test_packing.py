@@ -73,7 +73,9 @@ def test_cached_words_give_the_ids_of_the_tokenizer(name, monkeypatch):
 
 def test_the_sequences_give_every_document_back(spark, settings):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    texts = [None, "", " a" * 63, " a" * 64, " a" * 127, prose(0, 20_000), *(prose(n, n % 30) for n in range(200))]
+    texts = [
+        None, "", " a" * 63, " a" * 64, " a" * 127, prose(0, 20_000), *(prose(n, n % 30) for n in range(200))
+    ]
     path, docs = tokenizer_file(PACKING_TOKENIZER), with_clashing_columns(documents(spark, texts))
     placed = pack_pieces(cut_documents(docs, path, capacity=64), capacity=64)
     packed = {key: np.frombuffer(ids, "<u4").tolist() for key, ids, _ in rows(assemble_sequences(placed))}
@@ -91,7 +93,9 @@ def test_the_sequences_give_every_document_back(spark, settings):
 def test_repeated_rows_null_keys_and_no_rows(spark):
     path = tokenizer_file(PACKING_TOKENIZER)
     docs = table(spark, DOCUMENTS, [(1, "a"), (1, "a"), (None, "a")])
-    assert rows(pack_pieces(cut_documents(docs, path)), "doc_id", "sequence_id", "offset") == [(None, 0, 0), (1, 0, 2), (1, 0, 4)]
+    assert rows(pack_pieces(cut_documents(docs, path)), "doc_id", "sequence_id", "offset") == [
+        (None, 0, 0), (1, 0, 2), (1, 0, 4)
+    ]
     assert rows(pack_pieces(cut_documents(documents(spark, []), path))) == []
 
 

@@ -22,13 +22,14 @@ LAYOUTS = {
     f"<section id=comments><h2>Comments</h2><article><p>{OTHER}</p></article></section></main>"
     f"<aside><p>{OTHER}</p></aside><footer><p>{OTHER}</p></footer>",
     "named": f"<div id=cookieBar>We use cookies. <button>OK</button></div><div class=top-menu>{MENU}</div>"
-    f"<div class='page has-sidebar'><div class=post-body>{BODY}</div><div class=sidebar><p>{OTHER}</p></div></div>"
-    f"<div class=site-footer>© Example</div>",
+    f"<div class='page has-sidebar'><div class=post-body>{BODY}</div>"
+    f"<div class=sidebar><p>{OTHER}</p></div></div><div class=site-footer>© Example</div>",
     "interrupted": f"<article><header><h1>{TITLE}</h1></header><p>{FIRST}</p><div class=ad-slot>{OTHER}</div>"
     f"<p>{SECOND}</p><form><p>{OTHER}</p><input><button>Send</button></form><p>{THIRD}</p>"
     f"<div class=comment-list><p>{OTHER}</p><p>{OTHER}</p></div></article>",
     "nameless": f"<div class=c1>{MENU}</div><div class=c2>{BODY}</div><div class=c3><h3>2 comments</h3>"
-    f"<div><b>ann</b><p>{OTHER}</p></div><div><b>bo</b><p>{OTHER}</p></div></div><div class=c4>© Example</div>",
+    f"<div><b>ann</b><p>{OTHER}</p></div><div><b>bo</b><p>{OTHER}</p></div></div>"
+    "<div class=c4>© Example</div>",
     "table": f"<table><tr><td>{MENU}<td>{BODY}<tr><td><a href='/'>Imprint</a> © Example</table>",
     "unclosed": f"<NAV>{MENU}</NAV><ARTICLE><H1>{TITLE}</H2><P><B>{FIRST}<BR><P>{SECOND}<P>{THIRD}",
     "outweighed": f"<div class=entry>{BODY}</div><div id=comments>{f'<p>{OTHER}</p>' * 60}</div>",
@@ -84,7 +85,9 @@ def test_only_the_article_is_kept(labeller, layout):
 def test_lists_tables_and_quotes_belong_to_the_article(labeller):
     parts = "<h2>Part</h2><ul><li>one<li>two</ul><table><tr><td>3<td>4</table><blockquote>So.</blockquote>"
     page = f"<nav>{MENU}</nav><article>{BODY}{parts}<p>See <a href='/'>this source</a>.</p></article>"
-    assert main_texts([page], labeller)[0].split("\n")[4:] == ["Part", "one", "two", "3", "4", "So.", "See this source."]
+    assert main_texts([page], labeller)[0].split("\n")[4:] == [
+        "Part", "one", "two", "3", "4", "So.", "See this source."
+    ]
 
 
 def test_held_out_sample_pages(labeller):

@@ -55,7 +55,9 @@ def test_base_spans_equal_those_of_the_plain_patterns():
     [
         ("to GB82 WEST 1234 5698 7654 32 NOW", [("iban", "GB82 WEST 1234 5698 7654 32")]),
         ("to GB82 WEST 1234 5698 7654 33", []),
-        ("4111111111111111 5555555555554444", [("embedded_card", "4111111111111111"), ("embedded_card", "5555555555554444")]),
+        ("4111111111111111 5555555555554444", [
+            ("embedded_card", "4111111111111111"), ("embedded_card", "5555555555554444")
+        ]),
         ("card 4111111111111112", []),
         ("call 202-555-0143", [("local_phone", "202-555-0143")]),
         ("see 202-555-0143", []),
@@ -74,7 +76,9 @@ def test_checksums_and_context_decide_the_further_spans(text, expected):
 
 
 def test_context_moves_the_score_but_removes_no_base_span():
-    assert [spans_of(f"{word} 10.0.0.1")[0].score for word in ("version", "the", "Server")] == [0.25, 0.6, 0.95]
+    assert [spans_of(f"{word} 10.0.0.1")[0].score for word in ("version", "the", "Server")] == [
+        0.25, 0.6, 0.95
+    ]
 
 
 def test_long_runs_take_linear_time():
@@ -88,9 +92,13 @@ def test_tables_with_odd_rows(spark):
     texts = [None, "", "😀 ann@example.org, +1 202 555 0143.", "10.0.0.1@example.org", "10.0.0.1@example.org"]
     docs = with_clashing_columns(documents(spark, texts))
     found = rows(find_personal_data(docs), "doc_id", "spans")
-    assert [[span[:3] for span in spans] for _, spans in found] == [plain_base_spans(text or "") for text in texts]
+    assert [[span[:3] for span in spans] for _, spans in found] == [
+        plain_base_spans(text or "") for text in texts
+    ]
 
     redacted = redact_personal_data(docs)
     assert redacted.columns == docs.columns
-    assert [text for _, text in rows(redacted, "doc_id", "text")] == [None, "", "😀 [EMAIL], [PHONE].", *["[EMAIL]"] * 2]
+    assert [text for _, text in rows(redacted, "doc_id", "text")] == [
+        None, "", "😀 [EMAIL], [PHONE].", *["[EMAIL]"] * 2
+    ]
     assert rows(redact_personal_data(documents(spark, []))) == []

@@ -33,7 +33,9 @@ def test_each_stage_removes_its_own_kind_and_nothing_else(spark, folder):
         assert docs.columns == columns
         assert rows(docs, "doc_id", "score", "kept") == sorted((row[0], "mine", "mine") for row in kept)
 
-    assert rows(docs.where("doc_id = 40"), "text", "n_chars") == [(f"{prose(40)} [EMAIL]", len(prose(40)) + 8)]
+    assert rows(docs.where("doc_id = 40"), "text", "n_chars") == [
+        (f"{prose(40)} [EMAIL]", len(prose(40)) + 8)
+    ]
     pieces = pack(spark, docs, folder)
     assert rows(pieces.where("piece = 0"), "doc_id") == [(number,) for number in range(42)]
     assert pieces.where(F.col("offset") + F.col("length") > 2048).isEmpty()

@@ -16,7 +16,9 @@ def plain_statistics(text):
     lines = [line for line in text.split("\n") if re.search(r"[^ \t-\r]", line)]
     windows = [tuple(words[at : at + 5]) for at in range(len(words) - 4)]
     counts = Counter(windows)
-    repeated = len({at + step for at, window in enumerate(windows) if counts[window] > 1 for step in range(5)})
+    repeated = len(
+        {at + step for at, window in enumerate(windows) if counts[window] > 1 for step in range(5)}
+    )
     symbols = sum(char in "#*$%&|<>" for char in text)
     failed = len(words) < 10 or 100 * repeated > 20 * len(words)
     return len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), repeated, failed
@@ -24,8 +26,12 @@ def plain_statistics(text):
 
 def test_statistics_equal_those_of_plain_python(spark):
     chance = random.Random(0)
-    parts = ["a ", "a ", "a ", "b ", "ab", "\n", "\n", "\r\n", "\t", "\x0b", "\x0c", "\xa0", "\x85", "😀", "<#", "|"]
-    texts = ["".join(chance.choices(parts[: chance.randint(4, 16)], k=chance.randint(0, 60))) for _ in range(600)]
+    parts = [
+        "a ", "a ", "a ", "b ", "ab", "\n", "\n", "\r\n", "\t", "\x0b", "\x0c", "\xa0", "\x85", "😀", "<#", "|"
+    ]
+    texts = [
+        "".join(chance.choices(parts[: chance.randint(4, 16)], k=chance.randint(0, 60))) for _ in range(600)
+    ]
     texts += [*sample_column("documents", "text"), None, "", "a " * 5, "a " * 6, f"{prose(0, 50_000)} " * 2]
     texts.append(f"{prose(1, 5)} {prose(2, 40)} {prose(1, 5)}")
     verdicts = judge_quality(with_clashing_columns(documents(spark, texts)), [0.0])

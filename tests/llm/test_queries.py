@@ -40,7 +40,9 @@ def test_nearest_embeddings_equal_their_sql(spark, folder):
         connection.read_parquet(f"{folder}/embeddings.parquet").create_view("embeddings")
         expected = connection.sql(queries.NEAREST_EMBEDDINGS_SQL).fetchall()
     found = queries.nearest_embeddings(spark, folder)
-    assert found.dtypes == [("query_id", "bigint"), ("rank", "int"), ("vec_id", "bigint"), ("score", "bigint")]
+    assert found.dtypes == [
+        ("query_id", "bigint"), ("rank", "int"), ("vec_id", "bigint"), ("score", "bigint")
+    ]
     assert_same_rows(rows(found), expected)
 
 

@@ -37,12 +37,16 @@ def field(number: int, value: int | bytes) -> bytes:
 def small_model(algorithm: int, normaliser: bytes, more=()) -> bytes:
     chance = random.Random(4)
     spellings = "▁ a b c f i ▁a ab ba bc abc aa aaa ▁ab cab fi ▁▁".split()
-    pieces = [("<unk>", Kind.UNKNOWN), ("<s>", Kind.CONTROL), *((text, Kind.NORMAL) for text in spellings), *more]
+    pieces = [
+        ("<unk>", Kind.UNKNOWN), ("<s>", Kind.CONTROL), *((text, Kind.NORMAL) for text in spellings), *more
+    ]
     entries = (
         field(1, text.encode()) + b"\x15" + struct.pack("<f", -chance.uniform(1, 9)) + field(3, int(kind))
         for text, kind in pieces
     )
-    return b"".join(field(1, entry) for entry in entries) + field(2, field(3, algorithm)) + field(3, normaliser)
+    return b"".join(field(1, entry) for entry in entries) + field(2, field(3, algorithm)) + field(
+        3, normaliser
+    )
 
 
 def encoded(content: bytes, texts: list[str]) -> list[list[int]]:
@@ -88,7 +92,9 @@ def test_unsupported_models_are_refused():
 def test_tables_make_the_round_trip(spark):
     texts, model = [None, "", " two  spaces ", "한😀", "한😀", "word " * 100_000], tokenizer_file(PIECE_MODEL)
     coded = decode_ids(encode_texts(with_clashing_columns(documents(spark, texts)), model), model)
-    assert rows(coded, "doc_id", "decoded", "result") == [(n, text or "", "mine") for n, text in enumerate(texts)]
+    assert rows(coded, "doc_id", "decoded", "result") == [
+        (n, text or "", "mine") for n, text in enumerate(texts)
+    ]
     assert rows(encode_texts(documents(spark, []), model)) == []
 
 

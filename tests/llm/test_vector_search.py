@@ -18,7 +18,9 @@ SMALL_TILES = SearchLayout(tile_queries=12, tile_rows=90)
 def brute_force(queries, data, k):
     found = []
     for query_id, query in dict(queries).items():
-        scored = [(-sum(a * b for a, b in zip(query, vector)), key) for key, vector in data if key != query_id]
+        scored = [
+            (-sum(a * b for a, b in zip(query, vector)), key) for key, vector in data if key != query_id
+        ]
         found += [(query_id, rank, key, -score) for rank, (score, key) in enumerate(sorted(scored)[:k], 1)]
     return sorted(found)
 
@@ -33,9 +35,13 @@ def test_ties_copies_and_unequal_lengths_in_many_tiles(spark):
 
 def test_clustered_rows_are_sent_only_to_the_queries_near_them(spark, monkeypatch):
     chance, replicas = np.random.default_rng(1), []
-    data = list(enumerate((np.tile(1000 * np.eye(8, dtype=int), (60, 1)) + chance.integers(-9, 9, (480, 8))).tolist()))
+    data = list(
+        enumerate((np.tile(1000 * np.eye(8, dtype=int), (60, 1)) + chance.integers(-9, 9, (480, 8))).tolist())
+    )
     replicate = vector_search.replicate
-    monkeypatch.setattr(vector_search, "replicate", lambda *given: replicas.append(replicate(*given)) or replicas[0])
+    monkeypatch.setattr(
+        vector_search, "replicate", lambda *given: replicas.append(replicate(*given)) or replicas[0]
+    )
 
     found = top_inner_products(table(spark, VECTORS, data[:96]), table(spark, VECTORS, data), 3, SMALL_TILES)
     assert rows(found) == brute_force(data[:96], data, 3)
@@ -54,7 +60,9 @@ def test_odd_vectors(spark):
 
 def test_doubles_and_a_query_that_may_find_itself(spark):
     frame = table(spark, "vec_id bigint, embedding array<double>", [(1, [0.5, 0.0]), (2, [0.25, 0.5])])
-    assert rows(top_inner_products(frame, frame, 1, exclude_own=False)) == [(1, 1, 1, 0.25), (2, 1, 2, 0.3125)]
+    assert rows(top_inner_products(frame, frame, 1, exclude_own=False)) == [
+        (1, 1, 1, 0.25), (2, 1, 2, 0.3125)
+    ]
 
 
 @pytest.mark.parametrize(("queries", "data"), [([], [(1, [1])]), ([(1, [1])], []), ([(1, [0])], [(1, [0])])])

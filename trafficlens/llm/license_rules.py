@@ -80,7 +80,9 @@ SENTENCES = {
     "UnderCcZero": rf"{_UNDER}(?:cc ?0|creative commons (?:zero|cc0))(?: 1\.0)?",
     "UnderCc": rf"{_UNDER}{_CC_TERMS}",
     "PublicDomain": r"(?:released|placed|dedicated|is) (?:in|into|to) the public domain",
-    "UnderOther": r"(?:licensed|released|distributed) under (?:the|an?)(?: [\w.]+){1,8}? license|license identifier",
+    "UnderOther": (
+        r"(?:licensed|released|distributed) under (?:the|an?)(?: [\w.]+){1,8}? license|license identifier"
+    ),
 }
 
 

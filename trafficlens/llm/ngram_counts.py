@@ -192,7 +192,8 @@ def corpus_counts(chunks: DataFrame, sharding: Sharding) -> DataFrame:
         return answers
 
     packets = chunks.mapInArrow(ask, "chunk bigint, shard bigint, steps binary, target binary, all binary")
-    return packets.groupBy("shard").applyInArrow(answer, "chunk bigint, shard bigint, target binary, all binary")
+    schema = "chunk bigint, shard bigint, target binary, all binary"
+    return packets.groupBy("shard").applyInArrow(answer, schema)
 
 
 def shard_count(vocabulary: Vocabulary, order: int, ngrams_per_shard: int) -> int:

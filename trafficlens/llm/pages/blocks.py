@@ -69,7 +69,8 @@ def parse_page(html: str) -> Page:
     """
     parser = _BlockParser()
     # Browsers take marked sections for comments, and no code point has more than seven digits.
-    parser.feed(_OVERLONG_REFERENCE.sub(r"&#\1", html.removeprefix("\N{BYTE ORDER MARK}").replace("<![", "<! [")))
+    html = _OVERLONG_REFERENCE.sub(r"&#\1", html.replace("<![", "<! ["))
+    parser.feed(html.removeprefix("\N{BYTE ORDER MARK}"))
     parser.close()
     parser.end_leaf()
     return parser.page

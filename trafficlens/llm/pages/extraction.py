@@ -60,7 +60,8 @@ def train_network(sample: Sequence[str], seed: int, training: Training = Trainin
     """The weights of one network; the same pages and seed give the same weights."""
     parsed = list(map(parse_page, sample))
     examples = [(page, Outline(page).marked_as_article()) for page in parsed]
-    composer = Composer([leaf.text for page in parsed for leaf in page.leaves if _is_paragraph(page, leaf)], seed)
+    paragraphs = [leaf.text for page in parsed for leaf in page.leaves if _is_paragraph(page, leaf)]
+    composer = Composer(paragraphs, seed)
     for _ in range(training.composed_pages):
         page = parse_page(composer.page())
         examples.append((page, [bool(page.elements[leaf.innermost].label) for leaf in page.leaves]))
@@ -96,7 +97,8 @@ def main_texts(markup: Sequence[str], labeller: Labeller) -> list[str]:
 
 
 def _is_paragraph(page: Page, leaf: Leaf) -> bool:
-    return leaf.link_share < 0.5 and "©" not in leaf.text and page.elements[leaf.element].tag in ("p", "div", "td")
+    is_plain = page.elements[leaf.element].tag in ("p", "div", "td")
+    return is_plain and leaf.link_share < 0.5 and "©" not in leaf.text
 
 
 def _borders(pages: Sequence[Page]) -> np.ndarray:

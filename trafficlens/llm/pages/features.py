@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 
 from trafficlens.llm.arrays import owners_of, word_hashes
-from trafficlens.llm.pages.blocks import HEADING_TAGS, Page
+from trafficlens.llm.pages.blocks import HEADING_TAGS, Leaf, Page
 
 TAGS = (
     "other a address article aside blockquote button dd details dialog div dl figcaption figure footer "
@@ -19,7 +19,10 @@ TAGS = (
 
 # Words in tags, classes, ids and roles by which pages name their parts.
 ROLE_WORDS = {
-    "menu": "breadcrumb breadcrumbs crumbs menu menubar nav navbar navigation pager pagination skip toolbar topbar",
+    "menu": (
+        "breadcrumb breadcrumbs crumbs menu menubar nav navbar navigation pager pagination skip "
+        "toolbar topbar"
+    ),
     "header": "banner brand header logo masthead",
     "footer": "colophon contentinfo copyright foot footer legal",
     "sidebar": "aside complementary popular rail recommended related side sidebar teaser trending widget",
@@ -41,7 +44,9 @@ _PATH_BITS = len(_ROLES) + len(TAGS) + NAME_BUCKETS
 _FLAGS = _PATH_BITS + len(_ROLES) + len(TAGS)
 WIDTH = _FLAGS + _MEASURES + WORD_BUCKETS
 _NAME = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-_TEXT_TAGS = HEADING_TAGS | set("p pre blockquote ul ol li dl dt dd table tbody tr td th figure figcaption".split())
+_TEXT_TAGS = HEADING_TAGS.union(
+    "p pre blockquote ul ol li dl dt dd table tbody tr td th figure figcaption".split()
+)
 
 
 def leaf_vectors(pages: Sequence[Page]) -> np.ndarray:
@@ -52,7 +57,8 @@ def leaf_vectors(pages: Sequence[Page]) -> np.ndarray:
     flags = np.unpackbits(np.frombuffer(packed, np.uint8).reshape(-1, size), 1, _FLAGS, "little")
     measures = np.array([row for one in outlines for row in one.measures()]).reshape(-1, _MEASURES)
 
-    hashes, offsets = word_hashes(pa.array([leaf.text for page in pages for leaf in page.leaves], pa.string()))
+    texts = pa.array([leaf.text for page in pages for leaf in page.leaves], pa.string())
+    hashes, offsets = word_hashes(texts)
     cells = owners_of(offsets) * WORD_BUCKETS + (hashes % WORD_BUCKETS).astype(np.int64)
     words = np.bincount(cells, minlength=len(flags) * WORD_BUCKETS).reshape(-1, WORD_BUCKETS)
     return np.hstack((flags, measures, words / (np.diff(offsets)[:, None] + 2)), dtype=np.float32)
@@ -97,11 +103,13 @@ class Outline:
         articles = [element.number for element in self._page.elements if element.tag == "article"]
         if len(articles) != 1:
             return None
-        labels = [
-            bool(self._paths[leaf.innermost] >> len(_ROLES) & _TAG_BITS["article"])
-            and (self._page.elements[leaf.element].tag == "h1" or self._furniture[leaf.innermost] <= articles[0])
-            for leaf in self._page.leaves
-        ]
+
+        def is_main(leaf: Leaf) -> bool:
+            inside = self._paths[leaf.innermost] >> len(_ROLES) & _TAG_BITS["article"]
+            is_headline = self._page.elements[leaf.element].tag == "h1"
+            return bool(inside) and (is_headline or self._furniture[leaf.innermost] <= articles[0])
+
+        labels = list(map(is_main, self._page.leaves))
         return labels if any(labels) else None
 
     def flags(self) -> list[int]:

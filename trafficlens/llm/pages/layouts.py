@@ -32,7 +32,13 @@ SEMANTIC_TAGS = {
     "form": ["form"],
     "extras": ["footer", "aside", "nav"],
 }
-NEUTRAL_NAMES = "area block body box col container grid inner item layout page row text top wrap wrapper".split()
+NEUTRAL_NAMES = "area block body box col container grid inner item layout page row text top wrap wrapper"
+
+# How often the parts of a page have semantic tags, and how often telling names.
+MARKUP_STYLES = [(1, 1), (1, 1), (0.6, 0.9), (0, 1), (0, 1), (1, 0), (0, 0.6), (0, 0)]
+
+INTERRUPTIONS = ["advert", "advert", "sidebar", "extras", "form", "notice"]
+SIGNATURES = ["", "<b>{}</b>", "<p><a>{}</a></p>", "<div>{}</div>", "<h4>{}</h4>", "<span>{}</span>"]
 
 
 class Composer:
@@ -46,17 +52,19 @@ class Composer:
     def page(self) -> str:
         """One page whose article is marked with ``data-main``."""
         pick = self._random.choice
-        self._semantic, self._named = pick([(1, 1), (1, 1), (0.6, 0.9), (0, 1), (0, 1), (1, 0), (0, 0.6), (0, 0)])
+        self._semantic, self._named = pick(MARKUP_STYLES)
         self._stock = pick([0, 0.3, 0.8])
         title = self._words(2, 10)
         middle = self._some(0.15, "menu", "advert") + self._article(title)
         middle += self._some(0.3, "extras", "advert", "sidebar", "comments", "comments", "form")
         if self._chance(0.5):
-            middle = self._element("main" if self._chance(self._semantic) else "div", self._content_name(), middle)
+            tag = "main" if self._chance(self._semantic) else "div"
+            middle = self._element(tag, self._content_name(), middle)
         columns = [self._some(0.2, "sidebar", "menu"), middle, self._some(0.35, "sidebar", "advert")]
         if self._chance(0.06):
             columns = ["<table><tr>", *(f"<td>{column}</td>" for column in columns), "</tr></table>"]
-        body = self._some(0.2, "notice") + self._some(0.6, "header", "menu") + self._some(0.2, "form", "advert")
+        body = self._some(0.2, "notice") + self._some(0.6, "header", "menu")
+        body += self._some(0.2, "form", "advert")
         body += self._wrapped("".join(columns)) + self._some(0.85, "footer") + self._some(0.15, "notice")
         if self._chance(0.08):
             body = self._article(title)
@@ -75,7 +83,7 @@ class Composer:
             if self._chance(0.2):
                 parts.append(self._insert())
             if self._chance(0.1 if self._named == 1 else 0.01):
-                parts.append(self._furniture(pick(["advert", "advert", "sidebar", "extras", "form", "notice"])))
+                parts.append(self._furniture(pick(INTERRUPTIONS)))
         if self._chance(0.15):
             tag, size = pick(["section", "div"]), pick([2, 3, 4])
             parts = [f"<{tag}>{''.join(parts[at : at + size])}</{tag}>" for at in range(0, len(parts), size)]
@@ -130,7 +138,8 @@ class Composer:
             return frame.format(self._repeat(2, 6, lambda: item.format(f"<a>{line(1, longest)}</a>")))
 
         def remark() -> str:
-            return pick(["<p>{}</p>", "<p>{}</p>", "<div>{}</div>", "{}"]).format(pick([line(3, 25), self._prose()]))
+            frame = pick(["<p>{}</p>", "<p>{}</p>", "<div>{}</div>", "{}"])
+            return frame.format(pick([line(3, 25), self._prose()]))
 
         def comment() -> str:
             signed = signature.format(line(1, 4))
@@ -139,8 +148,9 @@ class Composer:
 
         level = pick("234")
         caption = f"<h{level}>{line(1, 3)}</h{level}>" * self._chance(0.6)
-        signature = pick(["", "<b>{}</b>", "<p><a>{}</a></p>", "<div>{}</div>", "<h4>{}</h4>", "<span>{}</span>"])
-        comment_tag, comment_name = pick(["div", "div", "li", "article"]), self._name(role) * self._chance(0.7)
+        signature = pick(SIGNATURES)
+        comment_tag = pick(["div", "div", "li", "article"])
+        comment_name = self._name(role) * self._chance(0.7)
         is_flat = self._named == 1 and self._chance(0.25)
         contents = {
             "menu": lambda: links(2),
@@ -150,25 +160,30 @@ class Composer:
             "sidebar": lambda: caption + self._repeat(1, 3, lambda: pick([links(9), links(4), remark()])),
             "notice": lambda: remark() + pick(["", f"<button>{line(1, 2)}</button>", f"<a>{line(1, 2)}</a>"]),
             "advert": lambda: pick([remark(), f"<a>{line(3, 12)}</a>", remark() + f"<a>{line(1, 3)}</a>"]),
-            "form": lambda: pick([caption, remark()]) + f"<label>{line(1, 6)}</label><button>{line(1, 2)}</button>",
+            "form": lambda: pick([caption, remark()])
+            + f"<label>{line(1, 6)}</label><button>{line(1, 2)}</button>",
             "comments": lambda: caption + self._repeat(1, pick([3, 3, 6, 25]), comment),
             "extras": lambda: pick([links(2), line(2, 6)]),
         }[role]()
         if role in SEMANTIC_TAGS and self._chance(max(self._semantic, role == "form")):
-            return self._element(pick(SEMANTIC_TAGS[role]), self._name(role) * self._chance(0.3), contents, label=0)
+            tag = pick(SEMANTIC_TAGS[role])
+            return self._element(tag, self._name(role) * self._chance(0.3), contents, label=0)
         tag = "p" if "<" not in contents and self._chance(0.4) else pick(["div", "div", "div", "section"])
-        return self._element(tag, self._name(role), self._wrapped(contents) if tag != "p" else contents, label=0)
+        name = self._name(role)
+        return self._element(tag, name, contents if tag == "p" else self._wrapped(contents), label=0)
 
     def _prose(self) -> str:
         words = escape(self._random.choice(self._paragraphs)).split()
         if self._chance(0.3):
-            tag, start = self._random.choice(["a", "a", "b", "em", "span"]), self._random.randrange(len(words))
+            tag = self._random.choice(["a", "a", "b", "em", "span"])
+            start = self._random.randrange(len(words))
             end = start + self._random.randint(1, 8)
             words[start:end] = [f"<{tag}>{' '.join(words[start:end])}</{tag}>"]
         return self._random.choice(["{}"] * 14 + ["<b>{}</b>", "<span>{}</span>"]).format(" ".join(words))
 
     def _words(self, fewest: int, most: int) -> str:
-        return escape(" ".join(self._random.choice(self._paragraphs).split()[: self._random.randint(fewest, most)]))
+        words = self._random.choice(self._paragraphs).split()
+        return escape(" ".join(words[: self._random.randint(fewest, most)]))
 
     def _name(self, role: str) -> str:
         if not self._chance(self._named):
@@ -178,18 +193,20 @@ class Composer:
         return f"{name}-{other}" if self._chance(0.4) else name
 
     def _content_name(self) -> str:
-        return self._random.choice(ARTICLE_WORDS.split()) if self._chance(0.8 * self._named) else self._neutral_name()
+        is_telling = self._chance(0.8 * self._named)
+        return self._random.choice(ARTICLE_WORDS.split()) if is_telling else self._neutral_name()
 
     def _neutral_name(self) -> str:
         gibberish = "".join(self._random.choices(string.ascii_lowercase, k=3))
-        return self._random.choice(["", gibberish, gibberish, self._random.choice(NEUTRAL_NAMES)])
+        return self._random.choice(["", gibberish, gibberish, self._random.choice(NEUTRAL_NAMES.split())])
 
     def _wrapped(self, html: str) -> str:
         """Wrappers around the article may be named after what else they hold."""
         while self._chance(0.3):
             misleading = 'data-main="1"' in html and self._chance(0.2 * self._named)
             role = self._random.choice(["sidebar", "sidebar", "menu", "advert", "comments", "header"])
-            html = self._element("div", f"has-{self._name(role)}" if misleading else self._neutral_name(), html)
+            name = f"has-{self._name(role)}" if misleading else self._neutral_name()
+            html = self._element("div", name, html)
         return html
 
     def _some(self, chance: float, *roles: str) -> str:

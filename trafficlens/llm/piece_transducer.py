@@ -134,7 +134,9 @@ class Lexicon:
                 if _EMIT in state:
                     piece, weight = state[_EMIT]
                     weight += so_far
-                    if weight < distance[end] and (weight := weight + pair_weight(before, piece)) < distance[end]:
+                    if weight < distance[end]:
+                        weight += pair_weight(before, piece)
+                    if weight < distance[end]:
                         distance[end], last[end] = weight, piece
         return self._read_back(last)
 
@@ -176,10 +178,11 @@ class PieceTransducer:
         # A control piece spells nothing, but no character reaches across it.
         stops = ends[:-1][np.diff(ends) == 0]
         inner = np.split(stops, np.searchsorted(stops, borders[1:-1], side="right"))
-        return [
-            "".join(_as_text(data[first:last].tobytes()) for first, last in pairwise([start, *cuts[cuts > start], end]))
-            for start, cuts, end in zip(borders[:-1] + skipped, inner, borders[1:])
-        ]
+        texts = []
+        for start, cuts, end in zip(borders[:-1] + skipped, inner, borders[1:]):
+            runs = pairwise([start, *cuts[cuts > start], end])
+            texts.append("".join(_as_text(data[first:last].tobytes()) for first, last in runs))
+        return texts
 
     def _encode_words(self, words: list[bytes]) -> Iterator[bytes]:
         normaliser, lexicon = self._compiled

@@ -155,7 +155,8 @@ def _search(
 
     asked = queries.withColumn("group", F.lit(group_of.tolist())[F.col("cell")])
     replicas = replicate(data, space, groups, reach)
-    return tiled(asked, "block", "slice").cogroup(tiled(replicas, "slice", "block")).applyInArrow(solve, schema)
+    tiles = tiled(asked, "block", "slice").cogroup(tiled(replicas, "slice", "block"))
+    return tiles.applyInArrow(solve, schema)
 
 
 def _assign_cells(
