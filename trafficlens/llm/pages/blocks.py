@@ -1,11 +1,11 @@
 """Cut a page into its leaves: the runs of text between block-level tags."""
 
-import re
 from collections import Counter
 from dataclasses import dataclass, field
-from html.parser import HTMLParser
 from typing import NamedTuple
 
+from trafficlens.llm.pages import markup
+
 # The classes of HTML elements that decide where blocks end.
 INLINE_TAGS = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd mark nobr picture q rp rt "
@@ -27,7 +27,6 @@ _IMPLIED_ENDS = {
 }
 _STRUCTURE_TAGS = frozenset({"ul", "ol", "dl", "table", "select", *_IMPLIED_ENDS})
 _STAY_IN_PARAGRAPH = INLINE_TAGS | UNSEEN_TAGS | {"br", "button", "input", "label", "select", "textarea"}
-_OVERLONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
 @dataclass(eq=False, slots=True)
@@ -67,18 +66,20 @@ def parse_page(html: str) -> Page:
     References are decoded and white space is squeezed. Scripts, styles and comments give no text.
     The attribute ``data-main`` labels an element and all in it for training; it is never a feature.
     """
-    parser = _BlockParser()
-    # Browsers take marked sections for comments, and no code point has more than seven digits.
-    html = _OVERLONG_REFERENCE.sub(r"&#\1", html.replace("<![", "<! ["))
-    parser.feed(html.removeprefix("\N{BYTE ORDER MARK}"))
-    parser.close()
-    parser.end_leaf()
-    return parser.page
-
-
-class _BlockParser(HTMLParser):
+    builder = _PageBuilder()
+    for kind, value, rest in markup.tokens(html.removeprefix("\N{BYTE ORDER MARK}")):
+        if kind == markup.START:
+            builder.start_tag(value, markup.attributes(rest))
+        elif kind == markup.END:
+            builder.end_tag(value)
+        else:
+            builder.add_text(value)
+    builder.end_leaf()
+    return builder.page
+
+
+class _PageBuilder:
     def __init__(self):
-        super().__init__()
         self.page = Page()
         self._stack = [self.page.elements[0]]
         self._blocks = [self.page.elements[0]]
@@ -88,14 +89,14 @@ class _BlockParser(HTMLParser):
         self._link_chars = 0
         self._innermost: Element | None = None
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def start_tag(self, tag: str, values: dict[str, str]) -> None:
         if tag == "body":
             self._close("head")
         if not self._unseen:
             self._end_implied(tag)
         if tag in VOID_TAGS:
             return
-        parent, values = self._stack[-1], dict(attrs)
+        parent = self._stack[-1]
         element = Element(len(self.page.elements), tag, _names(values), parent.number, parent.depth + 1)
         element.structure = element.number if tag in _STRUCTURE_TAGS else parent.structure
         element.label = values["data-main"] == "1" if "data-main" in values else parent.label
@@ -106,7 +107,7 @@ class _BlockParser(HTMLParser):
         if tag not in INLINE_TAGS and not self._unseen:
             self._blocks.append(element)
 
-    def handle_endtag(self, tag: str) -> None:
+    def end_tag(self, tag: str) -> None:
         if tag in HEADING_TAGS and self._blocks[-1].tag in HEADING_TAGS:
             tag = self._blocks[-1].tag
         if tag in ("p", "br") and not self._unseen:
@@ -118,7 +119,7 @@ class _BlockParser(HTMLParser):
             while self._stack[-1] is not self._blocks[-1] and self._pop().tag != tag:
                 pass
 
-    def handle_data(self, data: str) -> None:
+    def add_text(self, data: str) -> None:
         if self._unseen:
             if self._stack[-1].tag == "title" and not self.page.title:
                 self.page.title = " ".join(data.split())
@@ -158,10 +159,10 @@ class _BlockParser(HTMLParser):
         return element
 
 
-def _names(attributes: dict[str, str | None]) -> str:
+def _names(attributes: dict[str, str]) -> str:
     if not attributes:
         return ""
-    style = (attributes.get("style") or "").replace(" ", "")
+    style = attributes.get("style", "").replace(" ", "")
     hidden = "hidden" in attributes or "display:none" in style or attributes.get("aria-hidden") == "true"
     named = (attributes.get(name) for name in ("class", "id", "role", "itemprop"))
     return " ".join(filter(None, (*named, "hidden" * hidden)))
