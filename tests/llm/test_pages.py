@@ -1,4 +1,4 @@
-"""Main-text extraction from made-up pages in layouts that the labeller has not seen."""
+"""Main-text extraction from made-up pages in hand-written layouts, and from held-out samples."""
 
 import html
 import re
@@ -30,6 +30,8 @@ LAYOUTS = {
     "nameless": f"<div class=c1>{MENU}</div><div class=c2>{BODY}</div><div class=c3><h3>2 comments</h3>"
     f"<div><b>ann</b><p>{OTHER}</p></div><div><b>bo</b><p>{OTHER}</p></div></div>"
     "<div class=c4>© Example</div>",
+    "sections": f"<nav>{MENU}</nav><main><section>{BODY}</section><section><h2>Voices</h2>"
+    f"{f'<div><span>ann</span><p>{OTHER}</p></div>' * 3}</section></main>",
     "table": f"<table><tr><td>{MENU}<td>{BODY}<tr><td><a href='/'>Imprint</a> © Example</table>",
     "unclosed": f"<NAV>{MENU}</NAV><ARTICLE><H1>{TITLE}</H2><P><B>{FIRST}<BR><P>{SECOND}<P>{THIRD}",
     "outweighed": f"<div class=entry>{BODY}</div><div id=comments>{f'<p>{OTHER}</p>' * 60}</div>",
@@ -51,8 +53,10 @@ def labeller(spark):
         ('<p title="a>b">1 < 2</div></b><![if x]>!', ["1 < 2!"]),
         (f"&#{'0' * 5000}65;&#{'9' * 5000};", ["A\N{REPLACEMENT CHARACTER}"]),
         ("<div>" * 20_000 + "deep", ["deep"]),
+        ("a<!-->b<a href=/>c</a>" + "<a " * 300_000, ["abc"]),
+        ("a" + "<!--" * 300_000, ["a"]),
     ],
-    ids=range(6),
+    ids=range(8),
 )
 def test_blocks(markup, blocks):
     assert [leaf.text for leaf in parse_page(markup).leaves] == blocks

@@ -56,22 +56,28 @@ class Composer:
         self._stock = pick([0, 0.3, 0.8])
         title = self._words(2, 10)
         middle = self._some(0.15, "menu", "advert") + self._article(title)
-        middle += self._some(0.3, "extras", "advert", "sidebar", "comments", "comments", "form")
+        middle += self._some(0.25, "extras", "advert", "sidebar")
+        middle += self._unnamed_thread() if self._chance(0.3) else self._some(0.45, "comments")
+        middle += self._some(0.25, "form")
         if self._chance(0.5):
             tag = "main" if self._chance(self._semantic) else "div"
             middle = self._element(tag, self._content_name(), middle)
         columns = [self._some(0.2, "sidebar", "menu"), middle, self._some(0.35, "sidebar", "advert")]
-        if self._chance(0.06):
-            columns = ["<table><tr>", *(f"<td>{column}</td>" for column in columns), "</tr></table>"]
-        body = self._some(0.2, "notice") + self._some(0.6, "header", "menu")
-        body += self._some(0.2, "form", "advert")
-        body += self._wrapped("".join(columns)) + self._some(0.85, "footer") + self._some(0.15, "notice")
+        top = self._some(0.2, "notice") + self._some(0.6, "header", "menu")
+        top += self._some(0.2, "form", "advert")
+        bottom = self._some(0.85, "footer") + self._some(0.15, "notice")
+        body = top + self._wrapped("".join(columns)) + bottom
+        if self._chance(0.1):
+            main_cell = pick([f"<td>{middle}</td>", self._article(title, "td")])
+            last_cell = pick([bottom, f"© {self._words(2, 12)}", self._words(2, 12)])
+            rows = (f"<td>{top}", f"<td>{columns[0]}{main_cell}", f"<td>{last_cell}")
+            body = f"<table>{''.join(f'<tr>{row}</tr>' for row in rows)}</table>"
         if self._chance(0.08):
             body = self._article(title)
         head = f"<head><title>{title}{pick(['', ' | ' + self._words(1, 2)])}</title></head>"
         return f"<html>{head * self._chance(0.7)}<body>{self._wrapped(body)}</body></html>"
 
-    def _article(self, title: str) -> str:
+    def _article(self, title: str, tag: str | None = None) -> str:
         if self._named and self._chance(0.04):
             return ""
         pick = self._random.choice
@@ -85,8 +91,8 @@ class Composer:
             if self._chance(0.1 if self._named == 1 else 0.01):
                 parts.append(self._furniture(pick(INTERRUPTIONS)))
         if self._chance(0.15):
-            tag, size = pick(["section", "div"]), pick([2, 3, 4])
-            parts = [f"<{tag}>{''.join(parts[at : at + size])}</{tag}>" for at in range(0, len(parts), size)]
+            box, size = pick(["section", "div"]), pick([2, 3, 4])
+            parts = [f"<{box}>{''.join(parts[at : at + size])}</{box}>" for at in range(0, len(parts), size)]
         text = "".join(parts)
         if self._chance(0.3):
             text = self._element("div", self._content_name(), text)
@@ -98,7 +104,8 @@ class Composer:
         elif self._chance(0.15 * self._named):
             heading = self._element("div", f"{self._content_name()}-header", heading)
         text += self._some(0.12 * marked, "extras", "footer", "sidebar") + self._some(0.1, "comments")
-        tag = "article" if self._chance(0.85 * self._semantic) else pick(["div", "div", "section", "body"])
+        if tag is None:
+            tag = "article" if self._chance(0.7 * self._semantic) else pick(["div", "div", "section", "body"])
         name = self._content_name() * self._chance(0.7)
         if self._chance(0.05 * self._named):
             name += f" {self._name(pick(['comments', 'extras', 'sidebar', 'advert']))}"
@@ -106,6 +113,19 @@ class Composer:
             return self._element("span", "", heading, label=1) + self._element(tag, name, text, label=1)
         return self._element(tag, name, heading + text, label=1)
 
+    def _unnamed_thread(self) -> str:
+        """Reader comments that only their shape gives away: each a signature and a remark."""
+        pick = self._random.choice
+        signature, tag, name = pick(SIGNATURES[1:]), pick(["div", "div", "li"]), self._neutral_name()
+        frame = pick(["{0}<p>{1}</p>"] * 4 + ["{0}<div>{1}</div>", "<p>{1}</p>{0}"])
+
+        def comment() -> str:
+            return self._element(tag, name, frame.format(signature.format(self._words(1, 3)), self._prose()))
+
+        caption = pick(["", "<h2>{}</h2>", "<h3>{}</h3>"]).format(self._words(1, 2))
+        thread = caption + self._repeat(1, 5, comment)
+        return self._element(pick(["div", "section"]), self._neutral_name(), thread, label=0)
+
     def _insert(self) -> str:
         """A part of an article that is no plain paragraph."""
         cells = self._repeat(2, 3, lambda: f"<td>{self._words(1, 3)}</td>")
