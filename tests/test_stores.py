@@ -34,6 +34,8 @@ def test_a_second_writer_cannot_undo_a_commit(spark, tmp_path):
         change.append("a", spark.range(1))
     with pytest.raises(FileExistsError), second.change() as change:
         change.append("a", spark.range(5))
+    with pytest.raises(FileExistsError):
+        second.free_own_folders(grace_seconds=0)
     assert TableStore(spark, str(tmp_path)).read("a").count() == 1
 
 

@@ -8,6 +8,7 @@
 * ``streaming``: the same results kept current as lines or files arrive.
 * ``queries``: ready-made questions over a folder of Parquet tables.
 * ``cli``: all jobs and questions as commands.
+* ``llm``, which is optional: operators that prepare text corpora for training.
 """
 
 __version__ = "0.1.0"

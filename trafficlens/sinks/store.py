@@ -101,6 +101,8 @@ class TableStore:
 
     def free_own_folders(self, grace_seconds: float = GRACE_SECONDS) -> None:
         """Remove the unused folders that this run itself wrote. Those of other runs are left alone."""
+        if self._commit(self.version + 1).exists():
+            raise FileExistsError(f"{self.root} has changed since it was opened")
         written, live, now = _written_here[self.root.path], self._live_paths(), time.monotonic()
         for path, (write, last_used) in list(written.items()):
             last_used = math.inf if path in live else min(last_used, now)
@@ -121,10 +123,13 @@ class TableStore:
             state.update(version=self.version + 1, batch_id=self.batch_id if batch_id is None else batch_id)
             commit = workspace / "commit.json"
             commit.create_text(json.dumps(state))
-            commit.move_to(self.root / f"commits/{state['version']:012d}.json")
+            commit.move_to(self._commit(state["version"]))
             self._state = state
         self.free_own_folders()
 
+    def _commit(self, version: int) -> Location:
+        return self.root / f"commits/{version:012d}.json"
+
     def _live_paths(self) -> set[str]:
         tables = self._state["tables"]
         return {f"{self.root}/{table}/{name}" for table in tables for name in self.folders(table)}
