@@ -11,10 +11,12 @@ from tests.support import data_dir, rows, table
 from trafficlens.llm.pages.blocks import parse_page
 from trafficlens.llm.pages.extraction import Training, extract_main_text, fit_labeller, main_texts
 from trafficlens.llm.pages.network import Pass, Weights
+from trafficlens.llm.pages.roles import name_words
 
 TITLE, FIRST, SECOND, THIRD = "A headline", *(f"{prose(seed, 45).capitalize()}." for seed in range(3))
 OTHER = f"{prose(9, 30).capitalize()}."
-BODY = f"<h1>{TITLE}</h1><p>{FIRST}</p><p>{SECOND}</p><p>{THIRD}</p>"
+OPENING, REST = f"<h1>{TITLE}</h1><p>{FIRST}</p>", f"<p>{SECOND}</p><p>{THIRD}</p>"
+BODY = OPENING + REST
 MENU = "<ul><li><a href='/'>Start</a><li><a href='/x'>Sport</a><li><a href='/y'>Weather</a></ul>"
 
 LAYOUTS = {
@@ -36,6 +38,17 @@ LAYOUTS = {
     "unclosed": f"<NAV>{MENU}</NAV><ARTICLE><H1>{TITLE}</H2><P><B>{FIRST}<BR><P>{SECOND}<P>{THIRD}",
     "outweighed": f"<div class=entry>{BODY}</div><div id=comments>{f'<p>{OTHER}</p>' * 60}</div>",
     "in a form": f"<form id=page><div class=menu>{MENU}</div><div id=content>{BODY}</div></form>",
+    "names run together": f"<div id=topnav>{MENU}</div><div id=maincontent>{OPENING}"
+    f"<div class=adbox><p>{OTHER}</p></div>{REST}</div><div id=usercomments><p>{OTHER}</p></div>",
+    "other attributes": f"<div role=main>{OPENING}<div aria-label=Advertisement><p>{OTHER}</p></div>{REST}"
+    f"<p style='DISPLAY: none'>{OTHER}</p></div><div data-testid=comments><p>{OTHER}</p></div>",
+    "custom elements": f"<site-header>{MENU}</site-header><post-view>{OPENING}<ad-unit>{OTHER}</ad-unit>"
+    f"{REST}</post-view><comment-list><p>{OTHER}</p></comment-list>",
+    "flat": f"<a href='/'>Start</a> | <a href='/x'>Sport</a><hr>{BODY}<hr><address>© Example</address>",
+    "in two parts": f"<nav>{MENU}</nav><div class=story>{OPENING}</div><div class=advert>{OTHER}</div>"
+    f"<div class=story>{REST}</div>",
+    "quoted comments": f"<div class=story>{BODY}</div><div class=box><h3>Comments</h3>"
+    f"{f'<blockquote><p>{OTHER}</p><cite>ann</cite></blockquote>' * 8}</div>",
 }
 
 
@@ -94,6 +107,23 @@ def test_lists_tables_and_quotes_belong_to_the_article(labeller):
     ]
 
 
+def test_sections_with_subheadings_are_not_taken_for_comments(labeller):
+    sections = "".join(f"<section><h2>Part</h2><p>{text}</p></section>" for text in (FIRST, SECOND, THIRD))
+    page = f"<div>{MENU}</div><div class=document><h1>{TITLE}</h1>{sections}</div>"
+    assert main_texts([page], labeller)[0].split("\n") == [TITLE, "Part", FIRST, "Part", SECOND, "Part", THIRD]
+
+
+def test_an_article_may_use_the_words_of_its_furniture(labeller):
+    remark = "Readers left comments on the cookies that our newsletter sets."
+    page = f"<nav>{MENU}</nav><article>{OPENING}<p>{remark}</p>{REST}</article>"
+    assert main_texts([page], labeller)[0].split("\n") == [TITLE, FIRST, remark, SECOND, THIRD]
+
+
+def test_names_part_only_into_known_words():
+    assert name_words("PAGEFOOTER adBox") == {"page", "footer", "ad", "box"}
+    assert name_words("address commentary sidebar") == {"address", "commentary", "sidebar"}
+
+
 def test_held_out_sample_pages(labeller):
     def article(page):
         blocks = re.split("<[^>]*>", page.partition("<article>")[2].partition("</article>")[0])

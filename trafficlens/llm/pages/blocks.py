@@ -15,6 +15,11 @@ VOID_TAGS = frozenset("area base br col embed hr img input link meta param sourc
 UNSEEN_TAGS = frozenset("audio canvas iframe noscript object script style svg template title video".split())
 HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
+# Attributes whose values say what an element is for.
+NAMING_ATTRIBUTES = (
+    "class id role itemprop aria-label data-component data-module data-role data-testid data-type".split()
+)
+
 # The open list or table parts that each start tag ends.
 _IMPLIED_ENDS = {
     "li": {"li"},
@@ -31,7 +36,7 @@ _STAY_IN_PARAGRAPH = INLINE_TAGS | UNSEEN_TAGS | {"br", "button", "input", "labe
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """An element by its ``number`` in the page. ``names`` holds its class, id and role."""
+    """An element by its ``number`` in the page. ``names`` holds its class, id, role and the like."""
 
     number: int
     tag: str
@@ -162,7 +167,9 @@ class _PageBuilder:
 def _names(attributes: dict[str, str]) -> str:
     if not attributes:
         return ""
-    style = attributes.get("style", "").replace(" ", "")
-    hidden = "hidden" in attributes or "display:none" in style or attributes.get("aria-hidden") == "true"
-    named = (attributes.get(name) for name in ("class", "id", "role", "itemprop"))
-    return " ".join(filter(None, (*named, "hidden" * hidden)))
+    style = attributes.get("style", "").replace(" ", "").lower()
+    is_styled_away = "display:none" in style or "visibility:hidden" in style
+    is_hidden = is_styled_away or "hidden" in attributes or attributes.get("aria-hidden") == "true"
+    is_advert = any(name == "data-ad" or name.startswith("data-ad-") for name in attributes)
+    named = map(attributes.get, NAMING_ATTRIBUTES)
+    return " ".join(filter(None, (*named, "hidden" * is_hidden, "ad" * is_advert)))

@@ -32,8 +32,8 @@ class Training:
 
     sampled_pages: int = 128
     sampled_page_bytes: int = 200_000
-    composed_pages: int = 1500
-    epochs: int = 8
+    composed_pages: int = 2500
+    epochs: int = 6
     networks: int = 3
 
 

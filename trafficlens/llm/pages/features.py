@@ -1,7 +1,6 @@
 """The vector of each leaf: its tag path, its hashed words, and a few measures of its place."""
 
 import math
-import re
 import zlib
 from collections.abc import Sequence
 from functools import lru_cache
@@ -11,39 +10,25 @@ import pyarrow as pa
 
 from trafficlens.llm.arrays import owners_of, word_hashes
 from trafficlens.llm.pages.blocks import HEADING_TAGS, Leaf, Page
+from trafficlens.llm.pages.roles import ARTICLE_WORDS, CUES, ROLE_WORDS, name_words, text_cues
 
 TAGS = (
     "other a address article aside blockquote button dd details dialog div dl figcaption figure footer "
     "form h1 h2 h3 h4 header label li main nav ol option p pre section span table td th ul"
 ).split()
 
-# Words in tags, classes, ids and roles by which pages name their parts.
-ROLE_WORDS = {
-    "menu": (
-        "breadcrumb breadcrumbs crumbs menu menubar nav navbar navigation pager pagination skip "
-        "toolbar topbar"
-    ),
-    "header": "banner brand header logo masthead",
-    "footer": "colophon contentinfo copyright foot footer legal",
-    "sidebar": "aside complementary popular rail recommended related side sidebar teaser trending widget",
-    "notice": "alert consent cookie cookies dialog disclaimer gdpr hidden modal notice overlay paywall popup",
-    "advert": "ad ads adsbygoogle advert advertisement advertising adverts promo promoted sponsor sponsored",
-    "form": "button form login newsletter search select signup subscribe textarea",
-    "comments": "comment comments discussion disqus feedback replies reply respond responses reviews thread",
-    "extras": "author byline meta share sharing social tags",
-}
-ARTICLE_WORDS = "article content entry main post prose story"
-
 NAME_BUCKETS = 32
 WORD_BUCKETS = 64
-_MEASURES = 16
+SHORTEST_LEAD = 40
+# A longer title is one that was never closed.
+LONGEST_TITLE = 1000
+_MEASURES = 22
 _ROLES = [set(words.split()) for words in (*ROLE_WORDS.values(), ARTICLE_WORDS)]
 _ARTICLE_ROLE = 1 << len(ROLE_WORDS)
 _TAG_BITS = {tag: 1 << place for place, tag in enumerate(TAGS)}
 _PATH_BITS = len(_ROLES) + len(TAGS) + NAME_BUCKETS
 _FLAGS = _PATH_BITS + len(_ROLES) + len(TAGS)
-WIDTH = _FLAGS + _MEASURES + WORD_BUCKETS
-_NAME = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+WIDTH = _FLAGS + _MEASURES + len(CUES) + WORD_BUCKETS
 _TEXT_TAGS = HEADING_TAGS.union(
     "p pre blockquote ul ol li dl dt dd table tbody tr td th figure figcaption".split()
 )
@@ -61,14 +46,16 @@ def leaf_vectors(pages: Sequence[Page]) -> np.ndarray:
     hashes, offsets = word_hashes(texts)
     cells = owners_of(offsets) * WORD_BUCKETS + (hashes % WORD_BUCKETS).astype(np.int64)
     words = np.bincount(cells, minlength=len(flags) * WORD_BUCKETS).reshape(-1, WORD_BUCKETS)
-    return np.hstack((flags, measures, words / (np.diff(offsets)[:, None] + 2)), dtype=np.float32)
+    shares = words / (np.diff(offsets)[:, None] + 2)
+    return np.hstack((flags, measures, text_cues(texts), shares), dtype=np.float32)
 
 
 class Outline:
     """What the elements of a page inherit from above and hold below, found in two sweeps.
 
     The core is the element with the most running text in blocks of its own. Within what is named as
-    furniture, text counts only by its square root.
+    furniture, text counts only by its square root. Since comments can outweigh an article, leaves are
+    also placed against the headline and the lead, which is the first running text after it.
     """
 
     def __init__(self, page: Page):
@@ -122,7 +109,7 @@ class Outline:
         ]
 
     def measures(self) -> list[tuple[float, ...]]:
-        """Per leaf, numbers of about 0 to 1 on its text, its container and the core."""
+        """Per leaf, numbers of about 0 to 1 on its text, its container, the core and the headline."""
         page, total = self._page, max(self._chars[0], 1)
         containers = self._containers()
         prose = [0.0] * len(page.elements)
@@ -133,7 +120,7 @@ class Outline:
         steps_to_core = self._steps_up_to(core)
 
         rows, previous = [], 0
-        for leaf, container in zip(page.leaves, containers):
+        for leaf, container, place in zip(page.leaves, containers, self._headline_places(containers)):
             furniture, (steps, shared) = self._furniture[leaf.innermost], steps_to_core[container]
             depth_change = page.elements[container].depth - page.elements[previous].depth
             rows.append(
@@ -154,11 +141,52 @@ class Outline:
                     container == core,
                     shared == core,
                     math.tanh(steps / 2),
+                    *place,
                 )
             )
             previous = container
         return rows
 
+    def _headline_places(self, containers: list[int]) -> list[tuple[bool, ...]]:
+        """Per leaf, how it lies to the headline, to the lead and to the element that holds both."""
+        page, headline = self._page, self._headline()
+        if headline is None:
+            return [(False,) * 6] * len(page.leaves)
+        lead = next((at for at in range(headline + 1, len(page.leaves)) if self._is_running(at)), headline)
+        meetings = self._steps_up_to(page.leaves[headline].element)
+        story = page.elements[meetings[page.leaves[lead].element][1]]
+        branches = list(range(len(page.elements)))
+        for element in page.elements[1:]:
+            if meetings[element.number][0] > 1:
+                branches[element.number] = branches[element.parent]
+        return [
+            (
+                at < headline,
+                at == headline,
+                at > headline,
+                page.elements[meetings[leaf.element][1]].depth >= story.depth,
+                containers[at] == containers[lead],
+                at > 0 and branches[leaf.element] == branches[page.leaves[at - 1].element],
+            )
+            for at, leaf in enumerate(page.leaves)
+        ]
+
+    def _headline(self) -> int | None:
+        """The heading that spells most of the title or else, away from furniture if it can, an ``h1``."""
+        page, ranked = self._page, []
+        title = page.title if len(page.title) <= LONGEST_TITLE else ""
+        for at, leaf in enumerate(page.leaves):
+            tag = page.elements[leaf.element].tag
+            spelled = len(leaf.text) if tag in HEADING_TAGS and leaf.text in title else 0
+            if spelled or tag == "h1":
+                ranked.append((spelled, not self._furniture[leaf.innermost], len(leaf.text), -at))
+        return -max(ranked)[-1] if ranked else None
+
+    def _is_running(self, at: int) -> bool:
+        leaf = self._page.leaves[at]
+        is_plain = leaf.link_share < 0.5 and not self._furniture[leaf.innermost]
+        return is_plain and len(leaf.text) >= SHORTEST_LEAD
+
     def _containers(self) -> list[int]:
         """For each leaf, the nearest element above its paragraph, list or table that holds more."""
         wider = [0] * len(self._page.elements)
@@ -186,7 +214,8 @@ class Outline:
 @lru_cache(1 << 14)
 def _element_bits(tag: str, names: str) -> int:
     """The roles, the tag and the hashed name words of one element. Those of the body say nothing."""
-    words = set() if tag in ("html", "body") else {word.lower() for word in _NAME.findall(names)}
+    is_custom = "-" in tag
+    words = set() if tag in ("html", "body") else name_words(f"{tag} {names}" if is_custom else names)
     roles = sum(1 << place for place, known in enumerate(_ROLES) if tag in known or words & known)
     buckets = sum({1 << zlib.crc32(word.encode()) % NAME_BUCKETS for word in words})
     tag_bit = 0 if tag in ("html", "body") else _TAG_BITS.get(tag, 1)

@@ -10,7 +10,7 @@ import string
 from collections.abc import Callable, Sequence
 from html import escape
 
-from trafficlens.llm.pages.features import ARTICLE_WORDS, ROLE_WORDS
+from trafficlens.llm.pages.roles import ARTICLE_WORDS, LAYOUT_WORDS, ROLE_WORDS
 
 # Stock phrases of page furniture.
 PHRASES = {
@@ -32,13 +32,22 @@ SEMANTIC_TAGS = {
     "form": ["form"],
     "extras": ["footer", "aside", "nav"],
 }
-NEUTRAL_NAMES = "area block body box col container grid inner item layout page row text top wrap wrapper"
 
 # How often the parts of a page have semantic tags, and how often telling names.
 MARKUP_STYLES = [(1, 1), (1, 1), (0.6, 0.9), (0, 1), (0, 1), (1, 0), (0, 0.6), (0, 0)]
 
+# What pages use in place of plain paragraphs.
+PARAGRAPHS = [
+    "<div>{}</div>",
+    "<div><p>{}</p></div>",
+    "<div class=widget><p>{}</p></div>",
+    "<table><tr><td>{}</table>",
+    "{}<br>",
+    "{}<br><br>",
+]
+COMMENT_LISTS = [("dl", "<dt>{}<dd>{}"), ("dl", "<dt>{}<dd><p>{}"), ("table", "<tr><td>{}<td>{}")]
 INTERRUPTIONS = ["advert", "advert", "sidebar", "extras", "form", "notice"]
-SIGNATURES = ["", "<b>{}</b>", "<p><a>{}</a></p>", "<div>{}</div>", "<h4>{}</h4>", "<span>{}</span>"]
+SIGNATURES = ["", "<b>{}</b>", "<p><a>{}</a></p>", "<div>{}</div>", "<h4>{}</h4>", "<cite>{}</cite>"]
 
 
 class Composer:
@@ -56,7 +65,7 @@ class Composer:
         self._stock = pick([0, 0.3, 0.8])
         title = self._words(2, 10)
         middle = self._some(0.15, "menu", "advert") + self._article(title)
-        middle += self._some(0.25, "extras", "advert", "sidebar")
+        middle += self._some(0.25, "extras", "advert", "sidebar") + self._teasers() * self._chance(0.1)
         middle += self._unnamed_thread() if self._chance(0.3) else self._some(0.45, "comments")
         middle += self._some(0.25, "form")
         if self._chance(0.5):
@@ -67,64 +76,108 @@ class Composer:
         top += self._some(0.2, "form", "advert")
         bottom = self._some(0.85, "footer") + self._some(0.15, "notice")
         body = top + self._wrapped("".join(columns)) + bottom
-        if self._chance(0.1):
+        if self._chance(0.12):
             main_cell = pick([f"<td>{middle}</td>", self._article(title, "td")])
-            last_cell = pick([bottom, f"© {self._words(2, 12)}", self._words(2, 12)])
+            last_cell = pick([bottom, self._copyright(), self._words(2, 12)])
             rows = (f"<td>{top}", f"<td>{columns[0]}{main_cell}", f"<td>{last_cell}")
-            body = f"<table>{''.join(f'<tr>{row}</tr>' for row in rows)}</table>"
-        if self._chance(0.08):
-            body = self._article(title)
-        head = f"<head><title>{title}{pick(['', ' | ' + self._words(1, 2)])}</title></head>"
+            body = f"<table><tr>{pick(['</tr><tr>', '</table><table><tr>']).join(rows)}</table>"
+        if self._chance(0.12):
+            body = pick([self._article, self._flat])(title)
+        site = self._words(1, 2)
+        head = f"<head><title>{pick([title, f'{title} | {site}', f'{site}: {title}'])}</title></head>"
         return f"<html>{head * self._chance(0.7)}<body>{self._wrapped(body)}</body></html>"
 
+    def _flat(self, title: str) -> str:
+        """A page without containers, whose menu and closing line are siblings of the paragraphs."""
+        pick = self._random.choice
+        menu = self._repeat(2, 6, lambda: f"<a>{self._words(1, 2)}</a> | ")
+        menu = pick(["{}", "<p>{}</p>", "<center>{}</center>"]).format(menu)
+        text = self._repeat(1, 8, lambda: self._element("p", "", self._prose(), label=1))
+        closing = pick(["<address>{}</address>", "<small>{}</small>", "<div>{}</div>", "<center>{}</center>"])
+        closing = pick([menu, ""]) + closing.format(self._copyright())
+        return f"{menu}<hr>{self._element('h1', '', title, label=1)}{text}<hr>{closing}"
+
     def _article(self, title: str, tag: str | None = None) -> str:
         if self._named and self._chance(0.04):
             return ""
         pick = self._random.choice
-        paragraph = pick(["<p>{}</p>"] * 8 + ["<div>{}</div>", "{}<br>", "<div><p>{}</p></div>"])
         marked = self._semantic or self._named
-        parts = []
-        for _ in range(pick([1, 1, 2, 3, 4, 5, 6, 8, 12, 20])):
-            parts.append(paragraph.format(self._prose()))
-            if self._chance(0.2):
-                parts.append(self._insert())
-            if self._chance(0.1 if self._named == 1 else 0.01):
-                parts.append(self._furniture(pick(INTERRUPTIONS)))
-        if self._chance(0.15):
-            box, size = pick(["section", "div"]), pick([2, 3, 4])
-            parts = [f"<{box}>{''.join(parts[at : at + size])}</{box}>" for at in range(0, len(parts), size)]
-        text = "".join(parts)
-        if self._chance(0.3):
-            text = self._element("div", self._content_name(), text)
-
+        text = self._story()
         level = pick(["h1"] * 5 + ["h2"])
         heading = f"<{level}>{title}</{level}>" * self._chance(0.85) + self._some(0.2 * self._named, "extras")
+        heading += f"<p>{self._prose()}</p>" * self._chance(0.15)
         if self._chance(0.25 * self._semantic):
             heading = f"<header>{heading}</header>"
         elif self._chance(0.15 * self._named):
             heading = self._element("div", f"{self._content_name()}-header", heading)
         text += self._some(0.12 * marked, "extras", "footer", "sidebar") + self._some(0.1, "comments")
+        if self._chance(0.06):
+            text += self._element(pick(["h2", "h3"]), "", "Comments", label=0) + self._unnamed_thread([""])
         if tag is None:
             tag = "article" if self._chance(0.7 * self._semantic) else pick(["div", "div", "section", "body"])
         name = self._content_name() * self._chance(0.7)
-        if self._chance(0.05 * self._named):
+        if self._chance(0.08 * self._named):
             name += f" {self._name(pick(['comments', 'extras', 'sidebar', 'advert']))}"
-        if self._chance(0.07):
-            return self._element("span", "", heading, label=1) + self._element(tag, name, text, label=1)
-        return self._element(tag, name, heading + text, label=1)
+        if self._chance(0.1):
+            above = self._element(pick(["span", "div"]), self._neutral_name(), heading, label=1)
+            return above + self._element(tag, name, text, label=1)
+        parts = [heading + text, self._story()][: 1 + self._chance(0.06 * (self._named == 1))]
+        return self._furniture("advert").join(self._element(tag, name, part, label=1) for part in parts)
+
+    def _story(self) -> str:
+        """The text below a headline: paragraphs, other parts and interruptions, perhaps in sections."""
+        pick = self._random.choice
+        paragraph = pick(["<p>{}</p>"] * 16 + PARAGRAPHS)
+        parts = []
+        for _ in range(pick([1, 1, 2, 3, 4, 5, 6, 8, 12, 20])):
+            parts.append(paragraph.format(self._prose()))
+            if self._chance(0.2):
+                parts.append(self._insert())
+            if self._chance(0.04):
+                parts.append(paragraph.format(self._stock_phrase()))
+            if self._chance(0.1 if self._named == 1 else 0.01):
+                parts.append(self._furniture(pick(INTERRUPTIONS)))
+        if self._chance(0.25):
+            box, name, size = pick(["section", "div"]), self._neutral_name(), pick([1, 1, 2, 3, 4])
+            subheading = pick(["", "<h2>{}</h2>", "<h2>{}</h2>", "<h3>{}</h3>"])
+            if self._chance(0.1):
+                box, subheading = "details", "<summary>{}</summary>"
+            sections = ("".join(parts[at : at + size]) for at in range(0, len(parts), size))
+            parts = [self._element(box, name, subheading.format(self._words(1, 7)) + one) for one in sections]
+        text = "".join(parts)
+        return self._element("div", self._content_name(), text) if self._chance(0.3) else text
 
-    def _unnamed_thread(self) -> str:
+    def _unnamed_thread(self, captions: Sequence[str] = ("", "<h2>{}</h2>", "<h3>{}</h3>")) -> str:
         """Reader comments that only their shape gives away: each a signature and a remark."""
         pick = self._random.choice
-        signature, tag, name = pick(SIGNATURES[1:]), pick(["div", "div", "li"]), self._neutral_name()
-        frame = pick(["{0}<p>{1}</p>"] * 4 + ["{0}<div>{1}</div>", "<p>{1}</p>{0}"])
+        signature, name = pick(SIGNATURES[1:]), self._neutral_name()
+        tag = pick(["div", "div", "div", "li", "blockquote", "article"])
+        frame = pick(["{0}<p>{1}</p>"] * 3 + ["{0}<div>{1}</div>", "<p>{1}</p>{0}"])
+        if self._chance(0.25):
+            signature, tag = pick(["<b>{}</b>", "<a>{}</a>", "{}"]), pick(["p", "p", "li", "div"])
+            frame = pick(["{0} wrote: {1}", "{0} says: {1}", "{0}: {1}"])
+        frame = self._element(tag, name, frame)
+        box = pick(["div", "section"])
+        if self._chance(0.25):
+            signature, (box, frame) = pick(["{}", "<b>{}</b>", "<a>{}</a> said"]), pick(COMMENT_LISTS)
 
         def comment() -> str:
-            return self._element(tag, name, frame.format(signature.format(self._words(1, 3)), self._prose()))
+            return frame.format(signature.format(self._words(1, 3)), self._prose())
+
+        wording = pick([self._words(1, 2), "Comments", "3 responses"])
+        thread = pick(captions).format(wording) + self._repeat(1, 7, comment)
+        return self._element(box, self._neutral_name(), thread, label=0)
+
+    def _teasers(self) -> str:
+        """Other articles, each a linked heading and its first words."""
+        tag = self._random.choice(["article", "div", "li"])
+
+        def teaser() -> str:
+            return f"<{tag}><h3><a>{self._words(3, 9)}</a></h3><p>{self._words(8, 35)}</p></{tag}>"
 
-        caption = pick(["", "<h2>{}</h2>", "<h3>{}</h3>"]).format(self._words(1, 2))
-        thread = caption + self._repeat(1, 5, comment)
-        return self._element(pick(["div", "section"]), self._neutral_name(), thread, label=0)
+        caption = f"<h2>{self._words(1, 3)}</h2>" * self._chance(0.6)
+        box = self._random.choice(["div", "section"])
+        return self._element(box, self._neutral_name(), caption + self._repeat(1, 6, teaser), label=0)
 
     def _insert(self) -> str:
         """A part of an article that is no plain paragraph."""
@@ -161,6 +214,11 @@ class Composer:
             frame = pick(["<p>{}</p>", "<p>{}</p>", "<div>{}</div>", "{}"])
             return frame.format(pick([line(3, 25), self._prose()]))
 
+        def widget() -> str:
+            contents = pick([links(9), links(4), remark(), f"<p>{self._prose()}</p>"])
+            boxed = self._element(pick(["div", "section"]), "widget", contents)
+            return boxed if self._chance(0.5 * self._named) else contents
+
         def comment() -> str:
             signed = signature.format(line(1, 4))
             text = signed + self._repeat(1, 2, lambda: f"<p>{self._prose()}</p>")
@@ -176,8 +234,8 @@ class Composer:
             "menu": lambda: links(2),
             "header": lambda: pick(["<h1>{}</h1>", "<a>{}</a>", "<div>{}</div>"]).format(line(1, 4))
             + pick(["", links(2), remark()]),
-            "footer": lambda: pick(["", links(3)]) + pick([remark(), f"<p>© {line(2, 14)}</p>"]),
-            "sidebar": lambda: caption + self._repeat(1, 3, lambda: pick([links(9), links(4), remark()])),
+            "footer": lambda: pick(["", links(3)]) + pick([remark(), f"<p>{self._copyright()}</p>"]),
+            "sidebar": lambda: caption + self._repeat(1, 3, widget),
             "notice": lambda: remark() + pick(["", f"<button>{line(1, 2)}</button>", f"<a>{line(1, 2)}</a>"]),
             "advert": lambda: pick([remark(), f"<a>{line(3, 12)}</a>", remark() + f"<a>{line(1, 3)}</a>"]),
             "form": lambda: pick([caption, remark()])
@@ -188,12 +246,15 @@ class Composer:
         if role in SEMANTIC_TAGS and self._chance(max(self._semantic, role == "form")):
             tag = pick(SEMANTIC_TAGS[role])
             return self._element(tag, self._name(role) * self._chance(0.3), contents, label=0)
-        tag = "p" if "<" not in contents and self._chance(0.4) else pick(["div", "div", "div", "section"])
         name = self._name(role)
-        return self._element(tag, name, contents if tag == "p" else self._wrapped(contents), label=0)
+        if self._named == 1 and role in ("advert", "notice", "extras") and self._chance(0.3):
+            return f"<br>{self._element(pick(['p', 'p', 'span', 'ins']), name, line(3, 80), label=0)}<br>"
+        return self._element(pick(["div", "div", "div", "section"]), name, self._wrapped(contents), label=0)
 
     def _prose(self) -> str:
         words = escape(self._random.choice(self._paragraphs)).split()
+        if self._chance(0.15):
+            words.insert(self._random.randrange(len(words)), self._stock_phrase())
         if self._chance(0.3):
             tag = self._random.choice(["a", "a", "b", "em", "span"])
             start = self._random.randrange(len(words))
@@ -201,6 +262,13 @@ class Composer:
             words[start:end] = [f"<{tag}>{' '.join(words[start:end])}</{tag}>"]
         return self._random.choice(["{}"] * 14 + ["<b>{}</b>", "<span>{}</span>"]).format(" ".join(words))
 
+    def _copyright(self) -> str:
+        return f"{self._random.choice(['©', 'Copyright'])} {self._words(2, 12)}"
+
+    def _stock_phrase(self) -> str:
+        """An article may well speak of cookies or comments, so such words alone must not decide."""
+        return self._random.choice("|".join(PHRASES.values()).split("|"))
+
     def _words(self, fewest: int, most: int) -> str:
         words = self._random.choice(self._paragraphs).split()
         return escape(" ".join(words[: self._random.randint(fewest, most)]))
@@ -218,7 +286,7 @@ class Composer:
 
     def _neutral_name(self) -> str:
         gibberish = "".join(self._random.choices(string.ascii_lowercase, k=3))
-        return self._random.choice(["", gibberish, gibberish, self._random.choice(NEUTRAL_NAMES.split())])
+        return self._random.choice(["", gibberish, gibberish, self._random.choice(LAYOUT_WORDS.split())])
 
     def _wrapped(self, html: str) -> str:
         """Wrappers around the article may be named after what else they hold."""
