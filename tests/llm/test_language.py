@@ -51,3 +51,12 @@ def test_without_examples_nothing_is_known_and_only_the_letterless_go(spark):
     found = identify_languages(documents(spark, ["word", "1"]), empty)
     assert rows(found, "doc_id", "lang_pred", "rejected") == [(0, "und", False), (1, "und", True)]
     assert rows(identify_languages(documents(spark, []), empty)) == []
+
+
+def test_a_language_is_learned_however_often_its_texts_are_copied(spark):
+    texts = [(seed, prose(seed, 40, letters), name) for name, letters in ALPHABETS[:2] for seed in range(8)]
+    once, copied = (
+        fit_languages(table(spark, DOCUMENTS, texts * copies), sample_per_language=3) for copies in (1, 500)
+    )
+    assert copied.languages.tolist() == once.languages.tolist() == ["one"] * 3 + ["two"] * 3
+    assert ((copied.centroids > 0) == (once.centroids > 0)).all()

@@ -8,7 +8,6 @@ with the highest cosine, and is rejected if even that one is too far away.
 import json
 import sys
 import unicodedata
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
@@ -19,7 +18,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from trafficlens.functions.text import column_named
 from trafficlens.llm.arrays import offsets_of, owners_of, row_sums, run_starts
@@ -31,10 +29,11 @@ LONGEST_NGRAM = 4
 BUCKET_BITS = 16
 BUCKETS = 1 << BUCKET_BITS
 CLUSTERING_STEPS = 8
+# Keeps even a sample of one from coming out short by chance.
+SPARE_DRAWS = 30
 SLICE_BYTES = 1 << 17
 _MIXER = np.uint32(0x9E3779B1)
 _GAP = ord(" ")
-_COUNTS = pa.schema({"lang": pa.string(), "bucket": pa.int64(), "texts": pa.int64()})
 
 
 class Vectors(NamedTuple):
@@ -95,16 +94,17 @@ def fit_languages(
     """Learn from the rows that have both a label and a letter; all others are ignored.
 
     Document frequencies cover all those rows. Each language is clustered in a task of its own, on
-    up to ``sample_per_language`` distinct texts that hash lowest, so the model does not depend on
-    row order. Without any usable row the model knows no language. A centroid takes 256 KB, so
-    more than ``max_languages`` labels are refused.
+    up to ``sample_per_language`` distinct texts that hash lowest, so the sample depends neither on
+    row order nor on copies. Without any usable row the model knows no language. A centroid takes
+    256 KB, so more than ``max_languages`` labels are refused.
     """
     spark = examples.sparkSession
     prepare_workers(spark)
     examples = examples.select(
         column_named(label).cast("string").alias("lang"), whole_text(text).alias("text")
     ).where(F.isnotnull("lang") & F.col("text").rlike(r"\p{L}"))
-    idf, sizes = _count_documents(examples, max_languages)
+    total, distinct = _count_texts(examples, max_languages)
+    idf = (1 + np.log((1 + total) / (1 + _document_frequencies(examples)))).astype(np.float32)
 
     def cluster(sample: pa.Table) -> pa.Table:
         texts = sample["text"].combine_chunks().sort()
@@ -113,7 +113,7 @@ def fit_languages(
         return pa.table({"lang": names, "spread": spreads, "centroid": list(centroids)})
 
     schema = "lang string, spread double, centroid array<float>"
-    sample = _lowest_hashes(examples, sizes, sample_per_language)
+    sample = _lowest_hashes(examples, distinct, sample_per_language)
     fitted = sample.groupBy("lang").applyInArrow(cluster, schema).toArrow().sort_by("lang")
     centroids = pc.list_flatten(fitted["centroid"]).to_numpy().reshape(-1, BUCKETS)
     return LanguageModel(idf, fitted["lang"].to_numpy(), centroids, fitted["spread"].to_numpy())
@@ -177,35 +177,39 @@ def _letter_table() -> np.ndarray:
     return np.fromiter(folded, np.uint32)
 
 
-def _count_documents(examples: DataFrame, max_languages: int) -> tuple[np.ndarray, dict[str, int]]:
-    """The IDF of each bucket, and the texts of each language. A task sends one count for either."""
+def _count_texts(examples: DataFrame, max_languages: int) -> tuple[int, dict[str, int]]:
+    """The number of all texts, and about how many different ones each language has."""
+    distinct = F.approx_count_distinct("text").alias("distinct")
+    counts = examples.groupBy("lang").agg(F.count("*").alias("texts"), distinct).take(max_languages + 1)
+    if len(counts) > max_languages:
+        raise ValueError(f"the labels name more than {max_languages} languages")
+    return sum(row.texts for row in counts), {row.lang: row.distinct for row in counts}
+
+
+def _document_frequencies(examples: DataFrame) -> np.ndarray:
+    """How many texts have an n-gram in each bucket. A task sends one count per bucket."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals, languages = np.zeros(BUCKETS, np.int64), Counter()
+        totals = np.zeros(BUCKETS, np.int64)
         for batch in batches:
-            languages.update(batch["lang"].to_pylist())
             for part in bounded_slices(batch["text"], SLICE_BYTES):
                 np.add.at(totals, ngram_counts(batch["text"][part]).buckets, 1)
         seen = np.flatnonzero(totals)
-        yield pa.record_batch([[None] * len(seen), seen, totals[seen]], _COUNTS)
-        yield pa.record_batch([list(languages), [None] * len(languages), list(languages.values())], _COUNTS)
-
-    partial = examples.mapInArrow(count, from_arrow_schema(_COUNTS))
-    summed = partial.groupBy("lang", "bucket").agg(F.sum("texts").alias("texts"))
-    summed = summed.limit(BUCKETS + max_languages + 1).toArrow()
-    by_language, by_bucket = (summed.select([key, "texts"]).drop_null() for key in ("lang", "bucket"))
-    sizes = dict(zip(*by_language.to_pydict().values()))
-    if len(sizes) > max_languages:
-        raise ValueError(f"the labels name more than {max_languages} languages")
-    texts = np.bincount(by_bucket["bucket"].to_numpy(), by_bucket["texts"].to_numpy(), BUCKETS)
-    return (1 + np.log((1 + sum(sizes.values())) / (1 + texts))).astype(np.float32), sizes
+        yield pa.record_batch({"bucket": seen, "texts": totals[seen]})
 
+    partial = examples.select("text").mapInArrow(count, "bucket bigint, texts bigint")
+    summed = partial.groupBy("bucket").agg(F.sum("texts").alias("texts")).toArrow()
+    return np.bincount(summed["bucket"].to_numpy(), summed["texts"].to_numpy(), BUCKETS)
 
-def _lowest_hashes(examples: DataFrame, sizes: dict[str, int], wanted: int) -> DataFrame:
-    """Only about twice the wanted texts of a language are shuffled, however many it has."""
+
+def _lowest_hashes(examples: DataFrame, distinct: dict[str, int], wanted: int) -> DataFrame:
+    """Only about twice the wanted texts of a language are shuffled, however many it has.
+
+    Copies share their hash, so the share to draw follows from the number of different texts.
+    """
     draw = F.xxhash64("text") / 2.0**64 + 0.5
-    size = F.from_json(F.lit(json.dumps(sizes)), "map<string, bigint>")[F.col("lang")]
-    likely = examples.where(draw * size < 2 * wanted).distinct()
+    size = F.from_json(F.lit(json.dumps(distinct)), "map<string, bigint>")[F.col("lang")]
+    likely = examples.where(draw * size < 2 * wanted + SPARE_DRAWS).distinct()
     return top_per_group(likely, ["lang"], [draw], wanted)
 
 
