@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trafficlens.functions.text import column_named
-from trafficlens.llm.arrays import offsets_of, owners_of, row_sums, run_starts
+from trafficlens.llm.arrays import offsets_of, row_sums, run_starts
 from trafficlens.llm.batches import bounded_slices, prepare_workers, whole_text, with_results
 from trafficlens.operators.ordering import top_per_group
 
@@ -49,6 +49,10 @@ class Vectors(NamedTuple):
         norms = np.sqrt(row_sums(values * values, self.offsets), dtype=np.float32)
         return self._replace(values=values / np.repeat(norms, np.diff(self.offsets)))
 
+    def compact(self) -> "Vectors":
+        """The same vectors with the narrowest bucket numbers, for keeping."""
+        return self._replace(buckets=self.buckets.astype(np.min_scalar_type(BUCKETS - 1)))
+
     def dot(self, centroids: np.ndarray) -> np.ndarray:
         """One row per text and one column per centroid."""
         products = (self.values * centroid[self.buckets] for centroid in centroids)
@@ -217,25 +221,26 @@ def _cluster(texts: pa.Array, idf: np.ndarray, clusters: int) -> tuple[np.ndarra
     """Centroids and their spreads by spherical k-means, starting from an even deal.
 
     A text weighs as much as it has distinct n-grams, so scraps and repeated words shape no centroid.
+    The vectors stay in slices, which keeps six bytes per n-gram and nothing else of that size.
     """
-    parts = [ngram_counts(texts[part]) for part in bounded_slices(texts, SLICE_BYTES)]
-    variety = np.concatenate([np.diff(part.offsets) for part in parts])
-    counts = Vectors(
-        np.concatenate([part.buckets for part in parts]),
-        np.concatenate([part.values for part in parts]),
-        offsets_of(variety),
-    )
-    vectors, owners = counts.weighted(idf), owners_of(counts.offsets)
-    weights = vectors.values * variety[owners]
+    parts, sizes = [], []
+    for part in bounded_slices(texts, SLICE_BYTES):
+        counts = ngram_counts(texts[part])
+        sizes.append(row_sums(counts.values, counts.offsets))
+        parts.append((part, counts.weighted(idf).compact()))
 
     nearest = np.arange(len(texts)) % clusters
     for _ in range(CLUSTERING_STEPS):
-        cells = nearest[owners] * BUCKETS + vectors.buckets
-        sums = np.bincount(cells, weights, clusters * BUCKETS).reshape(clusters, BUCKETS)
+        sums = np.zeros(clusters * BUCKETS)
+        for part, vectors in parts:
+            variety = np.diff(vectors.offsets)
+            cells = np.repeat(nearest[part] * BUCKETS, variety) + vectors.buckets
+            np.add.at(sums, cells, vectors.values * np.repeat(variety, variety))
+        sums = sums.reshape(clusters, BUCKETS)
         centroids = (sums / np.linalg.norm(sums, axis=1)[:, None].clip(1e-12)).astype(np.float32)
-        cosines = vectors.dot(centroids)
+        cosines = np.vstack([vectors.dot(centroids) for _, vectors in parts])
         nearest = cosines.argmax(axis=1)
 
-    spreads = row_sums(counts.values, counts.offsets) * (cosines.max(axis=1).clip(1e-6, 1) ** -2 - 1)
+    spreads = np.concatenate(sizes) * (cosines.max(axis=1).clip(1e-6, 1) ** -2 - 1)
     used = np.unique(nearest)
     return centroids[used], np.array([np.median(spreads[nearest == index]) for index in used])
