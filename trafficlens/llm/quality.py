@@ -50,12 +50,14 @@ def fit_log_ratios(
     raw n-grams a bucket, so a bucket says little until it is well filled. Without any trusted text
     all ratios are 0 and reject nothing.
     """
-    tokens = docs.select(
-        F.coalesce(trusted, F.lit(False)).cast("long").alias("trusted"),
-        F.explode(_ngram_hashes(_text(text))).alias("ngram"),
+    weight = F.coalesce(trusted, F.lit(False)).cast("long").alias("trusted")
+    tokens = docs.select(weight, _tokens(_text(text)).alias("token"))
+    following = F.slice("token", 2, F.size("token")).alias("following")
+    ngrams = tokens.select("trusted", F.inline(F.arrays_zip("token", following))).select(
+        "trusted", F.explode(F.array(*_ngram_hashes(F.col("token"), F.col("following")))).alias("ngram")
     )
     counts = (
-        tokens.groupBy(F.pmod("ngram", F.lit(buckets)).alias("bucket"))
+        ngrams.groupBy(F.pmod("ngram", F.lit(buckets)).alias("bucket"))
         .agg(F.sum("trusted").alias("trusted"), F.count("*").alias("raw"))
         .collect()
     )
@@ -146,32 +148,31 @@ def _repeated_words(words: Column) -> Column:
     return F.when(all_differ, 0).otherwise(_using(repeats, covered))
 
 
-def _ngram_hashes(text: Column) -> Column:
-    """A hash for each token, and one for each token with the next or with the end of the text.
+def _tokens(text: Column) -> Column:
+    """Words and runs of punctuation. Case is kept, since shouting is a sign of junk."""
+    return F.regexp_extract_all(text, F.lit(_TOKEN), 0)
 
-    A token is a word or a run of punctuation. Case is kept, since shouting is a sign of junk.
-    """
-
-    def hashed(tokens: Column) -> Column:
-        return F.concat(
-            F.transform(tokens, lambda token: F.xxhash64(token)),
-            F.transform(tokens, lambda token, at: F.xxhash64(token, F.lit(0), F.get(tokens, at + 1))),
-        )
 
-    return _using(F.regexp_extract_all(text, F.lit(_TOKEN), 0), hashed)
+def _ngram_hashes(token: Column, following: Column) -> tuple[Column, Column]:
+    """The hashes of a token alone and with the following one, which is null at the end of a text."""
+    return F.xxhash64(token), F.xxhash64(token, F.lit(0), following)
 
 
 def _mean_log_ratio(text: Column, log_ratios: Sequence[float]) -> Column:
     # One literal that the optimizer folds into an array, instead of an expression per bucket.
     table = F.split(F.lit(" ".join(f"{ratio:.4f}" for ratio in log_ratios)), " ").cast("array<double>")
 
-    def add(total: Column, ngram: Column) -> Column:
-        return total + table[F.pmod(ngram, F.lit(len(log_ratios)))]
+    def mean(tokens: Column) -> Column:
+        def add(total: Column, at: Column) -> Column:
+            hashes = _ngram_hashes(tokens[at], F.get(tokens, at + 1))
+            unigram, bigram = (table[F.pmod(ngram, F.lit(len(log_ratios)))] for ngram in hashes)
+            return total + unigram + bigram
 
-    def mean(ngrams: Column) -> Column:
-        return F.aggregate(ngrams, F.lit(0.0), add) / F.greatest(F.size(ngrams), F.lit(1))
+        size = F.size(tokens)
+        total = F.aggregate(F.sequence(F.lit(0), size - 1), F.lit(0.0), add)
+        return F.when(size > 0, total / (2.0 * size)).otherwise(0.0)
 
-    return _using(_ngram_hashes(text), mean)
+    return _using(_tokens(text), mean)
 
 
 def _text(name: str) -> Column:
