@@ -110,7 +110,8 @@ def test_lists_tables_and_quotes_belong_to_the_article(labeller):
 def test_sections_with_subheadings_are_not_taken_for_comments(labeller):
     sections = "".join(f"<section><h2>Part</h2><p>{text}</p></section>" for text in (FIRST, SECOND, THIRD))
     page = f"<div>{MENU}</div><div class=document><h1>{TITLE}</h1>{sections}</div>"
-    assert main_texts([page], labeller)[0].split("\n") == [TITLE, "Part", FIRST, "Part", SECOND, "Part", THIRD]
+    found = main_texts([page], labeller)[0].split("\n")
+    assert found == [TITLE, "Part", FIRST, "Part", SECOND, "Part", THIRD]
 
 
 def test_an_article_may_use_the_words_of_its_furniture(labeller):
