@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import DOCUMENTS, documents, prose, with_clashing_columns
 from tests.support import assert_same_rows, rows, table
+from trafficlens.llm import ngram_counts
 from trafficlens.llm.cross_entropy import ModelSettings, cross_entropy_difference
 
 MARKS = re.escape(string.punctuation)
@@ -21,11 +22,7 @@ def brute_force(texts, in_target, settings):
     everywhere = Counter(word for words in split for word in words)
     wanted = Counter(word for number in target for word in split[number])
     known = {"<end>", "<unknown>"} | {
-        word
-        for word, count in everywhere.items()
-        if count > 1 and max(
-            count / everywhere.total(), wanted[word] / wanted.total()
-        ) > settings.min_word_share
+        word for word, count in everywhere.items() if count > 1
     }
     padded = [("<end>", *(word if word in known else "<unknown>" for word in words)) for words in split]
 
@@ -62,12 +59,46 @@ def test_sharded_counts_give_the_losses_of_plain_models(spark, order):
     texts = [prose(seed, 30, "ab") for seed in range(25)] + [
         None, "", " ", "é,é!! aa", "é,é!! aa", "aa " * 3000
     ]
-    settings = ModelSettings(order, min_word_share=0.002, prior=3.0, chunk_bytes=300, ngrams_per_shard=500)
+    settings = ModelSettings(order, prior=3.0, chunk_bytes=300, ngrams_per_shard=500)
     docs = with_clashing_columns(documents(spark, texts))
     scores = cross_entropy_difference(docs, F.when(F.col("doc_id") % 3 == 1, True), settings)
     assert_same_rows(rows(scores), brute_force(texts, lambda number: number % 3 == 1, settings))
 
 
+def test_a_word_seen_twice_is_known_among_a_million_tokens(spark):
+    texts = ["aa bb", "aa " * 1_100_000, "rare once", "rare"]
+    settings = ModelSettings(order=1)
+    scores = cross_entropy_difference(documents(spark, texts), F.col("doc_id") == 0, settings)
+    assert_same_rows(rows(scores), brute_force(texts, lambda number: number == 0, settings))
+
+
+@pytest.mark.parametrize("repeated", [1000, 600_000])
+def test_the_vocabulary_grows_with_the_corpus(spark, repeated):
+    text = f"concat('twice', id % {repeated}, ' once', id) AS text"
+    texts = spark.range(2 * repeated).selectExpr("id", text, "false AS in_target")
+    corpus = ngram_counts.store_chunks(texts, 1 << 20)
+    assert ngram_counts.shared_vocabulary(corpus, ModelSettings().min_word_count, 5).size == repeated
+
+
+def test_long_words_are_known_and_told_apart(spark):
+    texts = ["x" * 200 + ending for ending in ("a", "a b", "a", "b", "b b", "c", "d")]
+    scores = cross_entropy_difference(documents(spark, texts), F.col("doc_id") < 2)
+    assert_same_rows(rows(scores), brute_force(texts, lambda number: number < 2, ModelSettings()))
+
+
+def test_ngrams_too_wide_for_one_number_are_counted_exactly(spark):
+    texts = [f"{prose(seed, 12)} {prose(seed % 3, 15)} {prose(seed // 2, 12)}" for seed in range(24)]
+    settings = ModelSettings(order=18, prior=3.0, chunk_bytes=300, ngrams_per_shard=5000)
+    scores = cross_entropy_difference(documents(spark, texts), F.col("doc_id") < 9, settings)
+    assert_same_rows(rows(scores), brute_force(texts, lambda number: number < 9, settings))
+
+
+def test_texts_without_any_word_are_scored(spark):
+    texts = [None, "", " "]
+    scores = cross_entropy_difference(documents(spark, texts), F.col("doc_id") == 0)
+    assert_same_rows(rows(scores), brute_force(texts, lambda number: number == 0, ModelSettings()))
+
+
 def test_without_a_target_nothing_is_preferred(spark):
     docs = table(spark, DOCUMENTS, [(None, "a b"), (1, "a"), (1, "a"), (2, "x" * 1_000_000)])
     scores = cross_entropy_difference(docs, F.lit(False))

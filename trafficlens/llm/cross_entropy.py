@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from trafficlens.functions.text import column_named
 from trafficlens.llm import ngram_counts
 from trafficlens.llm.arrays import row_sums
-from trafficlens.llm.batches import prepare_workers, whole_text
+from trafficlens.llm.batches import whole_text
 from trafficlens.llm.ngram_counts import Chunk, Sharding
 
 
@@ -23,13 +23,13 @@ from trafficlens.llm.ngram_counts import Chunk, Sharding
 class ModelSettings:
     """What both models share.
 
-    A word is known if it makes up ``min_word_share`` of either corpus; all others are one unknown
-    word. Each order is smoothed by a Dirichlet prior, worth ``prior`` tokens, on the order below.
+    A word is known if the corpus has it ``min_word_count`` times; all others are one unknown word.
+    Each order is smoothed by a Dirichlet prior, worth ``prior`` tokens, on the order below.
     The last two settings bound the memory of a task and have no effect on the result.
     """
 
     order: int = 2
-    min_word_share: float = 2e-6
+    min_word_count: int = 2
     prior: float = 500.0
     chunk_bytes: int = 4 << 20
     ngrams_per_shard: int = 4_000_000
@@ -53,17 +53,17 @@ def cross_entropy_difference(
     just its end. Texts are read whole. Repeated rows and null keys are counted and scored like any
     other, further columns are ignored, and an empty table gives no rows.
     """
-    prepare_workers(docs.sparkSession)
     texts = docs.select(
         column_named(key).cast("long").alias("id"),
         whole_text(text).alias("text"),
         F.coalesce(in_target, F.lit(False)).alias("in_target"),
     )
-    vocabulary = ngram_counts.shared_vocabulary(texts, settings.min_word_share, settings.chunk_bytes)
-    shards = ngram_counts.shard_count(vocabulary, settings.order, settings.ngrams_per_shard)
+    corpus = ngram_counts.store_chunks(texts, settings.chunk_bytes)
+    shards = ngram_counts.shard_count(corpus, settings.order, settings.ngrams_per_shard)
+    vocabulary = ngram_counts.shared_vocabulary(corpus, settings.min_word_count, shards)
     sharding = Sharding(settings.order, vocabulary.id_limit, shards)
-    chunks = ngram_counts.store_chunks(texts, vocabulary, settings.chunk_bytes)
-    models = _Models(sharding, vocabulary.target_tokens, vocabulary.all_tokens, settings.prior)
+    chunks = ngram_counts.with_word_ids(corpus, vocabulary)
+    models = _Models(sharding, vocabulary.outcomes, corpus.target_tokens, corpus.all_tokens, settings.prior)
 
     def score(row: pa.Table, answers: pa.Table) -> pa.Table:
         return models.losses(row, answers.sort_by("shard"))
@@ -80,6 +80,7 @@ class _Models:
     """What a task needs besides the counts of its chunk's n-grams."""
 
     sharding: Sharding
+    outcomes: int
     target_tokens: int
     all_tokens: int
     prior: float
@@ -87,12 +88,12 @@ class _Models:
     def losses(self, row: pa.Table, answers: pa.Table) -> pa.Table:
         chunk = Chunk(row, self.sharding)
         lengths = np.diff(chunk.offsets)
-        own = [_repeats(chunk.owners * len(chunk.ngrams) + codes) for codes in chunk.codes]
+        own = [_repeats(chunk.owners * chunk.size + codes) for codes in chunk.codes]
 
         def loss(totals: np.ndarray, tokens: int, member: np.ndarray | bool) -> np.ndarray:
-            scale, outcomes = self.target_tokens / max(tokens, 1), self.sharding.id_limit - 1
+            scale = self.target_tokens / max(tokens, 1)
             counts = [scale * (totals[codes] - mine * member) for codes, mine in zip(chunk.codes, own)]
-            chance = (counts[0] + 1) / (scale * (tokens - lengths[chunk.owners] * member) + outcomes)
+            chance = (counts[0] + 1) / (scale * (tokens - lengths[chunk.owners] * member) + self.outcomes)
             for history in range(1, self.sharding.order):
                 context = counts[history - 1][chunk.before]
                 refined = (counts[history] + self.prior * chance) / (context + self.prior)

@@ -1,33 +1,36 @@
 """Exact n-gram counts of a whole corpus, brought to the documents that contain the n-grams.
 
-The counts grow with the corpus, so they are never gathered or broadcast. As in Brants et al. (2007),
-they live in shards, and documents consult them in batches:
+The vocabulary and the counts grow with the corpus, so they are never gathered or broadcast. As in
+Brants et al. (2007), they live in shards, and documents consult them in batches:
 
-1. Documents are stored as token ids, in chunks of about a million.
-2. Each chunk counts its n-grams and sends every shard one packet with those that hash to it.
-3. A shard adds up its packets and answers each with the totals, in the order asked.
+1. Documents are stored in chunks of about a million tokens, each with a list of its own words.
+2. Each chunk sends every shard one packet with the words that hash to it, and gets their ids back.
+3. Each chunk counts its n-grams of ids and sends them to the shards in the same way.
+4. A shard adds up its packets and answers each with the totals, in the order asked.
 
-So one shuffle both counts and asks, and even the commonest n-gram is sent once per chunk.
+So one shuffle both counts and asks, and even the commonest word or n-gram is sent once per chunk.
 """
 
+import hashlib
 import math
 import string
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trafficlens.execution import materialize, observed
+from trafficlens.execution import materialize_with
 from trafficlens.llm.arrays import binaries, flat_bytes, offsets_of, owners_of
-from trafficlens.llm.batches import bounded_slices
+from trafficlens.llm.batches import bounded_slices, prepare_workers
 
 UNKNOWN_ID, END_ID, FIRST_WORD_ID = 1, 2, 3
-LONGEST_WORD_BYTES = 64
+_SPELLED_OUT_BYTES = 64
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 _SPACE, _PUNCTUATION, _LETTER = range(3)
 _BYTE_CLASSES = np.full(256, _LETTER, np.uint8)
@@ -36,41 +39,64 @@ _BYTE_CLASSES[list(string.punctuation.encode())] = _PUNCTUATION
 
 
 @dataclass(frozen=True)
-class Vocabulary:
-    """The sorted ``words`` that both models know, and how many tokens each has seen."""
+class Corpus:
+    """The stored ``chunks``, and how many tokens each model has seen, end marks included."""
 
-    words: pa.Array
+    chunks: DataFrame
     target_tokens: int
     all_tokens: int
 
+
+@dataclass(frozen=True)
+class Vocabulary:
+    """The ``size`` words that both models know, as a ``table`` of the ``word_ids`` of each ``chunk``."""
+
+    table: DataFrame
+    size: int
+    id_limit: int
+
     @property
-    def id_limit(self) -> int:
-        return FIRST_WORD_ID + len(self.words)
+    def outcomes(self) -> int:
+        """What a model chooses among: the words, the unknown word and the end mark."""
+        return self.size + 2
 
 
 @dataclass(frozen=True)
 class Sharding:
-    """N-grams up to ``order``, written as numbers to the base ``id_limit``, in so many ``shards``."""
+    """N-grams up to ``order`` in so many ``shards``.
+
+    An n-gram is written to the base ``id_limit``, in ``width`` numbers of up to ``digits`` ids each.
+    """
 
     order: int
     id_limit: int
     shards: int
 
     def __post_init__(self):
-        if self.order < 1 or self.id_limit**self.order >= 2**63:
-            raise ValueError(f"n-grams of order {self.order} over {self.id_limit} ids do not fit 63 bits")
+        if self.order < 1:
+            raise ValueError(f"there are no n-grams of order {self.order}")
+
+    @property
+    def digits(self) -> int:
+        return 63 // (self.id_limit - 1).bit_length()
+
+    @property
+    def width(self) -> int:
+        return math.ceil(self.order / self.digits)
 
 
 class Chunk:
-    """The n-grams of a stored chunk.
+    """The n-grams of a stored chunk that has its word ids.
 
-    ``ngrams`` are the distinct ones, by shard and value. ``codes[k, p]`` is the place among them of
-    the ``k + 1`` tokens that end at position ``p``. ``before[p]`` is the position of the previous
-    token; for the first of a document it is that of its end mark, which also stands for its start.
+    The columns of ``ngrams`` are the distinct ones, by shard and value. ``codes[k, p]`` is the place
+    among them of the ``k + 1`` tokens that end at position ``p``. ``before[p]`` is the position of the
+    previous token; for the first of a document it is that of its end mark, which also stands for its
+    start.
     """
 
     def __init__(self, row: pa.RecordBatch | pa.Table, sharding: Sharding):
-        tokens = unpack(row["tokens"][0])
+        ids = np.concatenate([[END_ID], *map(unpack, row["word_ids"][0].values)])
+        tokens = ids[unpack(row["tokens"][0])]
         self.offsets = offsets_of(unpack(row["lengths"][0]))
         self.owners = owners_of(self.offsets)
         self.in_target = unpack(row["in_target"][0]).astype(bool)[self.owners]
@@ -78,18 +104,24 @@ class Chunk:
         self.before = np.arange(len(tokens)) - 1
         self.before[self.offsets[:-1]] = self.offsets[1:] - 1
 
-        keys = [tokens]
-        for history in range(1, sharding.order):
-            keys.append((keys[-1][self.before] * sharding.id_limit + tokens) * self.has_history(history))
-        coded = pa.array(np.concatenate(keys)).dictionary_encode()
-        ngrams = coded.dictionary.to_numpy()
-        by_value = np.argsort(ngrams)
-        shards = (ngrams[by_value].view(np.uint64) * _MIXER >> 32) % sharding.shards
+        keys = np.zeros((sharding.width, sharding.order, len(tokens)), np.int64)
+        for history in range(sharding.order):
+            number, digit = divmod(history, sharding.digits)
+            keys[number, history:] += tokens * sharding.id_limit**digit
+            keys[:, history] *= self.has_history(history)
+            tokens = tokens[self.before]
+        ngrams, codes = _distinct_columns(keys.reshape(sharding.width, -1))
+        self.size = ngrams.shape[1]
+        by_value = np.argsort(ngrams[0]) if sharding.width == 1 else np.lexsort(ngrams)
+        mixed = np.zeros(self.size, np.uint64)
+        for numbers in ngrams:
+            mixed = (mixed + numbers[by_value].view(np.uint64)) * _MIXER
+        shards = (mixed >> 32) % sharding.shards
         by_shard = np.argsort(shards.astype(np.min_scalar_type(sharding.shards)), kind="stable")
-        places = np.empty(len(ngrams), np.int32)
-        places[by_value[by_shard]] = np.arange(len(ngrams))
-        self.ngrams, self.shards = ngrams[by_value[by_shard]], shards[by_shard].astype(np.int64)
-        self.codes = places[coded.indices.to_numpy()].reshape(sharding.order, -1)
+        places = np.empty(self.size, np.int32)
+        places[by_value[by_shard]] = np.arange(self.size)
+        self.ngrams, self.shards = ngrams[:, by_value[by_shard]], shards[by_shard].astype(np.int64)
+        self.codes = places[codes].reshape(sharding.order, -1)
 
     def has_history(self, tokens: int) -> np.ndarray:
         """Which positions have that many tokens before them, counting the start of the document."""
@@ -109,82 +141,125 @@ def split_tokens(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     return tokens, np.searchsorted(borders[:-1][solid], offsets)
 
 
-def shared_vocabulary(texts: DataFrame, min_share: float, slice_bytes: int) -> Vocabulary:
-    """The words seen twice that make up ``min_share`` of the target's tokens or of all tokens.
+def store_chunks(texts: DataFrame, slice_bytes: int) -> Corpus:
+    """One stored row per ``chunk``: the documents' ``ids``, their ``words`` and their ``tokens``.
 
-    Every word of every text is counted. By their shares, at most ``2 / min_share`` can qualify.
+    The words are in the order of their hashes, so each shard gets one run of them. A token is the
+    place of its word, counted from 1, or 0 for the end mark that closes each document.
     """
+    prepare_workers(texts.sparkSession)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _slices(batches, slice_bytes):
             tokens, offsets = split_tokens(rows["text"])
-            codes, size = tokens.indices.to_numpy(), len(tokens.dictionary)
-            in_target = rows["in_target"].to_numpy(False)
-            target = np.bincount(codes[np.repeat(in_target, np.diff(offsets))], minlength=size)
-            # A null word counts the end marks.
+            words = _word_keys(tokens.dictionary)
+            by_hash = np.argsort(_hashes(words))
+            places = np.empty(len(words), np.int64)
+            places[by_hash] = np.arange(len(words))
+            codes = places[tokens.indices.to_numpy()]
+            in_target, lengths = rows["in_target"].to_numpy(False), np.diff(offsets) + 1
             yield pa.record_batch(
                 {
-                    "word": pa.concat_arrays([tokens.dictionary.cast(pa.binary()), pa.nulls(1, pa.binary())]),
-                    "target": np.append(target, in_target.sum()),
-                    "all": np.append(np.bincount(codes, minlength=size), len(rows)),
+                    "ids": pa.ListArray.from_arrays([0, len(rows)], rows["id"]),
+                    "in_target": [pack(in_target)],
+                    "lengths": [pack(lengths)],
+                    "tokens": [pack(np.insert(codes + 1, offsets[1:], 0))],
+                    "words": [_pack_words(words[by_hash])],
+                    "counts": [pack(np.bincount(codes))],
+                    "target": [lengths[in_target].sum()],
+                    "all": [lengths.sum()],
                 }
             )
 
-    sums = {name: F.sum(name) for name in ("target", "all")}
-    partial = texts.mapInArrow(count, "word binary, target bigint, all bigint")
-    counts = partial.groupBy("word").agg(*(total.alias(name) for name, total in sums.items()))
-    counts, totals = observed(counts, **sums)
-    repeated = materialize(counts.where((F.col("all") > 1) & (F.length("word") <= LONGEST_WORD_BYTES)))
-    target, everything = (totals.get[name] or 0 for name in sums)
-    frequent = (F.col("target") > min_share * target) | (F.col("all") > min_share * everything)
-    words = repeated.where(frequent).select("word").toArrow()["word"].combine_chunks()
-    return Vocabulary(words.cast(pa.large_binary()).sort(), target, everything)
+    schema = (
+        "ids array<bigint>, in_target binary, lengths binary, tokens binary, words binary, counts binary, "
+        "target bigint, all bigint"
+    )
+    chunks = texts.mapInArrow(encode, schema).withColumn("chunk", F.monotonically_increasing_id())
+    chunks, totals = materialize_with(chunks, target=F.sum("target"), all=F.sum("all"))
+    return Corpus(chunks.drop("target", "all"), totals["target"] or 0, totals["all"] or 0)
 
 
-def store_chunks(texts: DataFrame, vocabulary: Vocabulary, slice_bytes: int) -> DataFrame:
-    """One stored row per ``chunk``: the documents' ``ids``, and their tokens, each closed by an end mark."""
-    words = texts.sparkSession.sparkContext.broadcast(vocabulary.words)
+def shared_vocabulary(corpus: Corpus, min_count: int, shards: int) -> Vocabulary:
+    """An id of its own for every word that the corpus has ``min_count`` times, however many there are."""
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in _slices(batches, slice_bytes):
-            tokens, offsets = split_tokens(rows["text"])
-            known = pc.add(pc.index_in(tokens.dictionary, words.value), FIRST_WORD_ID)
-            ids = known.fill_null(UNKNOWN_ID).to_numpy()[tokens.indices.to_numpy()]
-            yield pa.record_batch(
-                {
-                    "ids": pa.ListArray.from_arrays([0, len(rows)], rows["id"]),
-                    "in_target": [pack(rows["in_target"].to_numpy(False))],
-                    "lengths": [pack(np.diff(offsets) + 1)],
-                    "tokens": [pack(np.insert(ids, offsets[1:], END_ID))],
-                }
-            )
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in _single_rows(batches):
+            if words := _unpack_words(row["words"][0]):
+                asked, starts = np.unique((_hashes(words) >> 32) * shards >> 32, return_index=True)
+                runs, counts = list(map(slice, starts, [*starts[1:], None])), unpack(row["counts"][0])
+                yield pa.record_batch(
+                    {
+                        "chunk": pa.repeat(row["chunk"][0], len(asked)),
+                        "shard": asked.astype(np.int64),
+                        "words": [_pack_words(words[run]) for run in runs],
+                        "counts": [pack(counts[run]) for run in runs],
+                    }
+                )
 
-    chunks = texts.mapInArrow(encode, "ids array<bigint>, in_target binary, lengths binary, tokens binary")
-    return materialize(chunks.withColumn("chunk", F.monotonically_increasing_id()))
+    def answer(packets: pa.Table) -> pa.Table:
+        # A task that is run again must give the same ids, in whatever order its packets arrive.
+        packets = packets.sort_by("chunk")
+        asked = [pa.array(_unpack_words(words), pa.large_binary()) for words in packets["words"]]
+        codes = pa.concat_arrays(asked).dictionary_encode().indices.to_numpy()
+        totals = np.bincount(codes, unpack_all(packets["counts"]))
+        # Common words get small ids, which pack well.
+        known = np.argsort(-totals, kind="stable")[: np.count_nonzero(totals >= min_count)]
+        ids = np.full(len(totals), UNKNOWN_ID)
+        ids[known] = FIRST_WORD_ID + np.arange(len(known)) * shards + packets["shard"][0].as_py()
+        return pa.table(
+            {
+                "chunk": packets["chunk"],
+                "shard": packets["shard"],
+                "ids": list(map(pack, np.split(ids[codes], offsets_of(list(map(len, asked)))[1:-1]))),
+                "known": [len(known)] + [0] * (len(packets) - 1),
+                "last_id": np.full(len(packets), ids.max()),
+            }
+        )
+
+    words = corpus.chunks.select("chunk", "words", "counts")
+    packets = words.mapInArrow(ask, "chunk bigint, shard bigint, words binary, counts binary")
+    schema = "chunk bigint, shard bigint, ids binary, known bigint, last_id bigint"
+    answers = packets.groupBy("shard").applyInArrow(answer, schema)
+    by_chunk = answers.repartition("chunk").groupBy("chunk").agg(
+        F.sort_array(F.collect_list(F.struct("shard", "ids")))["ids"].alias("word_ids"),
+        F.sum("known").alias("known"),
+        F.max("last_id").alias("last_id"),
+    )
+    table, totals = materialize_with(by_chunk, size=F.sum("known"), last_id=F.max("last_id"))
+    id_limit = max((totals["last_id"] or 0) + 1, FIRST_WORD_ID)
+    return Vocabulary(table.select("chunk", "word_ids"), totals["size"] or 0, id_limit)
+
+
+def with_word_ids(corpus: Corpus, vocabulary: Vocabulary) -> DataFrame:
+    """The chunks with ``word_ids`` in place of their words. A chunk of empty texts has none."""
+    chunks = corpus.chunks.drop("words", "counts").join(vocabulary.table.hint("merge"), "chunk", "left")
+    return chunks.withColumn("word_ids", F.coalesce("word_ids", F.array()))
 
 
 def corpus_counts(chunks: DataFrame, sharding: Sharding) -> DataFrame:
     """Per ``chunk`` and ``shard``: how often its n-grams occur in the ``target`` and in ``all``."""
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in (batch.slice(at, 1) for batch in batches for at in range(len(batch))):
+        for row in _single_rows(batches):
             chunk = Chunk(row, sharding)
             shards, starts = np.unique(chunk.shards, return_index=True)
-            target = np.bincount(chunk.codes[:, chunk.in_target].ravel(), minlength=len(chunk.ngrams))
+            target = np.bincount(chunk.codes[:, chunk.in_target].ravel(), minlength=chunk.size)
+            parts = np.split(chunk.ngrams, starts[1:], axis=1)
             yield pa.record_batch(
                 {
                     "chunk": pa.repeat(row["chunk"][0], len(shards)),
                     "shard": shards,
-                    "steps": [pack(np.diff(part, prepend=0)) for part in np.split(chunk.ngrams, starts[1:])],
+                    "steps": [pack(np.diff(part, prepend=0).ravel()) for part in parts],
                     "target": list(map(pack, np.split(target, starts[1:]))),
                     "all": list(map(pack, np.split(np.bincount(chunk.codes.ravel()), starts[1:]))),
                 }
             )
 
     def answer(packets: pa.Table) -> pa.Table:
-        asked = [unpack(steps).cumsum() for steps in packets["steps"]]
-        codes = pa.array(np.concatenate(asked)).dictionary_encode().indices.to_numpy()
-        borders = offsets_of(list(map(len, asked)))[1:-1]
+        asked = [unpack(steps).reshape(sharding.width, -1).cumsum(axis=1) for steps in packets["steps"]]
+        _, codes = _distinct_columns(np.concatenate(asked, axis=1))
+        borders = offsets_of([part.shape[1] for part in asked])[1:-1]
         answers = packets.select(["chunk", "shard"])
         for name in ("target", "all"):
             totals = np.bincount(codes, unpack_all(packets[name]))[codes]
@@ -196,9 +271,9 @@ def corpus_counts(chunks: DataFrame, sharding: Sharding) -> DataFrame:
     return packets.groupBy("shard").applyInArrow(answer, schema)
 
 
-def shard_count(vocabulary: Vocabulary, order: int, ngrams_per_shard: int) -> int:
+def shard_count(corpus: Corpus, order: int, ngrams_per_shard: int) -> int:
     """Enough shards that none gets more than about so many n-grams, were they all different."""
-    return max(math.ceil(vocabulary.all_tokens * order / ngrams_per_shard), 1)
+    return max(math.ceil(corpus.all_tokens * order / ngrams_per_shard), 1)
 
 
 def pack(numbers: np.ndarray) -> bytes:
@@ -217,5 +292,42 @@ def unpack_all(column: pa.ChunkedArray) -> np.ndarray:
     return np.concatenate(list(map(unpack, column)))
 
 
+def _word_keys(words: pa.Array) -> np.ndarray:
+    """The words as bytes. A long one travels as a mark and its digest, a mixture that no token is."""
+    keys = words.to_numpy(False, writable=True)
+    for at in np.flatnonzero(pc.binary_length(words).to_numpy() > _SPELLED_OUT_BYTES):
+        keys[at] = b"#" + hashlib.sha256(keys[at]).hexdigest().encode()
+    return keys
+
+
+def _hashes(words: Collection[bytes]) -> np.ndarray:
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+
+
+def _pack_words(words: Collection[bytes]) -> bytes:
+    return zstandard.compress(b" ".join(words), 1)
+
+
+def _unpack_words(packed: pa.BinaryScalar) -> list[bytes]:
+    return zstandard.decompress(packed.as_buffer()).split()
+
+
+def _distinct_columns(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct columns of a matrix, and the place of each column among them."""
+    coded = pa.array(keys[0]).dictionary_encode()
+    distinct = coded.dictionary.to_numpy()[None]
+    for numbers in keys[1:]:
+        more = pa.array(numbers).dictionary_encode()
+        pairs = coded.indices.to_numpy().astype(np.int64) * len(more.dictionary) + more.indices.to_numpy()
+        coded = pa.array(pairs).dictionary_encode()
+        upper, lower = np.divmod(coded.dictionary.to_numpy(), len(more.dictionary))
+        distinct = np.vstack([distinct[:, upper], more.dictionary.to_numpy()[lower]])
+    return distinct, coded.indices.to_numpy()
+
+
+def _single_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(at, 1) for batch in batches for at in range(len(batch)))
+
+
 def _slices(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     return (batch[part] for batch in batches for part in bounded_slices(batch["text"], size))
