@@ -48,6 +48,18 @@ def test_ordinary_files_are_found_and_read_by_spark_alone(spark, tmp_path):
     assert "(1 paths)" in plan and "Arrow" not in plan
 
 
+def test_a_listing_is_a_written_table(spark, tmp_path):
+    listing = find_logs(spark, write_files(tmp_path, {"a/1.log": "x", "_b": "yy", "c": ""})).listing
+    assert rows(listing, "file_path", "size") == [("_b", 2), ("a/1.log", 1), ("c", 0)]
+    assert listing.inputFiles() and "LocalTableScan" not in plan_of(listing)
+
+
+def test_whole_folders_are_read_without_gathering_their_paths(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(files.listings, "full_paths", lambda *arguments: pytest.fail("paths were gathered"))
+    logs = find_logs(spark, write_files(tmp_path, {"a/1.log": "x", "b/2.log": "y", "c": ""}))
+    assert rows(logs.lines(), "file_path", "line_text") == [("a/1.log", "x"), ("b/2.log", "y")]
+
+
 def test_lines_are_numbered_across_splits(spark, tmp_path, settings, monkeypatch):
     settings({"spark.sql.files.maxPartitionBytes": 1000, "spark.sql.files.openCostInBytes": 100})
     monkeypatch.setattr(opener, "RANGE_BYTES", 999)

@@ -113,11 +113,12 @@ class FileSet:
         return self.listing.where("needs_opener")
 
     def _scan(self, reader: DataFrameReader) -> DataFrame:
-        spark, paths = self.base.spark, listings.full_paths(self.base, self.listing.where("NOT needs_opener"))
+        spark, readable = self.base.spark, self.listing.where("NOT needs_opener")
         with listings.listing_tasks_per_core(spark):
-            if self.search and len(paths) == self.indexed:
+            if self.search and readable.count() == self.indexed:
                 rows = self.search.load(reader)
             else:
+                paths = listings.full_paths(self.base, readable)
                 rows = DataFrame(reader.option("recursiveFileLookup", True)._jreader.load(paths), spark)
         start = F.col("_metadata.file_block_start")
         return rows.withColumns({"file_path": relative_path(self.base), "split_start": start})

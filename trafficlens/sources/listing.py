@@ -1,8 +1,8 @@
 """Spark's own listing of folders as a table, completed by the names that it passes over.
 
 A listing has a row of ``file_path`` and ``size`` for each file. As a table, it can be joined with
-the record of what has been loaded before. It is held where Spark holds its own index of the same
-files, in the JVM that plans the scan; ordinary names never reach Python.
+the record of what has been loaded before. It is written to a scratch folder, and ordinary names
+never reach Python.
 """
 
 import re
@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
-from trafficlens.execution import session_settings
+from trafficlens.execution import materialize_with, session_settings
 from trafficlens.filesystem import GLOB_CHARACTERS, Entry, Location, escape_glob
 from trafficlens.functions.filenames import percent_decode
 
@@ -54,9 +54,9 @@ def indexed_files(base: Location, search: Search) -> tuple[DataFrame, int]:
 
 
 def settled(listing: DataFrame) -> tuple[DataFrame, int]:
-    """The listing computed once, and its length. Filtering it further then takes no Spark job."""
-    spark, rows = listing.sparkSession, listing._jdf.collectAsList()
-    return DataFrame(spark._jsparkSession.createDataFrame(rows, listing._jdf.schema()), spark), rows.size()
+    """The listing as a written table, and its length."""
+    table, totals = materialize_with(listing, files=F.count("*"))
+    return table, totals["files"]
 
 
 def passed_over(root: Location) -> tuple[list[Entry], list[str]]:

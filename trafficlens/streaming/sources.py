@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from trafficlens.execution import scratch_scope
 from trafficlens.filesystem import Location, escape_glob
 from trafficlens.functions.filenames import is_hidden
 from trafficlens.sources import listing as listings
@@ -47,12 +48,13 @@ class Relay:
         return _watch(table, "parquet", schema=schema)
 
     def refresh(self) -> None:
-        for table, search in self._searches:
-            if (found := search()) is not None:
-                new = found.join(table.read_parquet(found.schema), found.columns, "left_anti")
-                # A first file, even without rows, gives the job a batch in which to set up its tables.
-                if not table.size() or not new.isEmpty():
-                    new.write.mode("append").parquet(table.path)
+        with scratch_scope(self.job / "_staging", "relay"):
+            for table, search in self._searches:
+                if (found := search()) is not None:
+                    new = found.join(table.read_parquet(found.schema), found.columns, "left_anti")
+                    # A first file, even without rows, gives the job a batch in which to set up its tables.
+                    if not table.size() or not new.isEmpty():
+                        new.write.mode("append").parquet(table.path)
 
 
 @dataclass(frozen=True)
