@@ -8,7 +8,7 @@ from statistics import mean
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, at, line, requests_of, rows, table
+from tests.support import assert_same_rows, at, line, plan_of, requests_of, rows, table
 from trafficlens.operators import graph, scanners, set_overlap
 from trafficlens.operators.reputation import list_entries
 
@@ -133,3 +133,9 @@ def test_targets_include_what_scanners_found(spark):
         ("/.env", 1, 10, 3, at(0), at(9), 1),
         ("/x", 1, 1, 0, at(5), at(5), 0),
     ]
+
+
+def test_neither_probe_lists_nor_their_repeated_items_are_broadcast(probes):
+    pairs = scanners.similar_scanners(probes)
+    assert pairs.collect()
+    assert "BroadcastExchange" not in plan_of(pairs)

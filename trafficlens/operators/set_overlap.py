@@ -1,12 +1,16 @@
 """Finding all pairs of sets that overlap strongly, exactly and without trying every pair.
 
 The input is rows of ``set`` and ``item``; the output is ``set_a < set_b`` with ``size_a``,
-``size_b`` and ``shared``. The work is kept in proportion to the answer in three ways:
+``size_b`` and ``shared``. The work is kept in proportion to the answer in four ways:
 
 * Equal sets are compared as one and expanded at the end.
 * Two sets that must share ``k`` items share one that is not among either's ``k - 1`` most common.
   So only rare items propose pairs (prefix filtering; Chaudhuri, Ganti and Kaushik, 2006).
+* A bitmap of each set bounds what a proposed pair can share, so most are dropped before a shuffle.
 * A large set is held in hashed chunks, and a key with many partners is joined in slices.
+
+Spark sizes a table by its compressed files, which say little about lists of items and nothing about
+rows that are exploded from them. Such sides are joined by merging, so the driver never holds them.
 """
 
 from collections.abc import Callable
@@ -48,28 +52,39 @@ def _overlapping(
     members = materialize(members.select("set", "item").distinct())
     sets = materialize(_group_equal_sets(members, min_size))
     originals = sets.where(F.col("set") == F.col("original")).drop("original")
-    chunks = materialize(_chunks_of_shared_items(members.join(originals, "set")))
+    chunks = materialize(_chunks_of_shared_items(members.join(originals.hint("merge"), "set")))
 
-    candidates = _candidates(chunks, share_of_smaller, share_of_larger)
-    pairs = _count_shared(candidates, chunks).where(
-        qualifies(F.col("shared"), F.col("small.size"), F.col("large.size"))
-    )
+    sizes = F.col("small.size"), F.col("large.size")
+    proposed = _candidates(chunks, share_of_smaller, share_of_larger)
+    candidates = proposed.where(qualifies(_most_shared(), *sizes)).distinct()
+    pairs = _count_shared(candidates, chunks).where(qualifies(F.col("shared"), *sizes))
     with_itself = originals.where(F.col("copies") > 1).select(_identity(), _identity(), "size")
     return _expand_copies(pairs.union(with_itself), sets)
 
 
 def _identity() -> Column:
     """A set as one value, which sorts smaller sets first."""
-    return F.struct("size", "set", "copies")
+    return F.struct("size", "set", "copies", "bitmap")
+
+
+def _most_shared() -> Column:
+    """A bound on a pair's overlap: each bit that only one set has stands for an unshared item."""
+
+    def without_own(one: str, other: str) -> Column:
+        own_bits = F.col(f"{one}.bitmap").bitwiseAND(F.bitwise_not(f"{other}.bitmap"))
+        return F.col(f"{one}.size") - F.bit_count(own_bits)
+
+    return F.least(without_own("small", "large"), without_own("large", "small"))
 
 
 def _group_equal_sets(members: DataFrame, min_size: int) -> DataFrame:
-    """Each set's ``size``, and the lowest name and number of the sets that equal it."""
+    """Each set's ``size`` and ``bitmap``, and the lowest name and number of the sets that equal it."""
     fingerprint = ["size", "hash_1", "hash_2"]
     sets = (
         members.groupBy("set")
         .agg(
             F.count("*").alias("size"),
+            F.bit_or(F.expr("shiftleft(1L, pmod(hash(item), 64))")).alias("bitmap"),
             *(F.bit_xor(F.xxhash64(F.lit(seed), "item")).alias(f"hash_{seed}") for seed in (1, 2)),
         )
         .where(F.col("size") >= min_size)
@@ -77,7 +92,7 @@ def _group_equal_sets(members: DataFrame, min_size: int) -> DataFrame:
     groups = sets.groupBy(*fingerprint).agg(
         F.min("set").alias("original"), F.count("*").alias("copies")
     )
-    return sets.join(groups, fingerprint).select("set", "size", "original", "copies")
+    return sets.join(groups, fingerprint).select("set", "size", "bitmap", "original", "copies")
 
 
 def _chunk_count(size: Column) -> Column:
@@ -102,7 +117,7 @@ def _chunks_of_shared_items(members: DataFrame) -> DataFrame:
 
 
 def _candidates(chunks: DataFrame, share_of_smaller: float, share_of_larger: float) -> DataFrame:
-    """Distinct pairs ``small`` and ``large`` that share a rare item.
+    """Pairs ``small`` and ``large``, once for each rare item that they share.
 
     Some chunk of the smaller set must hold its part of the overlap. A larger set in several chunks
     offers all its items, since its chunks do not line up with a common order.
@@ -121,13 +136,12 @@ def _candidates(chunks: DataFrame, share_of_smaller: float, share_of_larger: flo
         _join_in_slices(small, large, key="id", partners="holders")
         .where((F.col("small") < F.col("large")) & fits)
         .select("small", "large")
-        .distinct()
     )
 
 
 def _count_shared(candidates: DataFrame, chunks: DataFrame) -> DataFrame:
     def side(name: str) -> DataFrame:
-        return chunks.select("owner", "chunk", "items.id").toDF(name, "chunk", f"{name}_ids")
+        return chunks.select("owner", "chunk", "items.id").toDF(name, "chunk", f"{name}_ids").hint("merge")
 
     every_chunk = F.sequence(F.lit(0), _chunk_count(F.col("large.size")) - 1)
     return (
@@ -165,4 +179,4 @@ def _join_in_slices(left: DataFrame, right: DataFrame, key: str, partners: str)
     dealt = left.withColumn("slice", F.pmod(F.xxhash64(*left.columns), slices))
     dealt = dealt.repartition(left.sparkSession.sparkContext.defaultParallelism, key, "slice")
     repeated = right.withColumn("slice", F.explode(F.sequence(F.lit(0), slices - 1)))
-    return dealt.join(repeated.drop(partners), [key, "slice"]).drop(key, partners, "slice")
+    return dealt.join(repeated.drop(partners).hint("merge"), [key, "slice"]).drop(key, partners, "slice")
