@@ -2,14 +2,16 @@
 
 import re
 import tempfile
+import threading
 import uuid
+from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, NumericType, StringType
 
@@ -19,8 +21,16 @@ from trafficlens.functions.text import column_named
 BROADCAST_LIMIT_SETTING = "spark.trafficlens.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 256 * 1024 * 1024
 
+# A task of a partitioned write keeps so many files open, and each buffers at most one row group.
+OPEN_FILES_PER_TASK = 32
+ROW_GROUP_BYTES = 16 * 1024 * 1024
+
 _scope: ContextVar[Location | None] = ContextVar("scratch_scope", default=None)
 
+# How many open blocks rely on each setting that was filled in for a session.
+_setting_users: Counter = Counter()
+_settings_lock = threading.Lock()
+
 
 @contextmanager
 def scratch_scope(parent: Location, label: str) -> Iterator[Location]:
@@ -139,15 +149,42 @@ def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
 
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
-    """Within the block, use these values for the settings that the session leaves open."""
-    applied = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in applied:
-        spark.conf.set(key, str(settings[key]))
+    """Within the block, use these values for the settings that the session leaves open.
+
+    Blocks may overlap in several threads; a value stays until the last that uses it has ended.
+    """
+    session = spark._jsparkSession
+    with _settings_lock:
+        unset = [key for key in settings if spark.conf.get(key, None) is None]
+        for key in unset:
+            spark.conf.set(key, str(settings[key]))
+        used = [key for key in settings if key in unset or _setting_users[session, key]]
+        _setting_users.update((session, key) for key in used)
     try:
         yield
     finally:
-        for key in applied:
-            spark.conf.unset(key)
+        with _settings_lock:
+            for key in used:
+                _setting_users[session, key] -= 1
+                if not _setting_users[session, key]:
+                    del _setting_users[session, key]
+                    spark.conf.unset(key)
+
+
+@contextmanager
+def partitioned_writer(rows: DataFrame, *partition_by: str) -> Iterator[DataFrameWriter]:
+    """A writer, for use within the block, that sends each row straight to its partition's file.
+
+    By default a task first sorts all its rows by partition, and so holds many times the bytes that
+    it has read. Here it sorts only what is left once it has met ``OPEN_FILES_PER_TASK`` partitions.
+    It is not meant for rows whose order matters.
+    """
+    settings = {"spark.sql.maxConcurrentOutputFileWriters": OPEN_FILES_PER_TASK}
+    if partition_by:
+        with session_settings(rows.sparkSession, settings):
+            yield rows.write.partitionBy(*partition_by).option("parquet.block.size", ROW_GROUP_BYTES)
+    else:
+        yield rows.write
 
 
 def _broadcast_limit(spark: SparkSession) -> int:

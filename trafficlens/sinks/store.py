@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from trafficlens.execution import observed, scratch_scope
+from trafficlens.execution import observed, partitioned_writer, scratch_scope
 from trafficlens.filesystem import Location, OwnFolder, escape_glob
 
 # So many writes of about one size are folded into one, unless they have more rows than this.
@@ -147,7 +147,8 @@ class Change:
         name = f"write={self.store.version + 1}-{uuid.uuid4().hex}"
         place = OwnFolder(self.store.root / f"{table}/{name}")
         counted, seen = observed(rows, rows=F.count("*"))
-        counted.write.mode("append").partitionBy(*partition_by).parquet(place.path)
+        with partitioned_writer(counted, *partition_by) as writer:
+            writer.mode("append").parquet(place.path)
         folders = [f"{name}/{part.name}" for part in place.folders()] if partition_by else [name]
         for folder in folders or [name]:
             _written_here[self.store.root.path][f"{self.store.root}/{table}/{folder}"] = place, math.inf
