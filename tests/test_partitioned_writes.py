@@ -10,6 +10,7 @@ from tests.support import line, log, rows, table
 from trafficlens import execution
 from trafficlens.operators.owners import owner_lookup
 from trafficlens.plans import request_store
+from trafficlens.plans.ingest import split_domestic
 
 
 @pytest.fixture
@@ -42,3 +43,11 @@ def test_a_load_does_not_sort_its_requests(spark, tmp_path, blocks):
     stored = request_store.read_requests(spark, folder)
     assert rows(stored, "request_date") == [(date(2025, 10, 4),), (date(2025, 10, 5),)]
     assert rows(request_store.read_quarantine(spark, folder), "line_text") == [("junk",)]
+
+
+def test_the_domestic_split_does_not_sort_its_requests(spark, tmp_path, blocks):
+    lines = log(spark, [line(), line("198.51.100.1"), line()])
+    with recorded_events(spark, tmp_path / "events") as events:
+        counts = split_domestic(lines, blocks, str(tmp_path / "split"))
+    assert sorted_writes(events) == []
+    assert rows(counts, "before_rows", "after_rows", "domestic_rows") == [(3, 1, 2)]

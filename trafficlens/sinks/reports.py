@@ -7,7 +7,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trafficlens.execution import scratch_scope
+from trafficlens.execution import partitioned_writer, scratch_scope
 from trafficlens.filesystem import Location
 from trafficlens.functions.text import column_named
 
@@ -119,6 +119,7 @@ def own_folders(spark: SparkSession, output_folder: str, *names: str) -> list[Lo
 def publish_table(rows: DataFrame, output_folder: str, name: str, *partition_by: str) -> DataFrame:
     """Publish one Parquet table in the output folder and return it as read from there."""
     with draft(rows.sparkSession, output_folder) as results:
-        results.write_parquet(name, rows, *partition_by)
+        with partitioned_writer(rows, *partition_by) as writer:
+            writer.parquet((results.folder / name).path)
         stored = results.publish(name).read_parquet(rows.schema)
     return stored.select(*map(column_named, rows.columns))
