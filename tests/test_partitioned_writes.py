@@ -11,6 +11,7 @@ from trafficlens import execution
 from trafficlens.operators.owners import owner_lookup
 from trafficlens.plans import request_store
 from trafficlens.plans.ingest import split_domestic
+from trafficlens.plans.retention import apply_retention, read_daily_traffic
 
 
 @pytest.fixture
@@ -51,3 +52,14 @@ def test_the_domestic_split_does_not_sort_its_requests(spark, tmp_path, blocks):
         counts = split_domestic(lines, blocks, str(tmp_path / "split"))
     assert sorted_writes(events) == []
     assert rows(counts, "before_rows", "after_rows", "domestic_rows") == [(3, 1, 2)]
+
+
+def test_retention_sorts_neither_what_it_archives_nor_what_it_compacts(spark, tmp_path, blocks):
+    folders, owners = (str(tmp_path / "store"), str(tmp_path / "archive")), owner_lookup(blocks)
+    for name in ("a.log", "b.log"):
+        request_store.load_logs(log(spark, [line(), line(second=86_400)], name), owners, folders[0])
+    with recorded_events(spark, tmp_path / "events") as events:
+        apply_retention(spark, *folders, date(2025, 10, 6), days_kept=1)
+    assert sorted_writes(events) == []
+    days = rows(read_daily_traffic(spark, *folders), "request_date", "hits", "kept_requests")
+    assert days == [(date(2025, 10, 4), 2, 0), (date(2025, 10, 5), 2, 2)]
