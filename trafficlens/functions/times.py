@@ -61,18 +61,33 @@ def plain_local_time(clock: Column, offset: Column, zone: str = REPORTING_ZONE)
 def format_log_time(time: Column, zone: str = REPORTING_ZONE) -> Column:
     """A log time that :func:`parse_log_time` reads as this wall time of ``zone``.
 
-    Its offset is the zone's, in whole minutes, unless that would leave the plausible years.
+    Its offset is the zone's, in whole minutes, unless that would leave the plausible years. A time
+    of this century is not converted if the zone has but one offset in it.
+    """
+    converted, own = _format_converted(time, zone), _constant_offset(zone)
+    if not own:
+        return converted
+    day, year = F.lpad(F.dayofmonth(time).cast("string"), 2, "0"), F.year(time)
+    date = F.concat_ws("/", day, F.element_at(F.lit(_MONTHS.split(",")), F.month(time)), year)
+    plain = F.concat(date, F.lit(":"), F.substring(time.cast("string"), 12, 8), F.lit(f" {own}"))
+    return F.when(year.between(2000, 2099), plain).otherwise(converted)
+
+
+def _format_converted(time: Column, zone: str) -> Column:
+    """:func:`format_log_time` for any zone and year.
+
+    Each use of a column repeats its code, and the JVM does not compile a method that grows too long.
+    So one replacement reorders the fields and finds the month's name in a list behind them.
     """
     wall = clock_seconds(time)
     instant = F.unix_seconds(F.to_utc_timestamp(F.timestamp_seconds(wall), zone))
     edge = F.when(F.year(time) < 1678, 18 * 60).when(F.year(time) > 2261, -18 * 60)
     minutes = F.coalesce(edge, F.ceil((wall - instant) / MINUTE))
     iso = from_clock_seconds(instant + minutes * MINUTE).cast("string")
-    year, month, day, clock = (F.substring(iso, *at) for at in ((1, 4), (6, 2), (9, 2), (12, 8)))
-    name = F.substring(F.lit(_MONTHS), 4 * month.cast("int") - 3, 3)
-    hhmm = F.lpad((F.floor(F.abs(minutes) / 60) * 100 + F.abs(minutes) % 60).cast("string"), 4, "0")
-    sign = F.when(minutes < 0, " -").otherwise(" +")
-    return F.concat(F.concat_ws("/", day, name, year), F.lit(":"), clock, sign, hhmm)
+    names = "".join(f" {number:02d}{name}" for number, name in enumerate(_MONTHS.split(","), 1))
+    fields = r"\A(.{4})-(..)-(..) (.{8}).*? \2(...).*"
+    clock = F.regexp_replace(F.concat(iso, F.lit(names)), fields, "$3/$5/$1:$4")
+    return F.concat(clock, F.format_string(" %+05d", minutes + (minutes / 60).cast("int") * 40))
 
 
 def parse_iso_time(text: Column) -> Column:

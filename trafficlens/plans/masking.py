@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trafficlens.execution import observed
+from trafficlens.execution import evaluate_once, observed, partitioned_writer
 from trafficlens.filesystem import Location, escape_glob
 from trafficlens.functions.addresses import is_ipv4
 from trafficlens.functions.requests import request_path
@@ -24,6 +24,9 @@ from trafficlens.sources.logs import find_logs, log_name, read_logs
 
 EXPORT = "masked"
 
+# Known to be one word, which spares nearly all lines the search for their last one.
+_USUAL_PROTOCOLS = ("HTTP/1.1", "HTTP/2.0", "HTTP/1.0", "HTTP/3.0", "HTTP/2", "HTTP/3")
+
 
 @dataclass(frozen=True)
 class MaskedExport:
@@ -48,16 +51,12 @@ def export_masked_logs(
     if files.is_empty():
         raise ValueError(f"the copy in {output_folder} would replace its own input")
     lines, read = observed(read_logs(files), lines=F.count("*"))
-    is_request = F.isnotnull("datetime")
-    masked = classify_lines(lines, log_format).select(
-        F.when(is_request, masked_line(log_format.zone)).otherwise("").alias("value"),
-        is_request.alias("written"),
-        "log_file",
-    )
+    masked = mask_lines(lines, log_format)
 
     with draft(spark, output_folder) as results:
         routed = results.folder / "routed"
-        masked.write.partitionBy("written", "log_file").text(routed.path)
+        with partitioned_writer(masked, "written", "log_file") as writer:
+            writer.text(routed.path)
         on_disk = spark.read.schema(masked.schema).text(escape_glob(routed.path))
         even_if_empty = files.listing.select(log_name(), F.lit(None))
         counts = on_disk.select("log_file", "written").union(even_if_empty).groupBy("log_file").agg(
@@ -74,28 +73,45 @@ def export_masked_logs(
     return MaskedExport(folder / "logs", (folder / "counts").read_parquet(counts.schema))
 
 
-def masked_line(zone: str) -> Column:
-    """The log line of a parsed request. Masking it again changes nothing."""
+def mask_lines(lines: DataFrame, log_format: LogFormat = LogFormat()) -> DataFrame:
+    """Each line's masked ``value``, whether it is a request and so ``written``, and its ``log_file``.
+
+    The time is formatted in a step of its own. In one step, the generated code would be too long for
+    the JVM to compile, and would be interpreted for every line.
+    """
+    time, is_request = format_log_time(F.col("datetime"), log_format.zone), F.isnotnull("datetime")
+    return evaluate_once(classify_lines(lines, log_format), "_time", time).select(
+        F.when(is_request, masked_line(F.col("_time"))).otherwise("").alias("value"),
+        is_request.alias("written"),
+        "log_file",
+    )
+
+
+def masked_line(time: Column) -> Column:
+    """The log line of a parsed request and its formatted time. Masking it again changes nothing."""
 
     def or_dash(text: Column) -> Column:
         return F.when(~is_blank(text), text).otherwise("-")
 
     # A URL with spaces spills into the protocol.
-    protocol = F.regexp_extract("protocol", r"(?U)(?<!\S)(\S++)\s*+\z", 1)
-    request = F.concat_ws(" ", "method", or_dash(request_path()), or_dash(protocol))
+    last_word = F.regexp_extract("protocol", r"(?U)(?<!\S)(\S++)\s*+\z", 1)
+    is_usual = F.col("protocol").isin(*_USUAL_PROTOCOLS)
+    protocol = F.when(is_usual, F.col("protocol")).otherwise(or_dash(last_word))
+    request = F.concat_ws(" ", "method", or_dash(request_path()), protocol)
     return F.concat_ws(
         " ",
         masked_address(F.col("ip")),
-        F.concat(F.lit("["), format_log_time(F.col("datetime"), zone), F.lit("]")),
+        F.concat(F.lit("["), time, F.lit("]")),
         F.concat(F.lit('"'), request, F.lit('"')),
         F.lpad(F.col("status").cast("string"), 3, "0"),
         "bytes",
-        or_dash(F.col("response_time_ms").cast("string")),
+        F.coalesce(F.col("response_time_ms").cast("string"), F.lit("-")),
     )
 
 
 def masked_address(address: Column) -> Column:
     """Two octets of a strict or already masked IPv4 address, and nothing of any other text."""
-    has_network = is_ipv4(F.regexp_replace(address, r"(?:\.\*\*\*){2}\z", ".0.0"))
+    unmasked = F.regexp_replace(address, r"(?:\.\*\*\*){2}\z", ".0.0")
+    has_network = is_ipv4(F.when(address.endswith("*"), unmasked).otherwise(address))
     network = F.concat(F.substring_index(address, ".", 2), F.lit(".***.***"))
     return F.when(has_network, network).otherwise("***")
