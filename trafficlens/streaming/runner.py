@@ -8,14 +8,17 @@ reduced to mergeable rows and appended, and small writes are folded together now
 import logging
 import threading
 from collections.abc import Callable, Mapping, Sequence
+from contextlib import ExitStack, suppress
 from functools import partial, reduce
 from types import MappingProxyType
 
+from py4j.protocol import Py4JError
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from trafficlens.execution import session_settings
 from trafficlens.sinks.store import TableStore
 from trafficlens.sources.listing import listing_tasks_per_core
 from trafficlens.streaming.sources import Feed, Relay
@@ -41,7 +44,6 @@ def start_updates(
     spark = feeds[0].spark
     store = TableStore(spark, folder)
     relay = Relay(store.root)
-    stream, separate = _interleave([feed.watch(relay) for feed in feeds])
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         if batch_id > store.batch_id:
@@ -49,10 +51,16 @@ def start_updates(
                 parts = zip(feeds, separate(batch))
                 update(*(feed.read(rows) if feed.read else rows for feed, rows in parts), change)
 
-    relay.refresh()
-    writer = stream.writeStream.foreachBatch(apply).trigger(**trigger)
-    with listing_tasks_per_core(spark):
+    # A file source consults the session that made it at every batch, not the query's copy of it.
+    with ExitStack() as settings:
+        settings.enter_context(listing_tasks_per_core(spark))
+        for feed in feeds:
+            settings.enter_context(session_settings(spark, feed.settings))
+        stream, separate = _interleave([feed.watch(relay) for feed in feeds])
+        relay.refresh()
+        writer = stream.writeStream.foreachBatch(apply).trigger(**trigger)
         query = writer.option("checkpointLocation", (store.root / PROGRESS).path).start()
+        threading.Thread(target=_hold_until_end, args=(settings.pop_all(), query), daemon=True).start()
     if interval := trigger.get("processingTime"):
         period = getattr(spark._jvm, "org.apache.spark.sql.streaming.Trigger").ProcessingTime(interval)
         seconds = max(period.intervalMs() / 1000, 1)
@@ -70,6 +78,12 @@ def _interleave(streams: list[DataFrame]) -> tuple[DataFrame, Callable[[DataFram
     return merged, lambda batch: [batch.where(F.isnotnull(name)).select(f"{name}.*") for name in names]
 
 
+def _hold_until_end(settings: ExitStack, query: StreamingQuery) -> None:
+    """Give the session its own settings back once the query has ended, unless it is gone too."""
+    with suppress(StreamingQueryException, Py4JError, ConnectionError), settings:
+        query.awaitTermination()
+
+
 def _keep_relaying(relay: Relay, query: StreamingQuery, seconds: float) -> None:
     """Look for passed-over files as often as the query triggers, until it ends."""
     while True:

@@ -7,8 +7,8 @@ source, where ``maxBytesPerTrigger`` bounds the size of a batch.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +28,10 @@ _DEFAULTS = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
+# Each task reports to the driver, and by default takes only 32 files, however small. The places of a
+# file's blocks would go there with every listing too, though most of those serve only for names.
+_MANY_FILES = {"spark.sql.files.openCostInBytes": 256 * 1024, "spark.sql.sources.ignoreDataLocality": True}
+
 
 class Relay:
     """Brings a job the files that Spark's source passes over, such as those named ``_*``.
@@ -59,11 +63,15 @@ class Relay:
 
 @dataclass(frozen=True)
 class Feed:
-    """What a job streams: ``watch`` opens the stream, and ``read`` turns a batch of it into rows."""
+    """What a job streams: ``watch`` opens the stream, and ``read`` turns a batch of it into rows.
+
+    While the job runs, ``settings`` fill in those that the session leaves open.
+    """
 
     spark: SparkSession
     watch: Callable[[Relay], DataFrame]
     read: Callable[[DataFrame], DataFrame] | None = None
+    settings: Mapping[str, object] = field(default_factory=dict)
 
     def transform(self, step: Callable[..., DataFrame], *arguments) -> Feed:
         """Apply a step that handles each row on its own, such as ``parse_requests``."""
@@ -124,7 +132,7 @@ def stream_files(
         relayed = relay.stream(listing.schema.toDDL(), lambda: _passed_over(base, relay.job, empty_too))
         return _outside(listing.where("size > 0"), base, relay.job).union(relayed)
 
-    return Feed(spark, watch, lambda listing: read(FileSet.listed(base, listing)))
+    return Feed(spark, watch, lambda listing: read(FileSet.listed(base, listing)), _MANY_FILES)
 
 
 def _passed_over(base: Location, job: Location, empty_too: bool) -> DataFrame | None:
