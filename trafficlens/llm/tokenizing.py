@@ -2,6 +2,7 @@
 
 import json
 import os
+import re
 import string
 from functools import cached_property
 from itertools import chain, pairwise
@@ -9,6 +10,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
@@ -23,6 +25,10 @@ _NEVER_SPACE = bytes((*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF5)
 # Where a text can be cut at a pair of bytes.
 _BEFORE, _BETWEEN = 1, 2
 
+_PLAIN_WORD = r"\A [A-Za-z]+\z"
+# How a byte-level vocabulary spells a space.
+_SPACE = "\N{LATIN CAPITAL LETTER G WITH DOT ABOVE}"
+
 
 def tokenizer_file(name: str) -> str:
     """The file of that name in the folder that ``TOKENIZER_DIR`` names."""
@@ -47,6 +53,7 @@ class TextEncoder:
             and not any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
             and all(token["content"].split() == [token["content"]] for token in added)
         )
+        self._keeps_words_apart = self._is_byte_level and _keeps_words_apart(settings)
         self._cuts = np.zeros((256, 256), np.uint8)
         self._cuts[np.ix_(list(b" \n"), list(_NEVER_SPACE))] = _BEFORE
         self._cuts[np.ix_(list(string.ascii_letters.encode()), list(string.punctuation.encode()))] = _BETWEEN
@@ -69,19 +76,34 @@ class TextEncoder:
         found = [one.ids for one in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
         return np.fromiter(chain.from_iterable(found), ID_TYPE), offsets_of(list(map(len, found)))
 
-    def _encode_words(self, words: list[bytes]) -> list[bytes]:
-        """A call costs more than a word, so words that start afresh anyway are asked about in a row.
-
-        Their ids are told apart again by the number of bytes that each stands for.
-        """
-        data, borders = flat_bytes(pa.array(words, pa.large_binary()))
+    def _encode_words(self, words: list[bytes]) -> np.ndarray:
+        spelled, encoded = pa.array(words, pa.large_binary()), np.empty(len(words), object)
+        plain = pc.match_substring_regex(spelled, _PLAIN_WORD).to_numpy(False) & self._keeps_words_apart
+        for chosen, ask in ((plain, self._ask_model), (~plain, self._ask_in_rows)):
+            data, borders = flat_bytes(spelled.filter(chosen))
+            ids = ask(data, borders)
+            # The words' ids are told apart again by the number of bytes that each stands for.
+            places = np.searchsorted(offsets_of(self._token_bytes[ids]), borders)
+            encoded[chosen] = binaries(ids.view(np.uint8), places * ID_TYPE.itemsize).to_numpy(False)
+        return encoded
+
+    def _ask_in_rows(self, data: np.ndarray, borders: np.ndarray) -> np.ndarray:
+        """A call costs more than a word, so words that start afresh anyway are asked about in a row."""
         first, second = data[borders[:-1]], data[np.minimum(borders[:-1] + 1, borders[1:] - 1)]
         joins = self._cuts[first, second] == _BEFORE
         joins[::WORDS_PER_CALL] = False
         runs = pairwise(borders[np.append(~joins, True)].tolist())
-        ids, _ = self._ask([data[start:end].tobytes().decode() for start, end in runs])
-        places = np.searchsorted(offsets_of(self._token_bytes[ids]), borders)
-        return binaries(ids.view(np.uint8), places * ID_TYPE.itemsize).to_numpy(False).tolist()
+        return self._ask([data[start:end].tobytes().decode() for start, end in runs])[0]
+
+    def _ask_model(self, data: np.ndarray, borders: np.ndarray) -> np.ndarray:
+        """A space and ASCII letters are never split, so such words are spared the costly splitter."""
+        runs = pairwise([*borders[:-1:WORDS_PER_CALL].tolist(), len(data)])
+        text = data.tobytes().decode()
+        splitter, self._tokenizer.pre_tokenizer = self._tokenizer.pre_tokenizer, None
+        try:
+            return self._ask([text[start:end].replace(" ", _SPACE) for start, end in runs])[0]
+        finally:
+            self._tokenizer.pre_tokenizer = splitter
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -100,6 +122,18 @@ class TextEncoder:
         return np.array([sizes.get(number, 0) for number in range(max(sizes) + 1)])
 
 
+def _keeps_words_apart(settings: dict) -> bool:
+    """True if the model only merges pairs, and never a letter with the space that follows it."""
+    model, spanning = settings["model"], re.compile(f"[A-Za-z]{_SPACE}")
+    by_word = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
+    return (
+        model.get("type") == "BPE"
+        and not any(map(model.get, by_word))
+        and not any(map(spanning.search, model["vocab"]))
+        and not any(_SPACE in token["content"] for token in settings["added_tokens"])
+    )
+
+
 def with_token_pieces(
     docs: DataFrame, tokenizer_path: str, longest: int, end_id: int, *, text: str = "text"
 ) -> DataFrame:

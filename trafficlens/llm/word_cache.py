@@ -1,19 +1,26 @@
 """Tokenize each distinct word once, and put the texts together again from the results."""
 
 from collections.abc import Callable, Iterable
-from itertools import islice
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 
-from trafficlens.llm.arrays import binaries, flat_bytes
+from trafficlens.llm.arrays import binaries, flat_bytes, offsets_of, ranges
 
 ID_TYPE = np.dtype("<u4")
-CACHED_WORDS = 340_000
+CACHED_WORDS = 650_000
+CACHED_IDS_PER_WORD = 6
 LONGEST_CACHED_WORD = 32
 
 EncodeWords = Callable[[list[bytes]], Iterable[bytes]]
 
+# A word filled up with zeros, its size in bytes, and the number and place of its ids.
+_ENTRY = np.dtype([("key", "u8", LONGEST_CACHED_WORD // 8), ("size", "i4"), ("count", "i4"), ("start", "i8")])
+_MASKS = (np.tri(LONGEST_CACHED_WORD + 1, LONGEST_CACHED_WORD, -1, np.uint8) * 0xFF).view(np.uint64)
+_MIXERS = np.random.default_rng(0).integers(1 << 64, size=LONGEST_CACHED_WORD // 8, dtype=np.uint64) | 1
+
 
 def byte_pairs(data: np.ndarray) -> np.ndarray:
     """Each two neighbouring bytes as one index into a flattened table of 256 by 256."""
@@ -21,13 +28,14 @@ def byte_pairs(data: np.ndarray) -> np.ndarray:
 
 
 class WordCache:
-    """The ids of recent words, as bytes of :data:`ID_TYPE`, in bounded memory.
+    """The ids of recent words, in arrays of a fixed size that are searched for many words at once.
 
-    When it is full, the later half is forgotten: frequent words tend to have come first.
+    A word's hash picks its only slot, where it replaces any other, and all its bytes are compared.
+    The ids lie in a ring, and a word whose ids have been overwritten counts as new again.
     """
 
     def __init__(self):
-        self._known: dict[bytes, bytes] = {}
+        self._written = 0
 
     def encode(
         self, data: np.ndarray, offsets: np.ndarray, gaps: np.ndarray, encode_words: EncodeWords
@@ -35,24 +43,61 @@ class WordCache:
         """The ids of UTF-8 texts, and each text's offsets.
 
         ``gaps`` tells for each two neighbouring bytes whether cutting between them leaves the ids
-        as they are. A word is what lies between such cuts, and ``encode_words`` gets the new ones.
+        as they are. A word is what lies between such cuts, and ``encode_words`` turns the new ones
+        into bytes of :data:`ID_TYPE`.
         """
         cuts = np.ones(len(data) + 1, bool)
         cuts[1:-1] = gaps
         cuts[offsets] = True
         borders = np.flatnonzero(cuts)
         words = binaries(data, borders).dictionary_encode()
-        encoded = self._look_up(words.dictionary.to_numpy(False).tolist(), encode_words)
-        ids, ends = flat_bytes(pa.array(encoded, pa.large_binary()).take(words.indices))
+        ids, ends = flat_bytes(self._look_up(words.dictionary, encode_words).take(words.indices))
         return ids.view(ID_TYPE), ends[np.searchsorted(borders, offsets)] // ID_TYPE.itemsize
 
-    def _look_up(self, words: list[bytes], encode_words: EncodeWords) -> list[bytes]:
-        if len(self._known) > CACHED_WORDS:
-            self._known = dict(islice(self._known.items(), CACHED_WORDS // 2))
-        encoded = list(map(self._known.get, words))
-        missing = [place for place, ids in enumerate(encoded) if ids is None]
-        for place, ids in zip(missing, encode_words([words[place] for place in missing])):
-            encoded[place] = ids
-            if len(words[place]) <= LONGEST_CACHED_WORD:
-                self._known[words[place]] = ids
-        return encoded
+    def _look_up(self, words: pa.Array, encode_words: EncodeWords) -> pa.Array:
+        keys, sizes = _keys(words)
+        slots = ((keys @ _MIXERS >> 32) * len(self._entries) >> 32).astype(np.intp)
+        entries = self._entries.take(slots)
+        known = (entries["size"] == sizes) & (entries["start"] >= self._written - len(self._ring))
+        for held, wanted in zip(entries["key"].T, keys.T):
+            known &= held == wanted
+        found, missing = np.flatnonzero(known), np.flatnonzero(~known)
+
+        counts = entries["count"][found]
+        ids = self._ring.take(ranges(entries["start"][found] % len(self._ring), counts), mode="wrap")
+        old = binaries(ids.view(np.uint8), offsets_of(counts) * ID_TYPE.itemsize)
+        new = pa.array(encode_words(words.take(missing).to_numpy(False).tolist()), pa.large_binary())
+        is_short = sizes[missing] <= LONGEST_CACHED_WORD
+        short = missing[is_short]
+        self._remember(slots[short], keys[short], sizes[short], new.filter(is_short))
+
+        order = np.empty(len(words), np.intp)
+        order[np.concatenate((found, missing))] = np.arange(len(words))
+        return pa.concat_arrays([old, new]).take(order)
+
+    def _remember(self, slots: np.ndarray, keys: np.ndarray, sizes: np.ndarray, encoded: pa.Array) -> None:
+        data, borders = flat_bytes(encoded)
+        borders //= ID_TYPE.itemsize
+        entries = np.empty(len(slots), _ENTRY)
+        entries["key"], entries["size"] = keys, sizes
+        entries["count"], entries["start"] = np.diff(borders), self._written + borders[:-1]
+        self._entries.put(slots, entries)
+        self._written += int(borders[-1])
+        ids = data.view(ID_TYPE)[-len(self._ring) :]
+        self._ring[np.arange(self._written - len(ids), self._written) % len(self._ring)] = ids
+
+    @cached_property
+    def _entries(self) -> np.ndarray:
+        return np.zeros(CACHED_WORDS, _ENTRY)
+
+    @cached_property
+    def _ring(self) -> np.ndarray:
+        return np.zeros(CACHED_WORDS * CACHED_IDS_PER_WORD, ID_TYPE)
+
+
+def _keys(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The first bytes of each word, filled up with zeros, as 64-bit numbers; and its whole size."""
+    data, borders = flat_bytes(words)
+    sizes = np.diff(borders)
+    heads = sliding_window_view(np.pad(data, (0, LONGEST_CACHED_WORD)), LONGEST_CACHED_WORD)[borders[:-1]]
+    return heads.view(np.uint64) & _MASKS.take(sizes, axis=0, mode="clip"), sizes
