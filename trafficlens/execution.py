@@ -171,6 +171,13 @@ def session_settings(spark: SparkSession, settings: Mapping[str, object]) -> Ite
                     spark.conf.unset(key)
 
 
+def shuffle_at_least(spark: SparkSession, partitions: int):
+    """Within the block, shuffles start with at least so many partitions; small ones are then merged."""
+    too_few = int(spark.conf.get("spark.sql.shuffle.partitions")) < partitions
+    settings = {"spark.sql.adaptive.coalescePartitions.initialPartitionNum": partitions}
+    return session_settings(spark, settings if too_few else {})
+
+
 @contextmanager
 def partitioned_writer(rows: DataFrame, *partition_by: str) -> Iterator[DataFrameWriter]:
     """A writer, for use within the block, that sends each row straight to its partition's file.

@@ -30,6 +30,9 @@ from trafficlens.filesystem import Location, OwnFolder, escape_glob
 FOLD_WRITES = 8
 SETTLED_ROWS = 100_000_000
 
+# One task merges about so many partial rows of a large table.
+ROWS_PER_TASK = 1_000_000
+
 # How long readers get to finish with a folder that was folded away.
 GRACE_SECONDS = 3600
 
@@ -80,6 +83,16 @@ class TableStore:
             raise FileNotFoundError(f"{self.root} holds no table {table}")
         return self.spark.read.schema(like.schema).parquet()
 
+    def read_by_key(self, table: str, *key: str) -> DataFrame:
+        """A table of partial rows, ready to be merged by ``key`` in tasks of a bounded size.
+
+        Such rows hardly shrink before the shuffle, and their files say little about their number.
+        So a large table is dealt out first, to as many tasks as its committed row counts ask for.
+        """
+        rows = self.read(table)
+        tasks = math.ceil(sum(self._state["tables"][table]["rows"].values()) / ROWS_PER_TASK)
+        return rows.repartition(tasks, *key) if tasks > self.spark.sparkContext.defaultParallelism else rows
+
     def read_folders(self, table: str, folders: Collection[str]) -> DataFrame:
         """The rows in some of a table's :meth:`folders`."""
         schema, base = StructType.fromJson(self._state["tables"][table]["schema"]), self.root / table

@@ -55,7 +55,7 @@ def start_daily_summary(requests: Feed, folder: str, trigger: Trigger = UNTIL_CA
 
 def read_daily_summary(spark: SparkSession, folder: str) -> DataFrame:
     """The stored daily counts with their shares and rates."""
-    return with_rates(_add_days(TableStore(spark, folder).read(DAYS)))
+    return with_rates(_add_days(TableStore(spark, folder).read_by_key(DAYS, "request_date", "ip")))
 
 
 def start_listed_traffic(

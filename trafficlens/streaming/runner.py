@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from trafficlens.execution import session_settings
+from trafficlens.execution import session_settings, shuffle_at_least
 from trafficlens.sinks.store import TableStore
 from trafficlens.sources.listing import listing_tasks_per_core
 from trafficlens.streaming.sources import Feed, Relay
@@ -40,6 +40,9 @@ def start_updates(
 
     The batch's number is committed with its writes. If Spark repeats a batch because the job died
     between that commit and saving its progress, the batch is skipped.
+
+    A backlog comes as one batch, so its shuffles get a partition for each of its splits: a larger
+    batch is grouped by more tasks, not by larger ones.
     """
     spark = feeds[0].spark
     store = TableStore(spark, folder)
@@ -47,7 +50,12 @@ def start_updates(
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         if batch_id > store.batch_id:
-            with store.change(batch_id) as change:
+            splits = batch.rdd.getNumPartitions()
+            with (
+                shuffle_at_least(spark, splits),
+                shuffle_at_least(batch.sparkSession, splits),
+                store.change(batch_id) as change,
+            ):
                 parts = zip(feeds, separate(batch))
                 update(*(feed.read(rows) if feed.read else rows for feed, rows in parts), change)
 

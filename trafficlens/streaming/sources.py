@@ -32,6 +32,12 @@ _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content
 # file's blocks would go there with every listing too, though most of those serve only for names.
 _MANY_FILES = {"spark.sql.files.openCostInBytes": 256 * 1024, "spark.sql.sources.ignoreDataLocality": True}
 
+# A task holds the groups of all that it reads, and they take many times the bytes of compressed rows.
+_SMALL_TASKS = {
+    "spark.sql.files.maxPartitionBytes": 16 * 1024 * 1024,
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": 16 * 1024 * 1024,
+}
+
 
 class Relay:
     """Brings a job the files that Spark's source passes over, such as those named ``_*``.
@@ -96,7 +102,7 @@ def stream_table(spark: SparkSession, folder: str, schema: str, **options) -> Fe
         relayed = opener.read_row_groups(base, ranges, StructType.fromDDL(schema)).drop("file_path")
         return _watch(base, "parquet", schema=schema, **options).union(relayed)
 
-    return Feed(spark, watch)
+    return Feed(spark, watch, settings=_SMALL_TASKS)
 
 
 def stream_log_lines(spark: SparkSession, folder: str, **options) -> Feed:
