@@ -49,6 +49,7 @@ def test_a_backlog_is_summarized_by_many_tasks(spark, tmp_path, backlog, job):
 @pytest.mark.parametrize(
     ("start", "read", "hits"),
     [
+        (counters.start_per_minute_hits, counters.read_per_minute_hits, "hits_per_min"),
         (counters.start_daily_summary, counters.read_daily_summary, "hits"),
     ],
 )

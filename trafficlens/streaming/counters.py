@@ -40,7 +40,7 @@ def add_minutes(counts: DataFrame) -> DataFrame:
 
 def read_per_minute_hits(spark: SparkSession, folder: str) -> DataFrame:
     """The stored minute counts, the newest minutes included."""
-    return add_minutes(TableStore(spark, folder).read(MINUTES)).drop("request_date")
+    return add_minutes(TableStore(spark, folder).read_by_key(MINUTES, "ip", "minute")).drop("request_date")
 
 
 def start_daily_summary(requests: Feed, folder: str, trigger: Trigger = UNTIL_CAUGHT_UP) -> StreamingQuery:
@@ -85,7 +85,7 @@ def start_listed_traffic(
 
 def read_listed_traffic(spark: SparkSession, folder: str) -> DataFrame:
     """The stored traffic per hour and listed address."""
-    hours = _add_hours(TableStore(spark, folder).read(LISTED_HOURS))
+    hours = _add_hours(TableStore(spark, folder).read_by_key(LISTED_HOURS, "hour", "ip"))
     return hours.withColumn("bytes", F.col("bytes").try_cast("long")).drop("request_date")
 
 
