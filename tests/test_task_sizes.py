@@ -3,9 +3,12 @@
 import pytest
 
 from tests.events import recorded_events
-from tests.support import line, rows, write_table
+from tests.support import at, line, rows, table, write_table
 from trafficlens.operators.parsing import parse_requests
-from trafficlens.streaming import counters, sources
+from trafficlens.operators.reputation import list_entries
+from trafficlens.operators.reputation_review import scores_on
+from trafficlens.sources.tables import SCHEMAS
+from trafficlens.streaming import counters, lookback, sources
 
 FILES = 8
 CLIENTS = [f"10.0.{high}.{low}" for high in range(2) for low in range(200)]
@@ -46,6 +49,16 @@ def test_a_backlog_is_summarized_by_many_tasks(spark, tmp_path, backlog, job):
     assert spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None) is None
 
 
+def test_a_backlog_is_looked_back_on_by_many_tasks(spark, tmp_path, backlog, job):
+    write_table(tmp_path / "exports/a.parquet", "reputation_updates", [("20251005_a.csv", CLIENTS[0], "90")])
+    exports = sources.stream_table(spark, str(tmp_path / "exports"), SCHEMAS["reputation_updates"])
+    known = scores_on(list_entries(table(spark, "reputation", [])), at(0).date())
+    with recorded_events(spark, tmp_path / "events") as events:
+        lookback.start_lookback(backlog, exports, known, job).awaitTermination()
+    assert most_shuffled_to_a_task(events) < len(CLIENTS) / 2
+    assert rows(lookback.read_lookback(spark, job), "ip", "hits") == [(CLIENTS[0], 1)]
+
+
 @pytest.mark.parametrize(
     ("start", "read", "hits"),
     [
