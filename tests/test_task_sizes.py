@@ -8,7 +8,7 @@ from trafficlens.operators.parsing import parse_requests
 from trafficlens.operators.reputation import list_entries
 from trafficlens.operators.reputation_review import scores_on
 from trafficlens.sources.tables import SCHEMAS
-from trafficlens.streaming import counters, lookback, sources
+from trafficlens.streaming import break_ins, counters, lookback, sources
 
 FILES = 8
 CLIENTS = [f"10.0.{high}.{low}" for high in range(2) for low in range(200)]
@@ -49,6 +49,15 @@ def test_a_backlog_is_summarized_by_many_tasks(spark, tmp_path, backlog, job):
     assert spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None) is None
 
 
+def test_the_refusals_of_a_backlog_are_counted_by_many_tasks(spark, tmp_path, backlog, job):
+    attempts = [line(CLIENTS[0], status=401)] * 4 + [line(CLIENTS[0], second=1)]
+    write_table(tmp_path / "inbox/last.parquet", "access_log", [(None, "a.log", text) for text in attempts])
+    with recorded_events(spark, tmp_path / "events") as events:
+        break_ins.start_break_in_watch(backlog, job).awaitTermination()
+    assert most_shuffled_to_a_task(events) < len(CLIENTS) / 2
+    assert rows(break_ins.read_break_ins(spark, job), "ip", "refusals") == [(CLIENTS[0], 5)]
+
+
 def test_a_backlog_is_looked_back_on_by_many_tasks(spark, tmp_path, backlog, job):
     write_table(tmp_path / "exports/a.parquet", "reputation_updates", [("20251005_a.csv", CLIENTS[0], "90")])
     exports = sources.stream_table(spark, str(tmp_path / "exports"), SCHEMAS["reputation_updates"])
