@@ -4,11 +4,12 @@ import pytest
 
 from tests.events import recorded_events
 from tests.support import at, line, rows, table, write_table
+from trafficlens.operators.owners import owner_lookup
 from trafficlens.operators.parsing import parse_requests
 from trafficlens.operators.reputation import list_entries
 from trafficlens.operators.reputation_review import scores_on
 from trafficlens.sources.tables import SCHEMAS
-from trafficlens.streaming import break_ins, counters, lookback, sources
+from trafficlens.streaming import alerts, break_ins, counters, lookback, sources
 
 FILES = 8
 CLIENTS = [f"10.0.{high}.{low}" for high in range(2) for low in range(200)]
@@ -68,6 +69,14 @@ def test_a_backlog_is_looked_back_on_by_many_tasks(spark, tmp_path, backlog, job
     assert rows(lookback.read_lookback(spark, job), "ip", "hits") == [(CLIENTS[0], 1)]
 
 
+def test_the_addresses_of_a_backlog_are_queued_by_many_tasks(spark, tmp_path, backlog, job):
+    fixed = owner_lookup(table(spark, "asn_blocks", [])), list_entries(table(spark, "reputation", []))
+    with recorded_events(spark, tmp_path / "events") as events:
+        alerts.start_lookup_queue(backlog, *fixed, job).awaitTermination()
+    assert most_shuffled_to_a_task(events) < len(CLIENTS) / 2
+    assert rows(alerts.read_lookup_queue(spark, job), "line_id", "ip") == list(enumerate(CLIENTS))
+
+
 @pytest.mark.parametrize(
     ("start", "read", "hits"),
     [
