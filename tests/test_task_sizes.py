@@ -95,3 +95,23 @@ def test_many_stored_counts_are_merged_by_many_tasks(
     with recorded_events(spark, tmp_path / "events") as events:
         assert rows(read(spark, job), "ip", hits) == [(ip, 2) for ip in sorted(CLIENTS)]
     assert most_shuffled_to_a_task(events) < len(CLIENTS) / 2
+
+
+@pytest.fixture
+def small_merges(spark, monkeypatch):
+    """Let a few hundred stored rows count as a large table."""
+    monkeypatch.setattr("trafficlens.sinks.store.ROWS_PER_TASK", 50)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 2)
+
+
+def test_many_stored_break_ins_are_merged_by_many_tasks(spark, tmp_path, small_merges, backlog, job):
+    def deliver(name, texts):
+        write_table(tmp_path / f"inbox/{name}.parquet", "access_log", [(None, name, text) for text in texts])
+        break_ins.start_break_in_watch(backlog, job).awaitTermination()
+
+    deliver("b.log", [line(ip, 1, status=401) for ip in CLIENTS] * 4 + [line(ip, 9) for ip in CLIENTS])
+    deliver("c.log", [line(ip, -1, status=403) for ip in CLIENTS])
+    with recorded_events(spark, tmp_path / "events") as events:
+        found = rows(break_ins.read_break_ins(spark, job), "ip", "refusals", "first_refusal")
+    assert found == [(ip, 6, at(-1)) for ip in sorted(CLIENTS)]
+    assert most_shuffled_to_a_task(events) < len(CLIENTS) / 2
