@@ -1,5 +1,7 @@
 """More rows make more tasks, not larger ones. All lines are made up."""
 
+from datetime import date
+
 import pytest
 
 from tests.events import recorded_events
@@ -115,3 +117,20 @@ def test_many_stored_break_ins_are_merged_by_many_tasks(spark, tmp_path, small_m
         found = rows(break_ins.read_break_ins(spark, job), "ip", "refusals", "first_refusal")
     assert found == [(ip, 6, at(-1)) for ip in sorted(CLIENTS)]
     assert most_shuffled_to_a_task(events) < len(CLIENTS) / 2
+
+
+def test_many_stored_look_backs_are_merged_by_many_tasks(spark, tmp_path, small_merges, backlog, job):
+    known = scores_on(list_entries(table(spark, "reputation", [])), at(0).date())
+    scanner, probes = CLIENTS[0], [f"/probe{number}" for number in range(len(CLIENTS))]
+    for day in ("20251006", "20251005"):
+        listed = [(f"{day}_a.csv", ip, "90") for ip in CLIENTS]
+        lines = [(None, "b.log", line(scanner, url=path)) for path in probes]
+        write_table(tmp_path / f"exports/{day}.parquet", "reputation_updates", listed)
+        write_table(tmp_path / f"inbox/{day}.parquet", "access_log", lines)
+        exports = sources.stream_table(spark, str(tmp_path / "exports"), SCHEMAS["reputation_updates"])
+        lookback.start_lookback(backlog, exports, known, job).awaitTermination()
+    with recorded_events(spark, tmp_path / "events") as events:
+        found = rows(lookback.read_lookback(spark, job), "ip", "path", "hits", "first_listed")
+    visits = [(ip, "/", 1) for ip in CLIENTS] + [(scanner, path, 2) for path in probes]
+    assert found == [(*visit, date(2025, 10, 5)) for visit in sorted(visits)]
+    assert most_shuffled_to_a_task(events) < len(CLIENTS) / 2
