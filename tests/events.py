@@ -45,3 +45,17 @@ def sorted_writes(events: list[dict]) -> list[str]:
     inputs = [below for step, below in zip(steps, steps[1:]) if step["nodeName"] == "WriteFiles"]
     assert inputs
     return [node["simpleString"] for node in inputs if node["nodeName"] == "Sort"]
+
+
+def most_rows_broadcast(events: list[dict]) -> int:
+    """The number of rows in the largest table that was sent whole to the tasks."""
+
+    def counters(plan: dict) -> Iterator[int]:
+        if plan["nodeName"] == "BroadcastExchange":
+            yield {one["name"]: one["accumulatorId"] for one in plan["metrics"]}["number of output rows"]
+        for child in plan["children"]:
+            yield from counters(child)
+
+    wanted = {key for event in events if "sparkPlanInfo" in event for key in counters(event["sparkPlanInfo"])}
+    updates = (update for event in events for update in event.get("accumUpdates", []))
+    return max((count for key, count in updates if key in wanted), default=0)

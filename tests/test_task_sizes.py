@@ -4,8 +4,9 @@ from datetime import date
 
 import pytest
 
-from tests.events import recorded_events
+from tests.events import most_rows_broadcast, recorded_events
 from tests.support import at, line, rows, table, write_table
+from trafficlens.execution import BROADCAST_LIMIT_SETTING, DEFAULT_BROADCAST_LIMIT, materialize
 from trafficlens.operators.owners import owner_lookup
 from trafficlens.operators.parsing import parse_requests
 from trafficlens.operators.reputation import list_entries
@@ -79,6 +80,39 @@ def test_the_addresses_of_a_backlog_are_queued_by_many_tasks(spark, tmp_path, ba
     assert rows(alerts.read_lookup_queue(spark, job), "line_id", "ip") == list(enumerate(CLIENTS))
 
 
+@pytest.fixture
+def long_list(spark):
+    """No owners, and an abuse list of the first client and of many addresses without traffic."""
+    listed = [CLIENTS[0], *(f"10.1.{high}.{low}" for high in range(10) for low in range(200))]
+    entries = list_entries(table(spark, "reputation", [(ip,) for ip in listed]))
+    return owner_lookup(table(spark, "asn_blocks", [])), materialize(entries)
+
+
+def test_a_small_batch_is_queued_without_moving_the_abuse_list(spark, tmp_path, long_list, backlog, job):
+    with recorded_events(spark, tmp_path / "events") as events:
+        alerts.start_lookup_queue(backlog, *long_list, job).awaitTermination()
+    assert rows(alerts.read_lookup_queue(spark, job), "line_id", "ip") == list(enumerate(CLIENTS))[1:]
+    assert most_rows_broadcast(events) == len(CLIENTS)
+    assert most_shuffled_to_a_task(events) < len(CLIENTS) / 2
+
+
+@pytest.mark.parametrize("broadcast_limit", [0, DEFAULT_BROADCAST_LIMIT])
+def test_a_large_batch_meets_the_abuse_list_and_the_queue_in_many_tasks(
+    spark, settings, tmp_path, monkeypatch, long_list, backlog, job, broadcast_limit
+):
+    monkeypatch.setattr(alerts, "ADDRESSES_PER_TASK", 50, raising=False)
+    settings({BROADCAST_LIMIT_SETTING: broadcast_limit})
+    alerts.start_lookup_queue(backlog, *long_list, job).awaitTermination()
+    later = list(enumerate([*CLIENTS[:60], "10.1.0.0", "10.2.0.0"], len(CLIENTS)))
+    write_table(tmp_path / "inbox/later.parquet", "access_log", [(n, "b.log", line(ip)) for n, ip in later])
+    with recorded_events(spark, tmp_path / "events") as events:
+        alerts.start_lookup_queue(backlog, *long_list, job).awaitTermination()
+    queued = rows(alerts.read_lookup_queue(spark, job), "line_id", "ip")
+    assert queued == [*enumerate(CLIENTS), later[-1]][1:]
+    assert most_rows_broadcast(events) == 0
+    assert most_shuffled_to_a_task(events) < 2 * alerts.ADDRESSES_PER_TASK
+
+
 @pytest.mark.parametrize(
     ("start", "read", "hits"),
     [

@@ -75,6 +75,10 @@ class TableStore:
         """The folders that make up a table: one for each write and first partition value."""
         return list(self._state["tables"][table]["folders"])
 
+    def row_count(self, table: str) -> int:
+        """The rows of the writes that make up a table, without reading them; 0 if there are none yet."""
+        return sum(self._state["tables"][table]["rows"].values()) if table in self else 0
+
     def read(self, table: str, like: DataFrame | None = None) -> DataFrame:
         """A table. One that does not exist yet is empty and shaped ``like`` these rows, if given."""
         if table in self:
@@ -90,7 +94,7 @@ class TableStore:
         So a large table is dealt out first, to as many tasks as its committed row counts ask for.
         """
         rows = self.read(table)
-        tasks = math.ceil(sum(self._state["tables"][table]["rows"].values()) / ROWS_PER_TASK)
+        tasks = math.ceil(self.row_count(table) / ROWS_PER_TASK)
         return rows.repartition(tasks, *key) if tasks > self.spark.sparkContext.defaultParallelism else rows
 
     def read_folders(self, table: str, folders: Collection[str]) -> DataFrame:

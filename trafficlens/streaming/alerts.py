@@ -1,13 +1,16 @@
 """Append-only work lists that a stream of parsed requests feeds: rate alerts and lookups to do.
 
-What is stored is first cut down to the batch's own addresses, so it is scanned but never shuffled.
+What is stored is first cut down to the batch's own addresses, so it is scanned but not shuffled,
+unless the batch itself is too large to broadcast.
 """
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from trafficlens.execution import lookup_table, observed, side_by_side
+from trafficlens.execution import lookup_table, materialize_with, observed, side_by_side
 from trafficlens.functions.addresses import is_ipv4
 from trafficlens.functions.requests import request_date
 from trafficlens.operators.owners import exclude_domestic, with_owner
@@ -22,6 +25,9 @@ from trafficlens.streaming.sources import Feed
 ALERTS = "alerts"
 QUEUE = "queue"
 
+# A task that checks a batch against the abuse list and the queue holds about so many addresses.
+ADDRESSES_PER_TASK = 250_000
+
 
 def start_rate_alerts(
     requests: Feed,
@@ -75,15 +81,24 @@ def start_lookup_queue(
     """Queue each unlisted foreign IPv4 address once, with the request that first showed it.
 
     Among lines without a ``line_id``, the earliest request of the batch counts as the first.
+
+    The abuse list and the queue can be of any length, so no task holds either of them whole. A small
+    batch is sent to the tasks that scan them; with a large one, all three are dealt out by address.
     """
-    listed = lookup_table(entries.select(F.col(KEY).alias("ip")))
+    listed, list_size = materialize_with(entries.select(F.col(KEY).alias("ip")), rows=F.count("*"))
 
     def update(batch: DataFrame, change: Change) -> None:
         time = F.coalesce(F.min_by("datetime", "line_id"), F.min("datetime")).alias("datetime")
         first = batch.groupBy("ip").agg(F.min("line_id").alias("line_id"), time).where(is_ipv4(F.col("ip")))
-        due = lookup_table(_foreign(first.join(listed, "ip", "left_anti"), owners))
-        known = change.store.read(QUEUE, like=due).select("ip").join(due, "ip", "left_semi")
-        change.accumulate(QUEUE, due.join(known, "ip", "left_anti"))
+        foreign, seen = observed(_foreign(first, owners), rows=F.count("*"))
+        clients = lookup_table(foreign)
+        known = listed.union(change.store.read(QUEUE, like=clients).select("ip"))
+        if seen.get["rows"] <= ADDRESSES_PER_TASK:
+            known = known.join(clients, "ip", "left_semi")
+        else:
+            addresses = seen.get["rows"] + list_size["rows"] + change.store.row_count(QUEUE)
+            known = known.repartition(math.ceil(addresses / ADDRESSES_PER_TASK), "ip").hint("merge")
+        change.accumulate(QUEUE, clients.join(known, "ip", "left_anti"))
 
     return start_updates([requests.select("ip", "line_id", "datetime")], folder, update, trigger)
 
