@@ -59,3 +59,8 @@ def most_rows_broadcast(events: list[dict]) -> int:
     wanted = {key for event in events if "sparkPlanInfo" in event for key in counters(event["sparkPlanInfo"])}
     updates = (update for event in events for update in event.get("accumUpdates", []))
     return max((count for key, count in updates if key in wanted), default=0)
+
+
+def task_total(events: list[dict], group: str, counter: str) -> int:
+    """One of the tasks' counters, such as ``Input Metrics`` and ``Records Read``, summed over all tasks."""
+    return sum(event["Task Metrics"][group][counter] for event in events if "Task Metrics" in event)

@@ -9,6 +9,7 @@ from itertools import accumulate, pairwise
 import pytest
 from pyspark.sql import functions as F
 
+from tests.events import recorded_events, task_total
 from tests.support import NOON, at, in_order, line, plan_of, requests_of, rows, table
 from trafficlens.operators import ordering, rhythm, sessions, site_health, traffic
 from trafficlens.operators.break_ins import access_attempts, find_break_ins
@@ -119,6 +120,44 @@ def test_sessions_agree_with_brute_force(calls, requests):
     assert rows(sessions.client_sessions(requests), *columns) == expected
 
 
+def test_sessions_of_odd_requests(spark):
+    # Made-up requests with missing values, a repeated row, and a visit that returns to its paths.
+    schema = "ip string, datetime timestamp_ntz, line_id bigint, url string, status int"
+    odd = [
+        (None, at(0), 1, "/no-client", 200),
+        ("a", None, 2, "/no-time", 500),
+        ("a", at(0), 3, None, None),
+        ("a", at(1), 4, "/x", 404),
+        ("a", at(1), 4, "/x", 404),
+        ("a", at(1801), 5, None, 200),
+        ("a", at(3601), 6, "/x?again", 503),
+        ("a", at(5402), 8, "", 200),
+        ("a", at(5402), 7, None, 200),
+        ("b", at(0), None, "/no-id", 200),
+        ("b", at(1800), 9, "/y", 200),
+        ("c", at(0), None, "/no-id", 200),
+    ]
+    columns = ("ip", "first_seen", "hits", "cnt_4xx", "cnt_5xx", "paths", "entry_path", "exit_path")
+    assert rows(sessions.client_sessions(table(spark, schema, odd)), *columns) == [
+        ("a", at(0), 5, 2, 1, 2, None, "/x"),
+        ("a", at(5402), 2, 0, 0, 2, None, ""),
+        ("b", at(0), 2, 0, 0, 2, "/y", "/y"),
+        ("c", at(0), 1, 0, 0, 1, None, None),
+    ]
+    assert rows(sessions.client_sessions(table(spark, schema, []))) == []
+
+
+@pytest.mark.parametrize(("paths", "most_shuffled"), [(4000, 9000), (1, 100)])
+def test_a_short_visit_shuffles_each_of_its_paths_at_most_twice(
+    spark, settings, tmp_path, paths, most_shuffled
+):
+    settings({"spark.sql.autoBroadcastJoinThreshold": -1})
+    requests = requests_of(spark, (line(second=n % 600, url=f"/{n % paths}") for n in range(4000)))
+    with recorded_events(spark, tmp_path / "events") as events:
+        assert rows(sessions.client_sessions(requests), "hits", "paths") == [(4000, paths)]
+    assert task_total(events, "Shuffle Write Metrics", "Shuffle Records Written") < most_shuffled
+
+
 def test_break_ins_agree_with_brute_force(calls, requests):
     clients, expected = dict(by_client(calls)), []
     for line_id, (ip, second, url, status) in enumerate(calls, 1):

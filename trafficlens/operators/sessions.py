client_sessions: keep counts and times out of the per-path shuffles

Symptom: Cutting 4 million log lines (0.07 GB) into visits shuffled about eleven times the input.
Evidence: Four shuffles of 161 to 194 MB each moved one row per client and path, and every such row carried five counts and times and two wide order keys.
Fix: The parsed requests are stored once in five columns. Counts, entry and exit are taken per client and half hour; paths are counted apart as bare keys, and compared again only for visits of several half hours.
Effect: at 1 GB of input CPU 1031 -> 794 s, shuffle 8.88 -> 3.40 GB, spill 0.00 -> 0.00 GB, read 2.83 -> 2.24 GB, longest task 24 -> 19 s, peak JVM execution memory of a task 570 -> 570 MB; at 6 GB of input CPU 4989 -> 3511 s, shuffle 54.99 -> 20.61 GB, spill 0.00 -> 0.27 GB, read 16.88 -> 13.55 GB, longest task 31 -> 23 s, peak JVM execution memory of a task 671 -> 872 MB; with hot keys, at 1 GB of input CPU 1070 -> 798 s, shuffle 8.88 -> 3.40 GB, spill 0.00 -> 0.00 GB, read 2.83 -> 2.24 GB, longest task 25 -> 22 s, peak JVM execution memory of a task 570 -> 570 MB.

@@ -30,40 +30,58 @@ def join_sessions(pieces: DataFrame, max_pause: int = MAX_PAUSE) -> DataFrame:
 def client_sessions(requests: DataFrame, max_pause: int = MAX_PAUSE) -> DataFrame:
     """One row per visit, with its rate over active time, its paths, and its first and last path.
 
-    Requests of the same second are in ``line_id`` order.
+    Requests of the same second are in ``line_id`` order. Counts are taken per slot and paths are
+    counted apart from them, so that a row for each path carries nothing else through a shuffle.
     """
-    # One number instead of a pair lets Spark aggregate by hashing rather than by sorting.
-    order = clock_seconds(F.col("datetime")).cast("decimal(12,0)") * F.expr(f"{2**64}BD")
-    order += F.col("line_id")
-    visits = materialize(
-        count_traffic(
-            requests,
-            ["ip", _slot(max_pause), request_path()],
-            F.min(order).alias("first_order"),
-            F.max(order).alias("last_order"),
-        )
+    placed = requests.where(F.isnotnull("ip") & F.isnotnull("datetime"))
+    stored = materialize(placed.select("ip", "datetime", "line_id", "status", request_path()))
+    # The sessions are stored with their ids, so that both of their uses see the same ones.
+    numbered = _sessions_with_ends(stored, max_pause).withColumn("id", F.monotonically_increasing_id())
+    sessions = materialize(numbered)
+    return with_rates(sessions.join(_count_paths(stored, sessions, max_pause), "id")).select(
+        *SESSION_COLUMNS, "dur_min", "rpm", "paths", "entry_path", "exit_path"
     )
-    slots = _with_session(merge_traffic(visits, ["ip", "slot"]), max_pause)
-    paths = merge_traffic(
-        visits.join(slots.select("ip", "slot", "session"), ["ip", "slot"]),
-        ["ip", "session", "path"],
-        F.min("first_order").alias("first_order"),
-        F.max("last_order").alias("last_order"),
+
+
+def _sessions_with_ends(requests: DataFrame, max_pause: int) -> DataFrame:
+    """Each session's counts, ``entry_path`` and ``exit_path``, from one row per client and slot."""
+    second = clock_seconds(F.col("datetime")).alias("second")
+    request = F.when(F.isnotnull("line_id"), F.struct(second, "line_id", "path"))
+    slots = count_traffic(
+        requests, ["ip", _slot(max_pause)], F.min(request).alias("entry"), F.max(request).alias("exit")
     )
-    sessions = merge_traffic(
-        paths,
+    return merge_traffic(
+        _with_session(slots, max_pause),
         ["ip", "session"],
-        F.count("*").alias("paths"),
-        F.min_by("path", "first_order").alias("entry_path"),
-        F.max_by("path", "last_order").alias("exit_path"),
+        F.min("entry")["path"].alias("entry_path"),
+        F.max("exit")["path"].alias("exit_path"),
     )
-    return with_rates(sessions).select(
-        *SESSION_COLUMNS, "dur_min", "rpm", "paths", "entry_path", "exit_path"
+
+
+def _count_paths(requests: DataFrame, sessions: DataFrame, max_pause: int) -> DataFrame:
+    """The number of distinct ``paths`` for each session ``id``.
+
+    Only a session of several slots can meet a path again, so only its paths are shuffled to be
+    compared. Those of a single slot are counted right after the join.
+    """
+    first, last = _slot(max_pause, "first_seen"), _slot(max_pause, "last_seen")
+    is_long = F.col("is_long")
+    slots = sessions.select(
+        "id", "ip", (first < last).alias("is_long"), F.explode(F.sequence(first, last)).alias("slot")
+    )
+    return (
+        requests.select("ip", _slot(max_pause), "path")
+        .distinct()
+        .join(slots, ["ip", "slot"])
+        .groupBy("id", is_long, F.when(is_long, F.col("path")))
+        .count()
+        .groupBy("id")
+        .agg(F.sum(F.when(is_long, 1).otherwise(F.col("count"))).alias("paths"))
     )
 
 
-def _slot(max_pause: int) -> Column:
-    return F.floor(clock_seconds(F.col("datetime")) / max_pause).alias("slot")
+def _slot(max_pause: int, time: str = "datetime") -> Column:
+    return F.floor(clock_seconds(F.col(time)) / max_pause).alias("slot")
 
 
 def _with_session(pieces: DataFrame, max_pause: int) -> DataFrame:
