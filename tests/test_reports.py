@@ -4,6 +4,7 @@ from datetime import date
 
 import pytest
 
+from tests.events import recorded_events, task_total
 from tests.samples import ABUSE_LIST, IP_TABLE, OWNER_FILE, SUMMARY_FILES
 from tests.support import at, csv_rows, in_order, line, rows, write_files
 from trafficlens.plans import daily, reputation
@@ -84,6 +85,22 @@ def test_the_daily_job_reports_each_log_alone(spark, folder):
     )
 
 
+def test_the_daily_job_reads_its_written_requests_only_twice(spark, folder):
+    # Made-up lines: a foreign and a domestic client who also send bad times, and junk.
+    repeated = [line("203.0.113.5"), line("192.0.2.1")] * 2000
+    lost = [text.replace("Oct", "Foo") for text in repeated[:4]] + ["junk", "junk", ""]
+    write_files(folder, {"busy/20251004_access.log": "\n".join(repeated + lost) + "\n"})
+    with recorded_events(spark, folder / "events") as events:
+        report = run_daily(spark, folder, logs="busy")
+
+    counts = rows(report.table(daily.COUNTS).drop("log_file"))
+    assert counts == [(4007, 4004, 3, 4, 4000, 4000, 2000, 2000)]
+    summary = csv_rows(folder / "out/summaries/week=2026W03/log_file=20251004_access.log")
+    assert [(row["IP"], row["hits"]) for row in summary] == [("192.0.2.1", "2000"), ("203.0.113.5", "2000")]
+    # Once as text, then for the summaries and for the minutes of the busiest addresses.
+    assert task_total(events, "Input Metrics", "Records Read") < 3.1 * len(repeated)
+
+
 def test_a_daily_rerun_adds_a_report_and_replaces_only_its_logs_summary(spark, folder):
     first = run_daily(spark, folder)
     write_files(folder, {"logs/20251004_access.log": line("198.51.100.7")})

@@ -101,11 +101,9 @@ def run_daily_report(
         routed = write_parquet(report / "requests", _route(lines), "table", "log_file")
         stored = routed.where(F.col("table") == ALL_REQUESTS).drop("table")
         requests = without_report_headers(stored)
-        counts, summary = side_by_side(
-            spark,
-            lambda: _write_counts(report, routed, files.listing.select(log_name(naming))),
-            lambda: results.write_parquet("summary", traffic.ip_summary(requests, ["log_file"])),
-        )
+        clients = results.write_parquet("clients", _summarize_per_table(routed))
+        counts = _write_counts(report, clients, files.listing.select(log_name(naming)))
+        summary = clients.where(F.col("table").isin(*REQUEST_TABLES)).drop("table")
         top_summary, top_minutes, _ = side_by_side(
             spark,
             lambda: _write_top_summary(report, summary),
@@ -172,12 +170,21 @@ def _route(lines: DataFrame) -> DataFrame:
     return with_report_headers(lines.select(*REPORT_HEADERS, table, "log_file"))
 
 
-def _count_per_log(routed: DataFrame, logs: DataFrame) -> DataFrame:
+def _summarize_per_table(routed: DataFrame) -> DataFrame:
+    """Every line once, by log, table and address, for both the summaries and the line counts.
+
+    An address is either foreign or domestic, so all its requests in a log make one row.
+    """
+    lines = without_report_headers(routed.where(F.col("table") != ALL_REQUESTS))
+    return traffic.ip_summary(lines, ["log_file", "table"])
+
+
+def _count_per_log(clients: DataFrame, logs: DataFrame) -> DataFrame:
     table = F.col("table")
-    sizes = routed.where(table != ALL_REQUESTS).groupBy("log_file", table).count()
+    sizes = clients.select("log_file", table, "hits")
     every_log = logs.select("log_file", F.lit(None), F.lit(0))
     outcomes = sizes.union(every_log).withColumns(
-        {"reason": F.when(~table.isin(*REQUEST_TABLES), table), "lines": F.col("count")}
+        {"reason": F.when(~table.isin(*REQUEST_TABLES), table), "lines": F.col("hits")}
     )
 
     def rows_in(*tables: str) -> Column:
@@ -192,8 +199,8 @@ def _count_per_log(routed: DataFrame, logs: DataFrame) -> DataFrame:
     )
 
 
-def _write_counts(report: Location, routed: DataFrame, logs: DataFrame) -> DataFrame:
-    counts = _count_per_log(routed, logs)
+def _write_counts(report: Location, clients: DataFrame, logs: DataFrame) -> DataFrame:
+    counts = _count_per_log(clients, logs)
     sums = {name: F.sum(name) for name in counts.columns if name != "log_file"}
     counts, totals = observed(counts, **sums)
     written = write_parquet(report / COUNTS, counts)
