@@ -11,13 +11,15 @@ import pyarrow as pa
 import pyarrow.parquet
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
+from tests.events import recorded_events
 from tests.support import plan_of, rows, write_files
 from trafficlens.operators.summary_files import accepted_cells, check_files
 from trafficlens.sources import files, opener
 from trafficlens.sources.exports import read_as_text, read_owner_blocks
 from trafficlens.sources.logs import find_logs, read_numbered_lines
-from trafficlens.sources.summaries import read_summary_records
+from trafficlens.sources.summaries import read_csv_records, read_summary_records
 
 ODD_NAMES = ["a b+c%20.log", "_under.log", ".dot", "_dir/서버.txt", "[x]{y}*.log", "k=v/12:00.log"]
 BOM, REPLACEMENT = "\N{BYTE ORDER MARK}", "\N{REPLACEMENT CHARACTER}"
@@ -169,3 +171,22 @@ def test_an_owner_file_must_have_its_three_columns(spark, tmp_path):
     write_files(tmp_path, {"owners.csv": "network,autonomous_system_number\n10.0.0.0/8,1"})
     with pytest.raises(ValueError, match="autonomous_system_organization"):
         read_owner_blocks(spark, f"{tmp_path}/owners.csv")
+
+
+def test_a_listing_is_not_searched_for_kinds_of_files_that_it_lacks(spark, tmp_path):
+    folder = write_files(tmp_path / "plain", {"a.csv": "n\n1\n", "b.csv": "n\n2\n"})
+    with recorded_events(spark, tmp_path / "events") as events:
+        records = read_csv_records(files.find_files(spark, folder))
+    # Two that write the listing, and one that counts it.
+    assert sum(event["Event"].endswith("SQLExecutionStart") for event in events) == 3
+    assert "Scan parquet" not in plan_of(records)
+    assert rows(records, "file_path", "cells") == [("a.csv", ["1"]), ("b.csv", ["2"])]
+
+
+@pytest.mark.parametrize("left_out", ["", "_under.csv", "large.csv", "empty.csv"])
+def test_any_part_of_a_mixed_listing_is_read_in_full(spark, tmp_path, left_out):
+    contents = {"a.csv": "n\n1\n", "_under.csv": "n\n2\n", "large.csv": "n\n" + "3" * 20, "empty.csv": ""}
+    part = files.find_files(spark, write_files(tmp_path, contents)).where(F.col("file_path") != left_out)
+    assert part.has_larger_than(10) == (left_out != "large.csv")
+    found = rows(read_csv_records(part, 10).select("file_path").distinct())
+    assert found == sorted((name,) for name in contents if name != left_out)

@@ -7,6 +7,7 @@ leading byte-order mark and any bytes that are not well-formed.
 
 from __future__ import annotations
 
+import math
 import os
 import re
 from collections.abc import Sequence
@@ -16,6 +17,7 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
+from trafficlens.execution import observed
 from trafficlens.filesystem import Location
 from trafficlens.functions.text import drop_byte_order_mark, drop_invalid_bytes, split_lines
 from trafficlens.sources import listing as listings
@@ -33,29 +35,51 @@ class FileSet:
     """Files below ``base``, with a row of ``file_path``, ``size`` and ``needs_opener`` for each.
 
     While the set has all ``indexed`` files of its ``search``, Spark is given the folders and not the
-    single names.
+    single names. The last three fields are noted while the listing is written. They also bound any
+    part of it, which spares looking there for a kind of file that the whole does not have.
     """
 
     base: Location
     listing: DataFrame
     search: Search | None = None
     indexed: int = 0
+    may_need_opener: bool = True
+    min_size: int = 0
+    max_size: float = math.inf
 
     @classmethod
     def listed(cls, base: Location, listing: DataFrame) -> FileSet:
         """The files of a listing. Those whose names promise compression are checked."""
         refused = listings.has_passed_over_name() | F.col("file_path").rlike(r":[^/]*\z")
-        listing, _ = listings.settled(listing.withColumn("needs_opener", refused))
         packed = opener.has_codec_name()
-        if not listing.where(packed).isEmpty():
+        listing, observation = observed(
+            listing.withColumn("needs_opener", refused),
+            packed=F.count_if(packed),
+            refused=F.count_if("needs_opener"),
+            min_size=F.min("size"),
+            max_size=F.max("size"),
+        )
+        listing, _ = listings.settled(listing)
+        seen = observation.get
+        if seen["packed"]:
             checked = opener.with_misnamed(base, listing.where(packed))
             checked = checked.select("file_path", "size", refused | F.col("misnamed"))
             listing, _ = listings.settled(listing.where(~packed).union(checked))
-        return cls(base, listing)
+        return cls(
+            base,
+            listing,
+            may_need_opener=bool(seen["refused"] or seen["packed"]),
+            min_size=seen["min_size"] or 0,
+            max_size=seen["max_size"] or 0,
+        )
 
     def is_empty(self) -> bool:
         return self.listing.isEmpty()
 
+    def has_larger_than(self, size: int) -> bool:
+        """True if some file has more than that many bytes."""
+        return self.max_size > size and not self.where(F.col("size") > size).is_empty()
+
     def where(self, condition: Column) -> FileSet:
         """The files whose ``file_path`` and ``size`` meet the condition."""
         return replace(self, listing=self.listing.where(condition))
@@ -81,7 +105,7 @@ class FileSet:
         """
         reader, value = self.base.spark.read.format("text"), F.col("value")
         lines = self._scan(reader.option("lineSep", separator) if separator else reader)
-        if not self._opened.isEmpty():
+        if self._needs_opener():
             blocks = opener.read_blocks(self.base, opener.byte_ranges(self._opened))
             text = F.when(F.col("split_start") == 0, drop_byte_order_mark(value)).otherwise(value)
             lines = lines.unionByName(blocks.withColumn("value", F.explode(split_lines(text, separator))))
@@ -90,12 +114,13 @@ class FileSet:
     def raw_texts(self) -> DataFrame:
         """``file_path`` and the whole ``file_text`` before any repair, for empty files too."""
         texts = self._scan(self.base.spark.read.format("text").option("wholetext", True))
-        if not self._opened.isEmpty():
+        if self._needs_opener():
             borders = {"split_start": F.lit(0), "split_end": F.col("size")}
             ranges = self._opened.where("size > 0").withColumns(borders)
             texts = texts.unionByName(opener.read_blocks(self.base, ranges, whole=True))
+        texts = texts.select("file_path", F.col("value").alias("file_text"))
         empty = self.listing.where("size = 0").select("file_path", F.lit(""))
-        return texts.select("file_path", F.col("value").alias("file_text")).union(empty)
+        return texts if self.min_size else texts.union(empty)
 
     def parquet_rows(self) -> DataFrame:
         """``file_path`` and all columns that any of the files has; there must be a file."""
@@ -103,7 +128,7 @@ class FileSet:
         if not self.where(~F.col("needs_opener")).is_empty():
             reader = self.base.spark.read.format("parquet").option("mergeSchema", True)
             parts.append(self._scan(reader).drop("split_start"))
-        if not self._opened.isEmpty():
+        if self._needs_opener():
             schema = opener.parquet_schema(self.base, self._opened)
             parts.append(opener.read_row_groups(self.base, opener.byte_ranges(self._opened), schema))
         return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
@@ -112,6 +137,9 @@ class FileSet:
     def _opened(self) -> DataFrame:
         return self.listing.where("needs_opener")
 
+    def _needs_opener(self) -> bool:
+        return self.may_need_opener and not self._opened.isEmpty()
+
     def _scan(self, reader: DataFrameReader) -> DataFrame:
         spark, readable = self.base.spark, self.listing.where("NOT needs_opener")
         with listings.listing_tasks_per_core(spark):

@@ -18,9 +18,9 @@ def read_csv_records(files: FileSet, small_file_bytes: int = SMALL_FILE_BYTES) -
     is_large = F.col("size") > small_file_bytes
     texts = files.where(~is_large).raw_texts()
     records = split_records(texts.withColumn("file_text", drop_invalid_bytes(F.col("file_text"))))
-    large = files.where(is_large)
-    if large.is_empty():
+    if not files.has_larger_than(small_file_bytes):
         return records
+    large = files.where(is_large)
     return records.unionByName(records_of_lines(large.lines("\n"), large.listing))
 
 
