@@ -226,3 +226,28 @@ def test_the_chain_counts_nothing_twice(spark, folder):
         assert rows(listed_offenders(report)) == [
             ("192.0.2.1", "192.0.2.1", score, 3, 33.33, 0.0, 2, 1.0, "") for score in (90.0, 100.0)
         ]
+
+
+def test_the_chain_reads_no_table_only_to_count_or_to_sort_it(spark, tmp_path):
+    clients = 2000
+    texts = (line(f"10.0.{number // 250}.{number % 250}") for number in range(clients))
+    # A made-up list with a repeated, an unseen and an empty address.
+    listed = "ipAddress,abuseConfidenceScore\n10.0.0.1,90\n10.0.0.1,90\n192.0.2.9,80\n,70\n"
+    folder = write_files(tmp_path, {"logs/20251004_access.log": "\n".join(texts), "list.csv": listed})
+    with recorded_events(spark, tmp_path / "events") as events:
+        report = run_abuse_review(spark, f"{folder}/logs", f"{folder}/list.csv", RUN_DATE, f"{folder}/out")
+
+    summary = report.table(reputation.SUMMARY)
+    assert summary.dtypes == [("metric", "string"), ("value", "bigint")]
+    assert in_order(summary) == list(zip(reputation.METRICS, [4, clients, 2, 2, clients - 1]))
+    assert spark.read.parquet(f"{folder}/out/refused_files").columns == ["file_path", "missing"]
+    # The log once, the rollup twice to sort it, and five passes for the three reconciled tables.
+    assert task_total(events, "Input Metrics", "Records Read") < 8.5 * clients
+
+
+@pytest.mark.parametrize("log", ["error.log", "empty.log"])
+def test_the_chain_publishes_nothing_without_a_request(spark, folder, log):
+    paths = f"{folder}/logs/{log}", f"{folder}/20251011_abuse50.csv"
+    with pytest.raises(daily.NothingParsedError):
+        run_abuse_review(spark, *paths, RUN_DATE, f"{folder}/out")
+    assert not [path for path in folder.glob("out/**/*") if path.is_file()]

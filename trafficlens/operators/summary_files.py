@@ -10,7 +10,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trafficlens.execution import evaluate_once, materialize
+from trafficlens.execution import evaluate_once, materialize_with
 from trafficlens.functions.filenames import (
     file_date,
     file_name,
@@ -69,9 +69,10 @@ def accepted_cells(records: DataFrame, pattern: str = DEFAULT_PATTERN) -> DataFr
 def totals_and_refusals(records: DataFrame, pattern: str = DEFAULT_PATTERN) -> tuple[DataFrame, DataFrame]:
     """The ``rollup_totals`` of the accepted files and the :func:`refused_files`, from one pass."""
     daily = daily_rows(_bound_cells(records.where(~is_ignored(pattern))), keep=["refusal"])
-    both = materialize(rollup_totals(daily, ["refusal"]))
+    both, seen = materialize_with(rollup_totals(daily, ["refusal"]), refusals=F.count("refusal"))
     is_refusal = F.isnotnull("refusal")
-    return both.where(~is_refusal).drop("refusal"), both.where(is_refusal).select("refusal.*")
+    refused = both.where(is_refusal) if seen["refusals"] else both.limit(0)
+    return both.where(~is_refusal).drop("refusal"), refused.select("refusal.*")
 
 
 def is_ignored(pattern: str = DEFAULT_PATTERN) -> Column:

@@ -129,11 +129,10 @@ def write_daily_summaries(
     naming = Naming.for_output(files.base, output_folder, log_root)
     requests = parse_requests(read_logs(files, naming), log_format)
     with draft(spark, output_folder) as results:
-        summary, seen = observed(traffic.ip_summary(requests, ["log_file"]), rows=F.count("*"))
-        summary = results.write_parquet("summary", summary)
-        if not seen.get["rows"]:
+        # The sort samples the aggregation's shuffle files, so the logs are still parsed only once.
+        _write_summaries(results, traffic.ip_summary(requests, ["log_file"]))
+        if not (results.folder / "summaries").folders():
             raise NothingParsedError(f"no request in {log_paths}; check the log format")
-        _write_summaries(results, summary)
         return _publish_summaries(results, week_label(run_date), naming)
 
 

@@ -2,13 +2,13 @@
 
 import logging
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trafficlens.execution import side_by_side, spread
+from trafficlens.execution import observed, side_by_side, spread
 from trafficlens.filesystem import Location, escape_glob
 from trafficlens.operators import reputation
 from trafficlens.sinks.reports import Draft, draft
@@ -50,32 +50,37 @@ def run_reputation_report(
     rerun replaces the report. The job fails if either file lacks its address column.
     """
     listed = reputation.clean_reputation(read_as_text(spark, list_path, list_format))
-    observed = reputation.clean_ip_table(read_as_text(spark, table_path, table_format))
+    clients = reputation.clean_ip_table(read_as_text(spark, table_path, table_format))
     name = f"{PurePosixPath(list_path).stem.partition('_')[0]}_reputation"
     with draft(spark, output_folder) as results:
-        listed, observed = _write_all(results, "cleaned", {"listed": listed, "observed": observed})
-        matched = reputation.sort_matched(reputation.matched_rows(listed, spread(observed)))
+        inputs = {"listed": listed, "observed": clients}
+        (listed, clients), input_sizes = _write_all(results, "cleaned", inputs)
+        matched = reputation.sort_matched(reputation.matched_rows(listed, spread(clients)))
         if not keep_observed_address:
             matched = reputation.without_observed_address(matched)
         tables = {
             MATCHED: matched,
-            ONLY_IN_ABUSE: reputation.unmatched_rows(listed, observed),
-            ONLY_IN_ALL: reputation.unmatched_rows(observed, listed),
+            ONLY_IN_ABUSE: reputation.unmatched_rows(listed, clients),
+            ONLY_IN_ALL: reputation.unmatched_rows(clients, listed),
         }
-        counts = _count_rows([listed, observed, *_write_all(results, name, tables)])
-        summary = results.write_parquet(f"{name}/{SUMMARY}", counts)
-        logger.info("%s: %s", name, dict(summary.collect()))
+        _, sizes = _write_all(results, name, tables)
+        counts = dict(zip(METRICS, [*input_sizes, *sizes], strict=True))
+        results.write_parquet(f"{name}/{SUMMARY}", _count_rows(spark, counts))
+        logger.info("%s: %s", name, counts)
         return ReputationReport(results.publish(name))
 
 
-def _write_all(results: Draft, folder: str, tables: dict[str, DataFrame]) -> list[DataFrame]:
-    writes = (partial(results.write_parquet, f"{folder}/{name}", tables[name]) for name in tables)
-    return side_by_side(results.folder.spark, *writes)
+def _write_all(
+    results: Draft, folder: str, tables: dict[str, DataFrame]
+) -> tuple[list[DataFrame], list[int]]:
+    """The tables as written, and their numbers of rows, which are counted on the way."""
+    counted = {name: observed(rows, rows=F.count("*")) for name, rows in tables.items()}
+    writes = (partial(results.write_parquet, f"{folder}/{name}", rows) for name, (rows, _) in counted.items())
+    written = side_by_side(results.folder.spark, *writes)
+    return written, [seen.get["rows"] for _, seen in counted.values()]
 
 
-def _count_rows(tables: list[DataFrame]) -> DataFrame:
-    counts = (
-        rows.select(F.lit(metric).alias("metric"), F.count("*").alias("value"))
-        for metric, rows in zip(METRICS, tables, strict=True)
-    )
-    return reduce(DataFrame.union, counts)
+def _count_rows(spark: SparkSession, counts: dict[str, int]) -> DataFrame:
+    """A row of ``metric`` and ``value`` for each count."""
+    values = (F.lit(count).cast("long").alias(metric) for metric, count in counts.items())
+    return spark.range(1, numPartitions=1).select(*values).unpivot([], list(counts), "metric", "value")
